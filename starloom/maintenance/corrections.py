@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.maintenance.inserts import quarantine_once
 from starloom.model import FACT_ORDERS, FACT_VALUES
 from starloom.operators.joins import narrowed_to
 from starloom.reporting import report
@@ -80,7 +81,7 @@ def merge_facts(target: Warehouse, staged: DataFrame, dimensions: Star | None =
     concurrently(
         target.spark,
         lambda: target.append(FACT_ORDERS, merged, replacing=years),
-        lambda: target.append(HELD_BACK_LINES, held_back),
+        lambda: quarantine_once(target, HELD_BACK_LINES, held_back, "source_row"),
     )
     report("fact_orders merge", **figures)
     return plan.where(_CHANGES_FACT).select("order_item_id", "action")

@@ -24,16 +24,18 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
     merges = []
     edges, remaining = pin_counted(_simple(edges))
     while remaining > final_edges:
-        leaders = pin(_leaders(edges, seed=len(merges)))
+        # Files give each pass true sizes; a checkpoint would pass on ever larger join estimates.
+        leaders = pin_columnar(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        edges, remaining = pin_counted(_simple(_contracted(edges, leaders)))
+        edges = pin_columnar(_simple(_contracted(edges, leaders)))
+        remaining = edges.count()
 
     labels = pin(_finish(edges))
     if not merges:
         return labels
     for leaders in reversed(merges):
         known = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node")
-        labels = pin(known.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = pin_columnar(known.selectExpr("node", "coalesce(component, leader) AS component"))
     least = pin(labels.groupBy("component").agg(F.min("node").alias("least")))
     return lookup(labels, least, ["component"], "node").selectExpr("node", "least AS component")
 

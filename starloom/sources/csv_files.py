@@ -57,19 +57,22 @@ class NumberedCsvFolder(CsvFolder):
 
     def land(self, lines: DataFrame) -> None:
         """Add whole files to the folder; their bytes stay Latin-1."""
+        # Percent-encoding with ~ for % leaves nothing that a path or a URI would escape again.
+        safe_name = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
         parts = lines.selectExpr(
-            "concat('file-', url_encode(file_name)) AS export",
+            f"concat('file-', {safe_name}) AS export",
             "concat(line_id, ',', string(raw_line)) AS value",
         )
         parts.hint("rebalance", "export").write.mode("append").partitionBy("export").text(self.path)
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema("value string, export string").text(self.path)
+        return reader.text(self.path, recursiveFileLookup=True).select("value", "_metadata.file_path")
 
     def lines(self, scanned: DataFrame) -> DataFrame:
         comma = "instr(value, ',')"
+        safe_name = "substring_index(substring_index(file_path, '/export=file-', -1), '/', 1)"
         return scanned.selectExpr(
             f"bigint(left(value, {comma} - 1)) AS line_id",
-            "url_decode(substring(export, length('file-') + 1)) AS file_name",
+            f"url_decode(replace({safe_name}, '~', '%')) AS file_name",
             f"substring(binary(value), {comma} + 1) AS raw_line",
         )

@@ -11,6 +11,7 @@ Files belong to the catalog: they go away through ``DROP TABLE`` and ``DROP PART
 
 import atexit
 import json
+import re
 import time
 import uuid
 from collections.abc import Callable, Iterable
@@ -27,6 +28,9 @@ from starloom.runtime import scratch_folder
 
 Audit = Callable[[DataFrame], object]
 
+# The partition of rows whose partition expression is null.
+NULL_PARTITION = "none"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,7 +48,7 @@ class Table:
 
     def partition_value(self) -> Column:
         """The partition that a row belongs to, as text."""
-        return F.expr(f"coalesce(string({self.partition}), 'none')")
+        return F.expr(f"coalesce(string({self.partition}), '{NULL_PARTITION}')")
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,16 @@ class Publication:
             return f"_load <= {self.load}"
         return f"_load = {self.load} OR (_load < {self.load} AND NOT {_among(self.replaced)})"
 
+    def shows(self, folder: dict[str, str]) -> bool:
+        """The same condition, for the partition values of one folder."""
+        load = int(folder["_load"])
+        return load == self.load or (load < self.load and folder.get("_part") not in self.replaced)
+
+
+def _storage_pattern(table: Table) -> str:
+    """A regular expression for the names of the managed tables behind a view."""
+    return f"{table.name}__[0-9a-f]{{12}}"
+
 
 def _among(partitions: Iterable[str]) -> str:
     listed = ", ".join(literal(partition) for partition in partitions)
@@ -124,6 +138,11 @@ class Warehouse:
         """The table as it is now; its next change does not alter the returned DataFrame."""
         return self.spark.table(self.view(table))
 
+    def partitions(self, table: Table) -> set[str]:
+        """The partitions that hold rows, as the catalog lists them."""
+        current = self.publication(table)
+        return {folder["_part"] for folder in self._folders(current) if current.shows(folder)}
+
     def read_partitions(self, table: Table, partitions: list[str]) -> DataFrame:
         """The rows of some partitions, without opening the files of the others."""
         current = self.publication(table)
@@ -173,10 +192,8 @@ class Warehouse:
         if current is None:
             return self.replace(table, rows, audit, tag)
         if current.partition != table.partition:
-            kept = self.read(table)
-            if replacing:
-                kept = kept.where(~table.partition_value().isin(replacing))
-            return self.replace(table, kept.unionByName(rows, allowMissingColumns=True), audit, tag)
+            self.replace(table, self.read(table), tag=current.tag)
+            current = self.publication(table)
 
         self._drop_hidden(table, current)
         # The clock keeps a retry from reusing the folder of a load that stopped halfway.
@@ -210,7 +227,7 @@ class Warehouse:
             return []
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load(f"{self.location}/{table.layer}").inputFiles()
-        return [file for file in files if f"/{table.layer}/{table.name}__" in file]
+        return [file for file in files if re.search(f"/{_storage_pattern(table)}/", file)]
 
     def _stored(self, storage: str, condition: str) -> DataFrame:
         return self.spark.table(storage).where(condition).drop("_load", "_part")
@@ -246,18 +263,22 @@ class Warehouse:
         )
         report(f"{table.layer}.{table.name}", rows_written=change.rows)
 
+    def _folders(self, current: Publication) -> list[dict[str, str]]:
+        """The values of the partition columns for each folder of the storage table."""
+        paths = self.spark.sql(f"SHOW PARTITIONS {current.storage}").collect()
+        steps = ([step.split("=") for step in path.split("/")] for (path,) in paths)
+        return [{column: unquote(value) for column, value in folder} for folder in steps]
+
     def _drop_hidden(self, table: Table, current: Publication | None) -> None:
         """Drop what the view does not show: superseded loads and those of stopped jobs."""
-        for name in self.catalog_entries(table.layer, f"{table.name}__[0-9a-f]{{12}}"):
+        for name in self.catalog_entries(table.layer, _storage_pattern(table)):
             storage = f"{self.database(table.layer)}.{name}"
             if current is None or storage != current.storage:
                 self.spark.sql(f"DROP TABLE {storage}")
         if current is None:
             return
-        for (path,) in self.spark.sql(f"SHOW PARTITIONS {current.storage}").collect():
-            folder = {k: unquote(v) for k, v in (step.split("=") for step in path.split("/"))}
-            load, retired = int(folder["_load"]), folder.get("_part") in current.replaced
-            if load > current.load or (load < current.load and retired):
+        for folder in self._folders(current):
+            if not current.shows(folder):
                 spec = ", ".join(f"{name} = {literal(value)}" for name, value in folder.items())
                 self.spark.sql(f"ALTER TABLE {current.storage} DROP PARTITION ({spec})")
 

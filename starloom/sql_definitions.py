@@ -2,13 +2,15 @@
 
 A job whose result SQL can state has a file ``<job>.sql`` beside its module. The files say what is
 computed in the most direct way, without any concern for scale, and the tests hold the Spark jobs
-to them. ``{{name}}`` stands for the query of another file, in parentheses.
+to them. ``{{name; a; b}}`` stands for another file in parentheses, with ``a`` for its ``$1`` and
+``b`` for its ``$2``.
 """
 
 import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+_INNERMOST_USE = re.compile(r"\{\{([^{}]*)\}\}")
 
 
 def has_definition(name: str) -> bool:
@@ -16,7 +18,11 @@ def has_definition(name: str) -> bool:
     return name in _FILES
 
 
-def load_definition(name: str) -> str:
+def load_definition(name: str, *arguments: str) -> str:
     """A definition as one statement over the input tables."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{load_definition(used[1])})", text)
+    text = re.sub(r"(?m)^--.*\n", "", _FILES[name].read_text(encoding="utf-8")).strip()
+    text = re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1], text)
+    while use := _INNERMOST_USE.search(text):
+        used = load_definition(*map(str.strip, use[1].split(";")))
+        text = f"{text[: use.start()]}({used}){text[use.end() :]}"
+    return text

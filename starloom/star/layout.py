@@ -7,8 +7,8 @@ from starloom.errors import DataQualityError
 from starloom.functions.decimals import money_sum
 from starloom.model import DATE
 from starloom.quality.constraints import require_keys
-from starloom.runtime import concurrently, observed
-from starloom.sources.warehouse import Table, Warehouse
+from starloom.runtime import concurrently
+from starloom.sources.warehouse import NULL_PARTITION, Table, Warehouse
 from starloom.star.schema import Star
 
 FACTS_BY_YEAR = Table("warehouse", "fact_orders_by_year", "year", ("date_id", "product_sk"))
@@ -28,9 +28,9 @@ def store_by_year(target: Warehouse, star: Star) -> int | None:
         if stored != expected:
             raise DataQualityError(f"The copy holds {stored} of {expected} facts.")
 
-    facts, seen = observed(star.join({DATE: ["year"]}, how="left"), latest=F.max("year"))
-    target.replace(FACTS_BY_YEAR, facts.select(*star.facts.columns, "year"), verify_each_fact_once)
-    return seen.get["latest"]
+    facts = star.join({DATE: ["year"]}, how="left").select(*star.facts.columns, "year")
+    target.replace(FACTS_BY_YEAR, facts, verify_each_fact_once)
+    return max(map(int, target.partitions(FACTS_BY_YEAR) - {NULL_PARTITION}), default=None)
 
 
 def daily_product_sales(facts: DataFrame) -> DataFrame:
