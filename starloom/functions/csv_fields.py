@@ -53,7 +53,7 @@ def has_unclosed_quote(skeleton: str) -> str:
 
 
 def clean_name(name: str) -> str:
-    """A header name stripped and lower-cased, spaces as underscores, without ``(``, ``)``, ``/``."""
+    """A header name stripped and lower-cased, with ``_`` for spaces and without ``()/``."""
     outer_space = literal(rf"\A{_SPACE}|{_SPACE}\z")
     return f"translate(lower(regexp_replace({name}, {outer_space}, '')), ' ()/', '_')"
 

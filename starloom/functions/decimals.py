@@ -13,19 +13,30 @@ from pyspark.sql import functions as F
 MONEY_TOTAL = "decimal(22,2)"
 
 
-def to_decimal(value: str, precision: int, scale: int) -> Column:
-    """Round a double as it is written (2.675 gives 2.68); null if not finite or too large."""
-    return F.expr(f"try_cast({value} AS DECIMAL({precision}, {scale}))")
+def _first_too_large(precision: int, scale: int) -> str:
+    """The least double that rounds beyond a decimal type. Spark orders NaN above it as well."""
+    return f"{Decimal(10) ** (precision - scale) - Decimal(5).scaleb(-scale - 1)}D"
 
 
-def overflows(value: str, precision: int, scale: int) -> Column:
-    """Whether a double has a value that ``to_decimal`` cannot hold; false for null.
+def to_decimal(value: str, precision: int, scale: int) -> Column:
+    """Round a double as it is written (2.675 gives 2.68); null if not finite or too large.
 
-    Comparing with the first number that rounds too far is much cheaper than converting. Spark
-    orders NaN above infinity, so the same comparison catches values that are not finite.
+    A cast would print every value and parse it back. For up to 14 digits this is the same at less
+    than half the cost: a double is written as at least a half exactly when it is at least the
+    double nearest to that half.
     """
-    limit = Decimal(10) ** (precision - scale) - Decimal(5).scaleb(-scale - 1)
-    return F.expr(f"coalesce(abs({value}) >= {limit}D, false)")
+    unit, step = f"{10**scale}D", f"{Decimal(1).scaleb(-scale):f}"
+    below = f"floor(abs({value}) * {unit})"
+    steps = f"int(sign({value})) * ({below} + int(abs({value}) >= ({below} + 0.5D) / {unit}))"
+    return F.expr(f"""
+        CASE WHEN abs({value}) < {_first_too_large(precision, scale)}
+             THEN CAST({steps} * {step} AS DECIMAL({precision}, {scale}))
+        END""")
+
+
+def overflows(value: str, precision: int, scale: int) -> Column:
+    """Whether a double has a value that ``to_decimal`` cannot hold; false for null."""
+    return F.expr(f"coalesce(abs({value}) >= {_first_too_large(precision, scale)}, false)")
 
 
 def money_sum(value: str) -> Column:

@@ -24,7 +24,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def plain_number(value: str) -> Column:
-    """A double as text without exponent or needless fraction (725.0 gives 725); null unless finite."""
+    """A finite double as text without exponent or needless fraction: 725.0 gives 725."""
     return F.expr(f"""
         CASE WHEN NOT abs({value}) < double('Infinity') THEN NULL
              WHEN abs({value}) >= 1e16 THEN format_string('%.0f', {value})

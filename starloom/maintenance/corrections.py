@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from starloom.maintenance.inserts import quarantine_once
 from starloom.model import FACT_ORDERS, FACT_VALUES
-from starloom.operators.joins import narrowed_to
+from starloom.operators.joins import narrowed_to, stack
 from starloom.reporting import report
-from starloom.runtime import concurrently, pin_columnar, pin_measured
+from starloom.runtime import concurrently, observed, pin_columnar
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.lines import read_staged
 from starloom.star.facts import (
     FACT_KEYS,
-    fact_columns,
+    fact_value,
     has_unfit_measure,
     unknown_member_reason,
     with_dimension_keys,
@@ -21,39 +21,38 @@ from starloom.star.schema import Star
 
 HELD_BACK_LINES = Table("audit", "held_back_lines")
 
-_CHANGES_FACT = "action IN ('inserted', 'updated')"
-
 
 def plan_merge(staged: DataFrame, star: Star) -> DataFrame:
-    """Each staged line as a fact, with its ``action`` and, if it is held back, the ``reason``.
+    """Each staged line with the fact it makes, its ``action`` and any ``reason`` to hold it back.
 
     A stored item keeps its order and dimension keys and takes only the line's values. A new item
     needs a known customer and product.
     """
-    unusable = F.when(F.isnull("order_item_id"), "no_item_id").when(
-        has_unfit_measure(), "unfit_number"
-    )
-    offers = with_dimension_keys(staged, star).select(
-        *fact_columns(), unusable.alias("unusable"), unknown_member_reason().alias("unknown")
-    )
     stored = narrowed_to(star.facts, staged, "order_item_id").select(
         "order_item_id",
         F.struct(*FACT_KEYS).alias("stored_keys"),
         F.struct(*FACT_VALUES).alias("stored_values"),
     )
-    compared = offers.join(stored, "order_item_id", "left").withColumns(
+    reason = (
+        F.when(F.isnull("order_item_id"), "no_item_id")
+        .when(has_unfit_measure(), "unfit_number")
+        .when(F.isnull("stored_keys"), unknown_member_reason())
+    )
+    # Joining the facts first reuses the partitioning by item that deduplication has left.
+    compared = with_dimension_keys(staged.join(stored, "order_item_id", "left"), star).withColumns(
         {
-            "keys": F.coalesce("stored_keys", F.struct(*FACT_KEYS)),
-            "reason": F.expr("coalesce(unusable, if(stored_keys IS NULL, unknown, NULL))"),
+            "fact_keys": F.coalesce("stored_keys", F.struct(*FACT_KEYS)),
+            "fact_values": F.struct(*map(fact_value, FACT_VALUES)),
+            "reason": reason,
         }
     )
-    action = F.expr(f"""
+    action = F.expr("""
         CASE WHEN reason IS NOT NULL THEN 'held_back'
              WHEN stored_keys IS NULL THEN 'inserted'
-             WHEN stored_values = struct({", ".join(FACT_VALUES)}) THEN 'unchanged'
+             WHEN stored_values = fact_values THEN 'unchanged'
              ELSE 'updated'
-        END""")
-    return compared.select("keys.*", *FACT_VALUES, action.alias("action"), "reason")
+        END AS action""")
+    return compared.select(*staged.columns, "fact_keys", "fact_values", "reason", action)
 
 
 def merge_facts(target: Warehouse, staged: DataFrame, dimensions: Star | None = None) -> DataFrame:
@@ -63,28 +62,30 @@ def merge_facts(target: Warehouse, staged: DataFrame, dimensions: Star | None =
     Both become visible at once. Held-back lines are added whole to ``audit.held_back_lines``.
     Keys are looked up in ``dimensions``, by default the target's own.
     """
-    star = (dimensions or Star.from_warehouse(target)).with_table(FACT_ORDERS, target.read(FACT_ORDERS))
-    year_of_update = F.when(F.col("action") == "updated", FACT_ORDERS.partition_value())
-    plan, figures = pin_measured(
-        plan_merge(staged, star),
-        years=F.collect_set(year_of_update),
+    star = dimensions or Star.from_warehouse(target)
+    year = FACT_ORDERS.partition_value()
+    planned = plan_merge(staged, star.with_table(FACT_ORDERS, target.read(FACT_ORDERS)))
+    planned, seen = observed(
+        planned.select("*", "fact_keys.date_id"),
+        years=F.collect_set(F.when(F.col("action") == "updated", year)),
         **{a: F.expr(f"count_if(action = '{a}')") for a in ("inserted", "updated", "held_back")},
     )
+    plan, figures = pin_columnar(planned), seen.get
     years = figures.pop("years")
+
+    changes = plan.where("action IN ('inserted', 'updated')")
+    changes = changes.select("fact_keys.*", "fact_values.*", "action")
     untouched = target.read_partitions(FACT_ORDERS, years).join(
-        plan.where("action = 'updated'"), "order_item_id", "left_anti"
+        changes.where("action = 'updated'"), "order_item_id", "left_anti"
     )
-    written = plan.where(_CHANGES_FACT).drop("action", "reason")
-    reasons = plan.where("action = 'held_back'").selectExpr("order_item_id AS held_id", "reason")
-    held_back = staged.join(reasons, F.expr("order_item_id <=> held_id")).drop("held_id")
-    merged = untouched.unionByName(written, allowMissingColumns=True)
+    held_back = plan.where("action = 'held_back'").select(*staged.columns, "reason")
     concurrently(
         target.spark,
-        lambda: target.append(FACT_ORDERS, merged, replacing=years),
+        lambda: target.append(FACT_ORDERS, stack([untouched, changes.drop("action")]), years),
         lambda: quarantine_once(target, HELD_BACK_LINES, held_back, "source_row"),
     )
     report("fact_orders merge", **figures)
-    return plan.where(_CHANGES_FACT).select("order_item_id", "action")
+    return changes.select("order_item_id", "action")
 
 
 def fact_corrections_merge(
@@ -92,12 +93,8 @@ def fact_corrections_merge(
 ) -> DataFrame:
     """Upsert an extract into the stored facts, and show every fact with what happened to it."""
     target, source = target or Warehouse.scratch(spark), Star.from_folder(spark, data_dir)
-    staged, _ = concurrently(
-        spark,
-        lambda: pin_columnar(read_staged(spark, data_dir)),
-        lambda: source.copy_to(target, [FACT_ORDERS]),
-    )
-    actions = merge_facts(target, staged, source)
+    source.copy_to(target, [FACT_ORDERS])
+    actions = merge_facts(target, read_staged(spark, data_dir), source)
     return target.read(FACT_ORDERS).join(actions, "order_item_id", "left").selectExpr(
         "order_item_id",
         "customer_sk",

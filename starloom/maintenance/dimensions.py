@@ -124,7 +124,7 @@ def dim_product_upsert(
 def dim_geography_extend(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Add an extract's unseen places to the stored geography, leaving the stored ones as they are."""
+    """Add an extract's unseen places to the stored geography, changing none of the others."""
     target = _holding(spark, data_dir, target, GEOGRAPHY)
     extend_dimension(target, read_staged(spark, data_dir), GEOGRAPHY)
     return target.read_marking_last_load(GEOGRAPHY.table, "is_new")

@@ -95,10 +95,15 @@ def import_warehouse(spark: SparkSession, data_dir: str, target: Warehouse) -> N
 def incremental_fact_load(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Load the deliveries after the watermark into a copy of the warehouse, and mark the new facts."""
-    target = target or Warehouse.scratch(spark)
+    """Load the deliveries after the watermark into a copy of the warehouse; mark the new facts.
+
+    The job also rehearses recovery: the first attempt ends between the append and the watermark,
+    and the restart must finish the load without doubling any fact.
+    """
+    target, extract = target or Warehouse.scratch(spark), read_extract(spark, data_dir)
     import_warehouse(spark, data_dir, target)
-    load_increment(target, read_extract(spark, data_dir))
+    append_deliveries(target, pending_deliveries(target, extract))
+    load_increment(target, extract)
     exported = Star.from_folder(spark, data_dir).facts.selectExpr("order_item_id", "true AS old")
     facts = Star.from_warehouse(target).join(
         {CUSTOMER: ["customer_id"], PRODUCT: ["product_id"]}, how="left"

@@ -95,7 +95,9 @@ def refresh_marts(target: Warehouse) -> dict[str, int]:
     return {mart.name: count for mart, count in zip(MART_BUILDERS, counts)}
 
 
-def _publish(spark: SparkSession, data_dir: str, target: Warehouse | None, mart: Table) -> DataFrame:
+def _publish(
+    spark: SparkSession, data_dir: str, target: Warehouse | None, mart: Table
+) -> DataFrame:
     rows = MART_BUILDERS[mart](Star.from_folder(spark, data_dir))
     return (target or Warehouse.scratch(spark)).store(mart, rows)
 

@@ -1,40 +1,30 @@
 """Precomputed totals for dashboards: an exact cube, and sketches that combine on demand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.decimals import money_sum
 from starloom.model import CUSTOMER, DATE, GEOGRAPHY, PRODUCT
-from starloom.operators.joins import stack
-from starloom.runtime import pin
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.star.schema import Star
 
 REVENUE_CUBE = Table("marts", "dashboard_revenue_cube")
 MONTHLY_SKETCHES = Table("marts", "monthly_distinct_sketches")
 
-# The dashboard's filters, each with the bit of ``totalled`` that says it is summed over.
-FILTER_BITS = {"year": 8, "market": 4, "department_name": 2, "segment": 1}
+FILTERS = ("year", "market", "department_name", "segment")
 
 # 2^14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def _in_every_subset(cells: DataFrame) -> DataFrame:
-    """Repeat each row for all subsets of the filters, blanking the ones that are totalled."""
-    subsets = F.expr(f"explode(sequence(0, {sum(FILTER_BITS.values())}))")
-    blanked = {
-        name: F.expr(f"if(totalled & {bit} = 0, {name}, NULL)") for name, bit in FILTER_BITS.items()
-    }
-    return cells.withColumn("totalled", subsets).withColumns(blanked)
-
-
 def revenue_cube(star: Star) -> DataFrame:
     """Totals for every combination of filters. Missing dimension rows give null attributes.
 
-    ``cube`` with a distinct count would shuffle every fact sixteen times. Instead the additive
-    measures are rolled up from the finest cells. For order counts, each order's few cells are
-    brought together first, and then repeated and deduplicated without another shuffle.
+    ``totalled`` adds 8, 4, 2 and 1 for the filters that a row sums over, in their order.
+
+    A distinct count over a cube would shuffle every order sixteen times. But nearly all orders have
+    one year, market and segment, and these can simply be added up: once per department, or once in
+    all where departments are totalled. Only the other, mixed orders are counted by their ids.
     """
     attributes = {
         DATE: ["year"],
@@ -42,22 +32,35 @@ def revenue_cube(star: Star) -> DataFrame:
         PRODUCT: ["department_name"],
         CUSTOMER: ["segment"],
     }
-    measures = ("lines", "sales", "profit", "late_delivery_risk")
-    sums = [F.sum(name).alias(name) for name in measures]
+    sums = [F.sum(name).alias(name) for name in ("lines", "sales", "profit", "late_delivery_risk")]
     facts = star.join(attributes, how="left").withColumn("lines", F.lit(1))
-    order_cells = pin(facts.groupBy("order_id", *FILTER_BITS).agg(*sums))
-
-    additive = _in_every_subset(order_cells.groupBy(*FILTER_BITS).agg(*sums))
-    by_order = order_cells.select("order_id", *FILTER_BITS).dropna(subset="order_id")
-    orders = _in_every_subset(by_order.repartition("order_id")).distinct()
-    counted = orders.groupBy("totalled", *FILTER_BITS).agg(F.count("*").alias("orders"))
-    return stack([additive, counted]).groupBy("totalled", *FILTER_BITS).agg(
-        F.expr("coalesce(sum(orders), 0)").alias("order_count"),
+    # However many lines an order has, it has no more rows here than the cube has cells.
+    order_cells = facts.groupBy("order_id", *FILTERS).agg(*sums)
+
+    cells = Window.partitionBy("order_id").orderBy("year", "market", "segment", "department_name")
+    all_cells = cells.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    origin = F.struct("year", "market", "segment")
+    marked = order_cells.withColumns(
+        {
+            "is_first": F.row_number().over(cells) == 1,
+            "is_mixed": F.first(origin).over(all_cells) != F.last(origin).over(all_cells),
+        }
+    )
+    tallies = marked.groupBy(*FILTERS, F.expr("if(is_mixed, order_id, NULL) AS mixed_order")).agg(
+        F.expr("count(order_id) FILTER (WHERE NOT is_mixed) AS per_department"),
+        F.expr("count(order_id) FILTER (WHERE NOT is_mixed AND is_first) AS in_all"),
+        *sums,
+    )
+    plain_orders = F.expr("if(grouping(department_name) = 1, sum(in_all), sum(per_department))")
+    cube = tallies.cube(*FILTERS).agg(
+        F.grouping_id().cast("int").alias("totalled"),
+        (plain_orders + F.count_distinct("mixed_order")).alias("order_count"),
         F.sum("lines").alias("line_count"),
         money_sum("sales").alias("revenue"),
         money_sum("profit").alias("profit"),
         F.sum("late_delivery_risk").alias("late_lines"),
     )
+    return cube.select("totalled", *cube.drop("totalled").columns)
 
 
 def monthly_sketches(star: Star) -> DataFrame:
@@ -71,7 +74,7 @@ def monthly_sketches(star: Star) -> DataFrame:
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct orders and customers per month, year, market and overall, from the sketches alone."""
+    """Distinct orders and customers per month, year, market and overall, from sketches alone."""
     levels = sketches.rollup("market", "year", "month").agg(
         F.expr("elt(bit_count(grouping_id()) + 1, 'month', 'year', 'market', 'all') AS level"),
         F.sum("line_count").alias("line_count"),
@@ -94,4 +97,5 @@ def approx_distinct_orders(
 ) -> DataFrame:
     """Store small monthly sketches and combine them into distinct counts for wider periods."""
     sketches = monthly_sketches(Star.from_folder(spark, data_dir))
-    return distinct_estimates((target or Warehouse.scratch(spark)).store(MONTHLY_SKETCHES, sketches))
+    stored = (target or Warehouse.scratch(spark)).store(MONTHLY_SKETCHES, sketches)
+    return distinct_estimates(stored)

@@ -15,7 +15,8 @@ from starloom.staging.lines import read_staged
 from starloom.star.facts import fact_value
 from starloom.star.schema import Star
 
-MONTHLY_MART_BY_MONTH = replace(MONTHLY_MART, partition="concat(year, '-', month)")
+_MONTH = "concat(year, '-', month)"
+MONTHLY_MART_BY_MONTH = replace(MONTHLY_MART, partition=_MONTH, gather_by=_MONTH)
 
 _CORRECTED_COLUMNS = ("order_id", "sales", "profit")
 
@@ -42,7 +43,8 @@ def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     source, target = Star.from_folder(spark, data_dir), Warehouse.scratch(spark)
     latest_year = source.dimension(DATE).select(F.max("year")).scalar()
     facts = source.join({DATE: ["year"]}, how="left").select(
-        *source.facts.columns, F.coalesce(F.col("year") < latest_year, F.lit(False)).alias("earlier")
+        *source.facts.columns,
+        F.coalesce(F.col("year") < latest_year, F.lit(False)).alias("earlier"),
     )
 
     def seen_now(stage: str) -> DataFrame:

@@ -50,7 +50,8 @@ def customer_profitability(star: Star) -> DataFrame:
     )
     first_segment = F.min_by("segment", "customer_sk").alias("segment")
     segments = star.dimension(CUSTOMER).groupBy("customer_id").agg(first_segment)
-    ranking = Ordered.by(segments.join(totals, "customer_id"), [], [F.desc("profit"), "customer_id"])
+    customers = segments.join(totals, "customer_id")
+    ranking = Ordered.by(customers, keys=[], order=[F.desc("profit"), "customer_id"])
     ranked = ranking.scan(place=running_count(), running_profit=running_sum(F.col("profit"))).rows
     return ranked.withColumn("running_profit", F.col("running_profit").cast(MONEY_TOTAL))
 

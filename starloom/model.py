@@ -156,7 +156,9 @@ DIMENSIONS = (CUSTOMER, PRODUCT, DATE, GEOGRAPHY, SHIPPING)
 LOOKUP_DIMENSIONS = (CUSTOMER, PRODUCT, GEOGRAPHY, SHIPPING)
 
 STAGED_ORDERS = Table("staging", "stg_orders")
-FACT_ORDERS = Table("warehouse", "fact_orders", "date_id div 10000", ("date_id", "product_sk"))
+FACT_ORDERS = Table(
+    "warehouse", "fact_orders", partition="date_id div 10000", cluster=("date_id", "product_sk")
+)
 DELIVERY_MART = Table("marts", "mart_delivery_performance")
 PRODUCT_MART = Table("marts", "mart_product_profitability")
 MONTHLY_MART = Table("marts", "mart_monthly_revenue")

@@ -26,7 +26,7 @@ VALUE_FEATURES = {
 
 
 def customer_values(star: Star) -> DataFrame:
-    """Per customer key, the days from its last order to anyone's last, its orders and its revenue."""
+    """Per customer key: the days from its last order to anyone's last, its orders and revenue."""
     facts = star.join({DATE: ["full_date"]}).where("customer_sk IS NOT NULL")
     customers, latest = pin_measured(
         facts.groupBy("customer_sk").agg(
@@ -44,15 +44,17 @@ def _scaling(customers: DataFrame) -> dict[str, tuple[float, float]]:
     """Each feature's mean and standard deviation; the latter is exactly 0 for a constant."""
     moments = customers.selectExpr(
         *(
-            f"struct(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0)) AS {name}"
-            for name, value in VALUE_FEATURES.items()
+            f"struct(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0))"
+            for value in VALUE_FEATURES.values()
         )
     )
-    return {name: tuple(pair) for name, pair in moments.first().asDict().items()}
+    return {name: tuple(pair) for name, pair in zip(VALUE_FEATURES, moments.first())}
 
 
-def cluster_customers(target: Warehouse, customers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add each customer's ``cluster``; the centres and scaling are stored for placing new customers."""
+def cluster_customers(
+    target: Warehouse, customers: DataFrame, clusters: int = CLUSTERS
+) -> DataFrame:
+    """Add each customer's ``cluster``; store the centres and scaling for placing new customers."""
     if customers.isEmpty():
         return customers.withColumn("cluster", F.lit(0))
     scaling = _scaling(customers)

@@ -48,11 +48,13 @@ def _past_and_recent(
 def score_late_deliveries(
     target: Warehouse, staged: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
-    """Fit a logistic model of lateness on earlier years and score later lines with the stored copy."""
+    """Fit a logistic model of lateness on earlier years and apply the stored copy to later ones."""
     label = "if(late_delivery_risk IN (0, 1), late_delivery_risk, NULL) AS label"
     past, recent = _past_and_recent(staged, first_scored_year, label)
     model = fit_and_store(target, "late_delivery", LogisticRegression(), past, ORDER_TIME_FEATURES)
-    scored = pin(predict(model, recent).select("order_item_id", "label", probability().alias("score")))
+    scored = pin(
+        predict(model, recent).select("order_item_id", "label", probability().alias("score"))
+    )
     report("late delivery model", stored=model, **classifier_quality(scored))
     return scored
 
@@ -70,9 +72,10 @@ def predict_shipping_days(
         "label AS real_days",
         "greatest(prediction, 0D) AS predicted_days",
     )
+    miss = F.abs(F.col("predicted_days") - F.col("real_days"))
     predicted, errors = pin_measured(
         predicted,
-        model_error_days=F.expr("avg(if(scheduled_days IS NULL, NULL, abs(predicted_days - real_days)))"),
+        model_error_days=F.avg(F.when(F.isnotnull("scheduled_days"), miss)),
         schedule_error_days=F.expr("avg(abs(double(scheduled_days) - real_days))"),
     )
     report("shipping days model", stored=model, **errors)
@@ -89,5 +92,5 @@ def late_delivery_model(
 def shipping_days_model(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Estimate each recent line's shipping time, to promise better dates than the fixed schedule."""
+    """Estimate each recent line's shipping time, to promise better dates than the schedule does."""
     return predict_shipping_days(target or Warehouse.scratch(spark), read_staged(spark, data_dir))

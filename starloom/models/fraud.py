@@ -44,7 +44,7 @@ def labelled_orders(staged: DataFrame) -> DataFrame:
 def score_fraud(
     target: Warehouse, staged: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
-    """Fit a logistic model on the orders of earlier years and score later ones with the stored copy."""
+    """Fit a logistic model on earlier years' orders and score later ones with the stored copy."""
     orders = pin(labelled_orders(staged))
     is_recent = F.col("year") >= first_scored_year
     model = fit_and_store(
@@ -59,5 +59,5 @@ def score_fraud(
 def suspected_fraud_model(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Score recent orders by how much they resemble past suspected fraud, to check the worst first."""
+    """Score recent orders by their likeness to past suspected fraud, to check the worst first."""
     return score_fraud(target or Warehouse.scratch(spark), read_staged(spark, data_dir))

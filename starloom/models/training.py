@@ -72,7 +72,8 @@ def classifier_quality(scored: DataFrame) -> dict:
 
     Scores are put in a fixed number of steps, so the ranking never has more rows than that.
     """
-    steps = scored.dropna(subset="label").groupBy(F.expr(f"int(score * {SCORE_STEPS}) AS step")).agg(
+    step = F.expr(f"int(score * {SCORE_STEPS}) AS step")
+    steps = scored.dropna(subset="label").groupBy(step).agg(
         F.expr("double(sum(label)) AS positives"),
         F.expr("double(sum(1 - label)) AS negatives"),
         F.expr("sum(score) AS scores"),

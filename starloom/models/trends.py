@@ -19,7 +19,9 @@ def discount_margin_lines(star: Star) -> DataFrame:
     points = (
         star.join({PRODUCT: category})
         .where("profit_ratio IS NOT NULL AND discount_rate BETWEEN 0 AND 1")
-        .selectExpr(*category, "bigint(discount_rate * 10000) AS x", "bigint(profit_ratio * 10000) AS y")
+        .selectExpr(
+            *category, "bigint(discount_rate * 10000) AS x", "bigint(profit_ratio * 10000) AS y"
+        )
     )
     terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
     sums = points.groupBy(*category).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Lookup, join_lookups, lookup
-from starloom.runtime import pin, pin_counted
+from starloom.runtime import pin, pin_columnar, pin_counted
 
 # Once this few edges are left (4 MB), finishing in one task is cheaper than more shuffles.
 FINAL_EDGES = 250_000

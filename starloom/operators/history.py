@@ -71,6 +71,8 @@ def as_of(
         key, F.col("valid_from").alias(time), F.struct(*values).alias("_version")
     )
     events = stack([starts, probes.withColumn("_is_probe", F.lit(True))])
-    timeline = Ordered.by(events, [key], [time, F.asc_nulls_first("_is_probe")])
+    # The probes' other columns let a crowd of probes for one key and time span several slices.
+    order = [time, F.asc_nulls_first("_is_probe"), *probes.drop(key, time).columns]
+    timeline = Ordered.by(events, [key], order)
     answered = timeline.scan(_in_force=last_known(F.col("_version"))).rows
     return answered.where("_is_probe").select(*probes.columns, "_in_force.*")

@@ -17,6 +17,9 @@ from starloom.functions.text import identifier
 
 MAX_SALTS = 1024
 
+# Spark estimates sizes from compressed files, so an estimate is trusted only with this margin.
+ESTIMATE_MARGIN = 20
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -55,14 +58,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
-    """Whether the table is within the broadcast limit, by its file sizes or else by measuring."""
+    """Whether the table is within the broadcast limit; unless plainly tiny, it is measured."""
     limit = _broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
     if size is not None:
         return size <= limit
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= limit or table.agg(total_bytes(table)).first()[0] <= limit
+    return estimate * ESTIMATE_MARGIN <= limit or table.agg(total_bytes(table)).first()[0] <= limit
 
 
 def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], spread_by: str) -> DataFrame:

@@ -49,6 +49,8 @@ UNIQUE_MEMBERS = {"customer_once": CUSTOMER, "product_once": PRODUCT, "geography
 # A failure of these means that the star is wrong; the others only say that the extract is dirty.
 BLOCKING = frozenset({*UNIQUE_MEMBERS, "no_orphans"})
 
+_ALL_COUNTED = "coalesce(sum(count), 0)"
+
 
 def _assertions(rows: DataFrame, failures: dict[str, str], checked: str = "count(*)") -> DataFrame:
     """Evaluate named failure counts in one pass, as rows of (assertion, checked, failed)."""
@@ -67,7 +69,7 @@ def extract_assertions(extract: DataFrame) -> DataFrame:
         "item_id_filled": "coalesce(sum(count) FILTER (WHERE order_item_id IS NULL), 0)",
         "item_id_once": "coalesce(sum(count - 1), 0)",
     }
-    return _assertions(extract.groupBy("order_item_id").count(), failures, "coalesce(sum(count), 0)")
+    return _assertions(extract.groupBy("order_item_id").count(), failures, _ALL_COUNTED)
 
 
 def dimension_assertions(star: Star) -> DataFrame:
@@ -75,7 +77,7 @@ def dimension_assertions(star: Star) -> DataFrame:
     sharing = "coalesce(sum(count) FILTER (WHERE count > 1), 0)"
     return stack(
         _assertions(
-            star.dimension(d).groupBy(*d.lookup_key).count(), {name: sharing}, "coalesce(sum(count), 0)"
+            star.dimension(d).groupBy(*d.lookup_key).count(), {name: sharing}, checked=_ALL_COUNTED
         )
         for name, d in UNIQUE_MEMBERS.items()
     )
@@ -127,11 +129,15 @@ def load_with_assertions(target: Warehouse, extract: DataFrame, run_id: str) ->
     log.check("dimensions", dimension_assertions(star))
 
     facts = build_facts(staged, star)
-    target.replace(FACT_ORDERS, facts, lambda rows: log.check("fact", row_assertions(rows, FACT_RULES)))
+    target.replace(
+        FACT_ORDERS, facts, lambda rows: log.check("fact", row_assertions(rows, FACT_RULES))
+    )
     return log.results()
 
 
-def load_assertions(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
+def load_assertions(
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+) -> DataFrame:
     """Load a star with assertions after every step, and show this run's results."""
     target = target or Warehouse.scratch(spark)
     return load_with_assertions(target, read_extract(spark, data_dir), uuid.uuid4().hex)

@@ -51,7 +51,9 @@ def finished_steps(target: Warehouse, run_id: str) -> dict[Table, int]:
     step can neither precede its table nor go missing after it.
     """
     published = {table: target.publication(table) for table in CORE_TABLES}
-    return {table: found.rows for table, found in published.items() if found and found.tag == run_id}
+    return {
+        table: found.rows for table, found in published.items() if found and found.tag == run_id
+    }
 
 
 def _run(target: Warehouse, stage: Callable, run_id: str, stop_after: str | None = None) -> None:
@@ -98,7 +100,7 @@ def rebuild_warehouse(folder: CsvFolder, target: Warehouse) -> None:
 
 
 def table_summary(target: Warehouse) -> DataFrame:
-    """The ten tables of a load as stored, with row counts and, where they have them, money totals."""
+    """The ten tables of a load as stored, with their row counts and any money totals."""
 
     def summarise(table: Table) -> DataFrame:
         revenue, profit = _MONEY_COLUMNS.get(table, ("int(NULL)", "int(NULL)"))

@@ -50,4 +50,6 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
         (table.name, count, target.exists(table) or bool(target.data_files(table)))
         for table, count in zip(tables, rows_before)
     ]
-    return figures_frame(spark, outcome, "table_name string, rows_before bigint, present_after boolean")
+    return figures_frame(
+        spark, outcome, "table_name string, rows_before bigint, present_after boolean"
+    )

@@ -47,7 +47,8 @@ def buyer_identities(lines: DataFrame) -> DataFrame:
     )
     value = F.nullif(ascii_lower(F.trim("written")), F.lit("")).alias("value")
     contacts = pin(written.distinct().select("customer_id", "kind", value))
-    groups = linked_groups(contacts.select("customer_id").distinct(), contacts.dropna(), "customer_id")
+    customers = contacts.select("customer_id").distinct()
+    groups = linked_groups(customers, contacts.dropna(), "customer_id")
     return groups.withColumnRenamed("group_id", "master_id")
 
 

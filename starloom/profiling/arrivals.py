@@ -27,7 +27,8 @@ def arrival_lags(extract: DataFrame) -> DataFrame:
     lags = tallies.groupBy("lag_days").agg(
         F.expr("sum(firsts) AS first"), F.expr("sum(delivered) - sum(firsts) AS resent")
     )
-    counts = lags.unpivot("lag_days", ["first", "resent"], "kind", "row_count").where("row_count > 0")
+    by_kind = lags.unpivot("lag_days", ["first", "resent"], "kind", "row_count")
+    counts = by_kind.where("row_count > 0")
     dated = "if(lag_days IS NULL, NULL, row_count)"
     cumulative = counts.selectExpr(
         "*",

@@ -1,12 +1,14 @@
 """Column by column: emptiness, copies, cardinality and dominant values."""
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.decimals import percent
 from starloom.functions.text import identifier, literal
+from starloom.operators.joins import stack
 from starloom.sources.tables import read_extract
 
 # Columns that may only repeat another one.
@@ -23,17 +25,27 @@ JOIN_COLUMNS = ("customer_id", "product_card_id", "order_id", "order_city")
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+COLUMNS_PER_SCAN = 10
+
 
 def _per_column(
     rows: DataFrame, columns: Sequence[str], figures: Callable[[str], dict[str, str]]
 ) -> DataFrame:
-    """One row per column from a single pass; ``figures`` names a column's SQL aggregates."""
-    entries = []
-    for column in columns:
+    """One row per column; ``figures`` names a column's SQL aggregates.
+
+    Columns are aggregated a few at a time. Columnar files are still read only once in all, and the
+    generated code stays small enough to be compiled well.
+    """
+
+    def entry(column: str) -> str:
         named = ", ".join(f"{value} AS {name}" for name, value in figures(column).items())
-        entries.append(f"struct({literal(column)} AS column_name, {named})")
-    summary = rows.selectExpr(f"array({', '.join(entries)}) AS columns")
-    return summary.selectExpr("inline(columns)")
+        return f"struct({literal(column)} AS column_name, {named})"
+
+    summaries = stack(
+        rows.selectExpr(f"array({', '.join(map(entry, group))}) AS columns")
+        for group in batched(columns, COLUMNS_PER_SCAN)
+    )
+    return summaries.selectExpr("inline(columns)")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

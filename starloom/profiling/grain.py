@@ -15,7 +15,10 @@ GRAIN_CANDIDATES = {
     "geography_key": (PLACE_KEY, ()),
     "geography_state": (PLACE_KEY, ("order_state", "market")),
     "geography_coordinates": (PLACE_KEY, ("latitude", "longitude")),
-    "customer_distinct": (("customer_id",), ("customer_segment", "customer_city", "customer_zipcode")),
+    "customer_distinct": (
+        ("customer_id",),
+        ("customer_segment", "customer_city", "customer_zipcode"),
+    ),
     "product_distinct": (("product_card_id",), ("category_name", "product_price")),
 }
 

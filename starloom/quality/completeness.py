@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.decimals import MONEY_TOTAL, money_sum, money_sum_or_zero
+from starloom.functions.decimals import MONEY_TOTAL, money_sum_or_zero
 from starloom.model import (
     DATE,
     DELIVERY_MART,
@@ -36,7 +36,9 @@ OUTCOMES = ("included", "null_key", "dangling_key")
 def lost_lines(staged: DataFrame) -> DataFrame:
     """The staged lines that a fact load refuses; reports staged, loaded and lost counts."""
     judged, counts = observed(
-        staged.select("source_row", "order_item_id", "order_id", "sales", refusal_reason().alias("reason")),
+        staged.select(
+            "source_row", "order_item_id", "order_id", "sales", refusal_reason().alias("reason")
+        ),
         staged=F.expr("count(*)"),
         loaded=F.expr("count(*) - count(reason)"),
         lost=F.expr("count(reason)"),

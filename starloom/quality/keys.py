@@ -78,7 +78,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find fact keys that point to no dimension row; inner joins would drop their revenue silently."""
+    """Find fact keys that point to no dimension row; joins would silently drop their revenue."""
     return dangling_keys(Star.from_folder(spark, data_dir))
 
 

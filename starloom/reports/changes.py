@@ -36,7 +36,10 @@ def _price_changes(lines: DataFrame) -> DataFrame:
     seen = observations(lines.where("price IS NOT NULL"), "product_id")
     changed = changes(seen, "product_id", ORDER_TIME, ["price"]).rows.where("before IS NOT NULL")
     return changed.selectExpr(
-        "product_id", f"{ORDER_TIME} AS changed_at", "before.price AS old_price", "price AS new_price"
+        "product_id",
+        f"{ORDER_TIME} AS changed_at",
+        "before.price AS old_price",
+        "price AS new_price",
     )
 
 
@@ -62,7 +65,7 @@ def sales_around_price_changes(staged: DataFrame, days: int = IMPACT_DAYS) -> Da
     readings = price_changes.selectExpr("*", "explode(array(-1, 0, 1)) AS side").withColumn(
         "moment", F.expr(f"changed_at + side * INTERVAL {days} DAYS")
     )
-    # A reading sorts before the sales of its own moment: periods include their start, not their end.
+    # A reading sorts before the sales of its moment: periods include their start, not their end.
     events = stack([sales, readings]).fillna(0, ["lines", "units"])
     timeline = Ordered.by(events, ["product_id"], ["moment", F.asc_nulls_last("side")])
     totals = timeline.scan(

@@ -98,7 +98,9 @@ def profit_outliers(
     histogram = pin(histogram)
     limits = _settled_limits(histogram, deviations, max_passes)
 
-    profit, normal = "CAST(cents * 0.01 AS DECIMAL(12, 2))", "FILTER (WHERE cents BETWEEN low AND high)"
+    profit = "CAST(cents * 0.01 AS DECIMAL(12, 2))"
+    normal = "FILTER (WHERE cents BETWEEN low AND high)"
+    normal_mean = quotient(f"sum({profit} * lines) {normal}", f"sum(lines) {normal}", 2, 12)
     summary = join_lookups(histogram, [limits], "cents").groupBy("category_name").agg(
         F.expr("sum(lines) AS line_count"),
         F.expr("max(cuts) AS rounds"),
@@ -106,7 +108,7 @@ def profit_outliers(
         F.expr("sum(if(cents > high, lines, 0)) AS high_outliers"),
         F.expr(f"min({profit}) {normal} AS normal_min"),
         F.expr(f"max({profit}) {normal} AS normal_max"),
-        quotient(f"sum({profit} * lines) {normal}", f"sum(lines) {normal}", 2, 12).alias("normal_mean"),
+        normal_mean.alias("normal_mean"),
     )
     removed = join_lookups(facts, [limits], "order_item_id").where("cents NOT BETWEEN low AND high")
     side = "if(cents < low, 'low', 'high') AS side"
@@ -121,7 +123,7 @@ def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_outlier_limits(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Find each category's normal profit range; lines outside it go to ``audit.profit_outliers``."""
+    """Find each category's normal profit range; other lines go to ``audit.profit_outliers``."""
     summary, removed = profit_outliers(Star.from_folder(spark, data_dir))
     (target or Warehouse.scratch(spark)).replace(PROFIT_OUTLIERS, removed)
     return summary

@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_FUSED_COLUMNS = 24
+
 _setup_lock = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
 
 
 def build_session(app_name: str = "starloom", settings: dict | None = None) -> SparkSession:
@@ -21,6 +26,7 @@ def build_session(app_name: str = "starloom", settings: dict | None = None) -> S
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
@@ -54,16 +60,43 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Keep operators on wide rows out of whole-stage code generation while a write runs.
+
+    Fusing thirty or more columns gives one method that the JVM compiles late and badly; order lines
+    move two to five times faster without it. A limit that the user has set is left alone, and the
+    session is as it was once the last concurrent write has ended.
+    """
+    setting = "spark.sql.codegen.maxFields"
+    with _setup_lock:
+        is_ours = spark in _running_writes or spark.conf.get(setting, None) is None
+        if is_ours:
+            _running_writes[spark] += 1
+            spark.conf.set(setting, MAX_FUSED_COLUMNS)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _setup_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(setting)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned_for_wide_rows(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def pin_columnar(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet files, for readers that each need few columns."""
     folder = f"{scratch_folder(rows.sparkSession, 'pinned')}/rows"
-    rows.write.parquet(folder)
+    with tuned_for_wide_rows(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -31,7 +31,7 @@ class CsvFolder:
         )
 
     def lines(self, scanned: DataFrame) -> DataFrame:
-        """Number the scanned lines: a line's place in its split plus the lines of earlier splits."""
+        """Number the scanned lines: the place in their split plus the lines of earlier splits."""
         placed = pin(scanned.withColumn("place", F.monotonically_increasing_id()))
         split = ["file_name", "split_start"]
         sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("end"))
@@ -66,7 +66,8 @@ class NumberedCsvFolder(CsvFolder):
         parts.hint("rebalance", "export").write.mode("append").partitionBy("export").text(self.path)
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.text(self.path, recursiveFileLookup=True).select("value", "_metadata.file_path")
+        parts = reader.text(self.path, recursiveFileLookup=True)
+        return parts.select("value", "_metadata.file_path")
 
     def lines(self, scanned: DataFrame) -> DataFrame:
         comma = "instr(value, ',')"

@@ -18,13 +18,13 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.text import identifier, literal
 from starloom.reporting import report
-from starloom.runtime import scratch_folder
+from starloom.runtime import observed, scratch_folder, tuned_for_wide_rows
 
 Audit = Callable[[DataFrame], object]
 
@@ -38,13 +38,15 @@ class Table:
 
     ``partition`` is a SQL expression whose values split the files into folders that can be read
     and replaced separately. ``cluster`` names the columns that order the rows inside each file,
-    so that Parquet statistics can skip row groups. Neither adds a column for readers.
+    so that Parquet statistics can skip most of it. ``gather_by`` is a SQL expression on which rows
+    are shuffled together first, for fewer and narrower files. None adds a column for readers.
     """
 
     layer: str
     name: str
     partition: str | None = None
     cluster: tuple[str, ...] = ()
+    gather_by: str | None = None
 
     def partition_value(self) -> Column:
         """The partition that a row belongs to, as text."""
@@ -241,14 +243,18 @@ class Warehouse:
         return self._stored(storage, "false").unionByName(rows, allowMissingColumns=True)
 
     def _write(self, table: Table, storage: str, rows: DataFrame, load: int) -> int:
-        rows = rows.withColumn("_load", F.expr(f"{load}L"))
+        if table.gather_by:
+            # Rebalancing splits an oversized group over many tasks and merges tiny ones.
+            gathered = rows.withColumn("_group", F.expr(table.gather_by))
+            rows = gathered.hint("rebalance", "_group").drop("_group")
         if table.partition:
-            # Rebalancing splits an oversized partition over many tasks and merges tiny ones.
             rows = rows.withColumn("_part", table.partition_value())
-            rows = rows.hint("rebalance", "_part", *table.cluster[:1])
-            rows = rows.sortWithinPartitions("_load", "_part", *table.cluster)
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS count")).write.insertInto(storage)
+            rows = rows.sortWithinPartitions("_part", *table.cluster)
+        rows, written = observed(rows, count=F.count("*"))
+        folders = f"_load = {load}, _part" if table.partition else f"_load = {load}"
+        with tuned_for_wide_rows(rows.sparkSession):
+            insert = f"INSERT INTO {storage} PARTITION ({folders}) TABLE {{rows}}"
+            rows.sparkSession.sql(insert, rows=rows)
         return written.get["count"]
 
     def _publish(self, table: Table, change: Publication, audit: Audit | None) -> None:

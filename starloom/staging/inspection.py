@@ -7,6 +7,7 @@ from starloom.functions import csv_fields
 from starloom.functions.text import literal
 from starloom.model import ORDER_TIME, SHIPPING_TIME, UNSTAGED_COLUMNS
 from starloom.operators.ordered import Ordered, running_count
+from starloom.runtime import pin
 from starloom.sources.tables import read_archived_lines
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.records import IS_ACCEPTED, IS_REJECTED, OrderFiles
@@ -30,7 +31,7 @@ def faulty_records(files: OrderFiles) -> DataFrame:
     """One row per record and problem, with the line number that an editor would show."""
     problems = f"""
         array_compact(array(
-            CASE WHEN shape != 'sound' THEN struct(shape AS problem, string(NULL) AS bad_value) END,
+            if(_shape != 'sound', struct(_shape AS problem, string(NULL) AS bad_value), NULL),
             {_unreadable_date(0, "bad_order_date")},
             {_unreadable_date(1, "bad_shipping_date")}))"""
     lines = files.classified([ORDER_TIME, SHIPPING_TIME]).withColumn("problems", F.expr(problems))
@@ -38,18 +39,18 @@ def faulty_records(files: OrderFiles) -> DataFrame:
     slim = lines.selectExpr(
         "file_name", "line_id", "problems", "if(size(problems) > 0, raw_line, NULL) AS raw_line"
     )
-    placed = Ordered.by(slim, ["file_name"], ["line_id"]).scan(line_no=running_count()).rows
+    placed = Ordered.by(pin(slim), ["file_name"], ["line_id"]).scan(line_no=running_count()).rows
     return placed.selectExpr("file_name", "line_no", "inline(problems)", "raw_line")
 
 
 def inferred_schema(files: OrderFiles) -> DataFrame:
     """One row per cleaned column name, with the narrowest type that holds all of its values."""
-    records = files.classified(["order_item_id"]).where(IS_ACCEPTED)
+    records = files.classified().where(IS_ACCEPTED)
     fields = records.selectExpr("inline(arrays_zip(names, fields)) AS (column_name, field)")
     values = fields.where(f"{csv_fields.null_if_missing('field')} IS NOT NULL")
     counts = values.groupBy("column_name").agg(
         F.expr("count(*) AS value_count"),
-        F.expr(f"count_if(field RLIKE {literal(_PLAIN_NUMBER)}) AS number_count"),
+        F.expr(f"count_if(field < ':' AND field RLIKE {literal(_PLAIN_NUMBER)}) AS number_count"),
         F.expr(f"""
             count_if(contains(field, '.')
                      OR octet_length(field) - int(startswith(field, '-')) > {_BIGINT_DIGITS})
@@ -87,12 +88,12 @@ def infer_extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each raw file's columns and records: the receipt that goes back to its sender."""
-    lines = OrderFiles(read_archived_lines(spark, data_dir)).classified(["order_item_id"])
+    lines = OrderFiles(read_archived_lines(spark, data_dir)).classified()
     return lines.groupBy("file_name").agg(
         F.expr("coalesce(max(array_size(names)), 0) AS column_count"),
         F.expr("count(*) AS line_count"),
         F.expr(f"count_if({IS_ACCEPTED}) AS accepted_records"),
-        F.expr("count_if(shape = 'short_record') AS padded_records"),
+        F.expr("count_if(_shape = 'short_record') AS padded_records"),
         F.expr(f"count_if({IS_REJECTED}) AS rejected_records"),
     )
 

@@ -7,25 +7,23 @@ from starloom.errors import DataQualityError
 from starloom.model import LAYERS, ORDER_TIME, REJECTED_RECORDS, SHIPPING_TIME, STAGED_ORDERS
 from starloom.operators.dedup import keep_last
 from starloom.reporting import report
-from starloom.runtime import concurrently, scratch_folder
+from starloom.runtime import concurrently, pin_columnar, scratch_folder
 from starloom.sources.csv_files import CsvFolder, NumberedCsvFolder
 from starloom.sources.tables import read_archived_lines
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.records import IS_ACCEPTED, OrderFiles
+from starloom.staging.records import IS_ACCEPTED, IS_REJECTED, OrderFiles, accepted, rejected
 
 
-def load_metrics(files: OrderFiles) -> DataFrame:
-    """One row of figures: files, rejected records, null dates, rows before and after deduplication."""
-    records = files.typed(["order_item_id", ORDER_TIME, SHIPPING_TIME], condition="true")
-    records = records.withColumnRenamed("_shape", "shape").withColumn("ok", F.expr(IS_ACCEPTED))
+def load_metrics(records: DataFrame, file_count: int) -> DataFrame:
+    """One row: files, rejected records, null dates, and rows before and after deduplication."""
     items = records.groupBy("order_item_id").agg(
-        F.expr("count_if(NOT ok) AS rejected"),
-        F.expr("count_if(ok) AS accepted"),
-        F.expr(f"count_if(ok AND {ORDER_TIME} IS NULL) AS undated"),
-        F.expr(f"count_if(ok AND {SHIPPING_TIME} IS NULL) AS unshipped"),
+        F.expr(f"count_if({IS_REJECTED}) AS rejected"),
+        F.expr(f"count_if({IS_ACCEPTED}) AS accepted"),
+        F.expr(f"count_if({IS_ACCEPTED} AND {ORDER_TIME} IS NULL) AS undated"),
+        F.expr(f"count_if({IS_ACCEPTED} AND {SHIPPING_TIME} IS NULL) AS unshipped"),
     )
     return items.selectExpr(
-        f"{files.file_count}L AS file_count",
+        f"{file_count}L AS file_count",
         "coalesce(sum(rejected), 0) AS rejected_records",
         "coalesce(sum(accepted), 0) AS rows_before",
         "coalesce(sum(undated), 0) AS null_order_dates",
@@ -44,10 +42,11 @@ def load_staging(folder: CsvFolder, target: Warehouse, tag: str | None = None) -
         target.create_layer(layer)
     files = OrderFiles(folder.read(target.spark))
     files.require_distinct_names()
+    records = pin_columnar(files.records())
     figures, _ = concurrently(
         target.spark,
-        lambda: load_metrics(files).first().asDict(),
-        lambda: target.replace(REJECTED_RECORDS, files.rejected()),
+        lambda: load_metrics(records, files.file_count).first().asDict(),
+        lambda: target.replace(REJECTED_RECORDS, rejected(records)),
     )
     report("staging load", **figures)
 
@@ -55,7 +54,7 @@ def load_staging(folder: CsvFolder, target: Warehouse, tag: str | None = None) -
         if (count := stored.count()) != figures["rows_after"]:
             raise DataQualityError(f"Staged {count} rows for {figures['rows_after']} items.")
 
-    staged = keep_last(files.accepted(), "order_item_id", *folder.delivery_order)
+    staged = keep_last(accepted(records), "order_item_id", *folder.delivery_order)
     target.replace(STAGED_ORDERS, staged, verify_count, tag)
     return figures
 
@@ -94,4 +93,6 @@ def staging_load(spark: SparkSession, data_dir: str, target: Warehouse | None =
 
 def check_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a staging load of the archived files would report, without loading them."""
-    return load_metrics(OrderFiles(read_archived_lines(spark, data_dir)))
+    files = OrderFiles(read_archived_lines(spark, data_dir))
+    records = files.records(["order_item_id", ORDER_TIME, SHIPPING_TIME])
+    return load_metrics(records, files.file_count)

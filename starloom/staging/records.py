@@ -1,5 +1,7 @@
 """Raw lines read as CSV records, each under the header of its own file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from starloom.errors import DataQualityError
 from starloom.functions import csv_fields
 from starloom.functions.text import identifier, literal
 from starloom.model import ORDER_COLUMNS, UNSTAGED_COLUMNS
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, join_lookups, total_bytes
 from starloom.runtime import pin_measured
 
 # A short record is padded with nulls; the other two malformed shapes cannot be trusted.
-IS_ACCEPTED = "shape IN ('sound', 'short_record')"
-IS_REJECTED = "shape IN ('unclosed_quote', 'surplus_fields')"
+IS_ACCEPTED = "_shape IN ('sound', 'short_record')"
+IS_REJECTED = "_shape IN ('unclosed_quote', 'surplus_fields')"
 
 _TEXT = "decode(raw_line, 'ISO-8859-1')"
 
@@ -40,10 +42,12 @@ class OrderFiles:
         self.headers, seen = pin_measured(
             headers,
             files=F.count("*"),
+            size=total_bytes(headers),
             layouts=F.collect_set("names"),
             ambiguous=F.expr("min(if(array_distinct(names) != names, file_name, NULL))"),
         )
         self.file_count = seen["files"]
+        self._headers_size = seen["size"]
         self._ambiguous_file = seen["ambiguous"]
         found = {name for layout in seen["layouts"] for name in layout}
         known = [name for name in ORDER_COLUMNS if name not in UNSTAGED_COLUMNS]
@@ -54,19 +58,21 @@ class OrderFiles:
         if self._ambiguous_file is not None:
             raise DataQualityError(f"Two columns of {self._ambiguous_file} have the same name.")
 
-    def classified(self, columns: list[str]) -> DataFrame:
-        """Every line with its ``shape``, its ``fields`` and the ``values`` of ``columns``.
+    def classified(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Every line with its ``_shape``, its ``fields`` and the ``values`` of ``columns``.
 
         The shape is null for headers and empty lines. It is found without splitting the line, so
         a job that uses neither array does not pay for them.
         """
-        slots = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in columns)
+        slots = ", ".join(f"array_position(names, {literal(name)}) - 1" for name in columns)
         layouts = self.headers.selectExpr(
-            "file_name", "header_id", "names", "size(names) AS width", f"array({slots}) AS slots"
+            "file_name",
+            "header_id",
+            "names",
+            "size(names) AS width",
+            f"CAST(array({slots}) AS ARRAY<INT>) AS slots",
         )
-        lines = lookup(self.lines, layouts, ["file_name"], "line_id", "inner")
-        lines = lines.withColumn("text", F.expr(_TEXT))
-        lines = lines.withColumn("skeleton", F.expr(csv_fields.without_quoted_sections("text")))
+        by_file = Lookup(layouts, ["file_name"], "inner", self._headers_size)
         shape = f"""
             CASE WHEN text = '' OR line_id = header_id THEN NULL
                  WHEN {csv_fields.has_unclosed_quote("skeleton")} THEN 'unclosed_quote'
@@ -74,30 +80,50 @@ class OrderFiles:
                           'short_record', 'sound', 'surplus_fields')
             END"""
         value = csv_fields.null_if_missing("get(fields, slot)")
+        # A filter cannot be pushed below a generator. Pushed down, a filter on the shape would
+        # decode and scan the line again for every place where the expression mentions it.
         return (
-            lines.selectExpr("*", f"{shape} AS shape", f"{csv_fields.split_fields('text')} AS fields")
+            join_lookups(self.lines, [by_file], spread_by="line_id")
+            .selectExpr("*", f"{_TEXT} AS text")
+            .selectExpr("*", f"{csv_fields.without_quoted_sections('text')} AS skeleton")
+            .selectExpr("*", f"explode(array({shape})) AS _shape")
+            .selectExpr("*", f"{csv_fields.split_fields('text')} AS fields")
             .selectExpr("*", f"transform(slots, slot -> {value}) AS values")
-            .select("file_name", "line_id", "raw_line", "shape", "names", "fields", "values")
+            .select("file_name", "line_id", "raw_line", "_shape", "names", "fields", "values")
         )
 
-    def typed(self, columns: list[str], condition: str = IS_ACCEPTED) -> DataFrame:
-        """The records that meet a condition on their shape, with ``columns`` typed.
+    def records(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Every data record with typed columns, by default all staged ones, and its provenance.
 
-        A column that a file lacks is null there, and unknown columns stay text.
+        A column that a file lacks is null there, and unknown columns stay text. ``accepted`` and
+        ``rejected`` divide the result.
         """
+        columns = columns or self.staged_columns
         values = [
             f"{csv_fields.typed(f'values[{slot}]', ORDER_COLUMNS.get(name, 'string'))} "
             f"AS {identifier(name or '_unnamed')}"
             for slot, name in enumerate(columns)
         ]
-        provenance = ["file_name AS _source_file", "line_id AS _source_line", "shape AS _shape"]
-        return self.classified(columns).where(condition).selectExpr(*values, *provenance)
+        data_lines = self.classified(columns).where("_shape IS NOT NULL")
+        return data_lines.selectExpr(
+            *values,
+            "file_name AS _source_file",
+            "line_id AS _source_line",
+            "_shape",
+            f"if({IS_REJECTED}, raw_line, NULL) AS _raw_line",
+        )
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The usable records."""
+    return records.where(IS_ACCEPTED).drop("_shape", "_raw_line")
 
-    def accepted(self) -> DataFrame:
-        """Every usable record with all staged columns and where it came from."""
-        return self.typed(self.staged_columns).drop("_shape")
 
-    def rejected(self) -> DataFrame:
-        """The unusable records, byte for byte, with their place and problem."""
-        rejected = self.classified(["order_item_id"]).where(IS_REJECTED)
-        return rejected.selectExpr("file_name", "line_id", "shape AS problem", "raw_line")
+def rejected(records: DataFrame) -> DataFrame:
+    """The unusable records, byte for byte, with their place and problem."""
+    return records.where(IS_REJECTED).selectExpr(
+        "_source_file AS file_name",
+        "_source_line AS line_id",
+        "_shape AS problem",
+        "_raw_line AS raw_line",
+    )

@@ -24,7 +24,7 @@ from starloom.model import (
 from starloom.operators.dedup import top_row
 from starloom.operators.ordered import numbered
 from starloom.quality.constraints import overlong_counts, require_keys
-from starloom.reporting import report_rows, warn_nonzero
+from starloom.reporting import warn_nonzero
 from starloom.runtime import concurrently, observed
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.lines import read_staged
@@ -83,7 +83,7 @@ def places(lines: DataFrame) -> DataFrame:
 
 
 def shipping_outcomes(lines: DataFrame) -> DataFrame:
-    """Each combination of mode, status and day counts, nulls included; early is a negative delay."""
+    """Each combination of mode, status and day counts, nulls included, with its signed delay."""
     delay = F.try_subtract("days_for_shipping_real", "days_for_shipment_scheduled")
     return lines.select(*SHIPPING_KEY).distinct().withColumn("delay_days", delay)
 
@@ -146,7 +146,6 @@ def _load_geography(target: Warehouse, staged: DataFrame, tag: str | None) -> No
 def _load_shipping(target: Warehouse, staged: DataFrame, tag: str | None) -> None:
     rows = build_dimension(staged, SHIPPING)
     target.replace(SHIPPING.table, rows, require_keys("shipping_id"), tag)
-    report_rows("shipping outcome", rows.orderBy("shipping_mode", "delay_days", "shipping_id"))
 
 
 def _load_customer(target: Warehouse, staged: DataFrame, tag: str | None) -> None:
@@ -208,8 +207,9 @@ def dim_geography(spark: SparkSession, data_dir: str, target: Warehouse | None =
 
 
 def dim_shipping(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
-    """Load every staged combination of shipping mode, status and day counts, with its delay."""
-    return _load_from_extract(spark, data_dir, target, SHIPPING)
+    """Load every staged combination of mode, status and day counts; list them by mode and delay."""
+    outcomes = _load_from_extract(spark, data_dir, target, SHIPPING)
+    return outcomes.orderBy(*map(F.asc_nulls_last, ("shipping_mode", "delay_days", "shipping_id")))
 
 
 def dim_customer(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:

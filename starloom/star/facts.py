@@ -85,7 +85,8 @@ def with_dimension_keys(
     for dimension in LOOKUP_DIMENSIONS:
         keys = star.dimension(dimension).select(*dimension.lookup_key, dimension.key)
         if not gated:
-            keys = keys.groupBy(*dimension.lookup_key).agg(F.min(dimension.key).alias(dimension.key))
+            least = F.min(dimension.key).alias(dimension.key)
+            keys = keys.groupBy(*dimension.lookup_key).agg(least)
         lookups.append(Lookup(keys, dimension.lookup_key))
     natural = lines.withColumns(
         {"product_id": F.col("product_card_id"), "date_id": date_key(ORDER_TIME)}
@@ -145,7 +146,7 @@ def load_facts(target: Warehouse, staged: DataFrame, tag: str | None = None) ->
 
 
 def pin_for_star(staged: DataFrame) -> DataFrame:
-    """Deduplicate once for the many steps of a star build, without columns that none of them use."""
+    """Deduplicate once for the many steps of a star build, without columns that none uses."""
     return pin_columnar(staged.drop(*PASS_THROUGH_COLUMNS))
 
 

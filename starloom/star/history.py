@@ -1,13 +1,14 @@
 """Customer and product dimensions that keep history, and lines matched to their versions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import ORDER_TIME, SHIPPING_TIME
 from starloom.operators.dedup import top_row
 from starloom.operators.history import as_of, verify_versions, versions
-from starloom.operators.joins import stack
-from starloom.runtime import concurrently, pin
+from starloom.runtime import concurrently, pin_columnar
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.lines import read_staged
 from starloom.star.dimensions import CUSTOMER_PROFILE, customer_profile, list_price
@@ -26,7 +27,8 @@ def observations(lines: DataFrame, key: str) -> DataFrame:
 
 def customer_history(staged: DataFrame) -> DataFrame:
     """One version per stretch of unchanged segment and address."""
-    seen = observations(staged, "customer_id").select("customer_id", ORDER_TIME, *customer_profile())
+    lines = observations(staged, "customer_id")
+    seen = lines.select("customer_id", ORDER_TIME, *customer_profile())
     return versions(seen, "customer_id", ORDER_TIME, CUSTOMER_PROFILE)
 
 
@@ -41,43 +43,40 @@ def product_history(staged: DataFrame) -> DataFrame:
     return versions(seen, "product_id", ORDER_TIME, PRODUCT_PROFILE)
 
 
-def _in_force(lines: DataFrame, history: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Up to two rows per line: the ``values`` in force at its order and at its shipping."""
-    moments = lines.selectExpr(
+def _in_force(lines: DataFrame, history: DataFrame, key: str, attribute: str) -> DataFrame:
+    """Per item: the version when ordered, and its attribute when ordered and when shipped."""
+    moments = lines.where("order_item_id IS NOT NULL").selectExpr(
         "order_item_id",
         key,
         f"stack(2, true, {ORDER_TIME}, false, {SHIPPING_TIME}) AS (at_order, moment)",
     )
-    found = as_of(moments.dropna(), history, key, "moment", values)
-    return found.select("order_item_id", "at_order", *values)
+    found = as_of(moments, history, key, "moment", ["version", attribute])
+    return found.groupBy("order_item_id").agg(
+        F.expr("max(version) FILTER (WHERE at_order)"),
+        F.expr(f"max({attribute}) FILTER (WHERE at_order)"),
+        F.expr(f"max({attribute}) FILTER (WHERE NOT at_order)"),
+    )
 
 
 def versions_in_force(staged: DataFrame) -> DataFrame:
     """Each item with the customer and product versions of its order time and its shipping time."""
     tracked = [f"customer_{name}" for name in CUSTOMER_PROFILE] + list(PRODUCT_PROFILE)
     ids = ["order_item_id", "customer_id", "product_card_id"]
-    lines = pin(staged.select(*ids, ORDER_TIME, SHIPPING_TIME, *tracked))
+    lines = pin_columnar(staged.select(*ids, ORDER_TIME, SHIPPING_TIME, *tracked))
 
     def of_customers() -> DataFrame:
-        history = customer_history(lines).withColumnRenamed("version", "customer_version")
-        return _in_force(lines, history, "customer_id", ["customer_version", "segment"])
+        found = _in_force(lines, customer_history(lines), "customer_id", "segment")
+        return found.toDF(
+            "order_item_id", "customer_version", "segment_at_order", "segment_at_shipping"
+        )
 
     def of_products() -> DataFrame:
-        history = product_history(lines).withColumnsRenamed(
-            {"product_id": "product_card_id", "version": "product_version"}
-        )
-        return _in_force(lines, history, "product_card_id", ["product_version", "product_price"])
-
-    items = lines.select("order_item_id").dropna()
-    answers = stack([items, *concurrently(staged.sparkSession, of_customers, of_products)])
-    return answers.groupBy("order_item_id").agg(
-        F.expr("max(customer_version) FILTER (WHERE at_order) AS customer_version"),
-        F.expr("max(segment) FILTER (WHERE at_order) AS segment_at_order"),
-        F.expr("max(segment) FILTER (WHERE NOT at_order) AS segment_at_shipping"),
-        F.expr("max(product_version) FILTER (WHERE at_order) AS product_version"),
-        F.expr("max(product_price) FILTER (WHERE at_order) AS price_at_order"),
-        F.expr("max(product_price) FILTER (WHERE NOT at_order) AS price_at_shipping"),
-    )
+        history = product_history(lines).withColumnRenamed("product_id", "product_card_id")
+        found = _in_force(lines, history, "product_card_id", "product_price")
+        return found.toDF("order_item_id", "product_version", "price_at_order", "price_at_shipping")
+
+    customers, products = concurrently(staged.sparkSession, of_customers, of_products)
+    return customers.join(products, "order_item_id")
 
 
 def dim_customer_history(
@@ -86,18 +85,18 @@ def dim_customer_history(
     """Load the versioned customer dimension, so that past orders keep their past segment."""
     history = customer_history(read_staged(spark, data_dir))
     target = target or Warehouse.scratch(spark)
-    return target.store(CUSTOMER_HISTORY, history, lambda rows: verify_versions(rows, "customer_id"))
+    return target.store(CUSTOMER_HISTORY, history, partial(verify_versions, key="customer_id"))
 
 
 def dim_product_history(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Load the versioned product dimension, so that past orders keep their past price and category."""
+    """Load the versioned product dimension, so that past orders keep their price and category."""
     history = product_history(read_staged(spark, data_dir))
     target = target or Warehouse.scratch(spark)
-    return target.store(PRODUCT_HISTORY, history, lambda rows: verify_versions(rows, "product_id"))
+    return target.store(PRODUCT_HISTORY, history, partial(verify_versions, key="product_id"))
 
 
 def fact_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every line the segment and price in force when it was ordered and when it shipped."""
+    """Attach to every line the segment and price in force at its order and at its shipping."""
     return versions_in_force(read_staged(spark, data_dir))

@@ -11,7 +11,13 @@ from starloom.runtime import concurrently
 from starloom.sources.warehouse import NULL_PARTITION, Table, Warehouse
 from starloom.star.schema import Star
 
-FACTS_BY_YEAR = Table("warehouse", "fact_orders_by_year", "year", ("date_id", "product_sk"))
+FACTS_BY_YEAR = Table(
+    "warehouse",
+    "fact_orders_by_year",
+    partition="year",
+    cluster=("date_id", "product_sk"),
+    gather_by="date_id",
+)
 
 
 def store_by_year(target: Warehouse, star: Star) -> int | None:

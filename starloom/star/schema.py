@@ -47,13 +47,15 @@ class Star:
         An inner join drops facts whose key is null or dangles; a left join gives them nulls.
         """
         lookups = [
-            Lookup(self.dimension(dimension).selectExpr(dimension.key, *wanted), [dimension.key], how)
+            Lookup(
+                self.dimension(dimension).selectExpr(dimension.key, *wanted), [dimension.key], how
+            )
             for dimension, wanted in attributes.items()
         ]
         return join_lookups(self.facts, lookups, spread_by="order_item_id")
 
     def with_found_flags(self, dimensions: Iterable[Dimension]) -> DataFrame:
-        """The facts with a column ``<key>_found`` per dimension: true if it has the key, else null."""
+        """The facts with ``<key>_found`` per dimension: true if it has the key, else null."""
         return self.join({d: [f"true AS {d.key}_found"] for d in dimensions}, how="left")
 
     def copy_to(self, target: Warehouse, tables: Iterable[Table]) -> None:

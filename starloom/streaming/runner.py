@@ -9,11 +9,11 @@ already has that tag is not written again.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from starloom.runtime import scratch_folder
+from starloom.runtime import scratch_folder, tuned_for_wide_rows
 
 REPLAY_WAVES = 3
 
@@ -46,23 +46,23 @@ def start_stream(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = source.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", settings.checkpoint).start()
-
-
-def _waves(extract: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cut an extract into about equal runs of consecutive ``source_row``."""
-    cuts = extract.approxQuantile("source_row", [i / count for i in range(1, count)], 0.01)
-    rest = extract
-    for cut in map(int, cuts):
-        yield rest.where(F.col("source_row") <= cut)
-        rest = extract.where(F.col("source_row") > cut)
+    # A stream works in a copy of the session, which takes its settings at this moment.
+    with tuned_for_wide_rows(source.sparkSession):
+        return writer.option("checkpointLocation", settings.checkpoint).start()
+
+
+def waves(rows: DataFrame, position: Column, count: int = REPLAY_WAVES) -> Iterator[DataFrame]:
+    """Divide all rows into about equal runs of a numeric position, in rising order."""
+    shares = [number / count for number in range(1, count)]
+    rest = rows
+    for cut in map(int, rows.select(position.alias("at")).approxQuantile("at", shares, 0.01)):
+        yield rest.where(position <= cut)
+        rest = rows.where(position > cut)
     yield rest
 
 
 def replay_extract(
-    extract: DataFrame,
-    follow: Callable[[DataFrame, StreamSettings], StreamingQuery],
-    waves: int = REPLAY_WAVES,
+    extract: DataFrame, follow: Callable[[DataFrame, StreamSettings], StreamingQuery]
 ) -> None:
     """Feed a stored extract to a stream in delivery order, as a scheduled backfill does.
 
@@ -72,7 +72,8 @@ def replay_extract(
     spark = extract.sparkSession
     folder = scratch_folder(spark, "replay")
     inbox, settings = f"{folder}/inbox", StreamSettings(f"{folder}/checkpoint")
-    for wave in _waves(extract, waves):
-        wave.write.mode("append").parquet(inbox)
+    for wave in waves(extract, F.col("source_row")):
+        with tuned_for_wide_rows(spark):
+            wave.write.mode("append").parquet(inbox)
         deliveries = settings.reader(spark).schema(extract.schema).parquet(inbox)
         follow(deliveries, settings).awaitTermination()

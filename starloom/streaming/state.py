@@ -19,7 +19,8 @@ def sharded(layer: str, name: str, key: str) -> Table:
 
     Ids rise over time, so a batch meets few shards, and only those are read or rewritten.
     """
-    return Table(layer, name, f"pmod({key} div {IDS_PER_RUN}, {SHARDS})", (key,))
+    shard = f"pmod({key} div {IDS_PER_RUN}, {SHARDS})"
+    return Table(layer, name, partition=shard, gather_by=shard)
 
 
 def pin_with_shards(rows: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
@@ -54,7 +55,8 @@ def journal_batch(
         if current is not None:
             contenders, shards = pin_with_shards(contenders, journal)
             counted = target.read_partitions(journal, shards).where("sign = 1").drop("sign")
-            holders = keep(narrowed_to(counted, contenders, "order_item_id"), "order_item_id", "source_row")
+            rivals = narrowed_to(counted, contenders, "order_item_id")
+            holders = keep(rivals, "order_item_id", "source_row")
             changes = _revisions(contenders, holders, last_wins)
         target.append(journal, changes, tag=tag)
     return target.read_marking_last_load(journal, "is_new").where("is_new").drop("is_new")

@@ -23,7 +23,7 @@ from starloom.runtime import concurrently, pin, scratch_folder
 from starloom.sources.csv_files import CsvFolder, NumberedCsvFolder
 from starloom.sources.tables import read_archived_lines, read_extract
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.records import OrderFiles
+from starloom.staging.records import OrderFiles, accepted, rejected
 from starloom.star.dimensions import (
     CUSTOMER_NAME,
     CUSTOMER_PROFILE,
@@ -39,7 +39,7 @@ from starloom.star.facts import (
     with_dimension_keys,
 )
 from starloom.star.schema import Star
-from starloom.streaming.runner import REPLAY_WAVES, StreamSettings, replay_extract, start_stream
+from starloom.streaming.runner import StreamSettings, replay_extract, start_stream, waves
 from starloom.streaming.state import pin_with_shards, sharded
 
 SHARDED_STAGING = sharded(STAGED_ORDERS.layer, STAGED_ORDERS.name, "order_item_id")
@@ -64,23 +64,22 @@ def follow_order_files(
 ) -> StreamingQuery:
     """Keep the staging table current as whole files arrive in a folder, in any order."""
 
-    def upsert(files: OrderFiles, tag: str) -> None:
+    def upsert(arrived: DataFrame, shards: list[str], tag: str) -> None:
         if target.is_tagged(SHARDED_STAGING, tag):
             return
-        records, shards = files.accepted(), []
         if target.exists(SHARDED_STAGING):
-            records, shards = pin_with_shards(records, SHARDED_STAGING)
-            records = stack([target.read_partitions(SHARDED_STAGING, shards), records])
-        latest = keep_last(records, "order_item_id", *folder.delivery_order)
+            arrived = stack([target.read_partitions(SHARDED_STAGING, shards), arrived])
+        latest = keep_last(arrived, "order_item_id", *folder.delivery_order)
         target.append(SHARDED_STAGING, latest, replacing=shards, tag=tag)
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
         files = OrderFiles(folder.lines(batch))
         files.require_distinct_names()
+        records, shards = pin_with_shards(files.records(), SHARDED_STAGING)
         concurrently(
             target.spark,
-            lambda: upsert(files, tag),
-            lambda: _append_once(target, REJECTED_RECORDS, files.rejected(), tag),
+            lambda: upsert(accepted(records), shards, tag),
+            lambda: _append_once(target, REJECTED_RECORDS, rejected(records), tag),
         )
 
     return start_stream(folder.scan(settings.reader(target.spark)), settings, apply_batch)
@@ -124,7 +123,10 @@ def follow_customers(
 
 
 def follow_facts(
-    target: Warehouse, deliveries: DataFrame, settings: StreamSettings, dimensions: Star | None = None
+    target: Warehouse,
+    deliveries: DataFrame,
+    settings: StreamSettings,
+    dimensions: Star | None = None,
 ) -> StreamingQuery:
     """Append each item's first loadable row to the fact table, with its ``source_row`` as lineage.
 
@@ -136,7 +138,8 @@ def follow_facts(
         keyed = with_dimension_keys(
             batch, dimensions or Star.from_warehouse(target), spread_by="source_row"
         )
-        judged = pin(keyed.withColumn("reason", F.coalesce(refusal_reason(), unknown_member_reason())))
+        reason = F.coalesce(refusal_reason(), unknown_member_reason())
+        judged = pin(keyed.withColumn("reason", reason))
         loadable = judged.where("reason IS NULL").select(*fact_columns(), "source_row")
         facts = keep_first(loadable, "order_item_id", "source_row")
         if target.exists(FACT_ORDERS):
@@ -160,11 +163,11 @@ def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target, lines = Warehouse.scratch(spark), read_archived_lines(spark, data_dir)
     scratch = scratch_folder(spark, "replay")
     inbox, settings = NumberedCsvFolder(f"{scratch}/inbox"), StreamSettings(f"{scratch}/checkpoint")
-    for wave in range(REPLAY_WAVES):
-        inbox.land(lines.where(f"pmod(xxhash64(file_name), {REPLAY_WAVES}) = {wave}"))
+    for wave in waves(lines, F.hash("file_name")):
+        inbox.land(wave)
         follow_order_files(target, inbox, settings).awaitTermination()
     loaded = target.exists(SHARDED_STAGING)
-    staged = target.read(SHARDED_STAGING) if loaded else OrderFiles(lines).accepted()
+    staged = target.read(SHARDED_STAGING) if loaded else accepted(OrderFiles(lines).records())
     return staged.selectExpr(
         "order_item_id",
         "_source_file AS file_name",

@@ -40,10 +40,11 @@ LATENESS_COLUMNS = (
 MONITOR_COLUMNS = (*_IDENTITY, ORDER_TIME, "received_at", "customer_id", "product_card_id")
 
 _MARKET_MONTH = ("year", "month", "market")
+_MODE_WINDOW = ("window_start", "shipping_mode")
 
 
 def _order_count_changes(target: Warehouse, changes: DataFrame) -> DataFrame:
-    """1 for each order that enters a market's month with this batch, and -1 for each that leaves."""
+    """1 for each order that enters a market's month with this batch, -1 for each that leaves."""
     journal = target.read_marking_last_load(REVENUE_JOURNAL, "is_new").dropna(subset="order_id")
     orders = narrowed_to(journal, changes, "order_id").groupBy(*_MARKET_MONTH, "order_id")
     change = "int(sum(sign) > 0) - int(sum(if(is_new, 0, sign)) > 0) AS order_change"
@@ -116,8 +117,7 @@ def follow_late_rates(
             .withColumn("window_start", F.date_sub("order_day", "age"))
             .drop("order_day", "age")
         )
-        keys = ("window_start", "shipping_mode")
-        add_to_totals(target, LATE_RATE_WINDOWS, windows, keys, _late_rate_figures, tag)
+        add_to_totals(target, LATE_RATE_WINDOWS, windows, _MODE_WINDOW, _late_rate_figures, tag)
 
     lines = deliveries.where("order_item_id IS NOT NULL").selectExpr(
         *_IDENTITY,
@@ -176,7 +176,7 @@ def stream_late_delivery_window(spark: SparkSession, data_dir: str) -> DataFrame
     target, extract = Warehouse.scratch(spark), read_extract(spark, data_dir)
     replay_extract(extract.select(*LATENESS_COLUMNS), partial(follow_late_rates, target))
     return target.read(LATE_RATE_WINDOWS).select(
-        "window_start", "shipping_mode", "line_count", "late_lines", "late_rate_pct", "avg_delay_days"
+        *_MODE_WINDOW, "line_count", "late_lines", "late_rate_pct", "avg_delay_days"
     )
 
 

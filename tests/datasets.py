@@ -34,9 +34,11 @@ ODD_TIMES = [
 ]
 ODD_FIELDS = [
     *(b"", b'""', b"NA", b'"N/A"', b"na", b" ", b'"a,b"', b'"say ""hi"", ok"', b'5" nail', b'a""b'),
-    *(b'"a"b', b'"open', b"x,y", b"\xe9\xff\x85", b'"12,50"', b"007", b"-3", b"4.0", b"1e3", b"12f"),
+    *(b'"a"b', b'"open', b"x,y", b"\xe9\xff\x85"),
+    *(b'"12,50"', b"007", b"-3", b"4.0", b"1e3", b"12f"),
     *(b"9999999999999999999", b"2/30/2026 1:00", b"2/28/2026 24:00", b"03/08/2026 02:30"),
-    *(b"3/8/26 2:30", b"3/8/2026 2:3", b"3/8/2026 2:30:00", b'"' + b'long, ""text"" ' * 2000 + b'"'),
+    *(b"3/8/26 2:30", b"3/8/2026 2:3", b"3/8/2026 2:30:00"),
+    b'"' + b'long, ""text"" ' * 2000 + b'"',
 ]
 
 

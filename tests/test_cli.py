@@ -19,7 +19,8 @@ def test_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     first, second, target = str(tmp_path / "first"), str(tmp_path / "second"), warehouse.location
     make_extract(spark, {}).write.parquet(first)
     newcomer = {"customer_id": 2, "received_at": datetime(2024, 4, 1)}
-    make_extract(spark, newcomer, {"order_item_id": 1, "sales": 5.0}, first_row=2).write.parquet(second)
+    correction = {"order_item_id": 1, "sales": 5.0}
+    make_extract(spark, newcomer, correction, first_row=2).write.parquet(second)
 
     assert run("load", first, target, "first-night") == 0
     assert run("increment", second, target) == 0 and revenue() == 10

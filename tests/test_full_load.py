@@ -87,14 +87,18 @@ def test_dimensions_of_the_small_extract(loaded):
     )
     assert_same_rows(
         loaded.read(CUSTOMER.table).select("customer_name", "segment", "zipcode"),
-        [("Ana Ruiz", "Corporate", "725"), (None, "Consumer", None), ("Ana Lima", "Home Office", None)],
+        [
+            ("Ana Ruiz", "Corporate", "725"),
+            (None, "Consumer", None),
+            ("Ana Lima", "Home Office", None),
+        ],
     )
     assert_same_rows(
         loaded.read(PRODUCT.table).select("product_id", "category_name"),
         [(100, "Fishing"), (200, "Camping")],
     )
     assert_same_rows(
-        loaded.read(GEOGRAPHY.table).select("geography_id", "order_city", "order_state", "latitude"),
+        loaded.read(GEOGRAPHY.table).drop("order_country", "order_region", "market", "longitude"),
         [(1, "Recife", "PE", 8), (2, "São Paulo", "RJ", Decimal("1.5"))],
     )
 
@@ -127,7 +131,9 @@ def test_marts_and_reports_of_the_small_extract(loaded):
         loaded.read(MONTHLY_MART).select("month", "total_orders", "total_revenue", "total_profit"),
         [(12, 1, 30, Decimal("-0.01")), (1, 2, 90, Decimal("8.68"))],
     )
-    assert_same_rows(shipping_mode_summary(loaded.read(DELIVERY_MART)), [("Ground", 4, 3, 50, 1, 1)])
+    assert_same_rows(
+        shipping_mode_summary(loaded.read(DELIVERY_MART)), [("Ground", 4, 3, 50, 1, 1)]
+    )
 
     staged, star = loaded.read(STAGED_ORDERS), Star.from_warehouse(loaded)
     flat = [row[1:4] for row in segment_report_from_lines(staged).collect()]
@@ -156,7 +162,9 @@ def test_the_last_record_wins_across_splits_and_files(spark, warehouse, tmp_path
         [(0, -1, 'a,"b"'), (1, 2998, None), (2, 2999, None)],
     )
     assert_same_rows(
-        warehouse.read(REJECTED_RECORDS).drop("file_name"), [(2503, "surplus_fields", b"1,2,too many")]
+        warehouse.read(REJECTED_RECORDS).drop("file_name"), [
+            (2503, "surplus_fields", b"1,2,too many")
+        ]
     )
 
 
@@ -182,12 +190,16 @@ def test_a_run_that_stops_inside_the_fact_step_resumes(spark, tiny_dir, warehous
     finished = resume_load(Warehouse(spark, warehouse.location, warehouse.prefix), extract, "night")
     assert before == {table: warehouse.publication(table) for table in before}
     assert finished == {table: warehouse.read(table).count() for table in CORE_TABLES}
-    mart = warehouse.read(MONTHLY_MART).drop("month_name", "quarter", "avg_margin_pct", "avg_discount_pct")
+    mart = warehouse.read(MONTHLY_MART).drop(
+        "month_name", "quarter", "avg_margin_pct", "avg_discount_pct"
+    )
     assert_matches_definition(mart, "warehouse_resume", tiny_dir)
 
 
 def test_faulty_dimensions_block_the_fact_and_long_text_only_warns(spark, warehouse, caplog):
-    staged = make_extract(spark, {"customer_city": "x" * 101, "product_price": 1e9, "type": "y" * 51})
+    staged = make_extract(
+        spark, {"customer_city": "x" * 101, "product_price": 1e9, "type": "y" * 51}
+    )
     load_dimensions(warehouse, staged)
     faults = [
         (GEOGRAPHY, lambda rows: rows.union(rows), "multiply"),
@@ -215,9 +227,13 @@ def test_a_blocking_assertion_is_recorded_and_stops_the_load(spark, warehouse, m
 
     monkeypatch.setattr(assertions, "build_dimension", doubled)
     with pytest.raises(DataQualityError, match="product_once"):
-        assertions.load_with_assertions(warehouse, make_extract(spark, {}, {"customer_id": None}), "r")
+        assertions.load_with_assertions(
+            warehouse, make_extract(spark, {}, {"customer_id": None}), "r"
+        )
     failed = warehouse.read(assertions.ASSERTION_RESULTS).where("NOT passed")
-    assert_same_rows(failed.select("run_id", "assertion"), [("r", "customer_filled"), ("r", "product_once")])
+    assert_same_rows(
+        failed.select("run_id", "assertion"), [("r", "customer_filled"), ("r", "product_once")]
+    )
     assert not warehouse.exists(FACT_ORDERS)
 
 

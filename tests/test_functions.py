@@ -58,6 +58,8 @@ def test_doubles_add_up_without_binary_error(spark):
 
 
 def test_numbers_are_written_plainly(spark):
-    cases = {725.0: "725", -0.0: "0", 12345678.5: "12345678.5", 1e22: "1" + "0" * 22, float("inf"): None}
+    cases = {
+        725.0: "725", -0.0: "0", 12345678.5: "12345678.5", 1e22: "1" + "0" * 22, float("inf"): None
+    }
     rows = figures_frame(spark, [(value,) for value in cases], "x double")
     assert [text for (text,) in rows.select(plain_number("x")).collect()] == list(cases.values())

@@ -33,7 +33,9 @@ def test_customer_identity_groups(spark, data_dir):
         if row["customer_id"] is not None:
             values = {c: (row[c] or "").strip(" ") for c in ("customer_email", "loyalty_card")}
             tokens[row["customer_id"]] |= {(c, v.translate(lower)) for c, v in values.items() if v}
-    expected = [(key, min(group), len(group)) for key, group in groups_by_shared_tokens(tokens).items()]
+    expected = [
+        (key, min(group), len(group)) for key, group in groups_by_shared_tokens(tokens).items()
+    ]
     assert_same_rows(JOBS["customer_identity_groups"](spark, data_dir), expected)
 
 
@@ -88,7 +90,9 @@ def test_profit_outlier_limits(spark, data_dir, warehouse):
 @pytest.mark.parametrize(
     "profits",
     [
-        pytest.param([Decimal("0.10")] * 17 + [Decimal("-0.20"), Decimal("0.40")], id="on the limit"),
+        pytest.param(
+            [Decimal("0.10")] * 17 + [Decimal("-0.20"), Decimal("0.40")], id="on the limit"
+        ),
         pytest.param([Decimal(0)] * 9 + [Decimal(5) ** power for power in range(14)], id="endless"),
     ],
 )

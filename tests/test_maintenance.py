@@ -76,8 +76,11 @@ def test_a_merge_rewrites_only_the_year_that_changes(spark, warehouse):
     load_facts(warehouse, first)
     untouched = warehouse.read_partitions(FACT_ORDERS, ["2023"]).inputFiles()
 
-    resent = {"order_item_id": 2, "sales": 7.0, "customer_id": None, ORDER_TIME: datetime(2020, 1, 1)}
-    merge_facts(warehouse, make_extract(spark, resent, {"order_city": "Natal"}, {"customer_id": 9}, first_row=4))
+    resent = {
+        "order_item_id": 2, "sales": 7.0, "customer_id": None, ORDER_TIME: datetime(2020, 1, 1)
+    }
+    new_lines = [{"order_city": "Natal"}, {"customer_id": 9}]
+    merge_facts(warehouse, make_extract(spark, resent, *new_lines, first_row=4))
     assert untouched and warehouse.read_partitions(FACT_ORDERS, ["2023"]).inputFiles() == untouched
     assert_same_rows(
         warehouse.read(FACT_ORDERS).select("order_item_id", "date_id", "geography_id", "sales"),

@@ -85,7 +85,9 @@ def test_outcomes_of_scored_lines_do_not_reach_the_model(spark, tiny_dir, wareho
 
 
 def test_a_one_sided_history_still_gives_scores(spark, warehouse):
-    lines = make_extract(spark, {}, {}, {}, {ORDER_TIME: datetime(2025, 1, 1), "shipping_mode": "Kite"})
+    lines = make_extract(
+        spark, {}, {}, {}, {ORDER_TIME: datetime(2025, 1, 1), "shipping_mode": "Kite"}
+    )
     (scored,) = score_late_deliveries(warehouse, lines).collect()
     assert 0 < scored.score < 0.5
 
@@ -129,7 +131,9 @@ def test_clusters_are_tight_and_follow_from_the_stored_centres(spark, learnable_
 
 
 def test_identical_customers_share_a_cluster(spark, warehouse):
-    twins = spark.range(3).selectExpr("id", "0 AS recency_days", "1L AS order_count", "0.1 AS revenue")
+    twins = spark.range(3).selectExpr(
+        "id", "0 AS recency_days", "1L AS order_count", "0.1 AS revenue"
+    )
     assert {row.cluster for row in cluster_customers(warehouse, twins).collect()} == {0}
 
 
@@ -162,7 +166,9 @@ def test_market_revenue_forecast(spark, data_dir):
     revenues = defaultdict(dict)
     for market, month, revenue in months:
         revenues[market][month] = float(revenue)
-    forecasts = {row[:3]: row[3:] for row in JOBS["market_revenue_forecast"](spark, data_dir).collect()}
+    forecasts = {
+        row[:3]: row[3:] for row in JOBS["market_revenue_forecast"](spark, data_dir).collect()
+    }
     assert len(forecasts) == 6 * len(revenues)
     for market, earned in revenues.items():
         history = np.arange(min(row[1] for row in months), max(row[1] for row in months) + 1)
@@ -170,4 +176,6 @@ def test_market_revenue_forecast(spark, data_dir):
         trend, *levels = np.linalg.lstsq(design, [earned.get(month, 0) for month in history])[0]
         for month in history[-1] + np.arange(1, 7):
             expected = (len(history), levels[month % 12] + trend * (month - history[0]), trend)
-            assert forecasts[market, month // 12, month % 12 + 1] == pytest.approx(expected, abs=1e-5)
+            assert forecasts[market, month // 12, month % 12 + 1] == pytest.approx(
+                expected, abs=1e-5
+            )

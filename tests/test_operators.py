@@ -87,8 +87,10 @@ def test_numbering_has_no_gaps_however_rows_are_partitioned(cluster_plans, skewe
 @pytest.mark.parametrize("final_edges", [0, 40, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, final_edges):
     chain = random.Random(1).sample(range(-100, 400), 300)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (1001, 1000), (5000, 5000)]
-    expected = [(node, min(chain)) for node in chain] + [(node, 500) for node in (999, *range(500, 700))]
+    star = [(999, leaf) for leaf in range(500, 700)]
+    edges = [*zip(chain, chain[1:]), *star, (1001, 1000), (5000, 5000)]
+    expected = [(node, min(chain)) for node in chain]
+    expected += [(node, 500) for node in (999, *range(500, 700))]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), final_edges)
     assert_same_rows(found, [*expected, (1000, 1000), (1001, 1000)])
 

@@ -199,5 +199,7 @@ def test_date_summaries(spark, data_dir):
         times = [record.value(column) for record in records if record.value(column)]
         missing = sum(column not in record.text for record in records)
         span = min(times, default=None), max(times, default=None)
-        expected.append((name, column, len(times), missing, len(records) - len(times) - missing, *span))
+        expected.append(
+            (name, column, len(times), missing, len(records) - len(times) - missing, *span)
+        )
     assert_same_rows(JOBS["parse_timestamps"](spark, data_dir), expected)

@@ -94,18 +94,24 @@ def test_customers_keep_their_key_and_ignore_late_old_orders(spark, crashing, tm
         make_extract(spark, older, first_row=4),
     ]
     feed(partial(tables.follow_customers, crashing), waves, tmp_path)
-    customers = crashing.read(tables.LIVE_CUSTOMER.table).select("customer_sk", "customer_id", "segment")
+    customers = crashing.read(tables.LIVE_CUSTOMER.table).select(
+        "customer_sk", "customer_id", "segment"
+    )
     assert_same_rows(customers, [(1, 5, "Club"), (2, 2, "Household")])
 
 
 def test_facts_and_quarantined_rows_are_appended_once(spark, crashing, tmp_path):
     waves = [
         make_extract(spark, {}, {"customer_id": 9}),
-        make_extract(spark, {"order_item_id": 1}, {"order_item_id": 2}, {"sales": 1e10}, first_row=3),
+        make_extract(
+            spark, {"order_item_id": 1}, {"order_item_id": 2}, {"sales": 1e10}, first_row=3
+        ),
     ]
     load_dimensions(crashing, make_extract(spark, {}))
     feed(partial(tables.follow_facts, crashing), waves, tmp_path)
-    assert_same_rows(crashing.read(FACT_ORDERS).select("order_item_id", "source_row"), [(1, 1), (2, 4)])
+    assert_same_rows(
+        crashing.read(FACT_ORDERS).select("order_item_id", "source_row"), [(1, 1), (2, 4)]
+    )
     assert_same_rows(
         crashing.read(tables.UNLOADABLE_ROWS).select("source_row", "reason"),
         [(2, "unknown_customer"), (5, "unfit_number")],
@@ -126,4 +132,6 @@ def test_files_are_staged_once_in_any_order_and_may_add_columns(crashing, tmp_pa
         crashing.read(STAGED_ORDERS).select("order_item_id", "sales", "gift"),
         [(1, 20, None), (2, 30, "yes"), (3, 10, None)],
     )
-    assert_same_rows(crashing.read(REJECTED_RECORDS).select("line_id", "problem"), [(4, "unclosed_quote")])
+    assert_same_rows(
+        crashing.read(REJECTED_RECORDS).select("line_id", "problem"), [(4, "unclosed_quote")]
+    )
