@@ -14,7 +14,7 @@ from starloom.maintenance.dimensions import extend_dimension, upsert_dimension
 from starloom.maintenance.incremental import import_warehouse, load_increment
 from starloom.maintenance.repair import repair_geography
 from starloom.marts.core import refresh_marts
-from starloom.model import CUSTOMER, DATE, GEOGRAPHY, PRODUCT, SHIPPING, STAGED_ORDERS
+from starloom.model import CUSTOMER, DATE, FACT_ORDERS, GEOGRAPHY, PRODUCT, SHIPPING, STAGED_ORDERS
 from starloom.plans.load import PHASES, rebuild_warehouse, resume_load, table_summary
 from starloom.plans.reset import reset_warehouse
 from starloom.quality.sanity import sanity_check
@@ -91,6 +91,11 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     repair_geography(_target(spark, args))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the files that many small loads have added to the fact table."""
+    _target(spark, args).compact(FACT_ORDERS)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the three marts from the stored star."""
     refresh_marts(_target(spark, args))
@@ -162,6 +167,7 @@ def _parse(arguments: list[str] | None) -> Namespace:
     command("increment", _increment, "extract", "target")
     command("merge", _merge, "extract", "target")
     command("repair", _repair, "target")
+    command("compact", _compact, "target")
     command("refresh", _refresh, "target")
     command("check", _check, "target")
     command("reset", _reset, "target")

@@ -84,7 +84,7 @@ class Ordered:
 
     sliced: DataFrame
     keys: tuple[str, ...]
-    has_boundaries: bool
+    slices: int
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> "Ordered":
@@ -96,8 +96,13 @@ class Ordered:
         placed = ranged.selectExpr(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
         )
-        sliced, seen = pin_measured(placed, several=F.expr("min(_slice) < max(_slice)"))
-        return cls(sliced, tuple(keys), bool(seen["several"]))
+        sliced, seen = pin_measured(placed, slices=F.expr("coalesce(max(_slice), 0) + 1"))
+        return cls(sliced, tuple(keys), seen["slices"])
+
+    @property
+    def has_boundaries(self) -> bool:
+        """False if the rows were few enough for one slice, so that nothing is carried over."""
+        return self.slices > 1
 
     @property
     def rows(self) -> DataFrame:
@@ -112,7 +117,9 @@ class Ordered:
     def scan(self, **scans: Scan) -> "Ordered":
         """Add a column for each named window function."""
         window = Window.partitionBy("_slice", *self.keys).orderBy("_position")
-        rows = self.sliced.withColumns({name: s.within(window) for name, s in scans.items()})
+        # One slice per task; left to hashing, several slices of a hot key could meet in one.
+        rows = self.sliced.repartitionById(self.slices, "_slice")
+        rows = rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
         if self.has_boundaries:
             same_run = " AND ".join(f"{key} <=> _carry.{key}" for key in ("_slice", *self.keys))
             rows = rows.join(F.broadcast(self._carries(scans)), F.expr(same_run), "left")

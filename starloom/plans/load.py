@@ -92,6 +92,8 @@ def resume_load(
 
 def rebuild_warehouse(folder: CsvFolder, target: Warehouse) -> None:
     """Reset a warehouse and load it from raw files. Raises if the final checks find a fault."""
+    # A mistyped folder must fail here, before anything is dropped.
+    folder.scan(target.spark.read)
     run_id = uuid.uuid4().hex
     reset_warehouse(target)
     _run(target, partial(load_staging, folder, target, run_id), run_id)

@@ -1,8 +1,6 @@
 """The spread of line profit within categories, which the mart's means hide."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.decimals import quotient
@@ -36,37 +34,49 @@ def profit_quantiles(star: Star) -> DataFrame:
     )
 
 
-def _normal_range(deviations: int) -> Column:
-    """The least and greatest cents within ``deviations`` of a category's mean.
+def _limit(side: int, deviations: int) -> str:
+    """The last whole cent within ``deviations`` of the mean, upwards (1) or downwards (-1).
 
-    This runs once per category, on Python's unbounded integers: the products outgrow Spark's
-    decimals, and with doubles a profit exactly on the limit could fall on either side.
+    Doubles find the cent nearest to the limit, but would put a profit exactly on the limit on
+    either side. Exact integers decide about that cent, unless they outgrow 38 digits.
     """
-
-    @F.udf("struct<low: bigint, high: bigint>")
-    def limits(count, total, squares):
-        total, spread = int(total), count * int(squares) - int(total) ** 2
-        reach = math.isqrt(deviations**2 * count * spread // max(count - 1, 1))
-        return -((reach - total) // count), (total + reach) // count
-
-    return limits("count", "total", "squares")
+    edge = f"(double(total) / n + {side * deviations} * deviation)"
+    nearest = f"bigint(rint({edge}))"
+    distance = f"(n * {nearest} - total)"
+    spread = "try_multiply(n, squares) - total * total"
+    is_beyond = f"""coalesce(
+        try_multiply(try_multiply({distance}, {distance}), n - 1)
+            > try_multiply({deviations**2} * n, {spread}),
+        {side} * ({nearest} - {edge}) > 0)"""
+    return f"centre + {nearest} - if({is_beyond}, {side}, 0)"
 
 
 def _clip(remaining: DataFrame, deviations: int) -> DataFrame:
     """One pass: each category's new limits, and whether they cut anything off."""
-    moments = remaining.groupBy("category").agg(
-        F.expr("sum(lines) AS count"),
+    sums = remaining.groupBy("category").agg(
+        F.expr("CAST(sum(lines) AS DECIMAL(18, 0)) AS n"),
         F.expr("sum(CAST(cents AS DECIMAL(12, 0)) * lines) AS total"),
         F.expr("sum(CAST(cents AS DECIMAL(12, 0)) * cents * lines) AS squares"),
         F.expr("min(cents) AS least"),
         F.expr("max(cents) AS greatest"),
         F.expr("max(cuts) AS cuts"),
     )
-    cut = "normal.low > least OR normal.high < greatest"
-    return moments.withColumn("normal", _normal_range(deviations)).selectExpr(
+    # Taken from a whole cent next to the mean, the sums stay exact and lose nothing as doubles.
+    centred = sums.withColumn("centre", F.expr("total div n")).withColumns(
+        {
+            "total": F.expr("total - n * centre"),
+            "squares": F.expr("squares - centre * (2 * total - n * centre)"),
+        }
+    )
+    deviation = "sqrt((double(squares) - pow(total, 2) / n) / greatest(n - 1, 1)) AS deviation"
+    limits = centred.selectExpr("*", deviation).selectExpr(
+        "*", f"{_limit(-1, deviations)} AS low", f"{_limit(1, deviations)} AS high"
+    )
+    cut = "low > least OR high < greatest"
+    return limits.selectExpr(
         "category",
-        "greatest(least, normal.low) AS low",
-        "least(greatest, normal.high) AS high",
+        "greatest(least, low) AS low",
+        "least(greatest, high) AS high",
         f"cuts + int({cut}) AS cuts",
         f"{cut} AS cut",
     )

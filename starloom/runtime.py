@@ -50,11 +50,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """A location in full, as Spark's file readers understand it; the catalog might not agree."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder on shared storage that lasts as long as the application."""
     folder = f"{shared_folder(spark)}/starloom-{label}-{uuid.uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.text import identifier, literal
 from starloom.reporting import report
-from starloom.runtime import observed, scratch_folder, tuned_for_wide_rows
+from starloom.runtime import absolute_path, observed, scratch_folder, tuned_for_wide_rows
 
 Audit = Callable[[DataFrame], object]
 
@@ -67,13 +67,15 @@ class Publication:
     def visible(self) -> str:
         """The condition on partition columns that selects the published rows."""
         if not self.replaced:
-            return f"_load <= {self.load}"
-        return f"_load = {self.load} OR (_load < {self.load} AND NOT {_among(self.replaced)})"
+            return f"load_no <= {self.load}"
+        return f"load_no = {self.load} OR (load_no < {self.load} AND NOT {_among(self.replaced)})"
 
     def shows(self, folder: dict[str, str]) -> bool:
         """The same condition, for the partition values of one folder."""
-        load = int(folder["_load"])
-        return load == self.load or (load < self.load and folder.get("_part") not in self.replaced)
+        load = int(folder["load_no"])
+        return load == self.load or (
+            load < self.load and folder.get("part_name") not in self.replaced
+        )
 
 
 def _storage_pattern(table: Table) -> str:
@@ -83,7 +85,7 @@ def _storage_pattern(table: Table) -> str:
 
 def _among(partitions: Iterable[str]) -> str:
     listed = ", ".join(literal(partition) for partition in partitions)
-    return f"_part IN ({listed})" if listed else "false"
+    return f"part_name IN ({listed})" if listed else "false"
 
 
 class Warehouse:
@@ -94,7 +96,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = absolute_path(spark, location)
         self.prefix = prefix
 
     @classmethod
@@ -143,7 +145,7 @@ class Warehouse:
     def partitions(self, table: Table) -> set[str]:
         """The partitions that hold rows, as the catalog lists them."""
         current = self.publication(table)
-        return {folder["_part"] for folder in self._folders(current) if current.shows(folder)}
+        return {folder["part_name"] for folder in self._folders(current) if current.shows(folder)}
 
     def read_partitions(self, table: Table, partitions: list[str]) -> DataFrame:
         """The rows of some partitions, without opening the files of the others."""
@@ -156,7 +158,9 @@ class Warehouse:
         """The table with a column that is true for the rows that its last change wrote."""
         current = self.publication(table)
         rows = self.spark.table(current.storage).where(current.visible())
-        return rows.withColumn(flag, F.expr(f"_load = {current.load}")).drop("_load", "_part")
+        return rows.withColumn(flag, F.expr(f"load_no = {current.load}")).drop(
+            "load_no", "part_name"
+        )
 
     def replace(
         self, table: Table, rows: DataFrame, audit: Audit | None = None, tag: str | None = None
@@ -168,7 +172,7 @@ class Warehouse:
         self.create_layer(table.layer)
         self._drop_hidden(table, self.publication(table))
         storage = f"{self.view(table)}__{uuid.uuid4().hex[:12]}"
-        folders = "_load BIGINT, _part STRING" if table.partition else "_load BIGINT"
+        folders = "load_no BIGINT, part_name STRING" if table.partition else "load_no BIGINT"
         self.spark.sql(
             f"CREATE TABLE {storage} ({rows.schema.toNullable().toDDL()}) "
             f"USING parquet PARTITIONED BY ({folders})"
@@ -193,11 +197,10 @@ class Warehouse:
         current, replacing = self.publication(table), sorted(replacing)
         if current is None:
             return self.replace(table, rows, audit, tag)
+        self._drop_hidden(table, current)
         if current.partition != table.partition:
-            self.replace(table, self.read(table), tag=current.tag)
+            self.compact(table)
             current = self.publication(table)
-
-        self._drop_hidden(table, current)
         # The clock keeps a retry from reusing the folder of a load that stopped halfway.
         load = max(current.load + 1, time.time_ns() // 1_000_000)
         count = self._write(table, current.storage, self._aligned(current.storage, rows), load)
@@ -205,6 +208,10 @@ class Warehouse:
         self._publish(table, published, audit)
         return count
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one load in its declared layout, merging many appends' files."""
+        self.replace(table, self.read(table), tag=self.publication(table).tag)
+
     def store(self, table: Table, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Replace the table and read it back."""
         self.replace(table, rows, audit)
@@ -232,7 +239,7 @@ class Warehouse:
         return [file for file in files if re.search(f"/{_storage_pattern(table)}/", file)]
 
     def _stored(self, storage: str, condition: str) -> DataFrame:
-        return self.spark.table(storage).where(condition).drop("_load", "_part")
+        return self.spark.table(storage).where(condition).drop("load_no", "part_name")
 
     def _aligned(self, storage: str, rows: DataFrame) -> DataFrame:
         """Give the stored table any new columns of ``rows``, and ``rows`` the stored order."""
@@ -248,10 +255,10 @@ class Warehouse:
             gathered = rows.withColumn("_group", F.expr(table.gather_by))
             rows = gathered.hint("rebalance", "_group").drop("_group")
         if table.partition:
-            rows = rows.withColumn("_part", table.partition_value())
-            rows = rows.sortWithinPartitions("_part", *table.cluster)
+            rows = rows.withColumn("part_name", table.partition_value())
+            rows = rows.sortWithinPartitions("part_name", *table.cluster)
         rows, written = observed(rows, count=F.count("*"))
-        folders = f"_load = {load}, _part" if table.partition else f"_load = {load}"
+        folders = f"load_no = {load}, part_name" if table.partition else f"load_no = {load}"
         with tuned_for_wide_rows(rows.sparkSession):
             insert = f"INSERT INTO {storage} PARTITION ({folders}) TABLE {{rows}}"
             rows.sparkSession.sql(insert, rows=rows)
@@ -261,7 +268,7 @@ class Warehouse:
         if audit:
             audit(self._stored(change.storage, change.visible()))
         record = quote(json.dumps(asdict(change)), safe=' {}[]":,')
-        hidden = "_load, _part" if change.partition else "_load"
+        hidden = "load_no, part_name" if change.partition else "load_no"
         self.spark.sql(
             f"{'ALTER' if self.exists(table) else 'CREATE'} VIEW {self.view(table)} AS "
             f"SELECT /* {record} */ * EXCEPT ({hidden}) FROM {change.storage} "

@@ -1,12 +1,17 @@
 """One Spark session, and the folders of input tables that the tests run on."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
 from starloom import Warehouse
-from starloom.runtime import build_session
+from starloom.jobs import JOBS
+from starloom.runtime import build_session, pin
 from tests.datasets import write_empty_tables, write_hostile_tables
 from tests.helpers import CLUSTER_PLANS, session_settings
 
@@ -72,8 +77,42 @@ def empty_dir(tiny_dir, tmp_path_factory):
 
 
 @pytest.fixture(params=["usual", "hostile", "empty"])
-def data_dir(request):
-    """Each kind of input in turn; the hostile tables also get the plans of a large cluster."""
-    if request.param == "hostile":
-        request.getfixturevalue("cluster_plans")
-    return request.getfixturevalue(f"{request.param}_dir")
+def input_kind(request):
+    return request.param
+
+
+@pytest.fixture
+def data_dir(request, input_kind):
+    return request.getfixturevalue(f"{input_kind}_dir")
+
+
+class Outcome(NamedTuple):
+    result: DataFrame
+    warehouse: Warehouse
+
+
+def run_job(spark, job, data_dir):
+    warehouse = Warehouse.scratch(spark)
+    stores_tables = "target" in inspect.signature(JOBS[job]).parameters
+    result = JOBS[job](spark, data_dir, warehouse) if stores_tables else JOBS[job](spark, data_dir)
+    return Outcome(pin(result), warehouse)
+
+
+@pytest.fixture(scope="session")
+def job_runs():
+    return {}
+
+
+@pytest.fixture
+def outcome(request, spark, job_runs, job, input_kind, data_dir):
+    """What a job returns and stores. The hostile tables also get the plans of a large cluster.
+
+    Small jobs mostly wait, so all that the selected tests need on this input run side by side.
+    """
+    if input_kind not in job_runs:
+        cases = [t.callspec.params for t in request.session.items if "outcome" in t.fixturenames]
+        jobs = sorted({case["job"] for case in cases if case["input_kind"] == input_kind})
+        settings = CLUSTER_PLANS if input_kind == "hostile" else {}
+        with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+            job_runs[input_kind] = {j: pool.submit(run_job, spark, j, data_dir) for j in jobs}
+    return job_runs[input_kind][job].result()

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from starloom.model import ORDER_COLUMNS
 from starloom.runtime import figures_frame
@@ -56,6 +57,11 @@ ORDINARY_LINE = {
 }
 
 
+def for_jobs(*names):
+    """Run a test on the ``outcome`` of each of these jobs."""
+    return pytest.mark.parametrize("job", names)
+
+
 def make_extract(spark, *lines, first_row=1):
     """An extract of ordinary lines, each changed by a dict; ids count up unless given."""
     columns = ["source_row", "received_at", *ORDER_COLUMNS]

@@ -3,18 +3,18 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
-from starloom.jobs import JOBS
 from starloom.marts.dashboard import MONTHLY_SKETCHES, distinct_estimates
 from starloom.profiling.columns import JOIN_COLUMNS, column_cardinality, hot_values
 from starloom.reports.distribution import QUANTILES
-from tests.helpers import assert_same_rows, bag, run_sql, table_rows
+from tests.helpers import assert_same_rows, bag, for_jobs, run_sql, table_rows
 
 
 def is_close(estimate, truth):
     return abs(estimate - truth) <= max(0.05 * truth, 2) and (estimate == 0) == (truth == 0)
 
 
-def test_distinct_counts_combine_from_the_stored_sketches(spark, data_dir, warehouse):
+@for_jobs("approx_distinct_orders")
+def test_distinct_counts_combine_from_the_stored_sketches(outcome, data_dir):
     exact, _ = run_sql(
         data_dir,
         """
@@ -26,16 +26,17 @@ def test_distinct_counts_combine_from_the_stored_sketches(spark, data_dir, wareh
         GROUP BY ROLLUP (market, year, month) HAVING count(*) > 0""",
     )
     truths = {row[:5]: row[5:] for row in exact}
-    estimates = JOBS["approx_distinct_orders"](spark, data_dir, warehouse).collect()
+    estimates = outcome.result.collect()
     assert_same_rows([row[:5] for row in estimates], truths)
     assert all(all(map(is_close, row[5:], truths[row[:5]])) for row in estimates)
-    from_storage = distinct_estimates(warehouse.read(MONTHLY_SKETCHES)).collect()
+    from_storage = distinct_estimates(outcome.warehouse.read(MONTHLY_SKETCHES)).collect()
     assert_same_rows([row[:5] for row in from_storage], truths)
 
 
-def test_column_cardinality(spark, data_dir):
+@for_jobs("approx_column_cardinality")
+def test_column_cardinality(outcome, data_dir):
     rows = table_rows(data_dir, "order_extract")
-    estimates = JOBS["approx_column_cardinality"](spark, data_dir).collect()
+    estimates = outcome.result.collect()
     assert len(estimates) == 55
     for column, value_count, estimate in estimates:
         values = bag([row[column]] for row in rows if row[column] is not None)
@@ -48,11 +49,12 @@ def test_cardinality_counts_empty_text_and_treats_zeros_alike(spark):
     assert_same_rows(column_cardinality(rows), [("a", 2, 1), ("b", 2, 1), ("c", 2, 1)])
 
 
-def test_hot_keys(spark, data_dir):
+@for_jobs("approx_hot_keys")
+def test_hot_keys(outcome, data_dir):
     rows = table_rows(data_dir, "order_extract")
     counts = Counter((c, str(row[c])) for row in rows for c in JOIN_COLUMNS if row[c] is not None)
     expected = [(*key, n, len(rows)) for key, n in counts.items() if n * 100 >= len(rows)]
-    assert_same_rows(JOBS["approx_hot_keys"](spark, data_dir), expected)
+    assert_same_rows(outcome.result, expected)
 
 
 def test_a_value_exactly_at_the_share_is_found_among_many_rare_ones(spark):
@@ -60,7 +62,8 @@ def test_a_value_exactly_at_the_share_is_found_among_many_rare_ones(spark):
     assert_same_rows(hot_values(rows, ["key"]), [("key", "-1", 500, 50_000)])
 
 
-def test_profit_quantiles(spark, data_dir):
+@for_jobs("approx_profit_quantiles")
+def test_profit_quantiles(outcome, data_dir):
     groups, _ = run_sql(
         data_dir,
         """SELECT department_name, category_name, count(*), list(profit ORDER BY profit)
@@ -68,7 +71,7 @@ def test_profit_quantiles(spark, data_dir):
            WHERE profit IS NOT NULL GROUP BY ALL""",
     )
     profits = {group[:3]: group[3] for group in groups}
-    estimates = JOBS["approx_profit_quantiles"](spark, data_dir).collect()
+    estimates = outcome.result.collect()
     assert_same_rows([row[:3] for row in estimates], profits)
     for row in estimates:
         values, slack = profits[row[:3]], 0.01 * row.line_count + 1

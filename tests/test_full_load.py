@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starloom import DataQualityError, Warehouse
 from starloom.jobs import JOBS
@@ -150,6 +151,12 @@ def test_a_rebuild_does_not_depend_on_what_was_there(spark, loaded, order_folder
     assert_same_rows(table_summary(warehouse), table_summary(loaded))
 
 
+def test_a_missing_folder_stops_the_rebuild_before_the_reset(loaded, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        rebuild_warehouse(CsvFolder(str(tmp_path / "mistyped")), loaded)
+    assert all(map(loaded.exists, CORE_TABLES))
+
+
 def test_the_last_record_wins_across_splits_and_files(spark, warehouse, tmp_path):
     records = [f"{number % 3},{number}" for number in range(3000)]
     records[2500] = "1,2,too many"

@@ -9,11 +9,10 @@ from statistics import mean, variance
 
 import pytest
 
-from starloom.jobs import JOBS
 from starloom.model import FACT_ORDERS, PRODUCT
 from starloom.reports.distribution import PROFIT_OUTLIERS, profit_outliers
 from starloom.star.schema import Star
-from tests.helpers import assert_same_rows, run_sql, table_rows
+from tests.helpers import assert_same_rows, for_jobs, run_sql, table_rows
 
 
 def groups_by_shared_tokens(tokens_of):
@@ -26,7 +25,8 @@ def groups_by_shared_tokens(tokens_of):
     return group_of
 
 
-def test_customer_identity_groups(spark, data_dir):
+@for_jobs("customer_identity_groups")
+def test_customer_identity_groups(outcome, data_dir):
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     tokens = defaultdict(set)
     for row in table_rows(data_dir, "order_extract"):
@@ -36,10 +36,11 @@ def test_customer_identity_groups(spark, data_dir):
     expected = [
         (key, min(group), len(group)) for key, group in groups_by_shared_tokens(tokens).items()
     ]
-    assert_same_rows(JOBS["customer_identity_groups"](spark, data_dir), expected)
+    assert_same_rows(outcome.result, expected)
 
 
-def test_geography_alias_groups(spark, data_dir):
+@for_jobs("geography_alias_groups")
+def test_geography_alias_groups(outcome, data_dir):
     cells, usage = defaultdict(set), Counter()
     for row in table_rows(data_dir, "order_extract"):
         place = row["order_country"], row["order_region"], row["order_city"]
@@ -53,7 +54,7 @@ def test_geography_alias_groups(spark, data_dir):
         (*place, usage[place], *min(group, key=lambda p: (-usage[p], p))[1:], len(group))
         for place, group in groups_by_shared_tokens(cells).items()
     ]
-    assert_same_rows(JOBS["geography_alias_groups"](spark, data_dir), expected)
+    assert_same_rows(outcome.result, expected)
 
 
 def clipped(profits):
@@ -75,7 +76,8 @@ def clipped(profits):
     return len(profits), cuts, low, high, *figures
 
 
-def test_profit_outlier_limits(spark, data_dir, warehouse):
+@for_jobs("profit_outlier_limits")
+def test_profit_outlier_limits(outcome, data_dir):
     groups, _ = run_sql(
         data_dir,
         """SELECT category_name, list(profit)
@@ -83,8 +85,10 @@ def test_profit_outlier_limits(spark, data_dir, warehouse):
            WHERE profit IS NOT NULL GROUP BY ALL""",
     )
     expected = [(category, *clipped(profits)) for category, profits in groups]
-    assert_same_rows(JOBS["profit_outlier_limits"](spark, data_dir, warehouse), expected)
-    assert warehouse.read(PROFIT_OUTLIERS).count() == sum(row[3] + row[4] for row in expected)
+    assert_same_rows(outcome.result, expected)
+    assert outcome.warehouse.read(PROFIT_OUTLIERS).count() == sum(
+        row[3] + row[4] for row in expected
+    )
 
 
 @pytest.mark.parametrize(

@@ -99,4 +99,4 @@ def test_only_the_touched_months_are_written_again(spark, tiny_dir, warehouse):
 
 def test_the_yearly_report_opens_one_year_only(spark, tiny_dir):
     files = JOBS["fact_partitioned_read"](spark, tiny_dir).inputFiles()
-    assert files and all("_part=2022" in file for file in files)
+    assert files and all("part_name=2022" in file for file in files)

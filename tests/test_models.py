@@ -8,13 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.jobs import JOBS
 from starloom.model import ORDER_TIME
 from starloom.models.clusters import CLUSTER_CENTRES, cluster_customers
 from starloom.models.delivery import score_late_deliveries
 from starloom.sql_definitions import load_definition
 from starloom.staging.lines import read_staged
-from tests.helpers import assert_same_rows, make_extract, run_sql
+from tests.helpers import assert_same_rows, for_jobs, make_extract, run_sql
 
 STAGED = f"({load_definition('staged_lines')})"
 RECENT_LINES = f"FROM {STAGED} WHERE order_item_id IS NOT NULL AND year({ORDER_TIME}) >= 2025"
@@ -32,10 +31,7 @@ SCORED_ROWS = {
         GROUP BY order_id HAVING year(min({ORDER_TIME})) >= 2025""",
 }
 
-
-@pytest.fixture(params=["usual", "large"])
-def learnable_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+on_learnable_inputs = pytest.mark.parametrize("input_kind", ["usual", "large"])
 
 
 def as_table(rows):
@@ -48,27 +44,33 @@ def area_under_roc(scored):
     return beaten / (~positive).sum()
 
 
-@pytest.mark.parametrize("job", SCORED_ROWS)
-def test_every_recent_row_gets_a_valid_score(spark, data_dir, job):
-    scored = JOBS[job](spark, data_dir).collect()
+@for_jobs(*SCORED_ROWS)
+def test_every_recent_row_gets_a_valid_score(outcome, data_dir, job):
+    scored = outcome.result.collect()
     assert_same_rows([row[:-1] for row in scored], run_sql(data_dir, SCORED_ROWS[job])[0])
     ceiling = np.finfo(float).max if job == "shipping_days_model" else 1
     assert all(0 <= row[-1] <= ceiling for row in scored)
 
 
-def test_late_delivery_scores_rank_well_and_are_calibrated(spark, learnable_dir):
-    scored = as_table(JOBS["late_delivery_model"](spark, learnable_dir)).dropna()
+@for_jobs("late_delivery_model")
+@on_learnable_inputs
+def test_late_delivery_scores_rank_well_and_are_calibrated(outcome):
+    scored = as_table(outcome.result).dropna()
     assert area_under_roc(scored) >= 0.75
     assert abs(scored.score.mean() - scored.label.mean()) <= 0.05
 
 
-def test_fraud_scores_rank_well(spark, learnable_dir):
-    scored = as_table(JOBS["suspected_fraud_model"](spark, learnable_dir)).dropna()
+@for_jobs("suspected_fraud_model")
+@on_learnable_inputs
+def test_fraud_scores_rank_well(outcome):
+    scored = as_table(outcome.result).dropna()
     assert area_under_roc(scored) >= (0.78 if scored.label.sum() >= 200 else 0.65)
 
 
-def test_predicted_days_beat_the_schedule(spark, learnable_dir):
-    days = as_table(JOBS["shipping_days_model"](spark, learnable_dir)).dropna()
+@for_jobs("shipping_days_model")
+@on_learnable_inputs
+def test_predicted_days_beat_the_schedule(outcome):
+    days = as_table(outcome.result).dropna()
     model_error = (days.predicted_days - days.real_days).abs().mean()
     assert model_error <= 0.78 * (days.scheduled_days - days.real_days).abs().mean()
 
@@ -92,7 +94,8 @@ def test_a_one_sided_history_still_gives_scores(spark, warehouse):
     assert 0 < scored.score < 0.5
 
 
-def test_customer_values(spark, data_dir):
+@for_jobs("customer_value_clusters")
+def test_customer_values(outcome, data_dir):
     expected, _ = run_sql(
         data_dir,
         """SELECT customer_sk, max(max(full_date)) OVER () - max(full_date),
@@ -100,13 +103,15 @@ def test_customer_values(spark, data_dir):
            FROM wh_fact_orders JOIN wh_dim_date USING (date_id)
            WHERE customer_sk IS NOT NULL GROUP BY customer_sk""",
     )
-    clustered = JOBS["customer_value_clusters"](spark, data_dir).collect()
+    clustered = outcome.result.collect()
     assert_same_rows([row[:-1] for row in clustered], expected)
     assert {row.cluster for row in clustered} <= set(range(5))
 
 
-def test_clusters_are_tight_and_follow_from_the_stored_centres(spark, learnable_dir, warehouse):
-    customers = as_table(JOBS["customer_value_clusters"](spark, learnable_dir, warehouse))
+@for_jobs("customer_value_clusters")
+@on_learnable_inputs
+def test_clusters_are_tight_and_follow_from_the_stored_centres(outcome):
+    customers = as_table(outcome.result)
     features = pd.DataFrame(
         {
             "log_orders": np.log1p(customers.order_count),
@@ -125,7 +130,9 @@ def test_clusters_are_tight_and_follow_from_the_stored_centres(spark, learnable_
     assert within <= 0.35 * (points**2).to_numpy().sum()
     assert (nearest(points, by_cluster.mean()) == customers.cluster).mean() >= 0.95
 
-    stored = as_table(warehouse.read(CLUSTER_CENTRES)).pivot(index="cluster", columns="feature")
+    stored = as_table(outcome.warehouse.read(CLUSTER_CENTRES)).pivot(
+        index="cluster", columns="feature"
+    )
     rescaled = (features - stored["mean"].iloc[0]) / stored["deviation"].iloc[0]
     assert (nearest(rescaled, stored["centre"]) == customers.cluster).all()
 
@@ -137,14 +144,15 @@ def test_identical_customers_share_a_cluster(spark, warehouse):
     assert {row.cluster for row in cluster_customers(warehouse, twins).collect()} == {0}
 
 
-def test_discount_margin_fit(spark, data_dir):
+@for_jobs("discount_margin_fit")
+def test_discount_margin_fit(outcome, data_dir):
     groups, _ = run_sql(
         data_dir,
         """SELECT department_name, category_name, list([discount_rate, profit_ratio])
            FROM wh_fact_orders JOIN wh_dim_product USING (product_sk)
            WHERE profit_ratio IS NOT NULL AND discount_rate BETWEEN 0 AND 1 GROUP BY ALL""",
     )
-    fits = {row[:2]: row[2:] for row in JOBS["discount_margin_fit"](spark, data_dir).collect()}
+    fits = {row[:2]: row[2:] for row in outcome.result.collect()}
     assert len(fits) == len(groups)
     for *key, points in groups:
         x, y = np.array(points, dtype=float).T
@@ -157,7 +165,8 @@ def test_discount_margin_fit(spark, data_dir):
         np.testing.assert_allclose(np.array(fits[tuple(key)], dtype=float), expected, 1e-9, 1e-9)
 
 
-def test_market_revenue_forecast(spark, data_dir):
+@for_jobs("market_revenue_forecast")
+def test_market_revenue_forecast(outcome, data_dir):
     months, _ = run_sql(
         data_dir,
         f"""SELECT market, year(full_date) * 12 + month(full_date) - 1, coalesce(sum(sales), 0)
@@ -167,7 +176,7 @@ def test_market_revenue_forecast(spark, data_dir):
     for market, month, revenue in months:
         revenues[market][month] = float(revenue)
     forecasts = {
-        row[:3]: row[3:] for row in JOBS["market_revenue_forecast"](spark, data_dir).collect()
+        row[:3]: row[3:] for row in outcome.result.collect()
     }
     assert len(forecasts) == 6 * len(revenues)
     for market, earned in revenues.items():

@@ -10,7 +10,6 @@ from functools import cache
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starloom.jobs import JOBS
 from starloom.model import (
     ORDER_COLUMNS,
     ORDER_TIME,
@@ -21,7 +20,7 @@ from starloom.model import (
 )
 from starloom.sources.tables import table_path
 from starloom.staging.inspection import FAULTY_RECORDS
-from tests.helpers import assert_matches_definition, assert_same_rows, table_rows
+from tests.helpers import assert_matches_definition, assert_same_rows, for_jobs, table_rows
 
 
 @dataclass
@@ -95,10 +94,11 @@ def staged_records(data_dir):
     return list({r.value("order_item_id"): r for r in accepted_records(data_dir)}.values())
 
 
-def test_staging_load_stores_every_column_and_quarantines_the_rest(spark, data_dir, warehouse):
-    result = JOBS["staging_load"](spark, data_dir, warehouse)
+@for_jobs("staging_load")
+def test_staging_load_stores_every_column_and_quarantines_the_rest(outcome, data_dir):
+    result = outcome.result
     headers, _, records = read_files(data_dir)
-    stored = warehouse.read(STAGED_ORDERS).drop("_source_file", "_source_line")
+    stored = outcome.warehouse.read(STAGED_ORDERS).drop("_source_file", "_source_line")
 
     named = {clean(name) for header in headers.values() for name in header}
     assert set(stored.columns) == (named | set(ORDER_COLUMNS)) - set(UNSTAGED_COLUMNS)
@@ -106,13 +106,14 @@ def test_staging_load_stores_every_column_and_quarantines_the_rest(spark, data_d
     for rows in (result, stored):
         assert_same_rows(rows, [map(r.value, rows.columns) for r in staged_records(data_dir)])
     assert_same_rows(
-        warehouse.read(REJECTED_RECORDS),
+        outcome.warehouse.read(REJECTED_RECORDS),
         [(r.file_name, r.line_id, r.problem, r.raw_line) for r in records if not r.accepted],
     )
 
 
-def test_streamed_staging_agrees_with_the_batch_load(spark, data_dir):
-    result = JOBS["stream_staging_load"](spark, data_dir)
+@for_jobs("stream_staging_load")
+def test_streamed_staging_agrees_with_the_batch_load(outcome, data_dir):
+    result = outcome.result
     expected = [
         [record.file_name if name == "file_name" else record.value(name) for name in result.columns]
         for record in staged_records(data_dir)
@@ -120,26 +121,29 @@ def test_streamed_staging_agrees_with_the_batch_load(spark, data_dir):
     assert_same_rows(result, expected)
 
 
-def test_rebuild_stores_the_star_of_the_staged_records(spark, data_dir):
+@for_jobs("warehouse_rebuild")
+def test_rebuild_stores_the_star_of_the_staged_records(outcome, data_dir):
     lines = [
         {name: record.value(name) for name in ORDER_COLUMNS} | {"source_row": record.line_id}
         for record in staged_records(data_dir)
     ]
     extract = pa.Table.from_pylist(lines, pq.read_schema(table_path(data_dir, "order_extract")))
-    result = JOBS["warehouse_rebuild"](spark, data_dir)
+    result = outcome.result
     assert_matches_definition(result, "table_summary", data_dir, order_extract=extract)
 
 
-def test_load_metrics(spark, data_dir):
+@for_jobs("check_load_metrics")
+def test_load_metrics(outcome, data_dir):
     _, sizes, records = read_files(data_dir)
     accepted, staged = accepted_records(data_dir), staged_records(data_dir)
     nulls = [sum(r.value(time) is None for r in accepted) for time in (ORDER_TIME, SHIPPING_TIME)]
     before, after = len(accepted), len(staged)
     expected = (len(sizes), len(records) - before, before, *nulls, after, before - after)
-    assert_same_rows(JOBS["check_load_metrics"](spark, data_dir), [expected])
+    assert_same_rows(outcome.result, [expected])
 
 
-def test_faulty_records_are_listed_and_kept_unchanged(spark, data_dir, warehouse):
+@for_jobs("check_extract_records")
+def test_faulty_records_are_listed_and_kept_unchanged(outcome, data_dir):
     expected = []
     for record in read_files(data_dir)[2]:
         problems = [(record.problem, None)] if record.problem else []
@@ -147,12 +151,13 @@ def test_faulty_records_are_listed_and_kept_unchanged(spark, data_dir, warehouse
             if record.accepted and time in record.text and record.value(time) is None:
                 problems.append((problem, record.text[time]))
         expected += [(record.file_name, record.line_no, *p, record.raw_line) for p in problems]
-    result = JOBS["check_extract_records"](spark, data_dir, warehouse)
+    result = outcome.result
     assert_same_rows(result, [row[:-1] for row in expected])
-    assert_same_rows(warehouse.read(FAULTY_RECORDS), expected)
+    assert_same_rows(outcome.warehouse.read(FAULTY_RECORDS), expected)
 
 
-def test_inferred_schema(spark, data_dir):
+@for_jobs("infer_extract_schema")
+def test_inferred_schema(outcome, data_dir):
     files = Counter(clean(name) for header in read_files(data_dir)[0].values() for name in header)
     expected = []
     for column, file_count in files.items():
@@ -162,10 +167,11 @@ def test_inferred_schema(spark, data_dir):
         kind = "string" if numbers != values else "bigint" if whole else "double"
         staged = column not in UNSTAGED_COLUMNS
         expected.append((column, file_count, len(values), len(numbers), kind, staged))
-    assert_same_rows(JOBS["infer_extract_schema"](spark, data_dir), expected)
+    assert_same_rows(outcome.result, expected)
 
 
-def test_file_receipts(spark, data_dir):
+@for_jobs("ingest_csv")
+def test_file_receipts(outcome, data_dir):
     headers, sizes, records = read_files(data_dir)
     expected = []
     for name, size in sizes.items():
@@ -174,10 +180,11 @@ def test_file_receipts(spark, data_dir):
         padded = sum(record.problem == "short_record" for record in own)
         width = len(headers.get(name, []))
         expected.append((name, width, size, accepted, padded, len(own) - accepted))
-    assert_same_rows(JOBS["ingest_csv"](spark, data_dir), expected)
+    assert_same_rows(outcome.result, expected)
 
 
-def test_header_spellings(spark, data_dir):
+@for_jobs("normalize_columns")
+def test_header_spellings(outcome, data_dir):
     files = defaultdict(list)
     for file_name, header in read_files(data_dir)[0].items():
         for name in header:
@@ -186,10 +193,11 @@ def test_header_spellings(spark, data_dir):
         (name, clean(name), clean(name) not in UNSTAGED_COLUMNS, len(found), min(found))
         for name, found in files.items()
     ]
-    assert_same_rows(JOBS["normalize_columns"](spark, data_dir), expected)
+    assert_same_rows(outcome.result, expected)
 
 
-def test_date_summaries(spark, data_dir):
+@for_jobs("parse_timestamps")
+def test_date_summaries(outcome, data_dir):
     groups = defaultdict(list)
     for record in accepted_records(data_dir):
         for column in (ORDER_TIME, SHIPPING_TIME):
@@ -202,4 +210,4 @@ def test_date_summaries(spark, data_dir):
         expected.append(
             (name, column, len(times), missing, len(records) - len(times) - missing, *span)
         )
-    assert_same_rows(JOBS["parse_timestamps"](spark, data_dir), expected)
+    assert_same_rows(outcome.result, expected)

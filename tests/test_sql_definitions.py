@@ -1,12 +1,17 @@
 """Every job that has a SQL definition returns exactly its columns, types and rows."""
 
-import pytest
-
 from starloom.jobs import JOBS
 from starloom.sql_definitions import has_definition
-from tests.helpers import assert_matches_definition
+from tests.helpers import assert_matches_definition, for_jobs
+
+
+@for_jobs(*filter(has_definition, JOBS))
+def test_job_matches_its_definition(outcome, data_dir, job):
+    assert_matches_definition(outcome.result, job, data_dir)
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_definition(spark, data_dir, job):
-    assert_matches_definition(JOBS[job](spark, data_dir), job, data_dir)
+@for_jobs(*(name for name in JOBS if name.startswith("report_")))
+def test_reports_come_sorted(outcome):
+    column = "place" if "place" in outcome.result.columns else "year"
+    delivered = [row[column] for row in outcome.result.collect()]
+    assert delivered == sorted(delivered)

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom import Warehouse
-from starloom.jobs import JOBS
 from starloom.model import FACT_ORDERS, ORDER_TIME, REJECTED_RECORDS, STAGED_ORDERS
 from starloom.sources.csv_files import CsvFolder
 from starloom.sources.tables import read_extract
@@ -15,7 +14,13 @@ from starloom.sql_definitions import load_definition
 from starloom.star.dimensions import load_dimensions
 from starloom.streaming import tables, totals
 from starloom.streaming.runner import StreamSettings
-from tests.helpers import assert_matches_definition, assert_same_rows, make_extract, run_sql
+from tests.helpers import (
+    assert_matches_definition,
+    assert_same_rows,
+    for_jobs,
+    make_extract,
+    run_sql,
+)
 
 
 class CrashingWarehouse(Warehouse):
@@ -78,8 +83,9 @@ def test_a_correction_empties_the_month_that_it_leaves(spark, crashing, tmp_path
     assert_same_rows(months.select("month", "total_orders", "total_revenue"), [(7, 1, None)])
 
 
-def test_the_customer_stream_ends_with_the_latest_rows(spark, data_dir):
-    customers = JOBS["stream_dim_customer"](spark, data_dir)
+@for_jobs("stream_dim_customer")
+def test_the_customer_stream_ends_with_the_latest_rows(outcome, data_dir):
+    customers = outcome.result
     assert_matches_definition(customers.drop("customer_sk"), "latest_customers", data_dir)
     keys = sorted(row[0] for row in customers.collect())
     assert keys == list(range(1, len(keys) + 1))

@@ -48,7 +48,7 @@ def test_a_table_can_be_replaced_from_itself_and_old_loads_do_not_pile_up(spark,
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     warehouse.replace(BY_TENS, spark.range(30))
-    first_ten = {file for file in warehouse.data_files(BY_TENS) if "_part=0" in file}
+    first_ten = {file for file in warehouse.data_files(BY_TENS) if "part_name=0" in file}
     warehouse.append(BY_TENS, spark.range(15, 16), replacing=["1", "none"])
     assert warehouse.partitions(BY_TENS) == {"0", "1"}
     warehouse.append(BY_TENS, spark.range(40, 41))
@@ -56,13 +56,13 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     assert ids(warehouse.read(BY_TENS)) == [*range(10), 15, 40]
     assert ids(warehouse.read_partitions(BY_TENS, ["1", "4"])) == [15, 40]
     assert first_ten < set(warehouse.data_files(BY_TENS))
-    assert not [file for file in warehouse.data_files(BY_TENS) if "_part=none" in file]
+    assert not [file for file in warehouse.data_files(BY_TENS) if "part_name=none" in file]
 
 
 def test_a_table_takes_on_a_new_layout_and_new_columns(spark, warehouse):
     warehouse.replace(PLAIN, spark.range(12))
     assert ids(warehouse.read_partitions(BY_TENS, ["1"])) == [10, 11]
-    assert warehouse.append(BY_TENS, spark.range(5, 6), replacing=["0"]) == 1
+    assert warehouse.append(BY_TENS, warehouse.read(PLAIN).where("id = 5"), replacing=["0"]) == 1
     warehouse.append(BY_TENS, spark.sql("SELECT 'new' AS `a.b`, 6L AS id"))
     assert dict(warehouse.read(BY_TENS).collect()) == {5: None, 6: "new", 10: None, 11: None}
 
