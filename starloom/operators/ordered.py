@@ -20,7 +20,12 @@ _INDEX_IN_SLICE = f"(_position & {2**33 - 1})"
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function split into its part within a slice and its part across slices."""
+    """A window function split into its part within a slice and its part across slices.
+
+    ``within`` is the function over a key's rows in one slice, and ``summary`` condenses those rows
+    to one value. ``across`` turns the summaries of the key's other slices into what this slice
+    inherits, and ``combine`` merges that into the result of ``within``.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Column

@@ -1,16 +1,16 @@
 """What the star buys: the same report timed on the flat staging table and on the star."""
 
-import statistics
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import CUSTOMER, DATE, FACT_ORDERS, GEOGRAPHY, ORDER_TIME, STAGED_ORDERS
+from starloom.model import CORE_TABLES, STAGED_ORDERS
 from starloom.operators.joins import stack, total_bytes
 from starloom.reports.segments import segment_report_from_lines, segment_report_from_star
-from starloom.runtime import figures_frame, observed
+from starloom.runtime import figures_frame
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.lines import read_staged
 from starloom.star.dimensions import load_dimensions
@@ -19,53 +19,87 @@ from starloom.star.schema import Star
 
 TIMED_RUNS = 3
 
-# The columns that each form of the report scans.
-_FLAT_INPUTS = {
-    STAGED_ORDERS: [ORDER_TIME, "market", "customer_segment", "sales", "late_delivery_risk"]
-}
-_STAR_INPUTS = {
-    FACT_ORDERS: ["date_id", "geography_id", "customer_sk", "sales", "late_delivery_risk"],
-    DATE.table: ["date_id", "year"],
-    GEOGRAPHY.table: ["geography_id", "market"],
-    CUSTOMER.table: ["customer_sk", "segment"],
-}
 
+@dataclass(frozen=True)
+class _FileScan:
+    table: Table
+    columns: list[str]
+    files: int
+    file_bytes: int
+    rows: int
 
-def _time(build_report: Callable[[], DataFrame]) -> tuple[float, int]:
-    """Seconds to plan and run a report into a sink that discards it, and its row count."""
+
+@dataclass(frozen=True)
+class _Run:
+    seconds: float
+    result_rows: int
+    scans: list[_FileScan]
+
+
+def _file_scans(plan) -> Iterator[_FileScan]:
+    """What each scan of an executed plan read, by Spark's own metrics."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        stored_as = plan.tableIdentifier().get().table()
+        (table,) = (table for table in CORE_TABLES if stored_as.startswith(f"{table.name}__"))
+        metrics = map(plan.metrics().apply, ("numFiles", "filesSize", "numOutputRows"))
+        columns = list(plan.requiredSchema().fieldNames())
+        yield _FileScan(table, columns, *(metric.value() for metric in metrics))
+    elif kind == "AdaptiveSparkPlanExec":
+        yield from _file_scans(plan.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _file_scans(plan.plan())
+    else:
+        children = plan.children()
+        for index in range(children.size()):
+            yield from _file_scans(children.apply(index))
+
+
+def _run(build_report: Callable[[], DataFrame]) -> _Run:
+    """Plan and fetch a report, whose few rows are one per market, year and segment."""
     started = time.perf_counter()
-    rows, seen = observed(build_report(), count=F.count("*"))
-    rows.write.format("noop").mode("overwrite").save()
-    return time.perf_counter() - started, seen.get["count"]
+    report = build_report()
+    result_rows = len(report.collect())
+    seconds = time.perf_counter() - started
+    executed = report._jdf.queryExecution().executedPlan()
+    return _Run(seconds, result_rows, list(_file_scans(executed)))
 
 
-def _data_read(warehouse: Warehouse, inputs: dict[Table, list[str]]) -> tuple[int, int]:
-    scans = [warehouse.read(table).select(*columns) for table, columns in inputs.items()]
-    sizes = stack(s.agg(F.count("*").alias("rows"), total_bytes(s).alias("bytes")) for s in scans)
-    return tuple(sizes.agg(F.sum("rows"), F.sum("bytes")).first())
+def _figures(warehouse: Warehouse, run: _Run) -> tuple:
+    columns = [warehouse.read(scan.table).select(*scan.columns) for scan in run.scans]
+    sizes = [rows.agg(total_bytes(rows).alias("bytes")) for rows in columns]
+    return (
+        run.seconds,
+        len(run.scans),
+        sum(scan.files for scan in run.scans),
+        sum(scan.file_bytes for scan in run.scans),
+        sum(scan.rows for scan in run.scans),
+        stack(sizes).agg(F.sum("bytes")).first()[0] if sizes else 0,
+        run.result_rows,
+    )
 
 
 def compare_costs(warehouse: Warehouse, runs: int = TIMED_RUNS) -> DataFrame:
     """Measure the market and segment report in both forms on a loaded warehouse.
 
-    The forms take turns, so that neither is favoured by warm caches, and the median time counts.
-    ``bytes_read`` is the decoded size of the columns that a form scans.
+    The forms take turns, so that neither is favoured by warm caches, and the median run counts.
+    ``file_bytes`` is the size of the files opened, of which Parquet reads only some columns;
+    ``bytes_read`` is the decoded size of those columns.
     """
     forms = {
-        "flat": (_FLAT_INPUTS, lambda: segment_report_from_lines(warehouse.read(STAGED_ORDERS))),
-        "star": (_STAR_INPUTS, lambda: segment_report_from_star(Star.from_warehouse(warehouse))),
+        "flat": lambda: segment_report_from_lines(warehouse.read(STAGED_ORDERS)),
+        "star": lambda: segment_report_from_star(Star.from_warehouse(warehouse)),
     }
-    timings = [{form: _time(build) for form, (_, build) in forms.items()} for _ in range(runs)]
+    turns = [{form: _run(build) for form, build in forms.items()} for _ in range(runs)]
     figures = []
-    for form, (inputs, _) in forms.items():
-        seconds, counts = zip(*(run[form] for run in timings))
-        read = _data_read(warehouse, inputs)
-        figures.append((form, statistics.median(seconds), len(inputs), *read, counts[0]))
+    for form in forms:
+        by_time = sorted((turn[form] for turn in turns), key=lambda run: run.seconds)
+        figures.append((form, *_figures(warehouse, by_time[runs // 2])))
     return figures_frame(
         warehouse.spark,
         figures,
-        """form string, seconds double, tables_read int, rows_read bigint, bytes_read bigint,
-           result_rows bigint""",
+        """form string, seconds double, tables_read int, files_read bigint, file_bytes bigint,
+           rows_read bigint, bytes_read bigint, result_rows bigint""",
     )
 
 

@@ -29,8 +29,22 @@ def pin_with_shards(rows: DataFrame, table: Table) -> tuple[DataFrame, list[str]
     return pinned, seen["shards"]
 
 
-def _revisions(contenders: DataFrame, holders: DataFrame, last_wins: bool) -> DataFrame:
-    """Each contender that takes its item with sign 1, and the row that it displaces with -1."""
+def append_once(target: Warehouse, table: Table, rows: DataFrame, tag: str) -> None:
+    """Append a batch's rows, unless this is a replay of a batch that already did."""
+    if not target.is_tagged(table, tag):
+        target.append(table, rows, tag=tag)
+
+
+def _revisions(target: Warehouse, journal: Table, batch: DataFrame, last_wins: bool) -> DataFrame:
+    """Each row that takes over its item with sign 1, and the row that it displaces with -1."""
+    keep = keep_last if last_wins else keep_first
+    contenders = keep(batch, "order_item_id", "source_row")
+    if not target.exists(journal):
+        return contenders.withColumn("sign", F.lit(1))
+
+    contenders, shards = pin_with_shards(contenders, journal)
+    counted = target.read_partitions(journal, shards).where("sign = 1").drop("sign")
+    holders = keep(narrowed_to(counted, contenders, "order_item_id"), "order_item_id", "source_row")
     held = holders.selectExpr("order_item_id AS held_id", "struct(*) AS held")
     contest = contenders.join(held, F.expr("order_item_id <=> held_id"), "left")
     won = contest.where(f"held IS NULL OR source_row {'>' if last_wins else '<'} held.source_row")
@@ -47,18 +61,8 @@ def journal_batch(
     signed values. The first or last ``source_row`` wins in whatever order batches come, and the
     journal is only ever appended to.
     """
-    current = target.publication(journal)
-    if current is None or current.tag != tag:
-        keep = keep_last if last_wins else keep_first
-        contenders = keep(batch, "order_item_id", "source_row")
-        changes = contenders.withColumn("sign", F.lit(1))
-        if current is not None:
-            contenders, shards = pin_with_shards(contenders, journal)
-            counted = target.read_partitions(journal, shards).where("sign = 1").drop("sign")
-            rivals = narrowed_to(counted, contenders, "order_item_id")
-            holders = keep(rivals, "order_item_id", "source_row")
-            changes = _revisions(contenders, holders, last_wins)
-        target.append(journal, changes, tag=tag)
+    if not target.is_tagged(journal, tag):
+        target.append(journal, _revisions(target, journal, batch, last_wins), tag=tag)
     return target.read_marking_last_load(journal, "is_new").where("is_new").drop("is_new")
 
 

@@ -40,7 +40,7 @@ from starloom.star.facts import (
 )
 from starloom.star.schema import Star
 from starloom.streaming.runner import StreamSettings, replay_extract, start_stream, waves
-from starloom.streaming.state import pin_with_shards, sharded
+from starloom.streaming.state import append_once, pin_with_shards, sharded
 
 SHARDED_STAGING = sharded(STAGED_ORDERS.layer, STAGED_ORDERS.name, "order_item_id")
 LIVE_CUSTOMER = replace(CUSTOMER, table=sharded("warehouse", "dim_customer_live", "customer_id"))
@@ -54,11 +54,6 @@ CUSTOMER_COLUMNS = (
 )
 
 
-def _append_once(target: Warehouse, table: Table, rows: DataFrame, tag: str) -> None:
-    if not target.is_tagged(table, tag):
-        target.append(table, rows, tag=tag)
-
-
 def follow_order_files(
     target: Warehouse, folder: CsvFolder, settings: StreamSettings
 ) -> StreamingQuery:
@@ -79,7 +74,7 @@ def follow_order_files(
         concurrently(
             target.spark,
             lambda: upsert(accepted(records), shards, tag),
-            lambda: _append_once(target, REJECTED_RECORDS, rejected(records), tag),
+            lambda: append_once(target, REJECTED_RECORDS, rejected(records), tag),
         )
 
     return start_stream(folder.scan(settings.reader(target.spark)), settings, apply_batch)
@@ -148,8 +143,8 @@ def follow_facts(
         unloadable = judged.where("reason IS NOT NULL").select(*batch.columns, "reason")
         concurrently(
             target.spark,
-            lambda: _append_once(target, FACT_ORDERS, facts, tag),
-            lambda: _append_once(target, UNLOADABLE_ROWS, unloadable, tag),
+            lambda: append_once(target, FACT_ORDERS, facts, tag),
+            lambda: append_once(target, UNLOADABLE_ROWS, unloadable, tag),
         )
 
     return start_stream(deliveries, settings, apply_batch)

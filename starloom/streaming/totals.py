@@ -13,13 +13,21 @@ from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.star.facts import fact_value
 from starloom.streaming.runner import StreamSettings, replay_extract, start_stream
-from starloom.streaming.state import add_to_totals, journal_batch, sharded, signed_sum
+from starloom.streaming.state import (
+    add_to_totals,
+    append_once,
+    journal_batch,
+    pin_with_shards,
+    sharded,
+    signed_sum,
+)
 
 LIVE_MONTHLY_REVENUE = Table("marts", "live_monthly_revenue")
 LATE_RATE_WINDOWS = Table("marts", "live_late_rate_windows")
 DAILY_DELIVERIES = Table("audit", "daily_deliveries")
 
 REVENUE_JOURNAL = sharded("state", "revenue_journal", "order_item_id")
+ORDER_JOURNAL = sharded("state", "order_journal", "order_id")
 LATENESS_JOURNAL = sharded("state", "lateness_journal", "order_item_id")
 ARRIVAL_JOURNAL = sharded("state", "arrival_journal", "order_item_id")
 
@@ -43,11 +51,18 @@ _MARKET_MONTH = ("year", "month", "market")
 _MODE_WINDOW = ("window_start", "shipping_mode")
 
 
-def _order_count_changes(target: Warehouse, changes: DataFrame) -> DataFrame:
-    """1 for each order that enters a market's month with this batch, -1 for each that leaves."""
-    journal = target.read_marking_last_load(REVENUE_JOURNAL, "is_new").dropna(subset="order_id")
-    orders = narrowed_to(journal, changes, "order_id").groupBy(*_MARKET_MONTH, "order_id")
-    change = "int(sum(sign) > 0) - int(sum(if(is_new, 0, sign)) > 0) AS order_change"
+def _order_count_changes(target: Warehouse, changes: DataFrame, tag: str) -> DataFrame:
+    """1 for each order that enters a market's month with this batch, -1 for each that leaves.
+
+    A distinct count is not additive, but an order's number of lines there is.
+    """
+    keys = (*_MARKET_MONTH, "order_id")
+    gained = changes.dropna(subset="order_id").groupBy(*keys).agg(F.sum("sign").alias("lines"))
+    gained, shards = pin_with_shards(gained, ORDER_JOURNAL)
+    append_once(target, ORDER_JOURNAL, gained, tag)
+    history = narrowed_to(target.read_partitions(ORDER_JOURNAL, shards), gained, "order_id")
+    orders = stack([history, gained.withColumnRenamed("lines", "gained")]).groupBy(*keys)
+    change = "int(sum(lines) > 0) - int(sum(lines) - sum(gained) > 0) AS order_change"
     return orders.agg(F.expr(change)).drop("order_id")
 
 
@@ -66,7 +81,8 @@ def follow_monthly_revenue(
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
         changes = journal_batch(target, REVENUE_JOURNAL, batch, tag, last_wins=True)
-        dated = stack([changes, _order_count_changes(target, changes)]).where("year IS NOT NULL")
+        order_changes = _order_count_changes(target, changes, tag)
+        dated = stack([changes, order_changes]).where("year IS NOT NULL")
         months = dated.groupBy(*_MARKET_MONTH).agg(
             F.expr("coalesce(sum(order_change), 0) AS total_orders"),
             F.expr("coalesce(sum(sign), 0) AS total_line_items"),
