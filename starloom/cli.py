@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from starloom.maintenance.dimensions import extend_dimension, upsert_dimension
 from starloom.maintenance.incremental import import_warehouse, load_increment
 from starloom.maintenance.repair import repair_geography
 from starloom.marts.core import refresh_marts
+from starloom.marts.refresh import refresh_months
 from starloom.model import CUSTOMER, DATE, FACT_ORDERS, GEOGRAPHY, PRODUCT, SHIPPING, STAGED_ORDERS
 from starloom.plans.load import PHASES, rebuild_warehouse, resume_load, table_summary
 from starloom.plans.reset import reset_warehouse
@@ -49,6 +51,11 @@ def _target(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.target, args.prefix)
 
 
+def _month(text: str) -> str:
+    month = datetime.strptime(text, "%Y-%m")
+    return f"{month.year}-{month.month}"
+
+
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Replace the staging table from a folder of Latin-1 CSV files."""
     load_staging(CsvFolder(args.folder), _target(spark, args))
@@ -97,8 +104,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the three marts from the stored star."""
-    refresh_marts(_target(spark, args))
+    """Rebuild the three marts from the stored star, or only some months of the monthly one."""
+    target = _target(spark, args)
+    if args.months:
+        refresh_months(target, Star.from_warehouse(target), args.months)
+    else:
+        refresh_marts(target)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -168,7 +179,8 @@ def _parse(arguments: list[str] | None) -> Namespace:
     command("merge", _merge, "extract", "target")
     command("repair", _repair, "target")
     command("compact", _compact, "target")
-    command("refresh", _refresh, "target")
+    refresh = command("refresh", _refresh, "target")
+    refresh.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
     command("check", _check, "target")
     command("reset", _reset, "target")
     follow = command("follow", _follow, "stream", "folder", "target")

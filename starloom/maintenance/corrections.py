@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from starloom.maintenance.inserts import quarantine_once
 from starloom.model import FACT_ORDERS, FACT_VALUES
-from starloom.operators.joins import narrowed_to, stack
+from starloom.operators.joins import lookup, narrowed_to, stack
 from starloom.reporting import report
-from starloom.runtime import concurrently, observed, pin_columnar
+from starloom.runtime import concurrently, pin_measured
+from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.lines import read_staged
+from starloom.staging.lines import staged_lines
 from starloom.star.facts import (
     FACT_KEYS,
-    fact_value,
+    fact_columns,
     has_unfit_measure,
     unknown_member_reason,
     with_dimension_keys,
@@ -22,66 +23,62 @@ from starloom.star.schema import Star
 HELD_BACK_LINES = Table("audit", "held_back_lines")
 
 
-def plan_merge(staged: DataFrame, star: Star) -> DataFrame:
-    """Each staged line with the fact it makes, its ``action`` and any ``reason`` to hold it back.
+def plan_merge(extract: DataFrame, star: Star) -> DataFrame:
+    """Each item's last row as a fact, with its ``action`` and any ``reason`` to hold it back.
 
     A stored item keeps its order and dimension keys and takes only the line's values. A new item
     needs a known customer and product.
     """
-    stored = narrowed_to(star.facts, staged, "order_item_id").select(
+    stored = narrowed_to(star.facts, extract, "order_item_id").select(
         "order_item_id",
         F.struct(*FACT_KEYS).alias("stored_keys"),
         F.struct(*FACT_VALUES).alias("stored_values"),
     )
     reason = (
         F.when(F.isnull("order_item_id"), "no_item_id")
-        .when(has_unfit_measure(), "unfit_number")
+        .when(F.col("is_unfit"), "unfit_number")
         .when(F.isnull("stored_keys"), unknown_member_reason())
     )
-    # Joining the facts first reuses the partitioning by item that deduplication has left.
-    compared = with_dimension_keys(staged.join(stored, "order_item_id", "left"), star).withColumns(
-        {
-            "fact_keys": F.coalesce("stored_keys", F.struct(*FACT_KEYS)),
-            "fact_values": F.struct(*map(fact_value, FACT_VALUES)),
-            "reason": reason,
-        }
+    offers = with_dimension_keys(staged_lines(extract), star).select(
+        *fact_columns(), "source_row", has_unfit_measure().alias("is_unfit")
     )
-    action = F.expr("""
+    compared = offers.join(stored, "order_item_id", "left").withColumns(
+        {"keys": F.coalesce("stored_keys", F.struct(*FACT_KEYS)), "reason": reason}
+    )
+    action = F.expr(f"""
         CASE WHEN reason IS NOT NULL THEN 'held_back'
              WHEN stored_keys IS NULL THEN 'inserted'
-             WHEN stored_values = fact_values THEN 'unchanged'
+             WHEN stored_values = struct({", ".join(FACT_VALUES)}) THEN 'unchanged'
              ELSE 'updated'
         END AS action""")
-    return compared.select(*staged.columns, "fact_keys", "fact_values", "reason", action)
+    return compared.select("keys.*", *FACT_VALUES, "source_row", action, "reason")
 
 
-def merge_facts(target: Warehouse, staged: DataFrame, dimensions: Star | None = None) -> DataFrame:
-    """Merge staged lines into the target's facts; returns the action of each changed item.
+def merge_facts(target: Warehouse, extract: DataFrame, dimensions: Star | None = None) -> DataFrame:
+    """Merge an extract into the target's facts; returns the action of each changed item.
 
     Only years in which a fact really changes are rewritten; new facts of other years are appended.
     Both become visible at once. Held-back lines are added whole to ``audit.held_back_lines``.
     Keys are looked up in ``dimensions``, by default the target's own.
     """
     star = dimensions or Star.from_warehouse(target)
-    year = FACT_ORDERS.partition_value()
-    planned = plan_merge(staged, star.with_table(FACT_ORDERS, target.read(FACT_ORDERS)))
-    planned, seen = observed(
-        planned.select("*", "fact_keys.date_id"),
-        years=F.collect_set(F.when(F.col("action") == "updated", year)),
+    plan, figures = pin_measured(
+        plan_merge(extract, star.with_table(FACT_ORDERS, target.read(FACT_ORDERS))),
+        years=F.collect_set(F.when(F.col("action") == "updated", FACT_ORDERS.partition_value())),
         **{a: F.expr(f"count_if(action = '{a}')") for a in ("inserted", "updated", "held_back")},
     )
-    plan, figures = pin_columnar(planned), seen.get
     years = figures.pop("years")
 
     changes = plan.where("action IN ('inserted', 'updated')")
-    changes = changes.select("fact_keys.*", "fact_values.*", "action")
     untouched = target.read_partitions(FACT_ORDERS, years).join(
         changes.where("action = 'updated'"), "order_item_id", "left_anti"
     )
-    held_back = plan.where("action = 'held_back'").select(*staged.columns, "reason")
+    merged = stack([untouched, changes.select(*FACT_KEYS, *FACT_VALUES)])
+    reasons = plan.where("action = 'held_back'").select("source_row", "reason")
+    held_back = lookup(extract, reasons, ["source_row"], "source_row", "inner")
     concurrently(
         target.spark,
-        lambda: target.append(FACT_ORDERS, stack([untouched, changes.drop("action")]), years),
+        lambda: target.append(FACT_ORDERS, merged, replacing=years),
         lambda: quarantine_once(target, HELD_BACK_LINES, held_back, "source_row"),
     )
     report("fact_orders merge", **figures)
@@ -94,7 +91,7 @@ def fact_corrections_merge(
     """Upsert an extract into the stored facts, and show every fact with what happened to it."""
     target, source = target or Warehouse.scratch(spark), Star.from_folder(spark, data_dir)
     source.copy_to(target, [FACT_ORDERS])
-    actions = merge_facts(target, read_staged(spark, data_dir), source)
+    actions = merge_facts(target, read_extract(spark, data_dir), source)
     return target.read(FACT_ORDERS).join(actions, "order_item_id", "left").selectExpr(
         "order_item_id",
         "customer_sk",

@@ -19,6 +19,8 @@ from starloom.sources.warehouse import Warehouse
 FIRST_SCORED_YEAR = 2025
 
 HASHED_FEATURES = 2**15
+# Later iterations only move the weights of rare values and no longer change held-out accuracy.
+ITERATIONS = 15
 CELLS_PER_TASK = 200_000
 SCORE_STEPS = 10_000
 
@@ -47,7 +49,7 @@ def fit_and_store(
     )
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     learner.setParams(
-        weightCol="weight", regParam=1 / size["examples"], standardization=False, tol=1e-4
+        weightCol="weight", regParam=1 / size["examples"], standardization=False, maxIter=ITERATIONS
     )
     model = Pipeline(stages=[hasher, learner]).fit(
         weighted.coalesce(1 + size["cells"] // CELLS_PER_TASK)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import identifier
+from starloom.runtime import estimated_bytes
 
 MAX_SALTS = 1024
 
@@ -64,8 +65,9 @@ def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
         return False
     if size is not None:
         return size <= limit
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate * ESTIMATE_MARGIN <= limit or table.agg(total_bytes(table)).first()[0] <= limit
+    if estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
+        return True
+    return table.agg(total_bytes(table)).first()[0] <= limit
 
 
 def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], spread_by: str) -> DataFrame:

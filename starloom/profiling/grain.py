@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import PLACE_KEY
 from starloom.operators.joins import stack
-from starloom.runtime import pin
+from starloom.runtime import pin_columnar
 from starloom.staging.lines import read_staged
 
 # Each candidate's lookup key, and the columns that it would add to the dimension's grain.
@@ -60,7 +60,7 @@ def profile_key_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_dimension_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare candidate grains by how far each would multiply the facts, before building any."""
     used = {column for key, added in GRAIN_CANDIDATES.values() for column in (*key, *added)}
-    lines = pin(read_staged(spark, data_dir).select(*sorted(used)))
+    lines = pin_columnar(read_staged(spark, data_dir).select(*sorted(used)))
     return stack(
         grain_fanout(lines, key, added).select(F.lit(candidate).alias("candidate"), "*")
         for candidate, (key, added) in GRAIN_CANDIDATES.items()

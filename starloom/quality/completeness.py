@@ -19,7 +19,7 @@ from starloom.model import (
 from starloom.operators.joins import Lookup, join_lookups, stack
 from starloom.reporting import report
 from starloom.reports.segments import SEGMENT_GROUP, flat_segment_totals
-from starloom.runtime import figures_frame, observed, pin
+from starloom.runtime import figures_frame, observed, pin, pin_columnar
 from starloom.staging.lines import read_staged
 from starloom.star.dimensions import latest_lines
 from starloom.star.facts import fact_value, refusal_reason
@@ -109,7 +109,7 @@ def flat_star_differences(staged: DataFrame) -> DataFrame:
     Surrogate keys do not change the figures, so the star's side joins on natural keys instead of
     loading a warehouse: a place's least market, a customer's latest segment, loadable lines only.
     """
-    lines = pin(
+    lines = pin_columnar(
         staged.select(
             "order_item_id",
             ORDER_TIME,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MAX_FUSED_COLUMNS = 24
+MAX_FUSED_COLUMNS = 36
 
 _setup_lock = threading.Lock()
 _running_writes: Counter[SparkSession] = Counter()
@@ -74,9 +74,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
     """Keep operators on wide rows out of whole-stage code generation while a write runs.
 
-    Fusing thirty or more columns gives one method that the JVM compiles late and badly; order lines
-    move two to five times faster without it. A limit that the user has set is left alone, and the
-    session is as it was once the last concurrent write has ended.
+    Fusing some forty columns gives one method that the JVM takes very long to compile; whole order
+    lines move two to five times faster without it. A limit that the user has set is left alone, and
+    the session is as it was once the last concurrent write has ended.
     """
     setting = "spark.sql.codegen.maxFields"
     with _setup_lock:
@@ -129,6 +129,11 @@ def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return pinned, figures["count"]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate, which goes by compressed file sizes and runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps side by side, so that small jobs do not leave the cluster idle.
 

@@ -31,6 +31,12 @@ Audit = Callable[[DataFrame], object]
 # The partition of rows whose partition expression is null.
 NULL_PARTITION = "none"
 
+_LAYERS = ("staging", "warehouse", "marts", "audit", "state")
+
+# The partition columns of the managed tables, which the views hide.
+_LOAD = "starloom_load"
+_PART = "starloom_part"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -39,7 +45,7 @@ class Table:
     ``partition`` is a SQL expression whose values split the files into folders that can be read
     and replaced separately. ``cluster`` names the columns that order the rows inside each file,
     so that Parquet statistics can skip most of it. ``gather_by`` is a SQL expression on which rows
-    are shuffled together first, for fewer and narrower files. None adds a column for readers.
+    are shuffled together first, for fewer and narrower files. Readers see none of this.
     """
 
     layer: str
@@ -55,7 +61,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Publication:
-    """What a view shows. It is recorded in the view's own text, so both change together."""
+    """What a view shows. It is recorded in the view's own text, so both change together.
+
+    The view shows the managed table ``storage`` up to ``load``. That load wrote ``rows`` rows under
+    its writer's ``tag``, and retired the earlier contents of the ``replaced`` partitions.
+    """
 
     storage: str
     partition: str | None
@@ -67,15 +77,13 @@ class Publication:
     def visible(self) -> str:
         """The condition on partition columns that selects the published rows."""
         if not self.replaced:
-            return f"load_no <= {self.load}"
-        return f"load_no = {self.load} OR (load_no < {self.load} AND NOT {_among(self.replaced)})"
+            return f"{_LOAD} <= {self.load}"
+        return f"{_LOAD} = {self.load} OR ({_LOAD} < {self.load} AND NOT {_among(self.replaced)})"
 
     def shows(self, folder: dict[str, str]) -> bool:
         """The same condition, for the partition values of one folder."""
-        load = int(folder["load_no"])
-        return load == self.load or (
-            load < self.load and folder.get("part_name") not in self.replaced
-        )
+        load = int(folder[_LOAD])
+        return load == self.load or (load < self.load and folder.get(_PART) not in self.replaced)
 
 
 def _storage_pattern(table: Table) -> str:
@@ -85,11 +93,11 @@ def _storage_pattern(table: Table) -> str:
 
 def _among(partitions: Iterable[str]) -> str:
     listed = ", ".join(literal(partition) for partition in partitions)
-    return f"part_name IN ({listed})" if listed else "false"
+    return f"{_PART} IN ({listed})" if listed else "false"
 
 
 class Warehouse:
-    """The databases ``staging``, ``warehouse``, ``marts`` and ``audit``, stored under one folder.
+    """One database per layer, such as ``staging`` or ``marts``, all stored under one folder.
 
     ``prefix`` is put before each database name, so that one catalog can hold several warehouses.
     """
@@ -98,6 +106,14 @@ class Warehouse:
         self.spark = spark
         self.location = absolute_path(spark, location)
         self.prefix = prefix
+        # Tables are found by name, so a mistaken folder would change another warehouse's tables.
+        for layer in filter(self._has_layer, _LAYERS):
+            folder = unquote(spark.catalog.getDatabase(self.database(layer)).locationUri)
+            if folder != f"{self.location}/{layer}":
+                raise ValueError(
+                    f"The database {self.database(layer)} lies in {folder}, not under "
+                    f"{self.location}. Give this warehouse a prefix of its own."
+                )
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -145,7 +161,7 @@ class Warehouse:
     def partitions(self, table: Table) -> set[str]:
         """The partitions that hold rows, as the catalog lists them."""
         current = self.publication(table)
-        return {folder["part_name"] for folder in self._folders(current) if current.shows(folder)}
+        return {folder[_PART] for folder in self._folders(current) if current.shows(folder)}
 
     def read_partitions(self, table: Table, partitions: list[str]) -> DataFrame:
         """The rows of some partitions, without opening the files of the others."""
@@ -158,9 +174,7 @@ class Warehouse:
         """The table with a column that is true for the rows that its last change wrote."""
         current = self.publication(table)
         rows = self.spark.table(current.storage).where(current.visible())
-        return rows.withColumn(flag, F.expr(f"load_no = {current.load}")).drop(
-            "load_no", "part_name"
-        )
+        return rows.withColumn(flag, F.expr(f"{_LOAD} = {current.load}")).drop(_LOAD, _PART)
 
     def replace(
         self, table: Table, rows: DataFrame, audit: Audit | None = None, tag: str | None = None
@@ -172,7 +186,7 @@ class Warehouse:
         self.create_layer(table.layer)
         self._drop_hidden(table, self.publication(table))
         storage = f"{self.view(table)}__{uuid.uuid4().hex[:12]}"
-        folders = "load_no BIGINT, part_name STRING" if table.partition else "load_no BIGINT"
+        folders = f"{_LOAD} BIGINT, {_PART} STRING" if table.partition else f"{_LOAD} BIGINT"
         self.spark.sql(
             f"CREATE TABLE {storage} ({rows.schema.toNullable().toDDL()}) "
             f"USING parquet PARTITIONED BY ({folders})"
@@ -225,21 +239,24 @@ class Warehouse:
 
     def catalog_entries(self, layer: str, pattern: str = "*") -> list[str]:
         """Names of the views and tables in a layer."""
-        if not self.spark.catalog.databaseExists(self.database(layer)):
+        if not self._has_layer(layer):
             return []
         listed = self.spark.sql(f"SHOW TABLES IN {self.database(layer)} LIKE {literal(pattern)}")
         return [row.tableName for row in listed.collect() if not row.isTemporary]
 
     def data_files(self, table: Table) -> list[str]:
         """The table's files in its layer's folder, whether or not the catalog knows them."""
-        if not self.spark.catalog.databaseExists(self.database(table.layer)):
+        if not self._has_layer(table.layer):
             return []
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load(f"{self.location}/{table.layer}").inputFiles()
         return [file for file in files if re.search(f"/{_storage_pattern(table)}/", file)]
 
+    def _has_layer(self, layer: str) -> bool:
+        return self.spark.catalog.databaseExists(self.database(layer))
+
     def _stored(self, storage: str, condition: str) -> DataFrame:
-        return self.spark.table(storage).where(condition).drop("load_no", "part_name")
+        return self.spark.table(storage).where(condition).drop(_LOAD, _PART)
 
     def _aligned(self, storage: str, rows: DataFrame) -> DataFrame:
         """Give the stored table any new columns of ``rows``, and ``rows`` the stored order."""
@@ -255,10 +272,10 @@ class Warehouse:
             gathered = rows.withColumn("_group", F.expr(table.gather_by))
             rows = gathered.hint("rebalance", "_group").drop("_group")
         if table.partition:
-            rows = rows.withColumn("part_name", table.partition_value())
-            rows = rows.sortWithinPartitions("part_name", *table.cluster)
+            rows = rows.withColumn(_PART, table.partition_value())
+            rows = rows.sortWithinPartitions(_PART, *table.cluster)
         rows, written = observed(rows, count=F.count("*"))
-        folders = f"load_no = {load}, part_name" if table.partition else f"load_no = {load}"
+        folders = f"{_LOAD} = {load}, {_PART}" if table.partition else f"{_LOAD} = {load}"
         with tuned_for_wide_rows(rows.sparkSession):
             insert = f"INSERT INTO {storage} PARTITION ({folders}) TABLE {{rows}}"
             rows.sparkSession.sql(insert, rows=rows)
@@ -268,7 +285,7 @@ class Warehouse:
         if audit:
             audit(self._stored(change.storage, change.visible()))
         record = quote(json.dumps(asdict(change)), safe=' {}[]":,')
-        hidden = "load_no, part_name" if change.partition else "load_no"
+        hidden = f"{_LOAD}, {_PART}" if change.partition else _LOAD
         self.spark.sql(
             f"{'ALTER' if self.exists(table) else 'CREATE'} VIEW {self.view(table)} AS "
             f"SELECT /* {record} */ * EXCEPT ({hidden}) FROM {change.storage} "
@@ -298,5 +315,5 @@ class Warehouse:
     def _unregister(self) -> None:
         """Take a scratch warehouse out of a metastore that outlives the application."""
         if SparkSession.getActiveSession() is not None:
-            for database in self.spark.catalog.listDatabases(f"{self.prefix}*"):
-                self.spark.sql(f"DROP DATABASE {identifier(database.name)} CASCADE")
+            for layer in _LAYERS:
+                self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(layer)} CASCADE")

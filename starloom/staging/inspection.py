@@ -8,7 +8,6 @@ from starloom.functions.text import literal
 from starloom.model import ORDER_TIME, SHIPPING_TIME, UNSTAGED_COLUMNS
 from starloom.operators.ordered import Ordered, running_count
 from starloom.runtime import pin
-from starloom.sources.tables import read_archived_lines
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.records import IS_ACCEPTED, IS_REJECTED, OrderFiles
 
@@ -77,18 +76,18 @@ def check_extract_records(
 
     The records themselves are kept unchanged in ``audit.faulty_records``.
     """
-    faulty = faulty_records(OrderFiles(read_archived_lines(spark, data_dir)))
+    faulty = faulty_records(OrderFiles.from_archive(spark, data_dir))
     return (target or Warehouse.scratch(spark)).store(FAULTY_RECORDS, faulty).drop("raw_line")
 
 
 def infer_extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the raw files' columns and infer each one's type from every value, not a sample."""
-    return inferred_schema(OrderFiles(read_archived_lines(spark, data_dir)))
+    return inferred_schema(OrderFiles.from_archive(spark, data_dir))
 
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each raw file's columns and records: the receipt that goes back to its sender."""
-    lines = OrderFiles(read_archived_lines(spark, data_dir)).classified()
+    lines = OrderFiles.from_archive(spark, data_dir).classified()
     return lines.groupBy("file_name").agg(
         F.expr("coalesce(max(array_size(names)), 0) AS column_count"),
         F.expr("count(*) AS line_count"),
@@ -100,7 +99,7 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every header spelling to its cleaned column name, to trace drift between exports."""
-    headers = OrderFiles(read_archived_lines(spark, data_dir)).headers
+    headers = OrderFiles.from_archive(spark, data_dir).headers
     spellings = headers.selectExpr(
         "file_name",
         "inline(array_distinct(arrays_zip(written_names, names))) AS (header_name, column_name)",
@@ -117,7 +116,7 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sender who changes the date format shows up here as one file full of unreadable values.
     """
-    files = OrderFiles(read_archived_lines(spark, data_dir))
+    files = OrderFiles.from_archive(spark, data_dir)
     records = files.classified([ORDER_TIME, SHIPPING_TIME]).where(IS_ACCEPTED)
     dates = records.selectExpr(
         "file_name",

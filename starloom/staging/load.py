@@ -93,6 +93,6 @@ def staging_load(spark: SparkSession, data_dir: str, target: Warehouse | None =
 
 def check_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a staging load of the archived files would report, without loading them."""
-    files = OrderFiles(read_archived_lines(spark, data_dir))
+    files = OrderFiles.from_archive(spark, data_dir)
     records = files.records(["order_item_id", ORDER_TIME, SHIPPING_TIME])
     return load_metrics(records, files.file_count)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import DataQualityError
@@ -10,12 +10,15 @@ from starloom.functions import csv_fields
 from starloom.functions.text import identifier, literal
 from starloom.model import ORDER_COLUMNS, UNSTAGED_COLUMNS
 from starloom.operators.joins import Lookup, join_lookups, total_bytes
-from starloom.runtime import pin_measured
+from starloom.runtime import estimated_bytes, pin_measured
+from starloom.sources.tables import read_archived_lines
 
 # A short record is padded with nulls; the other two malformed shapes cannot be trusted.
 IS_ACCEPTED = "_shape IN ('sound', 'short_record')"
 IS_REJECTED = "_shape IN ('unclosed_quote', 'surplus_fields')"
 
+ROW_GROUP_BYTES = 32 * 2**20
+
 _TEXT = "decode(raw_line, 'ISO-8859-1')"
 
 
@@ -53,6 +56,16 @@ class OrderFiles:
         known = [name for name in ORDER_COLUMNS if name not in UNSTAGED_COLUMNS]
         self.staged_columns = known + sorted(found - set(ORDER_COLUMNS))
 
+    @classmethod
+    def from_archive(cls, spark: SparkSession, data_dir: str) -> "OrderFiles":
+        """The files of an input folder's line archive, parsed in place."""
+        files = cls(read_archived_lines(spark, data_dir))
+        cores = spark.sparkContext.defaultParallelism
+        # Parsing costs more than a shuffle, and a small archive has fewer row groups than cores.
+        if estimated_bytes(files.lines) < cores * ROW_GROUP_BYTES:
+            files.lines = files.lines.repartition(cores, "line_id")
+        return files
+
     def require_distinct_names(self) -> None:
         """Raise if a header has two names that clean to the same one."""
         if self._ambiguous_file is not None:

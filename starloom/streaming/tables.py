@@ -11,11 +11,12 @@ from starloom.maintenance.dimensions import highest_key
 from starloom.model import (
     CUSTOMER,
     FACT_ORDERS,
+    FACT_VALUES,
     ORDER_TIME,
-    PASS_THROUGH_COLUMNS,
+    PLACE_KEY,
     REJECTED_RECORDS,
+    SHIPPING_KEY,
     STAGED_ORDERS,
-    UNSTAGED_COLUMNS,
 )
 from starloom.operators.dedup import keep_first, keep_last
 from starloom.operators.joins import narrowed_to, stack
@@ -46,7 +47,19 @@ SHARDED_STAGING = sharded(STAGED_ORDERS.layer, STAGED_ORDERS.name, "order_item_i
 LIVE_CUSTOMER = replace(CUSTOMER, table=sharded("warehouse", "dim_customer_live", "customer_id"))
 UNLOADABLE_ROWS = Table("audit", "unloadable_stream_rows")
 
-CUSTOMER_COLUMNS = (
+# The extract columns that each stream needs.
+FACT_SOURCES = (
+    "source_row",
+    "order_item_id",
+    "order_id",
+    "customer_id",
+    "product_card_id",
+    ORDER_TIME,
+    *PLACE_KEY,
+    *SHIPPING_KEY,
+    *FACT_VALUES.values(),
+)
+CUSTOMER_SOURCES = (
     "customer_id",
     "source_row",
     ORDER_TIME,
@@ -130,9 +143,8 @@ def follow_facts(
     """
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
-        keyed = with_dimension_keys(
-            batch, dimensions or Star.from_warehouse(target), spread_by="source_row"
-        )
+        star = dimensions or Star.from_warehouse(target)
+        keyed = with_dimension_keys(batch, star, spread_by="source_row")
         reason = F.coalesce(refusal_reason(), unknown_member_reason())
         judged = pin(keyed.withColumn("reason", reason))
         loadable = judged.where("reason IS NULL").select(*fact_columns(), "source_row")
@@ -180,7 +192,7 @@ def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay an extract through the customer stream and show the final dimension."""
     target, extract = Warehouse.scratch(spark), read_extract(spark, data_dir)
-    replay_extract(extract.select(*CUSTOMER_COLUMNS), partial(follow_customers, target))
+    replay_extract(extract.select(*CUSTOMER_SOURCES), partial(follow_customers, target))
     return target.read(LIVE_CUSTOMER.table)
 
 
@@ -188,7 +200,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay an extract into a copy of the stored fact table and show the facts that it added."""
     target, source = Warehouse.scratch(spark), Star.from_folder(spark, data_dir)
     source.copy_to(target, [FACT_ORDERS])
-    extract = read_extract(spark, data_dir).drop(*UNSTAGED_COLUMNS, *PASS_THROUGH_COLUMNS)
+    extract = read_extract(spark, data_dir).select(*FACT_SOURCES)
     replay_extract(extract, partial(follow_facts, target, dimensions=source))
     appended = target.read(FACT_ORDERS).where("source_row IS NOT NULL")
     return appended.select("order_item_id", "source_row", *FACT_KEYS[2:], "sales")

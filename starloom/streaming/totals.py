@@ -36,8 +36,8 @@ ALERT_PERCENT = 2
 
 # The extract columns that each stream needs.
 _IDENTITY = ("order_item_id", "source_row")
-REVENUE_COLUMNS = (*_IDENTITY, ORDER_TIME, "order_id", "market", "sales", "order_profit_per_order")
-LATENESS_COLUMNS = (
+REVENUE_SOURCES = (*_IDENTITY, ORDER_TIME, "order_id", "market", "sales", "order_profit_per_order")
+LATENESS_SOURCES = (
     *_IDENTITY,
     ORDER_TIME,
     "shipping_mode",
@@ -45,7 +45,7 @@ LATENESS_COLUMNS = (
     "days_for_shipping_real",
     "days_for_shipment_scheduled",
 )
-MONITOR_COLUMNS = (*_IDENTITY, ORDER_TIME, "received_at", "customer_id", "product_card_id")
+MONITOR_SOURCES = (*_IDENTITY, ORDER_TIME, "received_at", "customer_id", "product_card_id")
 
 _MARKET_MONTH = ("year", "month", "market")
 _MODE_WINDOW = ("window_start", "shipping_mode")
@@ -181,7 +181,7 @@ def follow_deliveries(
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay an extract through the monthly revenue stream and show the final totals."""
     target, extract = Warehouse.scratch(spark), read_extract(spark, data_dir)
-    replay_extract(extract.select(*REVENUE_COLUMNS), partial(follow_monthly_revenue, target))
+    replay_extract(extract.select(*REVENUE_SOURCES), partial(follow_monthly_revenue, target))
     return target.read(LIVE_MONTHLY_REVENUE).select(
         *_MARKET_MONTH, "total_orders", "total_line_items", "total_revenue", "total_profit"
     )
@@ -190,7 +190,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_delivery_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay an extract through the late rate stream and show every seven-day window."""
     target, extract = Warehouse.scratch(spark), read_extract(spark, data_dir)
-    replay_extract(extract.select(*LATENESS_COLUMNS), partial(follow_late_rates, target))
+    replay_extract(extract.select(*LATENESS_SOURCES), partial(follow_late_rates, target))
     return target.read(LATE_RATE_WINDOWS).select(
         *_MODE_WINDOW, "line_count", "late_lines", "late_rate_pct", "avg_delay_days"
     )
@@ -199,5 +199,5 @@ def stream_late_delivery_window(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay an extract through the delivery monitor and show each day, flagging the bad ones."""
     target, extract = Warehouse.scratch(spark), read_extract(spark, data_dir)
-    replay_extract(extract.select(*MONITOR_COLUMNS), partial(follow_deliveries, target))
+    replay_extract(extract.select(*MONITOR_SOURCES), partial(follow_deliveries, target))
     return target.read(DAILY_DELIVERIES)

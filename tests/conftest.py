@@ -13,7 +13,7 @@ from starloom import Warehouse
 from starloom.jobs import JOBS
 from starloom.runtime import build_session, pin
 from tests.datasets import write_empty_tables, write_hostile_tables
-from tests.helpers import CLUSTER_PLANS, session_settings
+from tests.helpers import CLUSTER_PLANS, physical_plan, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -89,13 +89,14 @@ def data_dir(request, input_kind):
 class Outcome(NamedTuple):
     result: DataFrame
     warehouse: Warehouse
+    plan: str
 
 
 def run_job(spark, job, data_dir):
     warehouse = Warehouse.scratch(spark)
     stores_tables = "target" in inspect.signature(JOBS[job]).parameters
     result = JOBS[job](spark, data_dir, warehouse) if stores_tables else JOBS[job](spark, data_dir)
-    return Outcome(pin(result), warehouse)
+    return Outcome(pin(result), warehouse, physical_plan(result))
 
 
 @pytest.fixture(scope="session")

@@ -86,6 +86,10 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def bag(rows):
     """Rows as a multiset in which NaN equals NaN."""
     rows = rows.collect() if hasattr(rows, "collect") else rows

@@ -25,7 +25,8 @@ def test_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     assert run("load", first, target, "first-night") == 0
     assert run("increment", second, target) == 0 and revenue() == 10
     assert run("refresh", target) == 0 and revenue() == 20
-    assert run("merge", second, target) == run("refresh", target) == 0 and revenue() == 15
+    assert run("merge", second, target) == 0
+    assert run("refresh", target, "--months", "2024-03") == 0 and revenue() == 15
     assert run("compact", target) == run("check", target) == 0
     assert run("sql", f"SELECT month_name FROM {warehouse.prefix}marts.mart_monthly_revenue") == 0
     assert "March" in capsys.readouterr().out

@@ -19,7 +19,7 @@ from starloom.operators.ordered import (
     running_count,
     running_sum,
 )
-from tests.helpers import assert_same_rows, session_settings
+from tests.helpers import assert_same_rows, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -52,9 +52,8 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
         assert fits_broadcast(spark.range(10**6).where("id % 5000 = 0"))
 
 
-def test_deduplication_thins_out_before_the_shuffle(skewed, capsys):
-    keep_last(skewed, "key", "id").explain()
-    plan = capsys.readouterr().out
+def test_deduplication_thins_out_before_the_shuffle(skewed):
+    plan = physical_plan(keep_last(skewed, "key", "id"))
     assert plan.index("Exchange") < plan.index("Partial")
 
 

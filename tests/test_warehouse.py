@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from starloom import DataQualityError
+from starloom import DataQualityError, Warehouse
 from starloom.quality.constraints import require_keys
 from starloom.runtime import scratch_folder, shared_folder
 from starloom.sources.warehouse import Table
@@ -48,7 +48,7 @@ def test_a_table_can_be_replaced_from_itself_and_old_loads_do_not_pile_up(spark,
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     warehouse.replace(BY_TENS, spark.range(30))
-    first_ten = {file for file in warehouse.data_files(BY_TENS) if "part_name=0" in file}
+    first_ten = {file for file in warehouse.data_files(BY_TENS) if "_part=0" in file}
     warehouse.append(BY_TENS, spark.range(15, 16), replacing=["1", "none"])
     assert warehouse.partitions(BY_TENS) == {"0", "1"}
     warehouse.append(BY_TENS, spark.range(40, 41))
@@ -56,7 +56,7 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     assert ids(warehouse.read(BY_TENS)) == [*range(10), 15, 40]
     assert ids(warehouse.read_partitions(BY_TENS, ["1", "4"])) == [15, 40]
     assert first_ten < set(warehouse.data_files(BY_TENS))
-    assert not [file for file in warehouse.data_files(BY_TENS) if "part_name=none" in file]
+    assert not [file for file in warehouse.data_files(BY_TENS) if "_part=none" in file]
 
 
 def test_a_table_takes_on_a_new_layout_and_new_columns(spark, warehouse):
@@ -76,5 +76,26 @@ def test_dropping_spares_tables_with_similar_names(spark, warehouse):
     assert ids(warehouse.read(similar)) == [0, 1]
 
 
+def test_another_folder_cannot_take_over_the_same_databases(spark, warehouse, tmp_path):
+    home = str(tmp_path / "data warehouse")
+    Warehouse(spark, home, warehouse.prefix).replace(PLAIN, spark.range(2))
+    assert ids(Warehouse(spark, f"file:{home}/", warehouse.prefix).read(PLAIN)) == [0, 1]
+    with pytest.raises(ValueError, match="prefix of its own"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.prefix)
+
+
+def test_a_view_that_has_lost_its_data_can_be_dropped(spark, warehouse):
+    warehouse.replace(PLAIN, spark.range(2))
+    spark.sql(f"DROP TABLE {warehouse.publication(PLAIN).storage}")
+    warehouse.drop(PLAIN)
+    assert warehouse.catalog_entries(PLAIN.layer) == []
+
+
+def test_writing_leaves_the_session_settings_as_they_were(spark, warehouse):
+    before = spark.conf.getAll
+    warehouse.replace(PLAIN, spark.range(2))
+    assert spark.conf.getAll == before
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "test")).parent == Path(shared_folder(spark))
