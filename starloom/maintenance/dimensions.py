@@ -22,8 +22,6 @@ def highest_key(target: Warehouse, dimension: Dimension) -> int:
     Facts count too: a new member under a key that dangles today would inherit strangers' orders.
     """
     holders = [table for table in (dimension.table, FACT_ORDERS) if target.exists(table)]
-    if not holders:
-        return 0
     keys = stack(target.read(table).select(dimension.key) for table in holders)
     return keys.agg(F.max(dimension.key)).first()[0] or 0
 

@@ -52,9 +52,8 @@ def score_late_deliveries(
     label = "if(late_delivery_risk IN (0, 1), late_delivery_risk, NULL) AS label"
     past, recent = _past_and_recent(staged, first_scored_year, label)
     model = fit_and_store(target, "late_delivery", LogisticRegression(), past, ORDER_TIME_FEATURES)
-    scored = pin(
-        predict(model, recent).select("order_item_id", "label", probability().alias("score"))
-    )
+    scored = predict(model, recent)
+    scored = pin(scored.select("order_item_id", "label", probability().alias("score")))
     report("late delivery model", stored=model, **classifier_quality(scored))
     return scored
 

@@ -128,10 +128,10 @@ def load_with_assertions(target: Warehouse, extract: DataFrame, run_id: str) ->
     star = Star.from_warehouse(target)
     log.check("dimensions", dimension_assertions(star))
 
-    facts = build_facts(staged, star)
-    target.replace(
-        FACT_ORDERS, facts, lambda rows: log.check("fact", row_assertions(rows, FACT_RULES))
-    )
+    def audit_facts(stored: DataFrame) -> None:
+        log.check("fact", row_assertions(stored, FACT_RULES))
+
+    target.replace(FACT_ORDERS, build_facts(staged, star), audit_facts)
     return log.results()
 
 

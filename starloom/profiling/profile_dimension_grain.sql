@@ -7,7 +7,8 @@ WITH lines AS (
     UNION ALL
     SELECT 'geography_state', place, dense_rank() OVER (ORDER BY order_state, market) FROM lines
     UNION ALL
-    SELECT 'geography_coordinates', place, dense_rank() OVER (ORDER BY latitude, longitude) FROM lines
+    SELECT 'geography_coordinates', place,
+           dense_rank() OVER (ORDER BY latitude, longitude) FROM lines
     UNION ALL
     SELECT 'customer_distinct', customer_id,
            dense_rank() OVER (ORDER BY customer_segment, customer_city, customer_zipcode) FROM lines

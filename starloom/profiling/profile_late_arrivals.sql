@@ -1,6 +1,7 @@
 WITH lags AS (
     SELECT if(is_first, 'first', 'resent') AS kind,
-           CAST(CAST(received_at AS DATE) - CAST(order_date_dateorders AS DATE) AS INTEGER) AS lag_days,
+           CAST(CAST(received_at AS DATE) - CAST(order_date_dateorders AS DATE) AS INTEGER)
+               AS lag_days,
            count(*) AS row_count
     FROM {{first_deliveries}}
     GROUP BY ALL

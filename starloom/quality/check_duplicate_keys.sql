@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT 'wh_dim_customer' AS table_name, [CAST(customer_id AS VARCHAR)] AS parts, customer_sk AS id
+    SELECT 'wh_dim_customer' AS table_name, [CAST(customer_id AS VARCHAR)] AS parts,
+           customer_sk AS id
     FROM wh_dim_customer
     UNION ALL
     SELECT 'wh_dim_product', [CAST(product_id AS VARCHAR)], product_sk FROM wh_dim_product

@@ -35,7 +35,7 @@ OUTCOMES = ("included", "null_key", "dangling_key")
 
 def lost_lines(staged: DataFrame) -> DataFrame:
     """The staged lines that a fact load refuses; reports staged, loaded and lost counts."""
-    judged, counts = observed(
+    screened, counts = observed(
         staged.select(
             "source_row", "order_item_id", "order_id", "sales", refusal_reason().alias("reason")
         ),
@@ -43,7 +43,7 @@ def lost_lines(staged: DataFrame) -> DataFrame:
         loaded=F.expr("count(*) - count(reason)"),
         lost=F.expr("count(reason)"),
     )
-    lost = pin(judged.where("reason IS NOT NULL"))
+    lost = pin(screened.where("reason IS NOT NULL"))
     report("order lines", **counts.get)
     return lost
 

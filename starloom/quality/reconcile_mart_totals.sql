@@ -14,7 +14,8 @@ WITH facts AS (
     SELECT 'mart_monthly_revenue', date_id IS NULL OR geography_id IS NULL,
            has_date AND has_place, sales, profit FROM facts
 ), outcomes AS (
-    SELECT *, if(lacks_key, 'null_key', if(is_found, 'included', 'dangling_key')) AS outcome FROM needs
+    SELECT *, if(lacks_key, 'null_key', if(is_found, 'included', 'dangling_key')) AS outcome
+    FROM needs
 ), cases AS (
     SELECT mart, unnest(['included', 'null_key', 'dangling_key']) AS outcome FROM {{mart_census}}
 )

@@ -1,6 +1,6 @@
 """What latest-value dimensions hide: customers changing segment and products changing price."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.decimals import mean
@@ -72,15 +72,14 @@ def sales_around_price_changes(staged: DataFrame, days: int = IMPACT_DAYS) -> Da
         lines_so_far=running_sum(F.col("lines")), units_so_far=running_sum(F.col("units"))
     )
 
-    def period(measure: str, start: int, name: str):
-        at = f"max({measure}_so_far) FILTER (WHERE side = {{}})"
-        return F.expr(f"{at.format(start + 1)} - {at.format(start)} AS {measure}_{name}")
+    def reading(measure: str, side: int) -> Column:
+        return F.expr(f"max({measure}_so_far) FILTER (WHERE side = {side})")
 
     return totals.rows.where("side IS NOT NULL").groupBy(*price_changes.columns).agg(
-        period("lines", -1, "before"),
-        period("lines", 0, "after"),
-        period("units", -1, "before"),
-        period("units", 0, "after"),
+        (reading("lines", 0) - reading("lines", -1)).alias("lines_before"),
+        (reading("lines", 1) - reading("lines", 0)).alias("lines_after"),
+        (reading("units", 0) - reading("units", -1)).alias("units_before"),
+        (reading("units", 1) - reading("units", 0)).alias("units_after"),
     )
 
 

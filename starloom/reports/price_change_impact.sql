@@ -10,7 +10,8 @@ WITH lines AS (
     ORDER BY order_item_id DESC NULLS LAST
 ), changes AS (
     SELECT product_id, ordered AS changed_at,
-           lag(price) OVER (PARTITION BY product_id ORDER BY ordered) AS old_price, price AS new_price
+           lag(price) OVER (PARTITION BY product_id ORDER BY ordered) AS old_price,
+           price AS new_price
     FROM observed
     QUALIFY old_price != new_price
 )

@@ -9,7 +9,8 @@ WITH observed AS (
     FROM observed
     QUALIFY from_segment IS DISTINCT FROM to_segment
 ), moves AS (
-    SELECT *, date_diff('day', lag(seen) OVER (PARTITION BY customer_id ORDER BY seen), seen) AS stay
+    SELECT *,
+           date_diff('day', lag(seen) OVER (PARTITION BY customer_id ORDER BY seen), seen) AS stay
     FROM stays
 )
 SELECT CAST(year(seen) AS INTEGER) AS year, from_segment, to_segment, count(*) AS moves,

@@ -10,8 +10,10 @@ from starloom.operators.joins import narrowed_to
 from starloom.runtime import pin_measured
 from starloom.sources.warehouse import Table, Warehouse
 
-SHARDS = 256
-IDS_PER_RUN = 2**20
+# A billion consecutive ids meet 15 shards; scattered ids can never make more than all of them.
+SHARDS = 1024
+IDS_PER_RUN = 2**26
+WRITERS_PER_SHARD = 8
 
 
 def sharded(layer: str, name: str, key: str) -> Table:
@@ -20,7 +22,8 @@ def sharded(layer: str, name: str, key: str) -> Table:
     Ids rise over time, so a batch meets few shards, and only those are read or rewritten.
     """
     shard = f"pmod({key} div {IDS_PER_RUN}, {SHARDS})"
-    return Table(layer, name, partition=shard, gather_by=shard)
+    writer = f"hash({shard}, pmod(hash({key}), {WRITERS_PER_SHARD}))"
+    return Table(layer, name, partition=shard, gather_by=writer)
 
 
 def pin_with_shards(rows: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:

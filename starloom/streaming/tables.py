@@ -1,13 +1,11 @@
 """Streams that keep keyed tables current: staging, the customer dimension and the facts."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.maintenance.dimensions import highest_key
 from starloom.model import (
     CUSTOMER,
     FACT_ORDERS,
@@ -44,7 +42,7 @@ from starloom.streaming.runner import StreamSettings, replay_extract, start_stre
 from starloom.streaming.state import append_once, pin_with_shards, sharded
 
 SHARDED_STAGING = sharded(STAGED_ORDERS.layer, STAGED_ORDERS.name, "order_item_id")
-LIVE_CUSTOMER = replace(CUSTOMER, table=sharded("warehouse", "dim_customer_live", "customer_id"))
+LIVE_CUSTOMERS = sharded("warehouse", "dim_customer_live", "customer_id")
 UNLOADABLE_ROWS = Table("audit", "unloadable_stream_rows")
 
 # The extract columns that each stream needs.
@@ -93,33 +91,35 @@ def follow_order_files(
     return start_stream(folder.scan(settings.reader(target.spark)), settings, apply_batch)
 
 
+def _upsert_customers(target: Warehouse, batch: DataFrame, tag: str) -> None:
+    """Rewrite the shards that a batch touches with each customer's latest row."""
+    if target.is_tagged(LIVE_CUSTOMERS, tag):
+        return
+    offers = latest_lines(batch, "customer_id", tie_break="source_row")
+    offers, shards = pin_with_shards(offers, LIVE_CUSTOMERS)
+    if target.exists(LIVE_CUSTOMERS):
+        stored = target.read_partitions(LIVE_CUSTOMERS, shards)
+        # At most two rows per customer meet here: the stored one and the batch's latest.
+        rivals = stack([stored.withColumnRenamed("as_of", ORDER_TIME), offers]).withColumn(
+            "customer_sk", F.max("customer_sk").over(Window.partitionBy("customer_id"))
+        )
+        known = latest_lines(rivals.dropna(subset="customer_sk"), "customer_id", "source_row")
+        (last_key,) = target.read(LIVE_CUSTOMERS).select(F.max("customer_sk")).first()
+        newcomers = offers.join(stored, "customer_id", "left_anti")
+        rows = stack([known, with_surrogate_keys(newcomers, CUSTOMER, after=last_key or 0)])
+    else:
+        rows = with_surrogate_keys(offers, CUSTOMER)
+    rows = rows.withColumnRenamed(ORDER_TIME, "as_of")
+    target.append(LIVE_CUSTOMERS, rows, replacing=shards, tag=tag)
+
+
 def follow_customers(
     target: Warehouse, deliveries: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep each customer's latest attributes current; a late delivery of an old order changes none.
 
-    A customer's surrogate key is given on first sight and never changes.
+    The live table has surrogate keys of its own, given on first sight and never changed.
     """
-    table = LIVE_CUSTOMER.table
-
-    def apply_batch(batch: DataFrame, tag: str) -> None:
-        if target.is_tagged(table, tag):
-            return
-        (offers, shards), after = concurrently(
-            target.spark,
-            lambda: pin_with_shards(latest_lines(batch, "customer_id", "source_row"), table),
-            lambda: highest_key(target, LIVE_CUSTOMER),
-        )
-        known = []
-        if target.exists(table):
-            stored = target.read_partitions(table, shards).withColumnRenamed("as_of", ORDER_TIME)
-            stored_key = F.max("customer_sk").over(Window.partitionBy("customer_id"))
-            rivals = stack([stored, offers]).withColumn("customer_sk", stored_key)
-            known = [latest_lines(rivals, "customer_id", "source_row").dropna(subset="customer_sk")]
-            offers = offers.join(stored, "customer_id", "left_anti")
-        rows = stack([*known, with_surrogate_keys(offers, LIVE_CUSTOMER, after)])
-        target.append(table, rows.withColumnRenamed(ORDER_TIME, "as_of"), replacing=shards, tag=tag)
-
     sightings = deliveries.select(
         "customer_id",
         "source_row",
@@ -127,7 +127,7 @@ def follow_customers(
         F.expr(CUSTOMER_NAME).alias("customer_name"),
         *customer_profile(),
     )
-    return start_stream(sightings, settings, apply_batch)
+    return start_stream(sightings, settings, partial(_upsert_customers, target))
 
 
 def follow_facts(
@@ -146,13 +146,13 @@ def follow_facts(
         star = dimensions or Star.from_warehouse(target)
         keyed = with_dimension_keys(batch, star, spread_by="source_row")
         reason = F.coalesce(refusal_reason(), unknown_member_reason())
-        judged = pin(keyed.withColumn("reason", reason))
-        loadable = judged.where("reason IS NULL").select(*fact_columns(), "source_row")
+        screened = pin(keyed.withColumn("reason", reason))
+        loadable = screened.where("reason IS NULL").select(*fact_columns(), "source_row")
         facts = keep_first(loadable, "order_item_id", "source_row")
         if target.exists(FACT_ORDERS):
             stored = narrowed_to(target.read(FACT_ORDERS), loadable, "order_item_id")
             facts = facts.join(stored, "order_item_id", "left_anti")
-        unloadable = judged.where("reason IS NOT NULL").select(*batch.columns, "reason")
+        unloadable = screened.where("reason IS NOT NULL").select(*batch.columns, "reason")
         concurrently(
             target.spark,
             lambda: append_once(target, FACT_ORDERS, facts, tag),
@@ -193,7 +193,7 @@ def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay an extract through the customer stream and show the final dimension."""
     target, extract = Warehouse.scratch(spark), read_extract(spark, data_dir)
     replay_extract(extract.select(*CUSTOMER_SOURCES), partial(follow_customers, target))
-    return target.read(LIVE_CUSTOMER.table)
+    return target.read(LIVE_CUSTOMERS)
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from starloom.sql_definitions import load_definition
 from starloom.star.dimensions import load_dimensions
 from starloom.streaming import tables, totals
 from starloom.streaming.runner import StreamSettings
+from starloom.streaming.state import IDS_PER_RUN
 from tests.helpers import (
     assert_matches_definition,
     assert_same_rows,
@@ -100,12 +101,20 @@ def test_customers_keep_their_key_and_ignore_late_old_orders(spark, crashing, tm
         make_extract(spark, older, first_row=4),
     ]
     feed(partial(tables.follow_customers, crashing), waves, tmp_path)
-    customers = crashing.read(tables.LIVE_CUSTOMER.table).select(
+    customers = crashing.read(tables.LIVE_CUSTOMERS).select(
         "customer_sk", "customer_id", "segment"
     )
     assert_same_rows(customers, [(1, 5, "Club"), (2, 2, "Household")])
 
 
+def test_a_batch_leaves_the_other_shards_alone(spark, crashing, tmp_path):
+    far = {"customer_id": 3 * IDS_PER_RUN}
+    waves = [make_extract(spark, {}, far), make_extract(spark, far, first_row=3)]
+    feed(partial(tables.follow_customers, crashing), waves, tmp_path)
+    customers = crashing.read_marking_last_load(tables.LIVE_CUSTOMERS, "rewritten")
+    assert_same_rows(customers.select("source_row", "rewritten"), [(1, False), (3, True)])
+
+
 def test_facts_and_quarantined_rows_are_appended_once(spark, crashing, tmp_path):
     waves = [
         make_extract(spark, {}, {"customer_id": 9}),
