@@ -1,5 +1,6 @@
 """The jobs that run on a folder of input tables, as the command line offers them."""
 
+from starloom.maintenance.backlog import check_load_backlog
 from starloom.maintenance.corrections import fact_corrections_merge
 from starloom.maintenance.dimensions import (
     dim_customer_upsert,
@@ -163,6 +164,7 @@ _JOBS = (
     profile_key_dependency,
     profile_late_arrivals,
     profile_redundant_columns,
+    check_load_backlog,
     dim_customer_upsert,
     dim_geography_extend,
     dim_product_upsert,
