@@ -158,6 +158,7 @@ def test_a_missing_folder_stops_the_rebuild_before_the_reset(loaded, tmp_path):
 
 
 def test_the_last_record_wins_across_splits_and_files(spark, warehouse, tmp_path):
+    # Made-up records, one of them deliberately given a surplus field.
     records = [f"{number % 3},{number}" for number in range(3000)]
     records[2500] = "1,2,too many"
     (tmp_path / "a.csv").write_text("\n".join(["Order Item Id,Sales", "", *records]))

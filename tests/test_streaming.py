@@ -134,6 +134,7 @@ def test_facts_and_quarantined_rows_are_appended_once(spark, crashing, tmp_path)
 
 
 def test_files_are_staged_once_in_any_order_and_may_add_columns(crashing, tmp_path):
+    # Made-up files, one of them with a deliberately unclosed quote.
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "2.csv").write_text("Order Item Id,Sales\n1,20\n2,20\n")
