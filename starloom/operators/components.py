@@ -4,40 +4,40 @@ Every node merges into the neighbour with the smallest hash. That shrinks any gr
 factor on average, so even one long chain needs only a logarithmic number of passes.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Lookup, join_lookups, lookup
-from starloom.runtime import pin, pin_columnar, pin_counted
+from starloom.runtime import pin, pin_columnar, pin_columnar_counted
 
-# Once this few edges are left (4 MB), finishing in one task is cheaper than more shuffles.
-FINAL_EDGES = 250_000
+_BYTES_PER_LABEL = 16
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between bigint nodes ``a`` and ``b``, each linked ``node`` and its ``component``.
 
     A component is named by its least node.
     """
+    labels = component_roots(edges)
+    least = pin(labels.groupBy("root").agg(F.min("node").alias("component")))
+    return lookup(labels, least, ["root"], "node").select("node", "component")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` and its ``root``: one node of its component, but not the least."""
     merges = []
-    edges, remaining = pin_counted(_simple(edges))
-    while remaining > final_edges:
-        # Files give each pass true sizes; a checkpoint would pass on ever larger join estimates.
-        leaders = pin_columnar(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges = pin_columnar(_simple(_contracted(edges, leaders)))
-        remaining = edges.count()
-
-    labels = pin(_finish(edges))
-    if not merges:
-        return labels
-    for leaders in reversed(merges):
-        known = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node")
-        labels = pin_columnar(known.selectExpr("node", "coalesce(component, leader) AS component"))
-    least = pin(labels.groupBy("component").agg(F.min("node").alias("least")))
-    return lookup(labels, least, ["component"], "node").selectExpr("node", "least AS component")
+    edges, remaining = pin_columnar_counted(_simple(edges))
+    while remaining or not merges:
+        leaders, nodes = pin_columnar_counted(_leaders(edges, seed=len(merges)))
+        merges.append(Lookup(leaders, ["node"], size=nodes * _BYTES_PER_LABEL))
+        edges, remaining = pin_columnar_counted(_simple(_contracted(edges, merges[-1])))
+
+    roots = merges[-1].table.toDF("node", "root")
+    for merge, later in zip(merges[-2::-1], merges[::-1]):
+        onward = Lookup(roots.toDF("leader", "root"), ["leader"], size=later.size)
+        known = join_lookups(merge.table, [onward], "node")
+        roots = pin_columnar(known.selectExpr("node", "coalesce(root, leader) AS root"))
+    return roots
 
 
 def linked_groups(nodes: DataFrame, tokens: DataFrame, node: str) -> DataFrame:
@@ -70,26 +70,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(best)
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    ends = [Lookup(leaders.toDF(end, f"{end}_leader"), [end], "inner") for end in ("a", "b")]
+def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    ends = [
+        Lookup(leaders.table.toDF(end, f"{end}_leader"), [end], "inner", leaders.size)
+        for end in ("a", "b")
+    ]
     return join_lookups(edges, ends, "a ^ b").selectExpr("a_leader AS a", "b_leader AS b")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked, bounded size by hooking roots together and halving paths."""
-
-    def label(batches):
-        pairs = [np.column_stack([end.to_numpy() for end in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

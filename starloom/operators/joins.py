@@ -1,12 +1,13 @@
 """Many-to-one joins that hold up for tables of any size and keys of any skew.
 
-A table is broadcast only after its size has been checked against the session's
-``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by shuffle, with the heaviest keys
-of the many side salted over all partitions.
+A table is broadcast only after it has been measured against the session's
+``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by sorting, and each key that would
+overfill a partition is salted over several.
 """
 
+import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,12 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import identifier
-from starloom.runtime import estimated_bytes
+from starloom.runtime import shuffle_partitions
 
-MAX_SALTS = 1024
-
-# Spark estimates sizes from compressed files, so an estimate is trusted only with this margin.
-ESTIMATE_MARGIN = 20
+# A hot key is cut into this many parts for each partition that it would fill.
+SALTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -34,10 +33,6 @@ class Lookup:
     how: str = "left"
     size: int | None = None
 
-    def key_hash(self) -> str:
-        """SQL for a hash of the key, distinct from the hashes of other key columns."""
-        return f"xxhash64('{self.on[0]}', {', '.join(self.on)})"
-
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matched by column name; absent columns are null."""
@@ -58,34 +53,80 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
-    """Whether the table is within the broadcast limit; unless plainly tiny, it is measured."""
-    limit = _broadcast_limit(table.sparkSession)
+def _which_fit(lookups: Sequence[Lookup]) -> list[bool]:
+    """Measure the tables in one job. Spark's own estimates go by compressed files, and mislead."""
+    limit = _broadcast_limit(lookups[0].table.sparkSession)
     if limit <= 0:
-        return False
-    if size is not None:
-        return size <= limit
-    if estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
-        return True
-    return table.agg(total_bytes(table)).first()[0] <= limit
+        return [False] * len(lookups)
+    sizes = {place: lookup.size for place, lookup in enumerate(lookups)}
+    unknown = [
+        lookup.table.agg(F.lit(place).alias("place"), total_bytes(lookup.table).alias("size"))
+        for place, lookup in enumerate(lookups)
+        if lookup.size is None
+    ]
+    if unknown:
+        sizes.update(stack(unknown).collect())
+    return [size <= limit for size in sizes.values()]
+
+
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether the table is within the broadcast limit."""
+    return _which_fit([Lookup(table, [], size=size)])[0]
+
 
+def _key_hash(key: Sequence[str]) -> str:
+    """SQL for a hash of the key, distinct from the hashes of other key columns."""
+    return f"xxhash64('{key[0]}', {', '.join(key)})"
 
-def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], spread_by: str) -> DataFrame:
+
+def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> dict[int, int]:
+    """The hashes of key values with more rows than a partition's share, and the salts they need.
+
+    One pass sketches the frequent values; no row is shuffled. A key has fewer hot values than there
+    are partitions.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    tracked = 4 * partitions * len(keys)
+    hashes = rows.selectExpr(
+        f"spark_partition_id() % {partitions} AS part",
+        f"explode(array({', '.join(map(_key_hash, keys))})) AS hash",
+    )
+    # The entry without an item carries the number of rows.
+    frequent = F.expr(f"""
+        array_append(approx_top_k(hash, {tracked}, {4 * tracked}),
+                     named_struct('item', bigint(NULL), 'count', count(*))) AS entries""")
+    entries = hashes.groupBy("part").agg(frequent).selectExpr("inline(entries)")
+    heaviest = entries.groupBy("item").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"))
+    weights = dict(heaviest.take(tracked))
+    share = max(weights.pop(None, 0) / len(keys) / partitions, 1)
+    return {
+        value: math.ceil(SALTS_PER_PARTITION * weight / share)
+        for value, weight in weights.items()
+        if weight > share
+    }
+
+
+def join_lookups(
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    spread_by: str,
+    known_hot_keys: Callable[[], dict[int, int]] | None = None,
+) -> DataFrame:
     """Join ``rows`` to several tables in turn. Null keys never match.
 
     ``spread_by`` names a column that varies within a hot key, such as the row's own id. Salts
     derive from it rather than from a random number, so a retried task sends every row to the same
-    place again.
+    place again. Whoever joins the same rows repeatedly can supply their ``hot_keys``.
     """
-    small = [fits_broadcast(lookup.table, lookup.size) for lookup in lookups]
-    large = [lookup for lookup, fits in zip(lookups, small) if not fits]
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    hot = _heaviest_keys(rows, large, salts * len(large)) if large else []
+    small = _which_fit(lookups)
+    hot = {}
+    if large := [lookup.on for lookup, fits in zip(lookups, small) if not fits]:
+        hot = known_hot_keys() if known_hot_keys else hot_keys(rows, large)
     for lookup, fits in zip(lookups, small):
         if fits:
             rows = rows.join(F.broadcast(lookup.table), list(lookup.on), lookup.how)
         else:
-            rows = _salted_join(rows, lookup, hot, salts, spread_by)
+            rows = _salted_join(rows, lookup, hot, spread_by)
     return rows
 
 
@@ -96,24 +137,16 @@ def lookup(
     return join_lookups(rows, [Lookup(table, on, how)], spread_by)
 
 
-def _heaviest_keys(rows: DataFrame, lookups: Sequence[Lookup], count: int) -> list[int]:
-    """Hashes of the most frequent keys. Any other key is too rare to overfill a partition."""
-    hashes = ", ".join(lookup.key_hash() for lookup in lookups)
-    weights = rows.selectExpr(f"explode(array({hashes})) AS hash").groupBy("hash").count()
-    return [row.hash for row in weights.where("count > 1").orderBy(F.desc("count")).take(count)]
-
-
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, hot: list[int], salts: int, spread_by: str
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: dict[int, int], spread_by: str) -> DataFrame:
     if not hot:
-        return rows.join(lookup.table, list(lookup.on), lookup.how)
-    is_hot = f"{lookup.key_hash()} IN ({', '.join(f'{value}L' for value in hot)})"
-    one_salt = F.expr(f"if({is_hot}, int(pmod(xxhash64({spread_by}), {salts})), 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    table = lookup.table.withColumn("_salt", every_salt)
-    joined = rows.withColumn("_salt", one_salt).join(table, [*lookup.on, "_salt"], lookup.how)
-    return joined.drop("_salt")
+        return rows.join(lookup.table.hint("merge"), list(lookup.on), lookup.how)
+    key = _key_hash(lookup.on)
+    values = ", ".join(f"{value}L" for value in hot)
+    counts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    salts = f"if({key} IN ({values}), map({counts})[{key}], 1)"
+    table = lookup.table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
+    return salted.join(table.hint("merge"), [*lookup.on, "_salt"], lookup.how).drop("_salt")
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

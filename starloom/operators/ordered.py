@@ -104,11 +104,6 @@ class Ordered:
         sliced, seen = pin_measured(placed, slices=F.expr("coalesce(max(_slice), 0) + 1"))
         return cls(sliced, tuple(keys), seen["slices"])
 
-    @property
-    def has_boundaries(self) -> bool:
-        """False if the rows were few enough for one slice, so that nothing is carried over."""
-        return self.slices > 1
-
     @property
     def rows(self) -> DataFrame:
         """The rows without their slicing."""
@@ -116,8 +111,7 @@ class Ordered:
 
     def keep(self, condition: str | Column) -> "Ordered":
         """Filter the rows for another scan, which reuses their order instead of sorting again."""
-        kept = self.sliced.where(condition)
-        return replace(self, sliced=pin(kept) if self.has_boundaries else kept)
+        return replace(self, sliced=pin(self.sliced.where(condition)))
 
     def scan(self, **scans: Scan) -> "Ordered":
         """Add a column for each named window function."""
@@ -125,12 +119,11 @@ class Ordered:
         # One slice per task; left to hashing, several slices of a hot key could meet in one.
         rows = self.sliced.repartitionById(self.slices, "_slice")
         rows = rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
-        if self.has_boundaries:
-            same_run = " AND ".join(f"{key} <=> _carry.{key}" for key in ("_slice", *self.keys))
-            rows = rows.join(F.broadcast(self._carries(scans)), F.expr(same_run), "left")
-            rows = rows.withColumns(
-                {name: s.combine(F.col(name), F.col(f"_carry.{name}")) for name, s in scans.items()}
-            )
+        same_run = " AND ".join(f"{key} <=> _carry.{key}" for key in ("_slice", *self.keys))
+        rows = rows.join(F.broadcast(self._carries(scans)), F.expr(same_run), "left")
+        rows = rows.withColumns(
+            {name: s.combine(F.col(name), F.col(f"_carry.{name}")) for name, s in scans.items()}
+        )
         return replace(self, sliced=rows.drop("_carry"))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
@@ -152,9 +145,7 @@ def numbered(
 ) -> DataFrame:
     """Put a column in front that counts on from ``after`` in ``order``, without gaps."""
     ordered = Ordered.by(rows, [], order)
-    sliced, number = ordered.sliced, f"{after}L + {_INDEX_IN_SLICE} + 1"
-    if ordered.has_boundaries:
-        offsets = F.broadcast(ordered._carries({"earlier": running_count()}))
-        sliced = sliced.join(offsets, F.expr("_slice = _carry._slice"), "left")
-        number += " + coalesce(_carry.earlier, 0)"
-    return sliced.select(F.expr(number).alias(name), *rows.columns)
+    offsets = F.broadcast(ordered._carries({"earlier": running_count()}))
+    number = F.expr(f"{after}L + coalesce(_carry.earlier, 0) + {_INDEX_IN_SLICE} + 1")
+    placed = ordered.sliced.join(offsets, F.expr("_slice = _carry._slice"), "left")
+    return placed.select(number.alias(name), *rows.columns)

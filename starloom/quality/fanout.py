@@ -54,7 +54,9 @@ def multiplied_lines(staged: DataFrame, star: Star) -> DataFrame:
         Lookup(star.dimension(d).groupBy(*d.lookup_key).agg(F.count("*").alias(name)), d.lookup_key)
         for d, name in _MATCHES.items()
     ]
+    keys = [column for dimension in _MATCHES for column in dimension.lookup_key]
     lines = staged.withColumnRenamed("product_card_id", "product_id")
+    lines = pin(lines.select("order_item_id", *keys))
     matched = join_lookups(lines, lookups, "order_item_id").fillna(0, list(_MATCHES.values()))
     return matched.selectExpr(
         "order_item_id",

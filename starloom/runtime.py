@@ -1,5 +1,7 @@
 """The Spark session and its shared scratch space: checkpoints, folders and concurrent jobs."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -36,7 +38,7 @@ def build_session(app_name: str = "starloom", settings: dict | None = None) -> S
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -45,6 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise ValueError("Set spark.checkpoint.dir to a folder shared by all executors.")
             folder = tempfile.mkdtemp(prefix="starloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -129,6 +132,17 @@ def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return pinned, figures["count"]
 
 
+def pin_columnar_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Pin ``rows`` as Parquet files and count them in the same pass."""
+    rows, observation = observed(rows, count=F.count("*"))
+    return pin_columnar(rows), observation.get["count"]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate, which goes by compressed file sizes and runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

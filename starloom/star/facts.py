@@ -127,8 +127,8 @@ def audit_facts(star: Star) -> None:
         report("facts by year", year=year.year, rows=year.facts)
 
 
-def load_facts(target: Warehouse, staged: DataFrame, tag: str | None = None) -> None:
-    """Replace the fact table from staged lines and the target's dimensions.
+def load_facts(target: Warehouse, staged: DataFrame, tag: str | None = None) -> Star:
+    """Replace the fact table from staged lines and the target's dimensions; returns the star.
 
     Nothing is written if the fan-out gate fails, and nothing is published if the audit does. Lines
     that cannot be loaded go to ``audit.unloaded_lines`` before the new table becomes visible.
@@ -136,13 +136,16 @@ def load_facts(target: Warehouse, staged: DataFrame, tag: str | None = None) ->
     star = Star.from_warehouse(target)
 
     def audit_and_quarantine(stored: DataFrame) -> None:
+        nonlocal star
+        star = star.with_table(FACT_ORDERS, stored)
         concurrently(
             target.spark,
-            lambda: audit_facts(star.with_table(FACT_ORDERS, stored)),
+            lambda: audit_facts(star),
             lambda: target.replace(UNLOADED_LINES, refused_lines(staged)),
         )
 
     target.replace(FACT_ORDERS, build_facts(staged, star), audit_and_quarantine, tag)
+    return star
 
 
 def pin_for_star(staged: DataFrame) -> DataFrame:
@@ -158,7 +161,6 @@ def fact_orders(spark: SparkSession, data_dir: str, target: Warehouse | None = N
     target = target or Warehouse.scratch(spark)
     staged = pin_for_star(read_staged(spark, data_dir))
     load_dimensions(target, staged)
-    load_facts(target, staged)
     read_back = {CUSTOMER: ["customer_id"], PRODUCT: ["product_id"], SHIPPING: ["delay_days"]}
-    facts = Star.from_warehouse(target).join(read_back, how="left")
+    facts = load_facts(target, staged).join(read_back, how="left")
     return facts.select(*FACT_KEYS, *FACT_VALUES, "customer_id", "product_id", "delay_days")

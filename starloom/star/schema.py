@@ -5,8 +5,8 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import FACT_ORDERS, Dimension
-from starloom.operators.joins import Lookup, join_lookups
+from starloom.model import DIMENSIONS, FACT_ORDERS, Dimension
+from starloom.operators.joins import Lookup, hot_keys, join_lookups
 from starloom.runtime import concurrently
 from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Table, Warehouse
@@ -17,6 +17,7 @@ class Star:
 
     def __init__(self, open_table: Callable[[Table], DataFrame]):
         self.read = cache(open_table)
+        self._hot_keys = cache(lambda: hot_keys(self.facts, [[d.key] for d in DIMENSIONS]))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -52,7 +53,7 @@ class Star:
             )
             for dimension, wanted in attributes.items()
         ]
-        return join_lookups(self.facts, lookups, spread_by="order_item_id")
+        return join_lookups(self.facts, lookups, "order_item_id", self._hot_keys)
 
     def with_found_flags(self, dimensions: Iterable[Dimension]) -> DataFrame:
         """The facts with ``<key>_found`` per dimension: true if it has the key, else null."""

@@ -9,7 +9,7 @@ from starloom import DataQualityError
 from starloom.operators.components import connected_components
 from starloom.operators.dedup import keep_last
 from starloom.operators.history import verify_versions
-from starloom.operators.joins import fits_broadcast, lookup
+from starloom.operators.joins import fits_broadcast, hot_keys, lookup
 from starloom.operators.ordered import (
     Ordered,
     following,
@@ -19,6 +19,7 @@ from starloom.operators.ordered import (
     running_count,
     running_sum,
 )
+from starloom.runtime import pin_columnar
 from tests.helpers import assert_same_rows, physical_plan, session_settings
 
 
@@ -52,6 +53,19 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
         assert fits_broadcast(spark.range(10**6).where("id % 5000 = 0"))
 
 
+def test_a_table_that_compresses_well_is_not_broadcast(spark, skewed):
+    table = pin_columnar(spark.range(0, 500, 1, 1).selectExpr("id AS key", "repeat('x', 9000) AS a"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        joined = lookup(skewed, table, ["key"], "id")
+        assert len(joined.collect()) == 3000 and "Broadcast" not in physical_plan(joined)
+
+
+def test_only_keys_that_overfill_a_partition_are_salted(skewed):
+    assert len(hot_keys(skewed, [["key"], ["id"]])) == 1
+    assert not hot_keys(skewed.selectExpr("id % 100 AS key"), [["key"]])
+    assert not hot_keys(skewed.where("id < 0"), [["key"]])
+
+
 def test_deduplication_thins_out_before_the_shuffle(skewed):
     plan = physical_plan(keep_last(skewed, "key", "id"))
     assert plan.index("Exchange") < plan.index("Partial")
@@ -69,7 +83,7 @@ def test_scans_equal_plain_windows(cluster_plans, skewed):
     functions = ("row_number()", "sum(id)", "lag(id)", "lead(id)", "last(sparse, true)")
     plain = [f"{function} OVER (PARTITION BY key ORDER BY id)" for function in functions]
     assert_same_rows(scanned.rows, skewed.selectExpr("*", *plain))
-    assert ordered.has_boundaries and largest_share(ordered.sliced) < 0.3
+    assert ordered.slices > 1 and largest_share(ordered.sliced) < 0.3
 
 
 def test_a_second_scan_steps_over_emptied_slices(cluster_plans, skewed):
@@ -83,14 +97,17 @@ def test_numbering_has_no_gaps_however_rows_are_partitioned(cluster_plans, skewe
     assert_same_rows(numbers.select("number", "id"), [(3010 - id, id) for id in range(3000)])
 
 
-@pytest.mark.parametrize("final_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, final_edges):
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(spark.createDataFrame([(1, 1)], "a bigint, b bigint")).isEmpty()
+
+
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(1).sample(range(-100, 400), 300)
     star = [(999, leaf) for leaf in range(500, 700)]
     edges = [*zip(chain, chain[1:]), *star, (1001, 1000), (5000, 5000)]
     expected = [(node, min(chain)) for node in chain]
     expected += [(node, 500) for node in (999, *range(500, 700))]
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), final_edges)
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert_same_rows(found, [*expected, (1000, 1000), (1001, 1000)])
 
 
