@@ -92,8 +92,8 @@ def patience_alignment(text: Sequence[int], template: Sequence[int]) -> list[tup
     """Pairs of places at which text and template have the same word, increasing in both.
 
     Words that occur once on each side are anchors, and the longest chain of them in the same order
-    is kept. Each gap between anchors first gives up the equal words at its ends, and is then aligned
-    in the same way, since words that repeat in the whole may be unique within a gap.
+    is kept. Each gap between anchors first gives up the equal words at its ends, and is then
+    aligned in the same way, since words that repeat in the whole may be unique within a gap.
     """
     matched, gaps = [], [(0, len(text), 0, len(template))]
     while gaps:
@@ -108,7 +108,8 @@ def patience_alignment(text: Sequence[int], template: Sequence[int]) -> list[tup
             low, first = low + 1, first + 1
         in_template = _unique_places(template, first, last)
         in_text = _unique_places(text, low, high).items()
-        anchors = _longest_increasing([(at, in_template[w]) for w, at in in_text if w in in_template])
+        unique = [(at, in_template[word]) for word, at in in_text if word in in_template]
+        anchors = _longest_increasing(unique)
         if anchors:
             matched += anchors
             fences = [(low - 1, first - 1), *anchors, (high, last)]

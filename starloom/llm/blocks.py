@@ -167,7 +167,9 @@ class Blocks:
 
         return self.ask(question, _COUNTED_KEY, _sum_counts, np.int64)
 
-    def look_up(self, keys: Callable[..., np.ndarray], table: DataFrame, kind: np.dtype) -> "Blocks":
+    def look_up(
+        self, keys: Callable[..., np.ndarray], table: DataFrame, kind: np.dtype
+    ) -> "Blocks":
         """Ask for the values of a block's sorted keys, which are zero for an absent key.
 
         Each row of ``table`` holds a sorted array ``key`` and an array for each field of ``kind``.

@@ -69,7 +69,8 @@ KINDS = (
     ),
     Kind(
         "login",
-        rf"(?i:user_?name|user|login|\buid|(?:user|client|account|key)[_ ]?id){_ASSIGNED}([\w.@+-]+)"
+        r"(?i:user_?name|user|login|\buid|(?:user|client|account|key)[_ ]?id)"
+        rf"{_ASSIGNED}([\w.@+-]+)"
         r"|://([^\s/:@]+):[^\s/@]+@",
     ),
     Kind(
@@ -89,11 +90,11 @@ _PARTS = "doc_id bigint, text_hash bigint, scope bigint, start bigint, kind bigi
 
 
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """Find the unmistakable parts of credentials, and the weak ones that ``credential_links`` joins.
+    """Find the unmistakable parts of credentials, and the weak ones in ``credential_links``.
 
     Returns a row for each row of ``docs``: ``doc_id`` and its ``findings`` with ``kind``, ``start``
-    and ``end`` (code points, end excluded), by start and then in the order of ``KINDS``. Findings of
-    different kinds may overlap. A null or empty text has none. Null and repeated ids are passed
+    and ``end`` (code points, end excluded), by start and then in the order of ``KINDS``. Findings
+    of different kinds may overlap. A null or empty text has none. Null and repeated ids are passed
     through, other columns are ignored, and no rows give no rows.
     """
     found = with_decisions(id_and_text(docs), _findings(docs, reach), "left")
@@ -101,7 +102,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def credential_links(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """Each ``secret`` with each complementary ``partner`` in its scope and ``reach``, by ``doc_id``.
+    """Per ``doc_id``, each ``secret`` with each complementary ``partner`` in its scope and reach.
 
     ``reach`` is the most code points between the two. Repeated rows count once.
     """
@@ -109,7 +110,9 @@ def credential_links(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return links.selectExpr("doc.doc_id", *(f"{_named(p)} AS {p}" for p in ("secret", "partner")))
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER
+) -> DataFrame:
     """All rows and columns of ``docs``, with each stretch of findings replaced by ``placeholder``.
 
     Other texts, null ones included, stay as they are.
@@ -118,7 +121,8 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACE
     @F.arrow_udf("string")
     def redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), findings.to_pylist())
-        return pa.array([text and placeholder.join(_gaps(text, f)) for text, f in pairs], pa.string())
+        redacted = [text and placeholder.join(_gaps(text, found)) for text, found in pairs]
+        return pa.array(redacted, pa.string())
 
     flagged_text = F.when(F.col("findings").isNotNull(), F.col("row.text"))
     text = F.coalesce(redact(flagged_text, "findings"), "row.text")
@@ -142,7 +146,8 @@ def _text_parts(text: str) -> Iterator[tuple[int, int, int, int]]:
     for number, kind in enumerate(KINDS):
         for match in re.finditer(kind.pattern, text, re.ASCII):
             start, end = match.span(match.lastindex or 0)
-            if re.match(kind.check, text[start:end]) and (kind.strong or not covered[start:end].all()):
+            is_news = kind.strong or not covered[start:end].all()
+            if is_news and re.match(kind.check, text[start:end]):
                 covered[start:end] |= kind.strong
                 yield bisect_right(scope_ends, start), start, number, end
 

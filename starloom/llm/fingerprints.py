@@ -90,7 +90,8 @@ def _name_phrases(level: _Level) -> _Level:
 def _parse(texts: Texts) -> Iterator[_Level]:
     """All levels, from the bytes up to the last root."""
     names = mix(np.arange(256))[texts.array]
-    level = _Level(np.arange(len(texts)), texts.bounds, names, np.arange(len(names), dtype=np.int32))
+    starts = np.arange(len(names), dtype=np.int32)
+    level = _Level(np.arange(len(texts)), texts.bounds, names, starts)
     yield level
     while len((level := level.unfinished()).docs):
         level = _name_phrases(_collapse_runs(level))
@@ -134,7 +135,7 @@ def likeness(first: Column | str, second: Column | str, size: int = SKETCH_SIZE)
 
 
 def fingerprint_documents(docs: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row, also of repeated ones and those without an id."""
+    """``doc_id`` and ``fingerprint`` of every row, even if it is repeated or has no id."""
     return id_and_text(docs).select("doc_id", fingerprint("text", size).alias("fingerprint"))
 
 

@@ -116,10 +116,10 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     """Archive all pages, in a scratch folder unless one is given, and list what is read back."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
     records = read_records(write_archives(pages, folder or scratch_folder(spark, "warc")))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def _span_list(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, separated by commas."""
-    written = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    written = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
     return F.array_join(written, ",")

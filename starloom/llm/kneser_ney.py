@@ -163,7 +163,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
     rare = [F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)]
     discounts = []
     for k, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
-        estimate = F.expr(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})")
+        ratio = F.expr(f"try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})")
+        estimate = k - (k + 1) * ratio
         discounts.append(F.when((estimate > 0) & (estimate < k), estimate).otherwise(fallback))
     by_size = counts.groupBy("language", "size").agg(*rare)
     return by_size.select("language", "size", F.array(*discounts).alias("discounts"))
@@ -188,9 +189,10 @@ def _gram_keys(languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
 def _sorted_arrays(entries: pa.Table) -> pa.Table:
     keys = _gram_keys(entries["language"].to_numpy(), entries["gram"].to_numpy())
     order = np.argsort(keys)
-    columns = {"key": keys.view(np.int64)} | {name: entries[name].to_numpy() for name in _ENTRY.names}
+    columns = [keys.view(np.int64), *(entries[name].to_numpy() for name in _ENTRY.names)]
     whole = pa.array([0, len(keys)], pa.int32())
-    return pa.table({name: pa.ListArray.from_arrays(whole, v[order]) for name, v in columns.items()})
+    lists = [pa.ListArray.from_arrays(whole, column[order]) for column in columns]
+    return pa.table(lists, ["key", *_ENTRY.names])
 
 
 def _block_grams(block: pa.Table, order: int) -> tuple[np.ndarray, list[tuple]]:

@@ -69,7 +69,7 @@ def _words(texts: Texts) -> tuple[np.ndarray, Spans]:
 
 @dataclass(frozen=True)
 class _Template:
-    """A wording as vocabulary numbers; a match has ``needed`` of them and all ``required`` places."""
+    """A wording as word numbers; a match has ``needed`` of them and all ``required`` places."""
 
     license: str
     words: list[int]
@@ -108,7 +108,7 @@ class _Template:
 
 
 class _Scanner:
-    """Templates over a common vocabulary; ``counts`` has a row per word and a column per template."""
+    """Templates over one vocabulary; ``counts`` has a row per word and a column per template."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float):
         split = [_words(Texts.of(pa.array(re.split(r"[][]", text)))) for _, text in templates]
@@ -162,7 +162,8 @@ class _Scanner:
         for row, numbers in self._candidates(owners(words.bounds)[known], places):
             own = slice(words.bounds[row], words.bounds[row + 1])
             for first, last, name, coverage in self._best_matches(numbered[own], numbers):
-                offsets = np.array([texts.bounds[row], words.starts[own][first], words.ends[own][last]])
+                span = words.starts[own][first], words.ends[own][last]
+                offsets = np.array([texts.bounds[row], *span])
                 origin, start, end = offsets - np.searchsorted(continuations, offsets)
                 matches[row].append((name, coverage, start - origin, end - origin))
         return {"doc_id": rows["doc_id"], "matches": pa.array(matches, pa.list_(_MATCH))}

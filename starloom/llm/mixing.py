@@ -157,7 +157,7 @@ class Mix:
         return self.overlaps.where("length > 0").select(*where, *whose, "epoch", "start", "length")
 
     def tally(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each row's ``doc_id``, ``size`` and words ``taken``, with its source's figures."""
         figures = ("doc_id", "size", "source_size", "target")
         taken = F.expr("sum(greatest(length, 0)) AS taken")
         rows = self.overlaps.groupBy("source", "place", *figures).agg(taken)
@@ -167,7 +167,8 @@ class Mix:
         """The mix as rows like the input's: one for each document and epoch that has any of it.
 
         Copies keep their id. A document that is taken in part has only those stretches as its text,
-        joined by line breaks. Rows with the same id, text and source appear as copies of one of them.
+        joined by line breaks. Rows with the same id, text and source appear as copies of one of
+        them.
         """
 
         @F.arrow_udf("string")
@@ -191,7 +192,7 @@ def _excerpt(text: Texts, stretches: list[list[int]]) -> bytes:
     words = text.words()
     starts, stops = (set(ends) for ends in zip(*stretches))
     merged = zip(sorted(starts - stops), sorted(stops - starts))
-    return b"\n".join(text.data[words.starts[start] : words.ends[stop - 1]] for start, stop in merged)
+    return b"\n".join(text.data[words.starts[at] : words.ends[stop - 1]] for at, stop in merged)
 
 
 def mix_sources(
@@ -206,9 +207,9 @@ def mix_sources(
     """Take ``total_share`` times the corpus's words, from each ``source`` by its weight.
 
     ``weights`` maps sources to weights, and others get none; or it is a function from the sorted
-    sources, null last, to their weights. No word is taken more than ``max_epochs`` times, and what a
-    source cannot supply goes to the others. Each source gives its target, to the nearest word. The
-    mix depends on the rows and the ``seed`` only.
+    sources, null last, to their weights. No word is taken more than ``max_epochs`` times, and what
+    a source cannot supply goes to the others. Each source gives its target, to the nearest word.
+    The mix depends on the rows and the ``seed`` only.
 
     Words are runs of anything but ASCII whitespace, so a null or blank text has size 0 and is never
     taken. A null source is one more source. Rows with null or repeated ids count like any other.
@@ -241,6 +242,8 @@ def mix_sources(
     block_start = F.col("block") * block_words
     begin = F.greatest(F.expr("stop - size"), block_start)
     end = F.least("stop", block_start + F.coalesce("words", F.lit(0)))
-    overlaps = blocks.join(_all_slots(spark, plan).hint("merge"), ["source_number", "block"], "left")
-    spans = {"offset": begin - block_start, "start": begin - F.expr("stop - size"), "length": end - begin}
+    slots = _all_slots(spark, plan).hint("merge")
+    overlaps = blocks.join(slots, ["source_number", "block"], "left")
+    start = begin - F.expr("stop - size")
+    spans = {"offset": begin - block_start, "start": start, "length": end - begin}
     return Mix(docs, overlaps.withColumns(spans))

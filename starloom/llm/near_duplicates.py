@@ -1,9 +1,9 @@
 """Near-duplicate classes by Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019).
 
 A text is the sequence of its word shingles, each labelled with its occurrence number. Every band
-takes the few labelled shingles of least hash and keeps them in text order, so two texts share a band
-about as often as they share shingles in the same order. Texts that share one are aligned, and are
-linked if their edit similarity reaches the threshold. Classes are the chains of such links.
+takes the few labelled shingles of least hash and keeps them in text order, so two texts share a
+band about as often as they share shingles in the same order. Texts that share one are aligned, and
+are linked if their edit similarity reaches the threshold. Classes are the chains of such links.
 
 Shingles are counted over the corpus first, which keeps boilerplate from forming huge buckets:
 
@@ -44,8 +44,8 @@ from starloom.operators.dedup import keep_first
 from starloom.operators.joins import Lookup, join_lookups, lookup
 from starloom.runtime import pin, pin_columnar
 
-# A text's own part is this share of its shingles, from the rarest on. A shingle is boilerplate if it
-# is this many times as common as any of those.
+# A text's own part is this share of its shingles, from the rarest on. A shingle is boilerplate if
+# it is this many times as common as any of those.
 _OWN_SHARE = 0.3
 _BOILERPLATE_FACTOR = 8
 _TILE_MEMBERS = 128
@@ -97,7 +97,12 @@ class OrderMinHash:
         return pa.concat_tables(self._sketch(*p, totals[at]) for p, at in zip(parts, places))
 
     def _sketch(
-        self, rows: Rows, plain: np.ndarray, labelled: np.ndarray, bounds: np.ndarray, holders: np.ndarray
+        self,
+        rows: Rows,
+        plain: np.ndarray,
+        labelled: np.ndarray,
+        bounds: np.ndarray,
+        holders: np.ndarray,
     ) -> pa.Table:
         lengths, shared = np.diff(bounds), list_sums(holders > 1, bounds)
         eligible = lengths - shared <= self.allowed_edits(lengths)
@@ -200,7 +205,8 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 
 def _link_texts(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """``node`` and ``root`` of every distinct text that resembles another."""
-    members = texts.select("node", "length", "shared", "typicality", F.explode("buckets").alias("bucket"))
+    figures = ("node", "length", "shared", "typicality")
+    members = texts.select(*figures, F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.expr("max_by(node, struct(typicality, node)) AS leader"), F.count("*").alias("size")
     )
@@ -224,11 +230,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
 def _pairs_across_classes(members: DataFrame, threshold: float) -> DataFrame:
     """Pair those outside a bucket's largest class with the members of its other classes.
 
-    A large bucket is cut into tiles. An alignment can only match shingles that both texts share with
-    some other text, which rules out most pairs before any sequence is moved.
+    A large bucket is cut into tiles. An alignment can only match shingles that both texts share
+    with some other text, which rules out most pairs before any sequence is moved.
     """
     classes = members.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = classes.agg(F.expr("max_by(root, struct(count, root)) AS main"), F.count("*").alias("n"))
+    mixed = classes.agg(F.expr("max_by(root, (count, root)) AS main"), F.count("*").alias("n"))
     members = pin(lookup(members, pin(mixed.where("n > 1")), ["bucket"], "node", "inner"))
     tiles = f"size div {_TILE_MEMBERS} + 1"
     member = "struct(node, root, length, shared)"

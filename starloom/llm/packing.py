@@ -1,8 +1,8 @@
 """Pack tokenized documents into training sequences by vector best-fit (Panigrahy et al., 2011).
 
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of its
-pieces' squared lengths. Pieces are placed longest first. Among the sequences with room in all three,
-a piece takes the one that it fills best; if there is none, it opens a new one.
+pieces' squared lengths. Pieces are placed longest first. Among the sequences with room in all
+three, a piece takes the one that it fills best; if there is none, it opens a new one.
 """
 
 import math
@@ -33,9 +33,10 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 class Capacity:
     """What a sequence holds, and how a piece chooses among those with room.
 
-    ``rule`` minimises either the weighted norm of the capacities that would be left, or the weighted
-    dot product of the piece's needs and the capacities that are left now; both in shares of a whole
-    sequence. The default ``weights`` save tokens first, and let the other two settle near ties.
+    ``rule`` minimises either the weighted norm of the capacities that would be left, or the
+    weighted dot product of the piece's needs and the capacities that are left now; both in shares
+    of a whole sequence. The default ``weights`` save tokens first, and let the other two settle
+    near ties.
     """
 
     tokens: int = 2048
@@ -67,7 +68,8 @@ class Capacity:
             roomy = first + np.flatnonzero((left[:, first:opened] >= need[:, None]).all(axis=0))
             if len(roomy):
                 room = left[:, roomy]
-                misfit = (room - need[:, None]) ** 2 if self.rule == "norm" else room * need[:, None]
+                wanted = need[:, None]
+                misfit = (room - wanted) ** 2 if self.rule == "norm" else room * wanted
                 chosen = roomy[(weights @ misfit).argmin()]
             else:
                 chosen, opened = opened, opened + 1
@@ -82,9 +84,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each document, add ``end_id``, and cut it only if it exceeds ``longest`` tokens.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit
-    numbers. All pieces but a document's first are full. A null or empty text is just the end id.
-    Null and repeated ids are passed through, and other columns are ignored.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
+    32-bit numbers. All pieces but a document's first are full. A null or empty text is just the end
+    id. Null and repeated ids are passed through, and other columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -121,8 +123,8 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def place_pieces(pieces: DataFrame, capacity: Capacity, partitions: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, keeping their other columns.
 
-    Pieces are dealt and sorted by a hash of their contents, so a rerun places them alike, and a task
-    holds one window at a time however many pieces it gets.
+    Pieces are dealt and sorted by a hash of their contents, so a rerun places them alike, and a
+    task holds one window at a time however many pieces it gets.
     """
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +152,8 @@ def pack_documents(
 ) -> DataFrame:
     """The ``cut_pieces`` of all documents with ``ids_crc32``, ``sequence_id`` and ``offset``.
 
-    Offsets are gapless from 0; sequence ids are not. Without ``with_ids`` only the plan is made, and
-    no token is shuffled. Repeated rows are packed again, and no rows give no rows.
+    Offsets are gapless from 0; sequence ids are not. Without ``with_ids`` only the plan is made,
+    and no token is shuffled. Repeated rows are packed again, and no rows give no rows.
     """
     pieces = cut_pieces(docs, capacity.longest_piece, tokenizer_path, end_id)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
@@ -161,7 +163,7 @@ def pack_documents(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids`` and the ``lengths`` that delimit its attention blocks."""
+    """Each ``sequence_id`` with its ``ids`` and the ``lengths`` of its attention blocks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     return placed.groupBy("sequence_id").agg(pieces).select(
         "sequence_id",

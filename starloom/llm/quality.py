@@ -98,7 +98,8 @@ def _counts(texts: Texts) -> np.ndarray:
     word_chars = list_sums(words.ends - words.starts, words.bounds) - texts.count(CONTINUATION)
 
     lines = texts.runs(_NOT_NEWLINE)
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    words_before, words_through = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    has_word = words_before < words_through
     repeated_lines = has_word & (earlier_copies(texts.hashes(lines), lines.bounds) > 0)
 
     hashes, windows = shingles(texts.hashes(words), words.bounds, _REPEAT_WINDOW)

@@ -48,7 +48,8 @@ _NO_ID = np.iinfo(np.int64).max
 # A run of `windows` consecutive windows from byte `start` on, whose anchor is `lead` bytes in.
 _RUN = np.dtype([("key", "<u8"), ("start", "<u4"), ("lead", "u1"), ("windows", "u1")], align=True)
 
-_SCHEMA = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
+_SCHEMA = """doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>,
+             kept binary"""
 
 
 def remove_repeats(
@@ -132,7 +133,8 @@ class _Search:
             whole = inside[chunk][bounds[:-1]]
             first, windows = bounds[:-1][whole], np.diff(bounds)[whole]
             key, lead = mix(hashes[anchors[first]]) & self.key_mask, anchors[first] - first
-            found.append(records(_RUN, key=key, start=chunk.start + first, lead=lead, windows=windows))
+            start = chunk.start + first
+            found.append(records(_RUN, key=key, start=start, lead=lead, windows=windows))
         return np.concatenate(found, dtype=_RUN)
 
     def count_anchors(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +147,8 @@ class _Search:
         """The runs whose anchor occurs again, with those of hot anchors split into windows."""
         runs = self._runs(texts)
         counts = anchor_counts[distinct(runs["key"])[1]]
-        shared, hot = [runs[(counts > 1) & (counts <= self.hot_count)]], runs[counts > self.hot_count]
+        is_hot = counts > self.hot_count
+        shared, hot = [runs[(counts > 1) & ~is_hot]], runs[is_hot]
         for chunk in _chunks(len(hot), _EXCERPTS_AT_ONCE):
             starts = ranges(hot["start"][chunk].astype(np.int64), hot["windows"][chunk])
             single = np.zeros(len(starts), _RUN)
@@ -180,7 +183,8 @@ class _Search:
         followers = np.flatnonzero(~begins)
         for chunk in _chunks(len(followers), _EXCERPTS_AT_ONCE):
             at = followers[chunk]
-            begins[at] = (self._text(texts, runs[at]) != self._text(texts, runs[at - 1])).any(axis=1)
+            differences = self._text(texts, runs[at]) != self._text(texts, runs[at - 1])
+            begins[at] = differences.any(axis=1)
         ids = block["doc_id"].fill_null(_NO_ID).to_numpy()
         rows = np.searchsorted(texts.bounds, runs["start"], "right") - 1
         return texts, runs, ids[rows], run_bounds(begins)
@@ -237,8 +241,10 @@ class _Search:
         starts, repeated = runs["start"][repeated > 0].astype(np.int64), repeated[repeated > 0]
         # A run is shorter than a window, so its first and last repeated windows overlap.
         first, last = np.frexp(repeated & -repeated)[1] - 1, np.frexp(repeated)[1] - 1
-        removed = _merged(np.sort(starts + first), np.sort(starts + last + self.length), texts.bounds)
-        return {"doc_id": block["doc_id"], "n_bytes": np.diff(texts.bounds)} | _without(texts, removed)
+        ends = np.sort(starts + last + self.length)
+        removed = _merged(np.sort(starts + first), ends, texts.bounds)
+        sizes = {"doc_id": block["doc_id"], "n_bytes": np.diff(texts.bounds)}
+        return sizes | _without(texts, removed)
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray, text_bounds: np.ndarray) -> Spans:

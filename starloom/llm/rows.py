@@ -47,11 +47,11 @@ def with_decisions(
 
 def matching_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` for which there is a decision."""
-    return with_decisions(docs, decisions.select("doc_id", "text_hash"), "left_semi").select("row.*")
+    return with_decisions(docs, decisions, "left_semi").select("row.*")
 
 
 def with_new_text(joined: DataFrame, text: Column) -> DataFrame:
-    """Unpack ``row`` with another text; ``n_chars`` follows it if the documents have that column."""
+    """Unpack ``row`` with another text; a column ``n_chars``, if there is one, follows it."""
     fields = {field.name: field.dataType for field in joined.schema["row"].dataType}
     rows = joined.select("row", text.alias("new_text"))
     row = F.col("row").withField("text", F.col("new_text"))

@@ -19,7 +19,7 @@ MODULUS = 2**31 - 1
 
 @dataclass(frozen=True)
 class SuffixOrder:
-    """``order`` lists the suffixes; ``common`` is the length that each shares with the one before."""
+    """The suffixes in ``order``, and the length that each has in ``common`` with the one before."""
 
     order: np.ndarray
     common: np.ndarray
@@ -48,7 +48,7 @@ class _HashedSuffixes:
         self.prefixes = self._reduced(sums).astype(np.int32)
 
     def _reduced(self, values: np.ndarray) -> np.ndarray:
-        """``values % modulus``; NumPy divides by a constant much faster than it takes remainders."""
+        """``values % modulus``; NumPy divides by a constant faster than it takes remainders."""
         values -= values // self.modulus * self.modulus
         return values
 

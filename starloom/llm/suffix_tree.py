@@ -32,7 +32,9 @@ _ROOT = np.uint64(0)
 # Fractions are summed as whole multiples of this, so that the order of adding cannot matter.
 _UNIT = 2.0**-16
 
-_EVIDENCE = np.dtype([("key", "<u8"), ("count", "<u4"), ("followers", "<i8"), ("divergence", "<i8")])
+_EVIDENCE = np.dtype(
+    [("key", "<u8"), ("count", "<u4"), ("followers", "<i8"), ("divergence", "<i8")]
+)
 # A context's occurrences and its number of different next words; both are 0 unless it is a state.
 _STATE = np.dtype([("count", "<i8"), ("followers", "<i8")])
 
@@ -74,8 +76,9 @@ class SuffixTree:
         """A row for each document, also for repeated ones and those without an id.
 
         ``score`` is the log10 probability of its ``n_tokens`` tokens and ``root_score`` that under
-        the root alone. ``n_known`` of them are among the ``train_tokens``, and ``mean_depth`` is the
-        mean length of the states used. Without training text every token is unknown, and certain.
+        the root alone. ``n_known`` of them are among the ``train_tokens``, and ``mean_depth`` is
+        the mean length of the states used. Without training text every token is unknown, and
+        certain.
         """
         return self.blocks.apply(self.growth.score, _SCORES)
 
@@ -124,10 +127,12 @@ class _Paths:
         """Add the level whose contexts are the frequent transitions of the deepest one."""
         words, above = self.levels[0], self.levels[-1]
         context = np.roll(above.transition, 1)
-        is_candidate = np.append(self.counts[len(self.levels) - 1] >= self.min_count, False)[context]
+        is_frequent = self.counts[len(self.levels) - 1] >= self.min_count
+        is_candidate = np.append(is_frequent, False)[context]
         if above is not words:
             is_candidate[self.bounds[:-1]] = False
-        hashes = extend(above.keys[context[is_candidate]], words.keys[words.transition[is_candidate]])
+        hashes = above.keys[context[is_candidate]]
+        hashes = extend(hashes, words.keys[words.transition[is_candidate]])
         keys, places = distinct(hashes)
         transition = np.full(len(context), -1, np.int32)
         transition[is_candidate] = places
@@ -157,7 +162,7 @@ class _Paths:
         return sort_hashes(np.concatenate([[_ROOT], *keys]))
 
     def states(self, answers: np.ndarray) -> Iterator[np.ndarray]:
-        """The root's record, then for each depth the records of all transitions of the level above."""
+        """The root's record, then for each depth one for every transition of the level above."""
         listed = np.empty_like(answers)
         listed[self.context_order()[1]] = answers
         yield listed[0]
@@ -211,7 +216,8 @@ class _Growth:
     def test_contexts(self, evidence: np.ndarray) -> np.ndarray:
         """Total the evidence of a shard's contexts, and retain those that diverge enough."""
         keys, places = distinct(evidence["key"])
-        count, followers, divergence = (np.bincount(places, evidence[n]) for n in _EVIDENCE.names[1:])
+        totals = (np.bincount(places, evidence[name]) for name in _EVIDENCE.names[1:])
+        count, followers, divergence = totals
         states = records(_STATE, count=count, followers=np.rint(followers * _UNIT))
         states[(divergence * _UNIT < self.min_divergence) & (keys != _ROOT)] = 0
         return states[places]

@@ -28,7 +28,7 @@ _VISIBLE = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte i
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, none of whose tokens reaches across ``_word_bounds``."""
+    """Whether this is a plain byte-level BPE, whose tokens never cross ``_word_bounds``."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
@@ -94,7 +94,8 @@ class Encoder:
         self._word_ids = word_ids[:_REMEMBERED_WORDS]
         _, offsets, ids = word_ids.take(coded.indices[known:]).buffers()
         bounds = np.frombuffer(offsets, np.int32)[np.searchsorted(words.bounds, texts.bounds)]
-        return np.frombuffer(ids, "<u4", bounds[-1] // ID_BYTES), bounds.astype(np.int64) // ID_BYTES
+        bounds = bounds.astype(np.int64) // ID_BYTES
+        return np.frombuffer(ids, "<u4", bounds[-1]), bounds
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast(
@@ -103,7 +104,7 @@ class Encoder:
         return np.array(encoded.ids, "<u4")
 
     def _word_bounds(self, texts: Texts) -> np.ndarray:
-        """Places where the tokenizer is sure to split: before a word's blank and its punctuation."""
+        """Where the tokenizer is sure to split: before a word's blank and its punctuation."""
         cuts = np.zeros(len(texts.data) + 1, bool)
         cuts[:-2] = texts.marks(_BLANK)[:-1] & texts.marks(self._word_leads)[1:]
         cuts[1:-1] |= texts.marks(_LETTER)[:-1] & texts.marks(_STOP)[1:]

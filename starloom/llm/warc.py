@@ -37,6 +37,9 @@ MAX_READ_BYTES = 8 * 2**20
 _GZIP = 16 + zlib.MAX_WBITS
 _COMPRESSION_LEVEL = 3
 _ROWS_AT_ONCE = 256
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _INDEX = """file string, offset bigint, length bigint, url string, payload_digest string,
@@ -115,12 +118,13 @@ def read_records(selected: DataFrame, max_gap: int = MAX_GAP_BYTES) -> DataFrame
 
 
 def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of some index rows; a revisit gets its response's payload."""
+    """``page_id``, ``url`` and ``html`` of some index rows; a revisit gets its response's."""
     key = "struct(payload_digest, coalesce(refers_to, page_id) AS holder) AS key"
     wanted = selected.selectExpr("page_id", "url", key)
     responses = index.where("record_type = 'response'").selectExpr("file", "offset", "length", key)
     needed = responses.join(wanted.select("key").distinct().hint("merge"), "key", "left_semi")
-    payloads = read_records(needed.dropDuplicates(["key"])).selectExpr(key, "string(payload) AS html")
+    records = read_records(needed.dropDuplicates(["key"]))
+    payloads = records.selectExpr(key, "string(payload) AS html")
     return lookup(wanted, pin(payloads), ["key"], "page_id, url").drop("key")
 
 
@@ -205,8 +209,8 @@ def _page_record(page: dict, stamp: str) -> tuple[bytes, dict]:
             "WARC-Refers-To-Date": stamp,
             "Refers-To-Page-ID": original["page_id"],
         }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return _member(fields, http % len(payload) + (b"" if original else payload)), entry
+    http = _HTTP_HEADER % len(payload)
+    return _member(fields, http + (b"" if original else payload)), entry
 
 
 def _write_file(folder: str, pages: Iterator[dict], stamp: str, limit: int) -> Iterator[dict]:

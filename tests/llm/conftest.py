@@ -1,4 +1,4 @@
-"""Every test here runs with the plans of a cluster: no broadcasts, and data in several partitions."""
+"""Every test here gets the plans of a cluster: no broadcasts, and several partitions."""
 
 import pytest
 

@@ -15,7 +15,10 @@ CLASHING_NAMES = (
     *("row", "identity", "text_hash", "findings", "digest", "root", "content", "_rank", "a.b"),
 )
 
-_SYLLABLES = {"en": "th er on an re he in ed nd ha at es".split(), "fr": "é le ou ç è ai eux".split()}
+_SYLLABLES = {
+    "en": "th er on an re he in ed nd ha at es".split(),
+    "fr": "é le ou ç è ai eux".split(),
+}
 
 
 def prose(seed, count, lang="en"):
@@ -34,7 +37,7 @@ def ascii_lower(text):
 
 
 def odd_rows(long_words=60_000):
-    """Nulls, blanks, repeated ids and rows, unusual characters, and a text longer than any batch."""
+    """Nulls, blanks, repeated ids and rows, unusual characters, and a very long text."""
     return [
         (9001, None, "en", "web"),
         (9002, "", None, None),

@@ -37,7 +37,8 @@ def test_slots_documents_and_tally_agree(spark):
     def own_words(number):
         return " ".join(f"{number}-{place}" for place in range(number * 37 % 90))
 
-    rows = [(n, own_words(n), "en", ["big", "big", "big", "small", None][n % 5]) for n in range(150)]
+    sources = ["big", "big", "big", "small", None]
+    rows = [(number, own_words(number), "en", sources[number % 5]) for number in range(150)]
     options = {"total_share": 1.2, "block_words": 16, "shard_blocks": 20}
     weights = {"big": 1, "small": 9, None: 1}
     mixed = mix_sources(documents(spark, rows), weights, **options)
@@ -47,7 +48,8 @@ def test_slots_documents_and_tally_agree(spark):
 
     taken = Counter(f"{p.doc_id}-{p.start + step}" for p in pieces for step in range(p.length))
     assert taken == Counter(word for row in mixed.documents().collect() for word in words(row.text))
-    assert {r.doc_id: r.taken for r in tally} == {r[0]: sum(map(taken.__getitem__, words(r[1]))) for r in rows}
+    per_document = {row[0]: sum(taken[word] for word in words(row[1])) for row in rows}
+    assert {row.doc_id: row.taken for row in tally} == per_document
     for source, times in [("big", {0, 1}), ("small", {2}), (None, {1, 2})]:
         own = [row for row in tally if row.source == source]
         assert sum(row.taken for row in own) == round(own[0].target)

@@ -69,7 +69,7 @@ def test_classes_equal_those_of_all_pairs(spark):
     texts = [
         *(edited(base, seed, seed % 20) for seed in range(40)),
         *drifting,
-        *(f"{boilerplate} {prose(100 + seed // 2, 10 + 4 * (seed // 2))} {seed}" for seed in range(30)),
+        *(f"{boilerplate} {prose(100 + n // 2, 10 + 4 * (n // 2))} {n}" for n in range(30)),
         *(f"{prose(4, 80)} {prose(5, 80)}", f"{prose(5, 80)} {prose(4, 80)}"),
         *("la " * 100, "la " * 110, "la " * 300, "Two words", "two\nWORDS", "two words more"),
     ]

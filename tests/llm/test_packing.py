@@ -44,8 +44,10 @@ def plain_best_fit(lengths, capacity):
         need, misfits = (lengths[piece], 1, lengths[piece] ** 2), {}
         for number, left in enumerate(bins):
             if all(room >= wanted for room, wanted in zip(left, need)):
-                terms = [(r - n) ** 2 if capacity.rule == "norm" else r * n for r, n in zip(left, need)]
-                misfits[number] = sum(w * t / c**2 for w, t, c in zip(capacity.weights, terms, whole))
+                misfits[number] = sum(
+                    weight * ((r - n) ** 2 if capacity.rule == "norm" else r * n) / size**2
+                    for weight, r, n, size in zip(capacity.weights, left, need, whole)
+                )
         chosen = min(misfits, key=misfits.get, default=len(bins))
         bins += [whole] * (chosen == len(bins))
         places[piece] = chosen, whole[0] - bins[chosen][0]

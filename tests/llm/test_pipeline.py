@@ -36,7 +36,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert abs(total_words("source_mixing") - 1.5 * total_words("secret_scan")) <= 2
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
-    mixed = Counter(id for row in seen["source_mixing"] for id in (*tokenizer.encode(row.text).ids, 0))
+    encoded = (tokenizer.encode(row.text).ids + [0] for row in seen["source_mixing"])
+    mixed = Counter(token for ids in encoded for token in ids)
     packed = b"".join(row.ids for row in seen["best_fit_packing"])
     assert Counter(np.frombuffer(packed, "<u4").tolist()) == mixed
 

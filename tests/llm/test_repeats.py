@@ -21,15 +21,17 @@ from tests.llm.corpus import documents, numbered_rows, odd_rows, prose
 def test_suffixes_are_sorted_within_buckets(text, modulus, data):
     text, cut = text.encode(), data.draw(st.integers(1, len(text) - 1))
     starts, buckets = np.arange(len(text)), np.array([0, cut, len(text)])
-    found = sort_suffixes(np.frombuffer(text, np.uint8), starts, len(text) - starts, buckets, modulus)
+    array = np.frombuffer(text, np.uint8)
+    found = sort_suffixes(array, starts, len(text) - starts, buckets, modulus)
     order = sorted(range(len(text)), key=lambda start: (start >= cut, text[start:]))
-    common = [-1] + [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
+    neighbours = ([text[a:], text[b:]] for a, b in zip(order, order[1:]))
+    common = [-1] + [len(os.path.commonprefix(pair)) for pair in neighbours]
     common[cut] = -1
     assert (found.order.tolist(), found.common.tolist()) == (order, common)
 
 
 def plain_removal(rows, length):
-    docs = [(row[0], math.inf if row[0] is None else row[0], (row[1] or "").encode()) for row in rows]
+    docs = [(r[0], math.inf if r[0] is None else r[0], (r[1] or "").encode()) for r in rows]
     least = {}
     for _, rank, data in sorted(docs, key=lambda doc: doc[1]):
         for start in range(len(data) - length + 1):
@@ -38,7 +40,8 @@ def plain_removal(rows, length):
         spans = []
         for start in range(len(data) - length + 1):
             if least[data[start : start + length]] < rank:
-                spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, start + length))
+                begin = spans.pop()[0] if spans and start <= spans[-1][1] else start
+                spans.append((begin, start + length))
         edges = [0, *(edge for span in spans for edge in span), len(data)]
         kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
         yield doc_id, len(data), tuple(spans), kept
@@ -56,7 +59,7 @@ def test_removal_is_exact_for_every_kind_of_overlap(spark, length, hot_anchor_co
 
     def collage(number):
         starts = [chance.randrange(len(source)) for _ in range(5)]
-        parts = [source[start : start + chance.randint(length // 2, 2 * length)] for start in starts]
+        parts = [source[at : at + chance.randint(length // 2, 2 * length)] for at in starts]
         return prose(number, number % 3).join(parts)
 
     passage = prose(2, 99)[:length]

@@ -1,4 +1,4 @@
-"""The sharded tree equals one grown in a dictionary, and predicts held-out text better than words."""
+"""The sharded tree equals one grown in a dictionary, and beats its root on held-out text."""
 
 import math
 import random
@@ -53,7 +53,8 @@ class PlainTree:
 def test_states_and_scores_equal_a_plain_tree(spark):
     chance, sayings = random.Random(1), ["A x y b", "c x y d", "e y f", "the end"]
     texts = [
-        " ".join(chance.choice([*sayings, prose(chance.random(), 2)]) for _ in range(30)).join(["Dear all ", ""])
+        "Dear all "
+        + " ".join(chance.choice([*sayings, prose(chance.random(), 2)]) for _ in range(30))
         for _ in range(60)
     ]
     rows = numbered_rows(texts) + odd_rows()

@@ -66,7 +66,8 @@ def test_archives_can_be_read_in_sequence_without_the_index(spark, tmp_path):
                 assert (version, archive.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
     assert len(files) > 3 and len(records) == len(PAGES) + len(files)
     responses = {r["WARC-Record-ID"]: r["Page-ID"] for r in records if "Page-ID" in r}
-    assert [responses[r["WARC-Refers-To"]] for r in records if r["WARC-Type"] == "revisit"] == ["7"] * 2
+    referred = [responses[r["WARC-Refers-To"]] for r in records if r["WARC-Type"] == "revisit"]
+    assert referred == ["7", "7"]
 
 
 def test_a_changed_payload_is_noticed_and_an_archive_is_not_overwritten(spark, tmp_path):
