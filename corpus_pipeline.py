@@ -15,7 +15,7 @@ from starloom.runtime import pin_columnar
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or outside their language's perplexity band."""
+    """Drop documents that are short, repetitive, or outside their language's perplexity band."""
     return drop_low_quality(docs)
 
 
