@@ -5,9 +5,10 @@ lines of 80 come out as 28.7%, and over decimals it rounds to four extra digits
 rounds again. Arguments are column names or SQL expressions.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(22,2)"
@@ -41,12 +42,12 @@ def money_sum_or_zero(value: str) -> Column:
 def quotient(dividend: str, divisor: str, places: int, precision: int = 18) -> Column:
     """Divide integers or decimals and round; null if the divisor is 0 or the result too large.
 
-    Integer division cuts the true quotient one digit after the last place kept. That digit alone
+    Integer division cuts the true quotient to halves of the last place kept. That half alone
     decides the rounding, so nothing is rounded twice.
     """
-    step = f"{Decimal(1).scaleb(-places - 1):f}"
+    step = f"{Decimal(5).scaleb(-places - 1):f}"
     return F.expr(f"""
-        CASE WHEN abs(double({dividend})) < abs(double({divisor})) * 9e{17 - places}
+        CASE WHEN abs(double({dividend})) < abs(double({divisor})) * 2e{18 - places}
              THEN try_cast((({dividend}) div (({divisor}) * {step})) * {step}
                            AS DECIMAL({precision}, {places}))
         END""")
@@ -67,25 +68,52 @@ def mean_percent(value: str) -> Column:
     return percent(f"sum({value})", f"count({value})")
 
 
-def _finite(value: str) -> str:
-    return f"abs({value}) < double('Infinity')"
+def partial_totals(
+    rows: DataFrame, keys: Sequence[str | Column], doubles: Sequence[str], *others: Column
+) -> DataFrame:
+    """Group rows in preparation for ``written_total``, with any other aggregates.
 
-
-def _written_total(value: str) -> str:
-    """The total of finite doubles, each taken as written to 18 places.
-
-    Values too large for that type are totalled apart: unless they cancel, the result cannot fit.
+    No decimal type holds every double. Spark writes those below 0.001 or from ten million with an
+    exponent, and so their mantissas are totalled apart, in one more group for each exponent.
     """
-    huge = f"sum(CASE WHEN abs({value}) >= 1e20 AND {_finite(value)} THEN {value} END)"
-    total = f"try_sum(try_cast({value} AS DECIMAL(38, 18)))"
-    return f"CASE WHEN {huge} IS NULL THEN {total} WHEN {huge} = 0 THEN coalesce({total}, 0) END"
-
+    exponents, totals = [], []
+    for name in doubles:
+        has_exponent = f"""{name} != 0 AND abs({name}) < 1e-3
+                           OR abs({name}) >= 1e7 AND abs({name}) < double('Infinity')"""
+        exponent = f"int(substring_index(string({name}), 'E', -1))"
+        mantissa = f"try_cast(substring_index(string({name}), 'E', 1) AS DECIMAL(28, 19))"
+        exponents.append(F.expr(f"if({has_exponent}, {exponent}, 0) AS {name}_exponent"))
+        totals.append(F.expr(f"sum({mantissa}) AS {name}_total"))
+        totals.append(F.expr(f"count_if(abs({name}) < double('Infinity')) AS {name}_count"))
+    return rows.groupBy(*keys, *exponents).agg(*totals, *others)
+
+
+def _cut(value: str, places: int) -> str:
+    """Cut a decimal to some places, and add a 5 after them if anything was lost.
+
+    The result lies on the same side as the exact value of every number with that many places.
+    """
+    kind, floor = f"DECIMAL(35, {places + 1})", f"floor(exact, {places})"
+    cut = f"CAST({floor} AS {kind}) + if({floor} = exact, 0, 5e-{places + 1}BD)"
+    return f"transform(array({value}), exact -> CAST({cut} AS {kind}))[0]"
 
-def sum_of_doubles(value: str) -> Column:
-    """Total the finite values of a double column without binary error, then round to cents."""
-    return F.expr(f"try_cast({_written_total(value)} AS {MONEY_TOTAL})")
 
+def written_total(name: str) -> Column:
+    """Over ``partial_totals``: the total of a column's finite values as they are written.
 
-def mean_of_doubles(value: str, places: int, precision: int) -> Column:
-    """The mean of a double column's finite values, the same in whatever order they are added."""
-    return quotient(_written_total(value), f"count_if({_finite(value)})", places, precision)
+    Rounded to fewer than ten places, alone or divided by ``sum(<name>_count)``, it gives the exact
+    result. The groups with an exponent are shifted into place digit by digit, from both ends.
+    """
+    exponent, total = f"{name}_exponent", f"{name}_total"
+    groups = f"collect_list(if({exponent} = 0, NULL, struct({exponent} AS e, {total} AS total)))"
+    at_step = f"""aggregate(filter({groups}, g -> g.e = step), CAST(0 AS DECIMAL(32, 17)),
+                            (so_far, g) -> CAST(so_far + CAST(g.total AS DECIMAL(32, 17))
+                                                AS DECIMAL(32, 17)))"""
+    small = f"""aggregate(sequence(least(min({exponent}), -1), -1), CAST(0 AS DECIMAL(35, 20)),
+                          (lower, step) -> {_cut(f"(lower + {at_step}) * 0.1", 19)})"""
+    large = f"""aggregate(sequence(greatest(max({exponent}), 7), 7), CAST(0 AS DECIMAL(34, 17)),
+                          (upper, step) -> try_cast(upper * 10 + {at_step} AS DECIMAL(34, 17)))"""
+    plain = f"try_sum(if({exponent} = 0, coalesce({total}, 0), 0))"
+    whole = f"CAST({large} * 10000000 AS DECIMAL(35, 11)) + floor({plain})"
+    fraction = _cut(f"pmod({plain}, 1) + {small}", 10)
+    return F.expr(f"if(sum({name}_count) > 0, {whole} + {fraction}, NULL)")

@@ -27,11 +27,14 @@ SKETCH_BITS = 14
 
 COLUMNS_PER_SCAN = 10
 
+# The sketches of all input splits are merged in so many tasks before they meet in one.
+SKETCH_MERGERS = 256
+
 
 def _per_column(
-    rows: DataFrame, columns: Sequence[str], figures: Callable[[str], dict[str, str]]
+    rows: DataFrame, columns: Sequence[str], figures: Callable[[str], dict[str, str]], *by: str
 ) -> DataFrame:
-    """One row per column; ``figures`` names a column's SQL aggregates.
+    """One row per column and group; ``figures`` names a column's SQL aggregates.
 
     Columns are aggregated a few at a time. Columnar files are still read only once in all, and the
     generated code stays small enough to be compiled well.
@@ -42,7 +45,7 @@ def _per_column(
         return f"struct({literal(column)} AS column_name, {named})"
 
     summaries = stack(
-        rows.selectExpr(f"array({', '.join(map(entry, group))}) AS columns")
+        rows.groupBy(*by).agg(F.expr(f"array({', '.join(map(entry, group))}) AS columns"))
         for group in batched(columns, COLUMNS_PER_SCAN)
     )
     return summaries.selectExpr("inline(columns)")
@@ -98,13 +101,16 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
     def figures(name: str) -> dict[str, str]:
         column = identifier(name)
         hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))"
-        return {
-            "value_count": f"count({column})",
-            "approx_distinct": f"least({estimate}, count({column}))",
-        }
-
-    return _per_column(rows, rows.columns, figures)
+        return {"filled": f"count({column})", "sketch": f"hll_sketch_agg({hashed}, {SKETCH_BITS})"}
+
+    # One row of nulls keeps every column in the result of an empty table.
+    padded = stack([rows, rows.sparkSession.range(0, 1, 1, 1).select()])
+    merger = F.spark_partition_id() % SKETCH_MERGERS
+    partial = _per_column(padded.withColumn("_merger", merger), rows.columns, figures, "_merger")
+    return partial.groupBy("column_name").agg(
+        F.expr("sum(filled) AS value_count"),
+        F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(filled)) AS approx_distinct"),
+    )
 
 
 def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -69,7 +69,7 @@ def multiplied_lines(staged: DataFrame, star: Star) -> DataFrame:
 def gate_passes(multiplied: DataFrame) -> bool:
     """Report the most multiplied items and give the verdict: any of them blocks the load."""
     worst_first = multiplied.orderBy(F.desc("match_count"), "order_item_id")
-    passed = not report_rows("multiplied item", worst_first, WORST_CASES)
+    passed = not report_rows("multiplied item", worst_first.limit(WORST_CASES))
     report("fan-out gate", verdict="passed" if passed else "fact load blocked")
     return passed
 

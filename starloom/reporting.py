@@ -4,8 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame
 
-LISTED_ROWS = 200
-
 logger = logging.getLogger("starloom")
 
 
@@ -27,9 +25,9 @@ def warn_nonzero(subject: str, counts: dict[str, int]) -> None:
         logger.info("%s: none", subject)
 
 
-def report_rows(subject: str, rows: DataFrame, limit: int = LISTED_ROWS) -> list[dict]:
-    """Log the leading rows of a sorted summary, one line each, and return them."""
-    listed = [row.asDict() for row in rows.take(limit)]
-    for figures in listed:
-        report(subject, **figures)
-    return listed
+def report_rows(subject: str, rows: DataFrame) -> int:
+    """Log every row of a sorted summary, fetching a partition at a time; returns their number."""
+    count = 0
+    for count, row in enumerate(rows.toLocalIterator(), 1):
+        report(f"{subject} {count}", **row.asDict())
+    return count

@@ -56,13 +56,12 @@ def _file_scans(plan) -> Iterator[_FileScan]:
 
 
 def _run(build_report: Callable[[], DataFrame]) -> _Run:
-    """Plan and fetch a report, whose few rows are one per market, year and segment."""
+    """Plan and compute a report. Its rows are counted where they are, with no column left out."""
     started = time.perf_counter()
-    report = build_report()
-    result_rows = len(report.collect())
+    execution = build_report()._jdf.queryExecution()
+    result_rows = execution.toRdd().count()
     seconds = time.perf_counter() - started
-    executed = report._jdf.queryExecution().executedPlan()
-    return _Run(seconds, result_rows, list(_file_scans(executed)))
+    return _Run(seconds, result_rows, list(_file_scans(execution.executedPlan())))
 
 
 def _figures(warehouse: Warehouse, run: _Run) -> tuple:

@@ -7,7 +7,14 @@ uses the place's market and the customer's current segment, and lacks lines that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.decimals import mean_percent, money_sum, sum_of_doubles
+from starloom.functions.decimals import (
+    MONEY_TOTAL,
+    mean_percent,
+    money_sum,
+    partial_totals,
+    percent,
+    written_total,
+)
 from starloom.model import CUSTOMER, DATE, GEOGRAPHY, ORDER_TIME
 from starloom.staging.lines import read_staged
 from starloom.star.schema import Star
@@ -24,10 +31,18 @@ def _in_report_order(totals: DataFrame) -> DataFrame:
 def flat_segment_totals(staged: DataFrame) -> DataFrame:
     """Lines, revenue and late rate of the dated lines. Sales are summed first, then rounded."""
     dated = staged.where(f"{ORDER_TIME} IS NOT NULL").withColumn("year", F.year(ORDER_TIME))
-    return dated.groupBy(*SEGMENT_GROUP).agg(
-        F.count("*").alias("line_count"),
-        sum_of_doubles("sales").alias("revenue"),
-        mean_percent("late_delivery_risk").alias("late_rate_pct"),
+    partial = partial_totals(
+        dated,
+        SEGMENT_GROUP,
+        ["sales"],
+        F.count("*").alias("lines"),
+        F.sum("late_delivery_risk").alias("late"),
+        F.count("late_delivery_risk").alias("rated"),
+    )
+    return partial.groupBy(*SEGMENT_GROUP).agg(
+        F.sum("lines").alias("line_count"),
+        written_total("sales").try_cast(MONEY_TOTAL).alias("revenue"),
+        percent("sum(late)", "sum(rated)").alias("late_rate_pct"),
     )
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import date_key, day_name, each_day, month_name
-from starloom.functions.decimals import mean_of_doubles, overflows, to_decimal
+from starloom.functions.decimals import (
+    overflows,
+    partial_totals,
+    quotient,
+    to_decimal,
+    written_total,
+)
 from starloom.functions.text import plain_number
 from starloom.model import (
     CUSTOMER,
@@ -71,15 +77,15 @@ def places(lines: DataFrame) -> DataFrame:
     States, markets and coordinates vary within a place. They are aggregated rather than made part
     of the grain, where each variant would duplicate every fact of that place.
     """
-    summaries = lines.dropna(subset=PLACE_KEY).groupBy(*PLACE_KEY).agg(
-        F.min("order_state").alias("order_state"),
-        F.min("market").alias("market"),
-        mean_of_doubles("latitude", places=4, precision=9).alias("latitude"),
-        mean_of_doubles("longitude", places=4, precision=9).alias("longitude"),
-    )
-    return summaries.select(
-        "order_city", "order_state", *PLACE_KEY[1:], "market", "latitude", "longitude"
+    labels, axes = ("order_state", "market"), ("latitude", "longitude")
+    variants = partial_totals(lines.dropna(subset=PLACE_KEY), [*PLACE_KEY, *labels], axes)
+    summaries = variants.groupBy(*PLACE_KEY).agg(
+        *(F.min(label).alias(label) for label in labels),
+        *(written_total(axis).alias(axis) for axis in axes),
+        *(F.sum(f"{axis}_count").alias(f"{axis}_count") for axis in axes),
     )
+    means = [quotient(axis, f"{axis}_count", places=4, precision=9).alias(axis) for axis in axes]
+    return summaries.select("order_city", "order_state", *PLACE_KEY[1:], "market", *means)
 
 
 def shipping_outcomes(lines: DataFrame) -> DataFrame:

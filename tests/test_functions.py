@@ -1,15 +1,18 @@
 """Exact arithmetic and text expressions, against Python's decimal module."""
 
+import math
 from decimal import ROUND_HALF_UP, Context, Decimal
+from functools import reduce
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.functions import decimals
 from starloom.functions.text import plain_number
 from starloom.runtime import figures_frame
 
-EXACT = Context(prec=400, rounding=ROUND_HALF_UP)
+EXACT = Context(prec=800, rounding=ROUND_HALF_UP)
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
 half_cents = st.integers(-(10**13), 10**13).map(lambda mills: float(Decimal(mills * 5).scaleb(-3)))
@@ -35,6 +38,7 @@ def test_doubles_round_as_they_are_written(spark, values):
 @few_examples
 @given(st.lists(st.tuples(st.integers(-(10**17), 10**17), st.integers(-999, 10**6)), min_size=100))
 @example([(10000, 20001), (1, 2), (-1, 2), (1, -2), (5, 0), (10**21, 1), (499999999, 10**9)])
+@example([(10**18 - 1, 1), (2 * 10**18 - 3, 2), (2 * 10**18 - 1, 2)])
 def test_quotients_are_rounded_once(spark, pairs):
     operands = [(Decimal(cents).scaleb(-2), count) for cents, count in pairs]
     rows = figures_frame(spark, operands, "total decimal(22,2), count bigint")
@@ -46,15 +50,27 @@ def test_a_rate_on_the_half_rounds_up(spark):
     assert spark.range(80).agg(decimals.mean_percent("int(id < 23)")).first()[0] == Decimal("28.8")
 
 
-def test_doubles_add_up_without_binary_error(spark):
-    def total(*values):
-        rows = figures_frame(spark, [(value,) for value in values], "x double")
-        return rows.agg(decimals.sum_of_doubles("x")).first()[0]
+NEAR_TIES = [0.005, -0.005, 5e-5, 1e-19, -1e-19, 3e-300, -2e-300, -1e-300, 1e7, 3e30, -2e30, -1e30]
+summands = st.lists(st.sampled_from(NEAR_TIES) | st.floats(-9e14, 9e14), min_size=1)
 
-    assert total(0.1, 0.7, 0.005, float("nan"), float("inf"), None) == Decimal("0.81")
-    assert total(1e300, 1.0) is None
-    assert total(1e300, 1.0, -1e300) == Decimal("1.00")
-    assert total(float("nan")) is None
+
+@few_examples
+@given(st.lists(summands, min_size=60))
+@example([[0.1, 0.7, 0.005, math.nan, math.inf], [1e300, 1.0], [1e300, 1.0, -1e300], [math.nan]])
+@example([[4.9999999999999996e-05], [0.005, -1e-19], [0.005, -5e-324]])
+@example([[9e19, 0.005], NEAR_TIES[2:]])
+def test_doubles_add_up_exactly_as_they_are_written(spark, groups):
+    rows = [(number, value) for number, group in enumerate(groups) for value in (*group, None)]
+    partial = decimals.partial_totals(figures_frame(spark, rows, "id int, x double"), ["id"], ["x"])
+    written_total = decimals.written_total("x").alias("x")
+    totals = partial.groupBy("id").agg(written_total, F.sum("x_count").alias("n"))
+    cents = F.col("x").try_cast("decimal(22,2)")
+    found = totals.select("id", cents, decimals.quotient("x", "n", 4))
+    for (_, total, mean), group in zip(sorted(found.collect()), groups, strict=True):
+        written = [Decimal(repr(x)) for x in group if math.isfinite(x)] or [Decimal("NaN")]
+        exact = reduce(EXACT.add, written)
+        assert total == rounded(exact, 22, 2)
+        assert mean == rounded(EXACT.divide(exact, len(written)), 18, 4)
 
 
 def test_numbers_are_written_plainly(spark):
