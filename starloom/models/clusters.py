@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.decimals import money_sum_or_zero
 from starloom.model import DATE
+from starloom.models.training import MAX_ITERATIONS, report_convergence
 from starloom.reporting import report
 from starloom.runtime import figures_frame, pin_measured
 from starloom.sources.warehouse import Table, Warehouse
@@ -63,7 +64,9 @@ def cluster_customers(
         for name, (mean, deviation) in scaling.items()
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=clusters, seed=SEED, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
+    learner = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.01)
+    model = learner.setPredictionCol("cluster").fit(points)
+    report_convergence("customer clusters", model.summary.numIter)
     centres = [
         (cluster, name, float(position), *scaling[name])
         for cluster, centre in enumerate(model.clusterCenters())

@@ -18,13 +18,19 @@ from starloom.runtime import pin, pin_measured
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.lines import read_staged
 
-# Mode and schedule say nearly the same, as do region and country: either stands in for the other.
+# What is known at order time. Each fit chooses among these on the last year that it may learn from.
 ORDER_TIME_FEATURES = {
     "mode": "shipping_mode",
     "schedule": "string(days_for_shipment_scheduled)",
     "unscheduled_mode": "if(days_for_shipment_scheduled IS NULL, shipping_mode, NULL)",
     "region": "order_region",
     "country": "order_country",
+    "market": "market",
+    "segment": "customer_segment",
+    "department": "department_name",
+    "payment": "type",
+    "channel": "sales_channel",
+    "quarter_of_day": f"string(hour({ORDER_TIME}) div 6)",
     "month": f"string(month({ORDER_TIME}))",
     "weekday": f"string(weekday({ORDER_TIME}))",
 }
@@ -37,12 +43,13 @@ def _past_and_recent(
     lines = pin(
         staged.where(f"{ORDER_TIME} IS NOT NULL").selectExpr(
             "order_item_id",
-            f"year({ORDER_TIME}) >= {first_scored_year} AS is_recent",
+            f"year({ORDER_TIME}) AS year",
             *outcomes,
             *(f"{value} AS {name}" for name, value in ORDER_TIME_FEATURES.items()),
         )
     )
-    return lines.where("NOT is_recent"), lines.where("is_recent AND order_item_id IS NOT NULL")
+    is_recent = F.col("year") >= first_scored_year
+    return lines.where(~is_recent), lines.where(is_recent).dropna(subset="order_item_id")
 
 
 def score_late_deliveries(

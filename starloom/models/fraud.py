@@ -19,11 +19,16 @@ from starloom.staging.lines import read_staged
 
 FRAUD_STATUS = "SUSPECTED_FRAUD"
 
-# Aggregates over an order's lines. The margin is in steps of 0.05, with losses counting as none.
+# Aggregates over an order's lines, among which each fit chooses on the last year that it may learn
+# from. The margin is in steps of 0.05, with losses counting as none.
 ORDER_FEATURES = {
     "payment": "min(type)",
     "channel": "min(sales_channel)",
     "mode": "min(shipping_mode)",
+    "market": "min(market)",
+    "segment": "min(customer_segment)",
+    "size": "string(least(count(*), 5))",
+    "weekday": f"string(weekday(min({ORDER_TIME})))",
     "quarter_of_day": f"string(hour(min({ORDER_TIME})) div 6)",
     "margin": """
         rint(greatest(avg(if(abs(order_item_profit_ratio) <= 1, order_item_profit_ratio, NULL)), 0)

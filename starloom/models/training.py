@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import stack
+from starloom.reporting import logger, report
 from starloom.runtime import pin_measured
 from starloom.sources.warehouse import Warehouse
 
@@ -19,10 +21,48 @@ from starloom.sources.warehouse import Warehouse
 FIRST_SCORED_YEAR = 2025
 
 HASHED_FEATURES = 2**15
-# Later iterations only move the weights of rare values and no longer change held-out accuracy.
-ITERATIONS = 15
-CELLS_PER_TASK = 200_000
-SCORE_STEPS = 10_000
+TOLERANCE = 1e-4
+# Only a safeguard: a fit that ends here has not converged, and says so.
+MAX_ITERATIONS = 1000
+
+# A value's mean label is drawn towards the overall mean as if by so many more examples.
+PRIOR_EXAMPLES = 50
+# The share of the label's variance that a feature must explain on the validation year.
+MIN_EXPLAINED = 0.001
+
+
+def report_convergence(name: str, iterations: int) -> None:
+    """Log how many iterations a fit took, and warn if they did not suffice."""
+    report(f"{name} fit", iterations=iterations, converged=iterations < MAX_ITERATIONS)
+    if iterations >= MAX_ITERATIONS:
+        logger.warning("The %s fit stopped before it converged.", name)
+
+
+def useful_features(history: DataFrame, candidates: Iterable[str]) -> list[str]:
+    """The candidates whose values' mean labels in earlier years help to predict the last ``year``.
+
+    All are tried in one pass. Where the history is too short to tell, all are kept.
+    """
+    candidates, history = list(candidates), history.dropna(subset="label")
+    overall = history.agg(F.max("year"), F.avg("label"), F.var_pop("label"))
+    last_year, mean, variance = overall.first()
+    if not variance:
+        return candidates
+    pairs = ", ".join(f"'{name}', string({name})" for name in candidates)
+    examples = history.selectExpr(
+        f"stack({len(candidates)}, {pairs}) AS (feature, value)",
+        f"if(year < {last_year}, label - {mean}D, NULL) AS earlier",
+        f"if(year = {last_year}, label - {mean}D, NULL) AS later",
+    )
+    values = examples.groupBy("feature", "value").agg(
+        F.expr(f"sum(earlier) / (count(earlier) + {PRIOR_EXAMPLES}) AS guess"),
+        F.expr("sum(later) AS total"),
+        F.expr("count(later) AS n"),
+    )
+    gain = F.expr("sum(guess * (2 * total - n * guess)) / sum(n)")
+    gains = dict(values.groupBy("feature").agg(gain).collect())
+    useful = [name for name in candidates if gains[name] > MIN_EXPLAINED * variance]
+    return useful or candidates
 
 
 def fit_and_store(
@@ -30,16 +70,17 @@ def fit_and_store(
     name: str,
     learner: LogisticRegression | LinearRegression,
     examples: DataFrame,
-    features: Iterable[str],
+    candidates: Iterable[str],
 ) -> str:
-    """Fit ``label`` on ``features``, store the model in a new folder, and return that folder.
+    """Fit ``label`` on the ``useful_features``, store the model in a new folder, and return that.
 
     Examples with equal features and label become one weighted row, so the data is read once and
     the optimiser's iterations cost the same at any size. Hashing gives null and unseen values a
     weight of zero. Half an observation each of label 0 and 1 smooths the fit and keeps it defined
     when the history is empty or one-sided.
     """
-    features = list(features)
+    features = useful_features(examples, candidates)
+    report(f"{name} features", chosen=features)
     cells = examples.dropna(subset="label").groupBy(*features, F.expr("double(label) AS label"))
     prior = target.spark.range(0, 2, 1, 1).selectExpr("double(id) AS label", "0.5D AS weight")
     weighted, size = pin_measured(
@@ -48,12 +89,10 @@ def fit_and_store(
         examples=F.sum("weight"),
     )
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    learner.setParams(
-        weightCol="weight", regParam=1 / size["examples"], standardization=False, maxIter=ITERATIONS
-    )
-    model = Pipeline(stages=[hasher, learner]).fit(
-        weighted.coalesce(1 + size["cells"] // CELLS_PER_TASK)
-    )
+    learner.setParams(weightCol="weight", regParam=1 / size["examples"], standardization=False)
+    learner.setParams(maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    model = Pipeline(stages=[hasher, learner]).fit(weighted)
+    report_convergence(name, model.stages[-1].summary.totalIterations)
     folder = f"{target.location}/models/{name}/{uuid.uuid4().hex}"
     model.save(folder)
     return folder
@@ -70,20 +109,9 @@ def probability() -> Column:
 
 
 def classifier_quality(scored: DataFrame) -> dict:
-    """Area under the ROC curve, mean score and mean label, over the rows that have a label.
-
-    Scores are put in a fixed number of steps, so the ranking never has more rows than that.
-    """
-    step = F.expr(f"int(score * {SCORE_STEPS}) AS step")
-    steps = scored.dropna(subset="label").groupBy(step).agg(
-        F.expr("double(sum(label)) AS positives"),
-        F.expr("double(sum(1 - label)) AS negatives"),
-        F.expr("sum(score) AS scores"),
-    )
-    ranked = steps.selectExpr("*", "sum(negatives) OVER (ORDER BY step) - negatives / 2 AS beaten")
-    quality = ranked.selectExpr(
-        "try_divide(sum(positives * beaten), sum(positives) * sum(negatives)) AS auc",
-        "sum(scores) / sum(positives + negatives) AS mean_score",
-        "sum(positives) / sum(positives + negatives) AS mean_label",
-    )
-    return quality.first().asDict()
+    """Exact area under the ROC curve, mean score and mean label, over the rows with a label."""
+    labelled = scored.dropna(subset="label")
+    mean_score, mean_label = labelled.agg(F.avg("score"), F.avg("label")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    auc = None if mean_label in (None, 0, 1) else evaluator.evaluate(labelled)
+    return {"auc": auc, "mean_score": mean_score, "mean_label": mean_label}

@@ -1,16 +1,20 @@
 """Fitted models: closed forms against NumPy, learned ones by their accuracy on held-out orders."""
 
+import logging
 from collections import defaultdict
 from datetime import datetime
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.model import ORDER_TIME
 from starloom.models.clusters import CLUSTER_CENTRES, cluster_customers
-from starloom.models.delivery import score_late_deliveries
+from starloom.models.delivery import predict_shipping_days, score_late_deliveries
+from starloom.models.fraud import score_fraud
+from starloom.models.training import useful_features
 from starloom.sql_definitions import load_definition
 from starloom.staging.lines import read_staged
 from tests.helpers import assert_same_rows, for_jobs, make_extract, run_sql
@@ -75,15 +79,30 @@ def test_predicted_days_beat_the_schedule(outcome):
     assert model_error <= 0.78 * (days.scheduled_days - days.real_days).abs().mean()
 
 
-def test_outcomes_of_scored_lines_do_not_reach_the_model(spark, tiny_dir, warehouse):
+@pytest.mark.parametrize("model", [score_late_deliveries, predict_shipping_days, score_fraud])
+def test_outcomes_of_scored_rows_do_not_reach_the_model(spark, tiny_dir, warehouse, caplog, model):
     staged = read_staged(spark, tiny_dir)
+    scored_unit = Window.partitionBy("order_id" if model is score_fraud else "order_item_id")
+    is_past = F.year(F.min(ORDER_TIME).over(scored_unit)) < 2025
     outcomes = ("late_delivery_risk", "days_for_shipping_real", "delivery_status", "order_status")
-    blinded = staged.withColumns({c: F.when(F.year(ORDER_TIME) < 2025, F.col(c)) for c in outcomes})
-    seen, unseen = (
-        dict(score_late_deliveries(warehouse, lines).select("order_item_id", "score").collect())
-        for lines in (staged, blinded)
+    blinded = staged.withColumns({name: F.when(is_past, F.col(name)) for name in outcomes})
+    with caplog.at_level(logging.INFO, "starloom"):
+        seen, unseen = (
+            {row[0]: row[-1] for row in model(warehouse, lines).collect()}
+            for lines in (staged, blinded)
+        )
+    assert seen == pytest.approx(unseen, abs=1e-6) and caplog.text.count("converged=True") == 2
+
+
+def test_features_are_chosen_by_how_they_predict_the_last_year(spark):
+    history = spark.range(4000).selectExpr(
+        "2021 + id div 1000 AS year",
+        "id % 2 AS label",
+        "id % 4 AS telling",
+        "id % 7 AS noise",
+        "if(id < 3000, id, id + 1) % 2 AS outdated",
     )
-    assert seen == pytest.approx(unseen, abs=1e-6)
+    assert useful_features(history, ["noise", "telling", "outdated"]) == ["telling"]
 
 
 def test_a_one_sided_history_still_gives_scores(spark, warehouse):
