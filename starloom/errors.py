@@ -3,3 +3,7 @@
 
 class DataQualityError(RuntimeError):
     """A blocking check failed; the table that it guards was not published."""
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed a table while this one was writing it; nothing was overwritten."""

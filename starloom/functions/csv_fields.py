@@ -15,10 +15,18 @@ _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf"\G((?:{_QUOTED})?+[^,]*+),"
 _QUOTED_SECTION = rf"(?<![^,]){_QUOTED}"
 _SPACE = r"[\s\x1c-\x1f\x85\xa0]+"
-_TIMESTAMP = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?):(\d\d)\z"
 _ZERO_FRACTION = r"\.0*\z"
 _REAL_NUMBER = r"(?i)\A\s*[-+]?((\d+\.?\d*|\.\d+)(e[-+]?\d+)?|inf|infinity)\s*\z"
 
+_SLASHED_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?):(\d\d)\z"
+# The ways to write a time, in order of preference: a pattern, and its parts in ISO order.
+DATE_FORMATS = {
+    "month_first": (_SLASHED_TIME, "$3-$1-$2 $4:$5"),
+    "day_first": (_SLASHED_TIME, "$3-$2-$1 $4:$5"),
+    "iso": (r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d)?)?\z", "$0"),
+}
+DEFAULT_DATE_FORMAT = "month_first"
+
 
 def _unquoted(field: str) -> str:
     pattern = literal(rf"\A{_QUOTED}")
@@ -63,15 +71,16 @@ def null_if_missing(field: str) -> str:
     return f"if({field} IN ({', '.join(map(literal, NULL_WORDS))}), NULL, {field})"
 
 
-def typed(field: str, kind: str) -> str:
+def typed(field: str, kind: str, date_format: str = DEFAULT_DATE_FORMAT) -> str:
     """The field as a value of a SQL type, or null if it cannot be read as one.
 
-    Timestamps are written month/day/year hour:minute. Whole numbers may end in ``.0``, as they do
+    Timestamps are written in one of ``DATE_FORMATS``. Whole numbers may end in ``.0``, as they do
     when a spreadsheet has passed them through a floating-point column.
     """
     if kind == "timestamp_ntz":
-        reordered = f"regexp_replace({field}, {literal(_TIMESTAMP)}, '$3-$1-$2 $4:$5')"
-        readable = f"if({field} RLIKE {literal(_TIMESTAMP)}, {reordered}, NULL)"
+        pattern, iso_order = map(literal, DATE_FORMATS[date_format])
+        reordered = f"regexp_replace({field}, {pattern}, {iso_order})"
+        readable = f"if({field} RLIKE {pattern}, {reordered}, NULL)"
     elif kind == "double":
         readable = f"if({field} RLIKE {literal(_REAL_NUMBER)}, {field}, NULL)"
     elif kind in ("int", "bigint"):

@@ -1,11 +1,13 @@
 """Inserts that skip keys already stored, so that a load can be repeated safely."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.text import identifier
 from starloom.operators.dedup import keep_first
-from starloom.operators.joins import absent_from
+from starloom.operators.joins import narrowed_to
 from starloom.reporting import report
-from starloom.runtime import concurrently
+from starloom.runtime import concurrently, pin
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.star.facts import fact_value
@@ -21,10 +23,18 @@ def keyless_rows_of(table: Table) -> Table:
     return Table("audit", f"{table.name}_keyless")
 
 
+def line_hash(lines: DataFrame) -> Column:
+    """A hash of a line's contents, which tells apart lines of two extracts at one position."""
+    return F.xxhash64(F.to_json(F.struct(*map(identifier, sorted(lines.columns)))))
+
+
 def quarantine_once(target: Warehouse, table: Table, rows: DataFrame, position: str) -> int:
     """Add the rows that a quarantine table does not hold from an earlier attempt."""
+    rows = rows.withColumn("line_hash", line_hash(rows))
     if target.exists(table):
-        rows = absent_from(rows, target.read(table), position)
+        rows = pin(rows)
+        held = narrowed_to(target.read(table), rows, position)
+        rows = rows.join(held, [position, "line_hash"], "left_anti")
     return target.append(table, rows)
 
 

@@ -144,11 +144,15 @@ class Dimension:
     lookup_key: tuple[str, ...]
 
 
-DATE = Dimension(Table("warehouse", "dim_date"), "date_id", ("date_id",))
-GEOGRAPHY = Dimension(Table("warehouse", "dim_geography"), "geography_id", PLACE_KEY)
-SHIPPING = Dimension(Table("warehouse", "dim_shipping"), "shipping_id", SHIPPING_KEY)
-CUSTOMER = Dimension(Table("warehouse", "dim_customer"), "customer_sk", ("customer_id",))
-PRODUCT = Dimension(Table("warehouse", "dim_product"), "product_sk", ("product_id",))
+def _dimension(name: str, key: str, lookup_key: tuple[str, ...]) -> Dimension:
+    return Dimension(Table("warehouse", name, maxima=(key,)), key, lookup_key)
+
+
+DATE = _dimension("dim_date", "date_id", ("date_id",))
+GEOGRAPHY = _dimension("dim_geography", "geography_id", PLACE_KEY)
+SHIPPING = _dimension("dim_shipping", "shipping_id", SHIPPING_KEY)
+CUSTOMER = _dimension("dim_customer", "customer_sk", ("customer_id",))
+PRODUCT = _dimension("dim_product", "product_sk", ("product_id",))
 
 # In the order of the fact table's key columns.
 DIMENSIONS = (CUSTOMER, PRODUCT, DATE, GEOGRAPHY, SHIPPING)
@@ -157,15 +161,21 @@ LOOKUP_DIMENSIONS = (CUSTOMER, PRODUCT, GEOGRAPHY, SHIPPING)
 
 STAGED_ORDERS = Table("staging", "stg_orders")
 FACT_ORDERS = Table(
-    "warehouse", "fact_orders", partition="date_id div 10000", cluster=("date_id", "product_sk")
+    "warehouse",
+    "fact_orders",
+    partition="date_id div 100",
+    cluster=("date_id", "product_sk"),
+    gather_by="date_id div 100",
+    maxima=tuple(dimension.key for dimension in LOOKUP_DIMENSIONS),
 )
 DELIVERY_MART = Table("marts", "mart_delivery_performance")
 PRODUCT_MART = Table("marts", "mart_product_profitability")
 MONTHLY_MART = Table("marts", "mart_monthly_revenue")
 CORE_MARTS = (DELIVERY_MART, PRODUCT_MART, MONTHLY_MART)
 
+STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACT_ORDERS)
 # What a full load writes, each table after those it is built from.
-CORE_TABLES = (STAGED_ORDERS, *(d.table for d in DIMENSIONS), FACT_ORDERS, *CORE_MARTS)
+CORE_TABLES = (STAGED_ORDERS, *STAR_TABLES, *CORE_MARTS)
 LAYERS = ("staging", "warehouse", "marts")
 
 # The audit layer records what loads did and refused. A reset spares it.

@@ -10,6 +10,8 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from starloom.runtime import shuffle_partitions
 # A hot key is cut into this many parts for each partition that it would fill.
 SALTS_PER_PARTITION = 8
 
+# A batch's keys are covered by so many ranges, chosen among so many equal steps of their span.
+KEY_RANGES = 32
+_RANGE_STEPS = 4096
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -149,18 +155,29 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot: dict[int, int], spread_by
     return salted.join(table.hint("merge"), [*lookup.on, "_salt"], lookup.how).drop("_salt")
 
 
+def _covering_ranges(keys: DataFrame, least: int, greatest: int) -> list[tuple[int, int]]:
+    """A few ranges that hold all ``_wanted`` keys and leave out the widest gaps between them."""
+    step = F.expr(f"_wanted div {(greatest - least) // _RANGE_STEPS + 1}")
+    steps = keys.dropna().groupBy(step).agg(F.min("_wanted"), F.max("_wanted")).collect()
+    gaps = [(before[2], after[1]) for before, after in pairwise(sorted(steps))]
+    widest = sorted(nlargest(KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [least, *chain.from_iterable(widest), greatest]
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A part of ``stored`` that includes every row whose key occurs in ``batch``.
+    """The rows of ``stored`` whose bigint key, which may be null, occurs in ``batch``.
 
-    When the batch's keys can be broadcast, the stored table is filtered as it is scanned, and a
-    join that follows shuffles the batch's worth of rows rather than the whole history.
+    The ranges of the batch's keys go into the scan, where Parquet statistics skip the rest of a
+    table that is clustered by the key. ``batch`` is read three times, so it should be stored.
     """
     keys = batch.select(F.col(key).alias("_wanted"))
-    if not fits_broadcast(keys):
-        return stored
-    return stored.join(F.broadcast(keys), F.expr(f"{key} <=> _wanted"), "left_semi")
-
-
-def absent_from(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch with unique keys that a stored table does not hold yet."""
-    return batch.join(narrowed_to(stored.select(key), batch, key), key, "left_anti")
+    count, filled, least, greatest = keys.selectExpr(
+        "count(*)", "count(_wanted)", "min(_wanted)", "max(_wanted)"
+    ).first()
+    ranges = _covering_ranges(keys, least, greatest) if filled else []
+    conditions = [f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges]
+    conditions.append(f"{key} IS NULL" if filled < count else "false")
+    keys = F.broadcast(keys) if fits_broadcast(keys, 8 * count) else keys.distinct().hint("merge")
+    in_range = stored.where(" OR ".join(conditions))
+    return in_range.join(keys, F.expr(f"{key} <=> _wanted"), "left_semi")

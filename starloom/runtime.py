@@ -29,6 +29,7 @@ def build_session(app_name: str = "starloom", settings: dict | None = None) -> S
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
@@ -73,6 +74,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def write_single_file(rows: DataFrame, location: str) -> None:
+    """Write a summary as one Parquet file in its own order, over any file of that name."""
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'file')}/rows"
+    rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(folder)
+    scratch, pattern = _locate(spark, f"{folder}/part-*")
+    (part,) = scratch.globStatus(pattern)
+    file_system, path = _locate(spark, location)
+    streams = scratch.open(part.getPath()), file_system.create(path)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, spark._jsc.hadoopConfiguration())
+
+
 @contextmanager
 def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
     """Keep operators on wide rows out of whole-stage code generation while a write runs.
@@ -143,11 +156,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate, which goes by compressed file sizes and runs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps side by side, so that small jobs do not leave the cluster idle.
 

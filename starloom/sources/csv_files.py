@@ -2,23 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from starloom.operators.joins import lookup
-from starloom.runtime import pin
+from starloom.functions.csv_fields import DEFAULT_DATE_FORMAT
+
+# In place of a date format: read each file's dates in the format that its values suggest.
+INFER_DATE_FORMAT = "infer"
 
 
 @dataclass(frozen=True)
 class CsvFolder:
     """Ordinary CSV files, delivered in the order of their paths.
 
-    ``line_id`` is the line's number in its file. Large files are read in parallel splits.
+    Large files are read in parallel splits, so a scan cannot number their lines. ``line_id`` is the
+    split's start and a ``place`` that counts up within it, and may differ from scan to scan.
     """
 
     path: str
+    date_format: str = DEFAULT_DATE_FORMAT
 
+    has_line_numbers = False
     # The provenance columns of a parsed record that put it in delivery order.
     delivery_order = ("_source_file", "_source_line")
 
@@ -31,19 +35,9 @@ class CsvFolder:
         )
 
     def lines(self, scanned: DataFrame) -> DataFrame:
-        """Number the scanned lines: the place in their split plus the lines of earlier splits."""
-        placed = pin(scanned.withColumn("place", F.monotonically_increasing_id()))
-        split = ["file_name", "split_start"]
-        sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("end"))
-        last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-        shifts = sizes.select(*split, (last_line - F.col("end")).alias("shift"))
-        return lookup(placed, shifts, split, "place").selectExpr(
-            "place + shift AS line_id", "file_name", "raw_line"
-        )
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every line that is in the folder now."""
-        return self.lines(self.scan(spark.read))
+        """The scanned lines as ``line_id``, ``file_name`` and ``raw_line``."""
+        line_id = "struct(split_start, monotonically_increasing_id() AS place) AS line_id"
+        return scanned.selectExpr(line_id, "file_name", "raw_line")
 
 
 class NumberedCsvFolder(CsvFolder):
@@ -53,6 +47,7 @@ class NumberedCsvFolder(CsvFolder):
     delivery order survives even where files were received at the same time.
     """
 
+    has_line_numbers = True
     delivery_order = ("_source_line",)
 
     def land(self, lines: DataFrame) -> None:

@@ -3,25 +3,30 @@
 Readers use a view such as ``warehouse.dim_customer``. Behind it stands a managed Parquet table
 partitioned by load. A change writes a new load that the view does not show yet, audits it, and
 then redefines the view. That last statement is the only visible one, so a job that stops at any
-point leaves the previous contents readable. Superseded data stays until the table's next change,
-which lets running queries finish. Each table has one writer at a time.
+point leaves the previous contents readable. A change is refused if another was published while it
+ran. Superseded data stays for a set time, which lets running queries finish.
 
 Files belong to the catalog: they go away through ``DROP TABLE`` and ``DROP PARTITION`` only.
 """
 
 import atexit
+import copy
 import json
 import re
 import time
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+from itertools import groupby
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.errors import ConcurrentChangeError
 from starloom.functions.text import identifier, literal
 from starloom.reporting import report
 from starloom.runtime import absolute_path, observed, scratch_folder, tuned_for_wide_rows
@@ -31,11 +36,17 @@ Audit = Callable[[DataFrame], object]
 # The partition of rows whose partition expression is null.
 NULL_PARTITION = "none"
 
+RETENTION = timedelta(hours=1)
+# From this many loads on, an append first merges the latest ones.
+MERGE_AT_LOADS = 8
+
 _LAYERS = ("staging", "warehouse", "marts", "audit", "state")
 
 # The partition columns of the managed tables, which the views hide.
 _LOAD = "starloom_load"
 _PART = "starloom_part"
+# A managed table is named after its view and the number of its first load.
+_STORAGE_SUFFIX = "__[0-9a-f]{12}"
 
 
 @dataclass(frozen=True)
@@ -45,7 +56,11 @@ class Table:
     ``partition`` is a SQL expression whose values split the files into folders that can be read
     and replaced separately. ``cluster`` names the columns that order the rows inside each file,
     so that Parquet statistics can skip most of it. ``gather_by`` is a SQL expression on which rows
-    are shuffled together first, for fewer and narrower files. Readers see none of this.
+    are shuffled together first, for fewer and narrower files. The greatest values of the columns
+    in ``maxima`` are noted as they are written. Readers see none of this.
+
+    ``latest`` is a SQL window such as ``PARTITION BY id ORDER BY version DESC``. Readers then see
+    only the first row of each key, so an upsert just appends the rows that changed.
     """
 
     layer: str
@@ -53,6 +68,8 @@ class Table:
     partition: str | None = None
     cluster: tuple[str, ...] = ()
     gather_by: str | None = None
+    maxima: tuple[str, ...] = ()
+    latest: str | None = None
 
     def partition_value(self) -> Column:
         """The partition that a row belongs to, as text."""
@@ -63,32 +80,53 @@ class Table:
 class Publication:
     """What a view shows. It is recorded in the view's own text, so both change together.
 
-    The view shows the managed table ``storage`` up to ``load``. That load wrote ``rows`` rows under
-    its writer's ``tag``, and retired the earlier contents of the ``replaced`` partitions.
+    The view shows those ``loads`` of the managed table ``storage``, which had ``sizes`` rows. A
+    partition in ``since`` counts only from that load on. The last writer left its ``tag``. Loads
+    are numbered by the clock, in milliseconds like ``published_at``. Once the ``earlier`` version
+    is old enough, whatever it no longer showed can go.
     """
 
     storage: str
     partition: str | None
-    load: int
-    rows: int
-    tag: str | None
-    replaced: list[str] = field(default_factory=list)
-
-    def visible(self) -> str:
-        """The condition on partition columns that selects the published rows."""
-        if not self.replaced:
-            return f"{_LOAD} <= {self.load}"
-        return f"{_LOAD} = {self.load} OR ({_LOAD} < {self.load} AND NOT {_among(self.replaced)})"
+    latest: str | None = None
+    loads: list[int] = field(default_factory=list)
+    sizes: list[int] = field(default_factory=list)
+    since: dict[str, int] = field(default_factory=dict)
+    maxima: dict[str, int] = field(default_factory=dict)
+    tag: str | None = None
+    published_at: int = 0
+    earlier: dict | None = None
+
+    @property
+    def rows(self) -> int:
+        """The number of rows that the last change wrote."""
+        return self.sizes[-1]
+
+    def query(self, condition: str = "true", columns: str = "") -> str:
+        """SQL for the published rows whose folder meets a condition, with any further columns."""
+        shown = [condition, f"{_LOAD} IN ({', '.join(map(str, self.loads))})"]
+        for load, partitions in groupby(sorted(self.since, key=self.since.get), self.since.get):
+            shown.append(f"({_LOAD} >= {load} OR NOT {_among(partitions)})")
+        rows = f"{self.storage} WHERE {' AND '.join(shown)}"
+        hidden = f"{_LOAD}, {_PART}" if self.partition else _LOAD
+        if self.latest:
+            ranked = f"SELECT *, row_number() OVER ({self.latest}) AS _rank FROM {rows}"
+            rows, hidden = f"({ranked}) WHERE _rank = 1", f"{hidden}, _rank"
+        return f"SELECT * EXCEPT ({hidden}){columns} FROM {rows}"
 
     def shows(self, folder: dict[str, str]) -> bool:
-        """The same condition, for the partition values of one folder."""
+        """Whether the folder with these partition values is published."""
         load = int(folder[_LOAD])
-        return load == self.load or (load < self.load and folder.get(_PART) not in self.replaced)
+        return load in self.loads and load >= self.since.get(folder.get(_PART), 0)
 
 
-def _storage_pattern(table: Table) -> str:
-    """A regular expression for the names of the managed tables behind a view."""
-    return f"{table.name}__[0-9a-f]{{12}}"
+def _now() -> int:
+    return time.time_ns() // 1_000_000
+
+
+def _next_load(current: Publication | None) -> int:
+    """The clock keeps a retry from reusing the folder of a load that stopped halfway."""
+    return max(_now(), current.loads[-1] + 1 if current else 0)
 
 
 def _among(partitions: Iterable[str]) -> str:
@@ -100,12 +138,18 @@ class Warehouse:
     """One database per layer, such as ``staging`` or ``marts``, all stored under one folder.
 
     ``prefix`` is put before each database name, so that one catalog can hold several warehouses.
+    Superseded data is kept for at least ``retention``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, location: str, prefix: str = "", retention: timedelta = RETENTION
+    ):
         self.spark = spark
         self.location = absolute_path(spark, location)
         self.prefix = prefix
+        self.retention = retention
+        # Within `together`: for each view, its table, its published version and its coming one.
+        self._drafts: dict[str, tuple[Table, Publication | None, Publication]] | None = None
         # Tables are found by name, so a mistaken folder would change another warehouse's tables.
         for layer in filter(self._has_layer, _LAYERS):
             folder = unquote(spark.catalog.getDatabase(self.database(layer)).locationUri)
@@ -139,12 +183,12 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been published."""
-        return self.spark.catalog.tableExists(self.view(table))
+        return bool(self._draft(table)) or self.spark.catalog.tableExists(self.view(table))
 
     def publication(self, table: Table) -> Publication | None:
         """The record of the table's last change, or None if it has not been published."""
-        if not self.exists(table):
-            return None
+        if self._draft(table) or not self.exists(table):
+            return self._draft(table)
         (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.view(table)} AS JSON").collect()
         record = json.loads(described[0])["view_text"].split("/* ", 1)[1].split(" */", 1)[0]
         return Publication(**json.loads(unquote(record)))
@@ -154,9 +198,15 @@ class Warehouse:
         current = self.publication(table)
         return current is not None and current.tag == tag
 
+    def greatest(self, table: Table, column: str) -> int | None:
+        """The greatest value written to one of the table's ``maxima``, without reading any row."""
+        current = self.publication(table)
+        return current.maxima.get(column) if current else None
+
     def read(self, table: Table) -> DataFrame:
-        """The table as it is now; its next change does not alter the returned DataFrame."""
-        return self.spark.table(self.view(table))
+        """The table as it is now; later changes do not alter the returned DataFrame."""
+        draft = self._draft(table)
+        return self.spark.sql(draft.query()) if draft else self.spark.table(self.view(table))
 
     def partitions(self, table: Table) -> set[str]:
         """The partitions that hold rows, as the catalog lists them."""
@@ -168,13 +218,12 @@ class Warehouse:
         current = self.publication(table)
         if current.partition != table.partition:
             return self.read(table).where(table.partition_value().isin(partitions))
-        return self._stored(current.storage, f"({current.visible()}) AND {_among(partitions)}")
+        return self.spark.sql(current.query(_among(partitions)))
 
     def read_marking_last_load(self, table: Table, flag: str) -> DataFrame:
         """The table with a column that is true for the rows that its last change wrote."""
         current = self.publication(table)
-        rows = self.spark.table(current.storage).where(current.visible())
-        return rows.withColumn(flag, F.expr(f"{_LOAD} = {current.load}")).drop(_LOAD, _PART)
+        return self.spark.sql(current.query(columns=f", {_LOAD} = {current.loads[-1]} AS {flag}"))
 
     def replace(
         self, table: Table, rows: DataFrame, audit: Audit | None = None, tag: str | None = None
@@ -183,17 +232,7 @@ class Warehouse:
 
         ``audit`` is given the stored rows before anyone can see them, and raises to reject them.
         """
-        self.create_layer(table.layer)
-        self._drop_hidden(table, self.publication(table))
-        storage = f"{self.view(table)}__{uuid.uuid4().hex[:12]}"
-        folders = f"{_LOAD} BIGINT, {_PART} STRING" if table.partition else f"{_LOAD} BIGINT"
-        self.spark.sql(
-            f"CREATE TABLE {storage} ({rows.schema.toNullable().toDDL()}) "
-            f"USING parquet PARTITIONED BY ({folders})"
-        )
-        count = self._write(table, storage, rows, load=0)
-        self._publish(table, Publication(storage, table.partition, 0, count, tag), audit)
-        return count
+        return self._replace(table, self.publication(table), rows, audit, tag).rows
 
     def append(
         self,
@@ -205,37 +244,61 @@ class Warehouse:
     ) -> int:
         """Add rows, retiring the partitions in ``replacing`` at the same moment.
 
-        Other stored files stay untouched, unless the table has to take on a new layout. An absent
-        table is created and new columns are added. Returns the number of rows written.
+        Other stored files stay untouched, unless the table has to take on a new layout or many
+        small loads have piled up. An absent table is created and new columns are added. Returns the
+        number of rows written.
         """
-        current, replacing = self.publication(table), sorted(replacing)
+        current = self.publication(table)
         if current is None:
-            return self.replace(table, rows, audit, tag)
-        self._drop_hidden(table, current)
+            return self._replace(table, None, rows, audit, tag).rows
         if current.partition != table.partition:
-            self.compact(table)
-            current = self.publication(table)
-        # The clock keeps a retry from reusing the folder of a load that stopped halfway.
-        load = max(current.load + 1, time.time_ns() // 1_000_000)
-        count = self._write(table, current.storage, self._aligned(current.storage, rows), load)
-        published = Publication(current.storage, table.partition, load, count, tag, replacing)
-        self._publish(table, published, audit)
-        return count
-
-    def compact(self, table: Table) -> None:
+            current = self.compact(table)
+        current = self._merge_latest_loads(table, current)
+        load = _next_load(current)
+        kept = replace(current, since=current.since | dict.fromkeys(replacing, load), tag=tag)
+        change = self._write(table, kept, self._aligned(current.storage, rows), load)
+        return self._publish(table, current, change, audit).rows
+
+    def compact(self, table: Table) -> Publication:
         """Rewrite the table as one load in its declared layout, merging many appends' files."""
-        self.replace(table, self.read(table), tag=self.publication(table).tag)
+        current = self.publication(table)
+        return self._replace(table, current, self.spark.sql(current.query()), None, current.tag)
 
     def store(self, table: Table, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Replace the table and read it back."""
         self.replace(table, rows, audit)
         return self.read(table)
 
+    @contextmanager
+    def together(self) -> Iterator["Warehouse"]:
+        """Hold back all changes made through the yielded warehouse, which alone sees them.
+
+        If the block raises, none is published. Otherwise the views switch one after the other, in
+        the order in which their tables were first changed.
+        """
+        if self._drafts is not None:
+            yield self
+            return
+        drafting = copy.copy(self)
+        drafting._drafts = drafts = {}
+        yield drafting
+        drafting._drafts = None
+        for table, base, _ in drafts.values():
+            self._require_unchanged(table, base)
+        for table, base, change in drafts.values():
+            self._publish(table, base, change, None)
+
     def drop(self, table: Table) -> None:
         """Drop the table with all of its loads; an absent or half-dropped table is fine."""
         if self.exists(table):
             self.spark.sql(f"DROP VIEW {self.view(table)}")
-        self._drop_hidden(table, None)
+        for storage in self._storages(table):
+            self.spark.sql(f"DROP TABLE {storage}")
+
+    def tables(self, layer: str) -> list[Table]:
+        """The tables of a layer that have stored data, published or not, without their layouts."""
+        storages = self.catalog_entries(layer, f"*{_STORAGE_SUFFIX}")
+        return [Table(layer, name) for name in sorted({s.rpartition("__")[0] for s in storages})]
 
     def catalog_entries(self, layer: str, pattern: str = "*") -> list[str]:
         """Names of the views and tables in a layer."""
@@ -244,19 +307,62 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW TABLES IN {self.database(layer)} LIKE {literal(pattern)}")
         return [row.tableName for row in listed.collect() if not row.isTemporary]
 
+    def catalog_names(self, table: Table) -> list[str]:
+        """Those entries of its layer that make up a table."""
+        return self.catalog_entries(table.layer, f"{table.name}({_STORAGE_SUFFIX})?")
+
     def data_files(self, table: Table) -> list[str]:
         """The table's files in its layer's folder, whether or not the catalog knows them."""
         if not self._has_layer(table.layer):
             return []
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load(f"{self.location}/{table.layer}").inputFiles()
-        return [file for file in files if re.search(f"/{_storage_pattern(table)}/", file)]
+        return [file for file in files if re.search(f"/{table.name}{_STORAGE_SUFFIX}/", file)]
 
     def _has_layer(self, layer: str) -> bool:
         return self.spark.catalog.databaseExists(self.database(layer))
 
-    def _stored(self, storage: str, condition: str) -> DataFrame:
-        return self.spark.table(storage).where(condition).drop(_LOAD, _PART)
+    def _draft(self, table: Table) -> Publication | None:
+        drafted = (self._drafts or {}).get(self.view(table))
+        return drafted and drafted[-1]
+
+    def _storages(self, table: Table) -> list[str]:
+        names = self.catalog_entries(table.layer, table.name + _STORAGE_SUFFIX)
+        return [f"{self.database(table.layer)}.{name}" for name in names]
+
+    def _replace(
+        self,
+        table: Table,
+        current: Publication | None,
+        rows: DataFrame,
+        audit: Audit | None,
+        tag: str | None,
+    ) -> Publication:
+        self.create_layer(table.layer)
+        load = _next_load(current)
+        storage = f"{self.view(table)}__{load:012x}"
+        folders = f"{_LOAD} BIGINT, {_PART} STRING" if table.partition else f"{_LOAD} BIGINT"
+        self.spark.sql(
+            f"CREATE TABLE {storage} ({rows.schema.toNullable().toDDL()}) "
+            f"USING parquet PARTITIONED BY ({folders})"
+        )
+        change = self._write(table, Publication(storage, table.partition, tag=tag), rows, load)
+        return self._publish(table, current, change, audit)
+
+    def _merge_latest_loads(self, table: Table, current: Publication) -> Publication:
+        """Merge from the oldest load that is no larger than all later ones together.
+
+        A row is thus rewritten a logarithmic number of times, and as few loads stay.
+        """
+        sizes = current.sizes
+        outgrown = [at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :])]
+        if len(sizes) < MERGE_AT_LOADS or not outgrown:
+            return current
+        first = outgrown[0]
+        rows = self.spark.sql(current.query(f"{_LOAD} >= {current.loads[first]}"))
+        kept = replace(current, loads=current.loads[:first], sizes=sizes[:first])
+        merged = self._write(table, kept, rows, _next_load(current))
+        return self._publish(table, current, merged, None)
 
     def _aligned(self, storage: str, rows: DataFrame) -> DataFrame:
         """Give the stored table any new columns of ``rows``, and ``rows`` the stored order."""
@@ -264,9 +370,11 @@ class Warehouse:
         added = StructType([column for column in rows.schema if column.name not in known])
         if added.names:
             self.spark.sql(f"ALTER TABLE {storage} ADD COLUMNS ({added.toNullable().toDDL()})")
-        return self._stored(storage, "false").unionByName(rows, allowMissingColumns=True)
+        no_rows = self.spark.table(storage).where("false").drop(_LOAD, _PART)
+        return no_rows.unionByName(rows, allowMissingColumns=True)
 
-    def _write(self, table: Table, storage: str, rows: DataFrame, load: int) -> int:
+    def _write(self, table: Table, kept: Publication, rows: DataFrame, load: int) -> Publication:
+        """Write a hidden load, and return the version that would show it after what is kept."""
         if table.gather_by:
             # Rebalancing splits an oversized group over many tasks and merges tiny ones.
             gathered = rows.withColumn("_group", F.expr(table.gather_by))
@@ -274,24 +382,44 @@ class Warehouse:
         if table.partition:
             rows = rows.withColumn(_PART, table.partition_value())
             rows = rows.sortWithinPartitions(_PART, *table.cluster)
-        rows, written = observed(rows, count=F.count("*"))
+        elif table.cluster:
+            rows = rows.sortWithinPartitions(*table.cluster)
+        noted = {column: F.max(column) for column in table.maxima if column in rows.columns}
+        rows, written = observed(rows, _count=F.count("*"), **noted)
         folders = f"{_LOAD} = {load}, {_PART}" if table.partition else f"{_LOAD} = {load}"
         with tuned_for_wide_rows(rows.sparkSession):
-            insert = f"INSERT INTO {storage} PARTITION ({folders}) TABLE {{rows}}"
+            insert = f"INSERT INTO {kept.storage} PARTITION ({folders}) TABLE {{rows}}"
             rows.sparkSession.sql(insert, rows=rows)
-        return written.get["count"]
+        found = {name: value for name, value in written.get.items() if value is not None}
+        return replace(
+            kept,
+            latest=table.latest,
+            loads=[*kept.loads, load],
+            sizes=[*kept.sizes, found.pop("_count")],
+            maxima=kept.maxima | {c: max(top, kept.maxima.get(c, top)) for c, top in found.items()},
+        )
 
-    def _publish(self, table: Table, change: Publication, audit: Audit | None) -> None:
+    def _require_unchanged(self, table: Table, base: Publication | None) -> None:
+        if self.publication(table) != base:
+            raise ConcurrentChangeError(f"Another job has changed {self.view(table)} meanwhile.")
+
+    def _publish(
+        self, table: Table, base: Publication | None, change: Publication, audit: Audit | None
+    ) -> Publication:
         if audit:
-            audit(self._stored(change.storage, change.visible()))
+            audit(self.spark.sql(change.query()))
+        view = self.view(table)
+        if self._drafts is not None:
+            self._drafts[view] = table, self._drafts.get(view, (table, base))[1], change
+            return change
+        earlier = self._drop_expired(table, base) if base else None
+        change = replace(change, published_at=_now(), earlier=earlier)
         record = quote(json.dumps(asdict(change)), safe=' {}[]":,')
-        hidden = f"{_LOAD}, {_PART}" if change.partition else _LOAD
-        self.spark.sql(
-            f"{'ALTER' if self.exists(table) else 'CREATE'} VIEW {self.view(table)} AS "
-            f"SELECT /* {record} */ * EXCEPT ({hidden}) FROM {change.storage} "
-            f"WHERE {change.visible()}"
-        )
+        query = change.query().replace("SELECT", f"SELECT /* {record} */", 1)
+        self._require_unchanged(table, base)
+        self.spark.sql(f"{'ALTER' if base else 'CREATE'} VIEW {view} AS {query}")
         report(f"{table.layer}.{table.name}", rows_written=change.rows)
+        return change
 
     def _folders(self, current: Publication) -> list[dict[str, str]]:
         """The values of the partition columns for each folder of the storage table."""
@@ -299,18 +427,26 @@ class Warehouse:
         steps = ([step.split("=") for step in path.split("/")] for (path,) in paths)
         return [{column: unquote(value) for column, value in folder} for folder in steps]
 
-    def _drop_hidden(self, table: Table, current: Publication | None) -> None:
-        """Drop what the view does not show: superseded loads and those of stopped jobs."""
-        for name in self.catalog_entries(table.layer, _storage_pattern(table)):
-            storage = f"{self.database(table.layer)}.{name}"
-            if current is None or storage != current.storage:
+    def _drop_expired(self, table: Table, current: Publication) -> dict | None:
+        """Drop what has been hidden for the retention time; returns the version to wait for next.
+
+        Folders are listed about once in that time, however often the table changes. Loads that were
+        begun later are spared, since their writers may still be at work.
+        """
+        deadline = _now() - self.retention / timedelta(milliseconds=1)
+        waiting = asdict(replace(current, earlier=None))
+        is_settled = current.published_at <= deadline
+        settled = current if is_settled else Publication(**(current.earlier or waiting))
+        if settled.published_at > deadline:
+            return asdict(settled)
+        for storage in self._storages(table):
+            if storage != settled.storage and int(storage[-12:], 16) < settled.loads[-1]:
                 self.spark.sql(f"DROP TABLE {storage}")
-        if current is None:
-            return
-        for folder in self._folders(current):
-            if not current.shows(folder):
+        for folder in self._folders(settled):
+            if int(folder[_LOAD]) < settled.loads[-1] and not settled.shows(folder):
                 spec = ", ".join(f"{name} = {literal(value)}" for name, value in folder.items())
-                self.spark.sql(f"ALTER TABLE {current.storage} DROP PARTITION ({spec})")
+                self.spark.sql(f"ALTER TABLE {settled.storage} DROP PARTITION ({spec})")
+        return None if is_settled else waiting
 
     def _unregister(self) -> None:
         """Take a scratch warehouse out of a metastore that outlives the application."""

@@ -116,12 +116,8 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sender who changes the date format shows up here as one file full of unreadable values.
     """
-    files = OrderFiles.from_archive(spark, data_dir)
-    records = files.classified([ORDER_TIME, SHIPPING_TIME]).where(IS_ACCEPTED)
-    dates = records.selectExpr(
-        "file_name",
-        f"stack(2, '{ORDER_TIME}', values[0], '{SHIPPING_TIME}', values[1]) AS (column_name, text)",
-    ).withColumn("time", F.expr(csv_fields.typed("text", "timestamp_ntz")))
+    dates = OrderFiles.from_archive(spark, data_dir).date_texts()
+    dates = dates.withColumn("time", F.expr(csv_fields.typed("text", "timestamp_ntz")))
     return dates.groupBy("file_name", "column_name").agg(
         F.expr("count(time) AS parsed"),
         F.expr("count(*) - count(text) AS missing"),
@@ -129,3 +125,11 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(time) AS earliest"),
         F.expr("max(time) AS latest"),
     )
+
+
+def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how each raw file writes its dates, so that none loads with every date null.
+
+    A ``CsvFolder`` with the date format ``infer`` is staged under the formats chosen here.
+    """
+    return OrderFiles.from_archive(spark, data_dir).date_formats()

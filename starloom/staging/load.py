@@ -7,11 +7,18 @@ from starloom.errors import DataQualityError
 from starloom.model import LAYERS, ORDER_TIME, REJECTED_RECORDS, SHIPPING_TIME, STAGED_ORDERS
 from starloom.operators.dedup import keep_last
 from starloom.reporting import report
-from starloom.runtime import concurrently, pin_columnar, scratch_folder
+from starloom.runtime import concurrently, scratch_folder
 from starloom.sources.csv_files import CsvFolder, NumberedCsvFolder
 from starloom.sources.tables import read_archived_lines
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.records import IS_ACCEPTED, IS_REJECTED, OrderFiles, accepted, rejected
+from starloom.staging.records import (
+    IS_ACCEPTED,
+    IS_REJECTED,
+    OrderFiles,
+    accepted,
+    parse_folder,
+    rejected,
+)
 
 
 def load_metrics(records: DataFrame, file_count: int) -> DataFrame:
@@ -40,12 +47,10 @@ def load_staging(folder: CsvFolder, target: Warehouse, tag: str | None = None) -
     """
     for layer in LAYERS:
         target.create_layer(layer)
-    files = OrderFiles(folder.read(target.spark))
-    files.require_distinct_names()
-    records = pin_columnar(files.records())
+    file_count, records = parse_folder(folder, folder.scan(target.spark.read))
     figures, _ = concurrently(
         target.spark,
-        lambda: load_metrics(records, files.file_count).first().asDict(),
+        lambda: load_metrics(records, file_count).first().asDict(),
         lambda: target.replace(REJECTED_RECORDS, rejected(records)),
     )
     report("staging load", **figures)

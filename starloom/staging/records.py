@@ -2,22 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.errors import DataQualityError
 from starloom.functions import csv_fields
 from starloom.functions.text import identifier, literal
-from starloom.model import ORDER_COLUMNS, UNSTAGED_COLUMNS
-from starloom.operators.joins import Lookup, join_lookups, total_bytes
-from starloom.runtime import estimated_bytes, pin_measured
+from starloom.model import ORDER_COLUMNS, ORDER_TIME, SHIPPING_TIME, UNSTAGED_COLUMNS
+from starloom.operators.joins import Lookup, join_lookups, lookup, total_bytes
+from starloom.reporting import logger
+from starloom.runtime import pin, pin_columnar, pin_measured
+from starloom.sources.csv_files import INFER_DATE_FORMAT, CsvFolder
 from starloom.sources.tables import read_archived_lines
 
 # A short record is padded with nulls; the other two malformed shapes cannot be trusted.
 IS_ACCEPTED = "_shape IN ('sound', 'short_record')"
 IS_REJECTED = "_shape IN ('unclosed_quote', 'surplus_fields')"
 
-ROW_GROUP_BYTES = 32 * 2**20
+DATE_COLUMNS = (ORDER_TIME, SHIPPING_TIME)
+
+# More different names than this mean that records are being taken for headers.
+MAX_COLUMNS = 2000
 
 _TEXT = "decode(raw_line, 'ISO-8859-1')"
 
@@ -26,14 +31,18 @@ class OrderFiles:
     """Order files given as rows of (file_name, line_id, raw_line).
 
     A file's first non-empty line is its header. Files may differ in the order, spelling and set
-    of their columns, so ``headers`` has a row per file; only the distinct layouts, which define
-    the schema, leave the cluster.
+    of their columns, so ``headers`` has a row per file; only the distinct names, which define the
+    schema, leave the cluster. Unless lines are ``numbered`` alike in every scan, a header cannot be
+    recognised again, and is classified like a record.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, numbered: bool = True):
         self.lines = lines
+        self._is_header = "line_id = header_id" if numbered else "false"
         filled_line = "CASE WHEN octet_length(raw_line) > 0 THEN line_id END"
-        first_lines = lines.groupBy("file_name").agg(
+        # With a set among its aggregates, Spark groups by hashing instead of sorting all the bytes.
+        first_lines = lines.groupBy(F.col("file_name").alias("file")).agg(
+            F.expr("collect_set(file_name)[0] AS file_name"),
             F.expr(f"min({filled_line}) AS header_id"),
             F.expr(f"min_by(raw_line, {filled_line}) AS raw_line"),
         )
@@ -46,25 +55,24 @@ class OrderFiles:
             headers,
             files=F.count("*"),
             size=total_bytes(headers),
-            layouts=F.collect_set("names"),
             ambiguous=F.expr("min(if(array_distinct(names) != names, file_name, NULL))"),
         )
         self.file_count = seen["files"]
         self._headers_size = seen["size"]
         self._ambiguous_file = seen["ambiguous"]
-        found = {name for layout in seen["layouts"] for name in layout}
-        known = [name for name in ORDER_COLUMNS if name not in UNSTAGED_COLUMNS]
-        self.staged_columns = known + sorted(found - set(ORDER_COLUMNS))
 
     @classmethod
     def from_archive(cls, spark: SparkSession, data_dir: str) -> "OrderFiles":
         """The files of an input folder's line archive, parsed in place."""
-        files = cls(read_archived_lines(spark, data_dir))
-        cores = spark.sparkContext.defaultParallelism
-        # Parsing costs more than a shuffle, and a small archive has fewer row groups than cores.
-        if estimated_bytes(files.lines) < cores * ROW_GROUP_BYTES:
-            files.lines = files.lines.repartition(cores, "line_id")
-        return files
+        return cls(read_archived_lines(spark, data_dir))
+
+    def staged_columns(self) -> list[str]:
+        """The known columns that are staged, then any others that a file has."""
+        names = self.headers.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)
+        if len(names) > MAX_COLUMNS:
+            raise DataQualityError(f"Over {MAX_COLUMNS} columns are named; is a header missing?")
+        known = [name for name in ORDER_COLUMNS if name not in UNSTAGED_COLUMNS]
+        return known + sorted(name for (name,) in names if name not in ORDER_COLUMNS)
 
     def require_distinct_names(self) -> None:
         """Raise if a header has two names that clean to the same one."""
@@ -87,7 +95,7 @@ class OrderFiles:
         )
         by_file = Lookup(layouts, ["file_name"], "inner", self._headers_size)
         shape = f"""
-            CASE WHEN text = '' OR line_id = header_id THEN NULL
+            CASE WHEN text = '' OR {self._is_header} THEN NULL
                  WHEN {csv_fields.has_unclosed_quote("skeleton")} THEN 'unclosed_quote'
                  ELSE elt(int(sign({csv_fields.field_count("skeleton")} - width)) + 2,
                           'short_record', 'sound', 'surplus_fields')
@@ -105,20 +113,62 @@ class OrderFiles:
             .select("file_name", "line_id", "raw_line", "_shape", "names", "fields", "values")
         )
 
-    def records(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """Every data record with typed columns, by default all staged ones, and its provenance.
+    def date_texts(self) -> DataFrame:
+        """``file_name``, ``line_id``, ``column_name`` and ``text`` of accepted records' dates."""
+        pairs = ", ".join(f"'{name}', values[{slot}]" for slot, name in enumerate(DATE_COLUMNS))
+        dates = f"stack({len(DATE_COLUMNS)}, {pairs}) AS (column_name, text)"
+        records = self.classified(DATE_COLUMNS).where(IS_ACCEPTED)
+        return records.selectExpr("file_name", "line_id", dates)
 
-        A column that a file lacks is null there, and unknown columns stay text. ``accepted`` and
-        ``rejected`` divide the result.
+    def date_formats(self) -> DataFrame:
+        """What each format makes of each file's two date columns, and which one is ``chosen``.
+
+        The column's first readable value decides, for the first format that reads it. There is a
+        warning where another format reads more.
         """
-        columns = columns or self.staged_columns
+        readings = ", ".join(
+            f"struct({rank} AS rank, '{name}' AS date_format, "
+            f"{csv_fields.typed('text', 'timestamp_ntz', name)} AS time)"
+            for rank, name in enumerate(csv_fields.DATE_FORMATS)
+        )
+        columns = F.explode(F.lit(list(DATE_COLUMNS))).alias("column_name")
+        texts = self.date_texts().unionByName(self.headers.select("file_name", columns), True)
+        read = texts.selectExpr("*", f"inline(array({readings}))")
+        formats = read.groupBy("file_name", "column_name", "date_format", "rank").agg(
+            F.expr("count(time) AS readable_count"),
+            F.expr("count(text) - count(time) AS unreadable_count"),
+            F.expr("min(time) AS earliest"),
+            F.expr("max(time) AS latest"),
+            F.expr("min(if(time IS NULL, NULL, line_id)) AS first_line"),
+        )
+        column = Window.partitionBy("file_name", "column_name")
+        claim = F.expr("if(first_line IS NULL, NULL, struct(first_line, rank))")
+        chosen = F.coalesce(claim == F.min(claim).over(column), F.lit(False))
+        outdone = F.col("readable_count") < F.max("readable_count").over(column)
+        formats, doubts = pin_measured(
+            formats.withColumns({"chosen": chosen, "doubtful": chosen & outdone}),
+            count=F.count_if("doubtful"),
+            example=F.expr("min(if(doubtful, concat(column_name, ' of ', file_name), NULL))"),
+        )
+        if doubts["count"]:
+            message = "Another format reads more of %(count)d date columns, such as %(example)s"
+            logger.warning(message, doubts)
+        return formats.drop("rank", "first_line", "doubtful")
+
+    def typed_lines(self, columns: Sequence[str] | None, date_format: str) -> DataFrame:
+        """Like ``records``, but with the lines that are no record, whose ``_shape`` is null."""
+        columns = columns or self.staged_columns()
+        lines = self.classified(columns)
+        if date_format == INFER_DATE_FORMAT:
+            pairs = F.collect_list(F.struct("column_name", "date_format"))
+            choices = F.map_from_entries(pairs).alias("formats")
+            by_file = self.date_formats().where("chosen").groupBy("file_name").agg(choices)
+            lines = lookup(lines, by_file, ["file_name"], "line_id")
         values = [
-            f"{csv_fields.typed(f'values[{slot}]', ORDER_COLUMNS.get(name, 'string'))} "
-            f"AS {identifier(name or '_unnamed')}"
+            f"{_typed(f'values[{slot}]', name, date_format)} AS {identifier(name or '_unnamed')}"
             for slot, name in enumerate(columns)
         ]
-        data_lines = self.classified(columns).where("_shape IS NOT NULL")
-        return data_lines.selectExpr(
+        return lines.selectExpr(
             *values,
             "file_name AS _source_file",
             "line_id AS _source_line",
@@ -126,6 +176,53 @@ class OrderFiles:
             f"if({IS_REJECTED}, raw_line, NULL) AS _raw_line",
         )
 
+    def records(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Every data record with typed columns, by default all staged ones, and its provenance.
+
+        A column that a file lacks is null there, and unknown columns stay text. ``accepted`` and
+        ``rejected`` divide the result.
+        """
+        return self.typed_lines(columns, csv_fields.DEFAULT_DATE_FORMAT).where("_shape IS NOT NULL")
+
+
+def _typed(field: str, column: str, date_format: str) -> str:
+    kind = ORDER_COLUMNS.get(column, "string")
+    if column not in DATE_COLUMNS or date_format != INFER_DATE_FORMAT:
+        return csv_fields.typed(field, kind, date_format)
+    cases = (f"WHEN '{f}' THEN {csv_fields.typed(field, kind, f)}" for f in csv_fields.DATE_FORMATS)
+    return f"CASE formats['{column}'] {' '.join(cases)} END"
+
+
+def parse_folder(folder: CsvFolder, scanned: DataFrame) -> tuple[int, DataFrame]:
+    """The number of scanned files, and their ``records``, parsed once into scratch files."""
+    files = OrderFiles(folder.lines(scanned), folder.has_line_numbers)
+    files.require_distinct_names()
+    lines = pin_columnar(files.typed_lines(None, folder.date_format))
+    lines = lines if folder.has_line_numbers else _numbered_below_headers(lines)
+    return files.file_count, lines.where("_shape IS NOT NULL")
+
+
+def _numbered_below_headers(lines: DataFrame) -> DataFrame:
+    """Number stored lines from the sizes of their files' splits, and drop each file's header."""
+    split = ["_source_file", "_split"]
+    lines = lines.withColumn("_split", F.col("_source_line.split_start"))
+    lines = lines.withColumn("_source_line", F.col("_source_line.place"))
+    splits = lines.groupBy(*split).agg(
+        F.expr("count(*) AS size"),
+        F.expr("max(_source_line) AS last_place"),
+        F.expr("min(if(_shape IS NULL, NULL, _source_line)) AS first_filled"),
+    )
+    file = Window.partitionBy("_source_file")
+    last_line = F.sum("size").over(file.orderBy("_split"))
+    splits = splits.withColumn("_shift", last_line - F.col("last_place"))
+    header = F.expr("min(first_filled + _shift)").over(file).alias("_header")
+    return (
+        lookup(lines, pin(splits.select(*split, "_shift", header)), split, "_source_line")
+        .withColumn("_source_line", F.expr("_source_line + _shift"))
+        .where("_source_line > _header")
+        .drop("_split", "_shift", "_header")
+    )
+
 
 def accepted(records: DataFrame) -> DataFrame:
     """The usable records."""

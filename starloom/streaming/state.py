@@ -1,4 +1,4 @@
-"""Table-held stream state: sharded keys, a journal of retractions, and additive totals."""
+"""Table-held stream state: tables by id, a journal of retractions, and additive totals."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,29 +7,15 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import keep_first, keep_last
 from starloom.operators.joins import narrowed_to
-from starloom.runtime import pin_measured
+from starloom.runtime import pin
 from starloom.sources.warehouse import Table, Warehouse
 
-# A billion consecutive ids meet 15 shards; scattered ids can never make more than all of them.
-SHARDS = 1024
-IDS_PER_RUN = 2**26
-WRITERS_PER_SHARD = 8
+IDS_PER_RUN = 2**20
 
 
-def sharded(layer: str, name: str, key: str) -> Table:
-    """A table whose rows are dealt to a fixed number of shards in long runs of consecutive ids.
-
-    Ids rise over time, so a batch meets few shards, and only those are read or rewritten.
-    """
-    shard = f"pmod({key} div {IDS_PER_RUN}, {SHARDS})"
-    writer = f"hash({shard}, pmod(hash({key}), {WRITERS_PER_SHARD}))"
-    return Table(layer, name, partition=shard, gather_by=writer)
-
-
-def pin_with_shards(rows: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
-    """Pin a batch and list the shards of ``table`` that it touches."""
-    pinned, seen = pin_measured(rows, shards=F.collect_set(table.partition_value()))
-    return pinned, seen["shards"]
+def clustered_by_id(layer: str, name: str, key: str, **layout) -> Table:
+    """A table whose files hold sorted runs of ids, so that a batch reads only around its own."""
+    return Table(layer, name, cluster=(key,), gather_by=f"{key} div {IDS_PER_RUN}", **layout)
 
 
 def append_once(target: Warehouse, table: Table, rows: DataFrame, tag: str) -> None:
@@ -45,8 +31,8 @@ def _revisions(target: Warehouse, journal: Table, batch: DataFrame, last_wins: b
     if not target.exists(journal):
         return contenders.withColumn("sign", F.lit(1))
 
-    contenders, shards = pin_with_shards(contenders, journal)
-    counted = target.read_partitions(journal, shards).where("sign = 1").drop("sign")
+    contenders = pin(contenders)
+    counted = target.read(journal).where("sign = 1").drop("sign")
     holders = keep(narrowed_to(counted, contenders, "order_item_id"), "order_item_id", "source_row")
     held = holders.selectExpr("order_item_id AS held_id", "struct(*) AS held")
     contest = contenders.join(held, F.expr("order_item_id <=> held_id"), "left")

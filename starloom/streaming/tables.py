@@ -22,7 +22,7 @@ from starloom.runtime import concurrently, pin, scratch_folder
 from starloom.sources.csv_files import CsvFolder, NumberedCsvFolder
 from starloom.sources.tables import read_archived_lines, read_extract
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.records import OrderFiles, accepted, rejected
+from starloom.staging.records import OrderFiles, accepted, parse_folder, rejected
 from starloom.star.dimensions import (
     CUSTOMER_NAME,
     CUSTOMER_PROFILE,
@@ -39,10 +39,15 @@ from starloom.star.facts import (
 )
 from starloom.star.schema import Star
 from starloom.streaming.runner import StreamSettings, replay_extract, start_stream, waves
-from starloom.streaming.state import append_once, pin_with_shards, sharded
+from starloom.streaming.state import append_once, clustered_by_id
 
-SHARDED_STAGING = sharded(STAGED_ORDERS.layer, STAGED_ORDERS.name, "order_item_id")
-LIVE_CUSTOMERS = sharded("warehouse", "dim_customer_live", "customer_id")
+LIVE_CUSTOMERS = clustered_by_id(
+    "warehouse",
+    "dim_customer_live",
+    "customer_id",
+    maxima=("customer_sk",),
+    latest="PARTITION BY customer_id ORDER BY as_of DESC NULLS FIRST, source_row DESC",
+)
 UNLOADABLE_ROWS = Table("audit", "unloadable_stream_rows")
 
 # The extract columns that each stream needs.
@@ -68,23 +73,21 @@ CUSTOMER_SOURCES = (
 def follow_order_files(
     target: Warehouse, folder: CsvFolder, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep the staging table current as whole files arrive in a folder, in any order."""
+    """Keep the staging table current as whole files arrive in a folder, in any order.
 
-    def upsert(arrived: DataFrame, shards: list[str], tag: str) -> None:
-        if target.is_tagged(SHARDED_STAGING, tag):
-            return
-        if target.exists(SHARDED_STAGING):
-            arrived = stack([target.read_partitions(SHARDED_STAGING, shards), arrived])
-        latest = keep_last(arrived, "order_item_id", *folder.delivery_order)
-        target.append(SHARDED_STAGING, latest, replacing=shards, tag=tag)
+    A batch appends its own last records and reads nothing stored; readers see each item's last.
+    """
+    last_first = ", ".join(f"{column} DESC" for column in folder.delivery_order)
+    latest = f"PARTITION BY order_item_id ORDER BY {last_first}"
+    name = STAGED_ORDERS.layer, STAGED_ORDERS.name
+    staging = clustered_by_id(*name, "order_item_id", latest=latest)
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
-        files = OrderFiles(folder.lines(batch))
-        files.require_distinct_names()
-        records, shards = pin_with_shards(files.records(), SHARDED_STAGING)
+        _, records = parse_folder(folder, batch)
+        arrived = keep_last(accepted(records), "order_item_id", *folder.delivery_order)
         concurrently(
             target.spark,
-            lambda: upsert(accepted(records), shards, tag),
+            lambda: append_once(target, staging, arrived, tag),
             lambda: append_once(target, REJECTED_RECORDS, rejected(records), tag),
         )
 
@@ -92,25 +95,26 @@ def follow_order_files(
 
 
 def _upsert_customers(target: Warehouse, batch: DataFrame, tag: str) -> None:
-    """Rewrite the shards that a batch touches with each customer's latest row."""
+    """Append the batch's new customers, and its rows that are later than the stored ones."""
     if target.is_tagged(LIVE_CUSTOMERS, tag):
         return
-    offers = latest_lines(batch, "customer_id", tie_break="source_row")
-    offers, shards = pin_with_shards(offers, LIVE_CUSTOMERS)
+    offers = pin(latest_lines(batch, "customer_id", tie_break="source_row"))
+    newcomers, updates = offers, []
     if target.exists(LIVE_CUSTOMERS):
-        stored = target.read_partitions(LIVE_CUSTOMERS, shards)
+        stored = pin(narrowed_to(target.read(LIVE_CUSTOMERS), offers, "customer_id"))
         # At most two rows per customer meet here: the stored one and the batch's latest.
-        rivals = stack([stored.withColumnRenamed("as_of", ORDER_TIME), offers]).withColumn(
-            "customer_sk", F.max("customer_sk").over(Window.partitionBy("customer_id"))
+        rivals = stack([stored.withColumnRenamed("as_of", ORDER_TIME), offers]).withColumns(
+            {
+                "is_offer": F.isnull("customer_sk"),
+                "customer_sk": F.max("customer_sk").over(Window.partitionBy("customer_id")),
+            }
         )
-        known = latest_lines(rivals.dropna(subset="customer_sk"), "customer_id", "source_row")
-        (last_key,) = target.read(LIVE_CUSTOMERS).select(F.max("customer_sk")).first()
+        winners = latest_lines(rivals.dropna(subset="customer_sk"), "customer_id", "source_row")
+        updates = [winners.where("is_offer").drop("is_offer")]
         newcomers = offers.join(stored, "customer_id", "left_anti")
-        rows = stack([known, with_surrogate_keys(newcomers, CUSTOMER, after=last_key or 0)])
-    else:
-        rows = with_surrogate_keys(offers, CUSTOMER)
-    rows = rows.withColumnRenamed(ORDER_TIME, "as_of")
-    target.append(LIVE_CUSTOMERS, rows, replacing=shards, tag=tag)
+    last_key = target.greatest(LIVE_CUSTOMERS, "customer_sk") or 0
+    rows = stack([with_surrogate_keys(newcomers, CUSTOMER, last_key), *updates])
+    target.append(LIVE_CUSTOMERS, rows.withColumnRenamed(ORDER_TIME, "as_of"), tag=tag)
 
 
 def follow_customers(
@@ -173,8 +177,8 @@ def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave in waves(lines, F.hash("file_name")):
         inbox.land(wave)
         follow_order_files(target, inbox, settings).awaitTermination()
-    loaded = target.exists(SHARDED_STAGING)
-    staged = target.read(SHARDED_STAGING) if loaded else accepted(OrderFiles(lines).records())
+    loaded = target.exists(STAGED_ORDERS)
+    staged = target.read(STAGED_ORDERS) if loaded else accepted(OrderFiles(lines).records())
     return staged.selectExpr(
         "order_item_id",
         "_source_file AS file_name",

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.decimals import MONEY_TOTAL, percent, quotient
 from starloom.model import ORDER_TIME
 from starloom.operators.joins import narrowed_to, stack
+from starloom.runtime import pin
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.star.facts import fact_value
@@ -16,9 +17,8 @@ from starloom.streaming.runner import StreamSettings, replay_extract, start_stre
 from starloom.streaming.state import (
     add_to_totals,
     append_once,
+    clustered_by_id,
     journal_batch,
-    pin_with_shards,
-    sharded,
     signed_sum,
 )
 
@@ -26,10 +26,10 @@ LIVE_MONTHLY_REVENUE = Table("marts", "live_monthly_revenue")
 LATE_RATE_WINDOWS = Table("marts", "live_late_rate_windows")
 DAILY_DELIVERIES = Table("audit", "daily_deliveries")
 
-REVENUE_JOURNAL = sharded("state", "revenue_journal", "order_item_id")
-ORDER_JOURNAL = sharded("state", "order_journal", "order_id")
-LATENESS_JOURNAL = sharded("state", "lateness_journal", "order_item_id")
-ARRIVAL_JOURNAL = sharded("state", "arrival_journal", "order_item_id")
+REVENUE_JOURNAL = clustered_by_id("state", "revenue_journal", "order_item_id")
+ORDER_JOURNAL = clustered_by_id("state", "order_journal", "order_id")
+LATENESS_JOURNAL = clustered_by_id("state", "lateness_journal", "order_item_id")
+ARRIVAL_JOURNAL = clustered_by_id("state", "arrival_journal", "order_item_id")
 
 WINDOW_DAYS = 7
 ALERT_PERCENT = 2
@@ -58,9 +58,9 @@ def _order_count_changes(target: Warehouse, changes: DataFrame, tag: str) -> Dat
     """
     keys = (*_MARKET_MONTH, "order_id")
     gained = changes.dropna(subset="order_id").groupBy(*keys).agg(F.sum("sign").alias("lines"))
-    gained, shards = pin_with_shards(gained, ORDER_JOURNAL)
+    gained = pin(gained.where("lines != 0"))
     append_once(target, ORDER_JOURNAL, gained, tag)
-    history = narrowed_to(target.read_partitions(ORDER_JOURNAL, shards), gained, "order_id")
+    history = narrowed_to(target.read(ORDER_JOURNAL), gained, "order_id")
     orders = stack([history, gained.withColumnRenamed("lines", "gained")]).groupBy(*keys)
     change = "int(sum(lines) > 0) - int(sum(lines) - sum(gained) > 0) AS order_change"
     return orders.agg(F.expr(change)).drop("order_id")

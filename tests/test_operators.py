@@ -9,7 +9,7 @@ from starloom import DataQualityError
 from starloom.operators.components import connected_components
 from starloom.operators.dedup import keep_last
 from starloom.operators.history import verify_versions
-from starloom.operators.joins import fits_broadcast, hot_keys, lookup
+from starloom.operators.joins import fits_broadcast, hot_keys, lookup, narrowed_to
 from starloom.operators.ordered import (
     Ordered,
     following,
@@ -54,7 +54,7 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
 
 
 def test_a_table_that_compresses_well_is_not_broadcast(spark, skewed):
-    table = pin_columnar(spark.range(0, 500, 1, 1).selectExpr("id AS key", "repeat('x', 9000) AS a"))
+    table = pin_columnar(spark.range(0, 500, 1, 1).selectExpr("id AS key", "space(9000) AS text"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         joined = lookup(skewed, table, ["key"], "id")
         assert len(joined.collect()) == 3000 and "Broadcast" not in physical_plan(joined)
@@ -66,6 +66,17 @@ def test_only_keys_that_overfill_a_partition_are_salted(skewed):
     assert not hot_keys(skewed.where("id < 0"), [["key"]])
 
 
+@pytest.mark.parametrize("limit", ["-1", "1m"])
+def test_a_batch_pushes_its_key_ranges_into_the_stored_scan(spark, limit):
+    stored = pin_columnar(spark.range(-1, 50_000).selectExpr("nullif(id, -1) AS key"))
+    keys = [None, -(2**63), 2**63 - 1, 7, 7, *range(1000, 49_000, 700)]
+    batch = spark.createDataFrame([(key,) for key in keys], "key bigint")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert_same_rows(narrowed_to(stored, batch, "key"), [(key,) for key in (None, *keys[4:])])
+        plan = physical_plan(narrowed_to(stored, batch.where("key IN (7, 1000)"), "key"))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(key,7),LessThanOrEqual(key,7))" in plan
+
+
 def test_deduplication_thins_out_before_the_shuffle(skewed):
     plan = physical_plan(keep_last(skewed, "key", "id"))
     assert plan.index("Exchange") < plan.index("Partial")

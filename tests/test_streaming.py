@@ -14,7 +14,6 @@ from starloom.sql_definitions import load_definition
 from starloom.star.dimensions import load_dimensions
 from starloom.streaming import tables, totals
 from starloom.streaming.runner import StreamSettings
-from starloom.streaming.state import IDS_PER_RUN
 from tests.helpers import (
     assert_matches_definition,
     assert_same_rows,
@@ -27,10 +26,11 @@ from tests.helpers import (
 class CrashingWarehouse(Warehouse):
     """Dies right after every write of the second batch, before Spark can record the batch."""
 
-    def _publish(self, table, change, audit):
-        super()._publish(table, change, audit)
+    def _publish(self, *arguments):
+        change = super()._publish(*arguments)
         if change.tag and change.tag.endswith("batch 1"):
             raise ConnectionError("crash made up for the test")
+        return change
 
 
 def run_through_crashes(start):
@@ -107,12 +107,17 @@ def test_customers_keep_their_key_and_ignore_late_old_orders(spark, crashing, tm
     assert_same_rows(customers, [(1, 5, "Club"), (2, 2, "Household")])
 
 
-def test_a_batch_leaves_the_other_shards_alone(spark, crashing, tmp_path):
-    far = {"customer_id": 3 * IDS_PER_RUN}
-    waves = [make_extract(spark, {}, far), make_extract(spark, far, first_row=3)]
+def test_a_batch_writes_only_the_customers_that_it_changes(spark, crashing, tmp_path):
+    outdated = {"customer_id": 8, ORDER_TIME: datetime(2020, 1, 1)}
+    waves = [
+        make_extract(spark, *({"customer_id": number} for number in range(300))),
+        make_extract(spark, {"customer_id": 7}, outdated, first_row=301),
+    ]
     feed(partial(tables.follow_customers, crashing), waves, tmp_path)
-    customers = crashing.read_marking_last_load(tables.LIVE_CUSTOMERS, "rewritten")
-    assert_same_rows(customers.select("source_row", "rewritten"), [(1, False), (3, True)])
+    customers = crashing.read_marking_last_load(tables.LIVE_CUSTOMERS, "is_new")
+    assert crashing.publication(tables.LIVE_CUSTOMERS).sizes == [300, 1]
+    assert customers.count() == 300
+    assert_same_rows(customers.where("is_new").select("customer_id", "source_row"), [(7, 301)])
 
 
 def test_facts_and_quarantined_rows_are_appended_once(spark, crashing, tmp_path):
@@ -144,6 +149,7 @@ def test_files_are_staged_once_in_any_order_and_may_add_columns(crashing, tmp_pa
     settings = StreamSettings(str(tmp_path / "progress"), files_per_batch=1)
     start = partial(tables.follow_order_files, crashing, CsvFolder(str(inbox)), settings)
     assert run_through_crashes(start) > 0
+    assert sorted(crashing.publication(STAGED_ORDERS).sizes) == [0, 1, 2, 2]
     assert_same_rows(
         crashing.read(STAGED_ORDERS).select("order_item_id", "sales", "gift"),
         [(1, 20, None), (2, 30, "yes"), (3, 10, None)],

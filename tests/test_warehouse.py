@@ -1,13 +1,16 @@
 """Publishing tables: readers see the old contents or the new, never anything in between."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from starloom import DataQualityError, Warehouse
+from starloom.errors import ConcurrentChangeError
 from starloom.quality.constraints import require_keys
 from starloom.runtime import scratch_folder, shared_folder
-from starloom.sources.warehouse import Table
+from starloom.sources import warehouse as publishing
+from starloom.sources.warehouse import MERGE_AT_LOADS, Table
 
 PLAIN = Table("warehouse", "numbers")
 BY_TENS = Table("warehouse", "numbers", "nullif(id div 10, 2)", ("id",))
@@ -38,6 +41,7 @@ def test_a_failed_write_or_audit_changes_nothing_and_can_be_retried(spark, wareh
 
 
 def test_a_table_can_be_replaced_from_itself_and_old_loads_do_not_pile_up(spark, warehouse):
+    warehouse.retention = timedelta(0)
     warehouse.replace(PLAIN, spark.range(1))
     for step in range(3):
         before = warehouse.read(PLAIN)
@@ -47,6 +51,7 @@ def test_a_table_can_be_replaced_from_itself_and_old_loads_do_not_pile_up(spark,
 
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
+    warehouse.retention = timedelta(0)
     warehouse.replace(BY_TENS, spark.range(30))
     first_ten = {file for file in warehouse.data_files(BY_TENS) if "_part=0" in file}
     warehouse.append(BY_TENS, spark.range(15, 16), replacing=["1", "none"])
@@ -59,6 +64,58 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     assert not [file for file in warehouse.data_files(BY_TENS) if "_part=none" in file]
 
 
+@pytest.mark.parametrize("change", ["replace", "append"])
+def test_superseded_data_stays_for_the_retention_time(spark, warehouse, monkeypatch, change):
+    start, versions = publishing._now(), []
+    for step in range(12):
+        monkeypatch.setattr(publishing, "_now", lambda: start + step * 25 * 60_000)
+        options = {"replacing": ["0"]} if change == "append" else {}
+        getattr(warehouse, change)(BY_TENS, spark.range(step % 10, step % 10 + 1), **options)
+        versions.append(warehouse.read(BY_TENS))
+        assert ids(versions[max(step - 3, 0)]) == [max(step - 3, 0)]
+    assert len(warehouse.data_files(BY_TENS)) < 10
+
+
+def test_a_change_is_refused_if_another_was_published_meanwhile(spark, warehouse):
+    warehouse.replace(PLAIN, spark.range(1))
+    rival_rows = spark.range(5, 6)
+    with pytest.raises(ConcurrentChangeError):
+        warehouse.replace(PLAIN, spark.range(9), lambda _: warehouse.append(PLAIN, rival_rows))
+    assert ids(warehouse.read(PLAIN)) == [0, 5]
+
+
+def test_changes_made_together_appear_together_or_not_at_all(spark, warehouse):
+    other = Table("marts", "other")
+
+    def change(draft):
+        draft.append(PLAIN, spark.range(1, 2))
+        draft.append(PLAIN, spark.range(2, 3))
+        draft.replace(other, draft.read(PLAIN))
+        assert ids(warehouse.read(PLAIN)) == [0] and not warehouse.exists(other)
+
+    warehouse.replace(PLAIN, spark.range(1))
+    with pytest.raises(KeyboardInterrupt), warehouse.together() as draft:
+        change(draft)
+        raise KeyboardInterrupt
+    with warehouse.together() as draft:
+        change(draft)
+    assert ids(warehouse.read(PLAIN)) == ids(warehouse.read(other)) == [0, 1, 2]
+
+
+def test_many_small_upserts_keep_few_folders_and_spare_the_large_load(spark, warehouse):
+    warehouse.retention = timedelta(0)
+    keyed = Table("state", "keyed", maxima=("step",), latest="PARTITION BY id ORDER BY step DESC")
+    warehouse.replace(keyed, spark.range(500).selectExpr("id", "0 AS step"))
+    first_files = set(warehouse.data_files(keyed))
+    for step in range(1, 25):
+        warehouse.append(keyed, spark.sql(f"SELECT {step % 5}L AS id, {step} AS step"))
+    files = set(warehouse.data_files(keyed))
+    assert first_files < files and len({Path(file).parent for file in files}) <= MERGE_AT_LOADS + 1
+    expected = dict.fromkeys(range(500), 0) | {step % 5: step for step in range(25)}
+    assert sorted(warehouse.read(keyed).collect()) == list(expected.items())
+    assert warehouse.greatest(keyed, "step") == 24
+
+
 def test_a_table_takes_on_a_new_layout_and_new_columns(spark, warehouse):
     warehouse.replace(PLAIN, spark.range(12))
     assert ids(warehouse.read_partitions(BY_TENS, ["1"])) == [10, 11]
