@@ -1,39 +1,44 @@
 """Load, maintain and query an order warehouse."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from argparse import Namespace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import DataQualityError
+from starloom.functions.csv_fields import DATE_FORMATS, DEFAULT_DATE_FORMAT
 from starloom.jobs import JOBS
-from starloom.maintenance.corrections import merge_facts
-from starloom.maintenance.dimensions import extend_dimension, upsert_dimension
+from starloom.maintenance.corrections import HELD_BACK_LINES, merge_staged, replay_held_lines
+from starloom.maintenance.dimensions import update_dimensions
 from starloom.maintenance.incremental import import_warehouse, load_increment
 from starloom.maintenance.repair import repair_geography
 from starloom.marts.core import refresh_marts
 from starloom.marts.refresh import refresh_months
-from starloom.model import CUSTOMER, DATE, FACT_ORDERS, GEOGRAPHY, PRODUCT, SHIPPING, STAGED_ORDERS
+from starloom.model import FACT_ORDERS
+from starloom.plans.daily import load_through
 from starloom.plans.load import PHASES, rebuild_warehouse, resume_load, table_summary
 from starloom.plans.reset import reset_warehouse
-from starloom.quality.sanity import sanity_check
+from starloom.quality.freshness import mart_freshness, mart_verdicts
+from starloom.quality.sanity import check_warehouse
 from starloom.reporting import logger
-from starloom.runtime import build_session, pin_columnar
-from starloom.sources.csv_files import CsvFolder
+from starloom.reports.export import MART_REPORTS, STAR_REPORTS, export_warehouse, stored_report
+from starloom.runtime import build_session, pin, pin_columnar
+from starloom.sources.csv_files import INFER_DATE_FORMAT, CsvFolder
 from starloom.sources.tables import SCHEMAS
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.lines import staged_lines
 from starloom.staging.load import load_staging
+from starloom.star.layout import DRILL_KEYS, facts_by, fetch_facts, store_by_key
 from starloom.star.schema import Star
 from starloom.streaming.runner import StreamSettings
 from starloom.streaming.tables import follow_customers, follow_facts, follow_order_files
 from starloom.streaming.totals import follow_deliveries, follow_late_rates, follow_monthly_revenue
 
-SHOWN_ROWS = 50
-
 _EXTRACT_STREAMS = {
     "facts": follow_facts,
     "customers": follow_customers,
@@ -42,6 +47,13 @@ _EXTRACT_STREAMS = {
     "monitor": follow_deliveries,
 }
 
+_CHOICES = {
+    "job": JOBS,
+    "stream": ["staging", *_EXTRACT_STREAMS],
+    "report": [*MART_REPORTS, *STAR_REPORTS],
+    "key": DRILL_KEYS,
+}
+
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["order_extract"]).parquet(args.extract)
@@ -56,15 +68,25 @@ def _month(text: str) -> str:
     return f"{month.year}-{month.month}"
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    """Write a whole result as Parquet, or print it as CSV one partition at a time."""
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows(rows.toLocalIterator())
+
+
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Replace the staging table from a folder of Latin-1 CSV files."""
-    load_staging(CsvFolder(args.folder), _target(spark, args))
+    load_staging(CsvFolder(args.folder, args.date_format), _target(spark, args))
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Reset the warehouse and build all ten tables from a folder of CSV files."""
     target = _target(spark, args)
-    rebuild_warehouse(CsvFolder(args.folder), target)
+    rebuild_warehouse(CsvFolder(args.folder, args.date_format), target)
     table_summary(target).show(truncate=False)
 
 
@@ -84,13 +106,24 @@ def _increment(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Upsert an extract into the dimensions and the fact table."""
+    """Upsert an extract into the dimensions and the fact table, then retry the held lines."""
     target, staged = _target(spark, args), pin_columnar(staged_lines(_extract(spark, args)))
-    for dimension in (CUSTOMER, PRODUCT):
-        upsert_dimension(target, staged, dimension)
-    for dimension in (DATE, GEOGRAPHY, SHIPPING):
-        extend_dimension(target, staged, dimension)
-    merge_facts(target, staged)
+    with target.together() as draft:
+        update_dimensions(draft, staged)
+        merge_staged(draft, staged)
+    replay_held_lines(target)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the lines that earlier merges held back, where that is possible by now."""
+    target = _target(spark, args)
+    if target.exists(HELD_BACK_LINES):
+        replay_held_lines(target)
+
+
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Merge the deliveries after the watermark, audit them, refresh the marts and move the mark."""
+    load_through(_target(spark, args), _extract(spark, args), args.through)
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -113,17 +146,39 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Run the final checks of a load; the exit status is the verdict."""
+    """Check the stored star, and that the marts agree with it; the exit status is the verdict."""
     target = _target(spark, args)
-    staged = target.read(STAGED_ORDERS) if target.exists(STAGED_ORDERS) else spark.range(0)
-    result = sanity_check(staged, Star.from_warehouse(target))
-    result.checks.show(truncate=False)
+    result, marts = check_warehouse(target), pin(mart_verdicts(mart_freshness(target)))
+    for summary in (result.checks, marts):
+        summary.show(truncate=False)
     if not result.passed:
-        raise DataQualityError("The warehouse has orphaned facts or repeated dimension keys.")
+        raise DataQualityError("The warehouse has orphans, dangling keys or repeated keys.")
+    if not marts.where("NOT is_current").isEmpty():
+        raise DataQualityError("The marts are behind the star; refresh them.")
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Give one report or finding from the stored marts or star."""
+    _deliver(stored_report(_target(spark, args), args.report), args)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Check the warehouse, and write its marts and their reports as files for dashboards."""
+    if not export_warehouse(_target(spark, args), args.destination):
+        raise DataQualityError("The export was written, but the warehouse fails its checks.")
+
+
+def _drill(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the facts of some key values from a copy that is laid out for that key."""
+    target = _target(spark, args)
+    copy = target.publication(facts_by(args.key))
+    if copy is None or copy.published_at < target.publication(FACT_ORDERS).published_at:
+        store_by_key(target, target.read(FACT_ORDERS), args.key)
+    _deliver(fetch_facts(target, args.key, args.values), args)
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:
-    """Drop the marts, the fact, the dimensions and staging."""
+    """Drop all marts, facts, dimensions and staging, and confirm that nothing is left."""
     reset_warehouse(_target(spark, args))
 
 
@@ -133,7 +188,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     checkpoint = f"{target.location}/checkpoints/{args.stream}"
     settings = StreamSettings(checkpoint, args.files_per_batch, args.interval)
     if args.stream == "staging":
-        query = follow_order_files(target, CsvFolder(args.folder), settings)
+        query = follow_order_files(target, CsvFolder(args.folder, args.date_format), settings)
     else:
         deliveries = settings.reader(spark).schema(SCHEMAS["order_extract"]).parquet(args.folder)
         query = _EXTRACT_STREAMS[args.stream](target, deliveries, settings)
@@ -142,17 +197,13 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the stored tables, such as marts.mart_monthly_revenue, with Spark SQL."""
-    spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
+    _deliver(spark.sql(args.statement), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one job on a folder of input tables."""
     stored_in = {"target": _target(spark, args)} if args.target else {}
-    result = JOBS[args.job](spark, args.data_dir, **stored_in)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    _deliver(JOBS[args.job](spark, args.data_dir, **stored_in), args)
 
 
 def _parse(arguments: list[str] | None) -> Namespace:
@@ -163,20 +214,22 @@ def _parse(arguments: list[str] | None) -> Namespace:
     def command(name: str, action, *positionals: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
-        choices = {"job": JOBS, "stream": ["staging", *_EXTRACT_STREAMS]}
         for positional in positionals:
-            allowed = choices.get(positional)
+            allowed = _CHOICES.get(positional)
             listed = ", ".join(allowed) if allowed else None
             added.add_argument(positional, choices=allowed, metavar=positional, help=listed)
         return added
 
-    command("stage", _stage, "folder", "target")
-    command("rebuild", _rebuild, "folder", "target")
+    stage = command("stage", _stage, "folder", "target")
+    rebuild = command("rebuild", _rebuild, "folder", "target")
     load = command("load", _load, "extract", "target", "run_id")
     load.add_argument("--stop-after", choices=PHASES)
     command("import", _import, "data_dir", "target")
     command("increment", _increment, "extract", "target")
     command("merge", _merge, "extract", "target")
+    command("replay", _replay, "target")
+    daily = command("daily", _daily, "extract", "target")
+    daily.add_argument("--through", type=date.fromisoformat, metavar="YYYY-MM-DD")
     command("repair", _repair, "target")
     command("compact", _compact, "target")
     refresh = command("refresh", _refresh, "target")
@@ -186,10 +239,18 @@ def _parse(arguments: list[str] | None) -> Namespace:
     follow = command("follow", _follow, "stream", "folder", "target")
     follow.add_argument("--files-per-batch", type=int)
     follow.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
-    command("sql", _sql, "statement")
+    report = command("report", _report, "report", "target")
+    command("export", _export, "target", "destination")
+    drill = command("drill", _drill, "target", "key")
+    drill.add_argument("values", nargs="+", type=int)
+    sql = command("sql", _sql, "statement")
     run = command("run", _run, "job", "data_dir")
     run.add_argument("--target", help="keep what the job stores in this warehouse folder")
-    run.add_argument("--output", help="write the result to this new Parquet folder")
+    for reader in (stage, rebuild, follow):
+        formats = [*DATE_FORMATS, INFER_DATE_FORMAT]
+        reader.add_argument("--date-format", choices=formats, default=DEFAULT_DATE_FORMAT)
+    for query in (report, drill, sql, run):
+        query.add_argument("--output", help="write the result to this new Parquet folder")
 
     args = parser.parse_args(arguments)
     if args.action is _run and args.target:

@@ -1,35 +1,53 @@
 """Upserts into the fact table: re-sent lines correct their facts and new lines are added."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.maintenance.inserts import quarantine_once
-from starloom.model import FACT_ORDERS, FACT_VALUES
+from starloom.maintenance.dimensions import extend_dimension, upsert_dimension
+from starloom.maintenance.inserts import line_hash
+from starloom.model import (
+    CUSTOMER,
+    DATE,
+    FACT_ORDERS,
+    FACT_VALUES,
+    ORDER_TIME,
+    PRODUCT,
+    STAR_TABLES,
+)
 from starloom.operators.joins import lookup, narrowed_to, stack
+from starloom.quality.constraints import require_keys
 from starloom.reporting import report
-from starloom.runtime import concurrently, pin_measured
+from starloom.runtime import concurrently, pin, pin_columnar, pin_measured
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.lines import staged_lines
 from starloom.star.facts import (
     FACT_KEYS,
+    audit_added_facts,
     fact_columns,
     has_unfit_measure,
+    pin_for_star,
     unknown_member_reason,
     with_dimension_keys,
 )
 from starloom.star.schema import Star
 
+# Whole lines with `line_hash`, `reason`, and whether a later delivery has `superseded` them.
 HELD_BACK_LINES = Table("audit", "held_back_lines")
 
+# The replay job treats the deliveries before this year and from it on as two extracts.
+SECOND_EXTRACT_YEAR = 2025
 
-def plan_merge(extract: DataFrame, star: Star) -> DataFrame:
-    """Each item's last row as a fact, with its ``action`` and any ``reason`` to hold it back.
+
+def plan_merge(staged: DataFrame, star: Star) -> DataFrame:
+    """Each stored, staged line as a fact, with its ``action`` and any ``reason`` to hold it back.
 
     A stored item keeps its order and dimension keys and takes only the line's values. A new item
     needs a known customer and product.
     """
-    stored = narrowed_to(star.facts, extract, "order_item_id").select(
+    stored = narrowed_to(star.facts, staged, "order_item_id").select(
         "order_item_id",
         F.struct(*FACT_KEYS).alias("stored_keys"),
         F.struct(*FACT_VALUES).alias("stored_values"),
@@ -39,8 +57,8 @@ def plan_merge(extract: DataFrame, star: Star) -> DataFrame:
         .when(F.col("is_unfit"), "unfit_number")
         .when(F.isnull("stored_keys"), unknown_member_reason())
     )
-    offers = with_dimension_keys(staged_lines(extract), star).select(
-        *fact_columns(), "source_row", has_unfit_measure().alias("is_unfit")
+    offers = with_dimension_keys(staged, star, spread_by="source_row").select(
+        *fact_columns(), ORDER_TIME, has_unfit_measure().alias("is_unfit")
     )
     compared = offers.join(stored, "order_item_id", "left").withColumns(
         {"keys": F.coalesce("stored_keys", F.struct(*FACT_KEYS)), "reason": reason}
@@ -51,38 +69,108 @@ def plan_merge(extract: DataFrame, star: Star) -> DataFrame:
              WHEN stored_values = struct({", ".join(FACT_VALUES)}) THEN 'unchanged'
              ELSE 'updated'
         END AS action""")
-    return compared.select("keys.*", *FACT_VALUES, "source_row", action, "reason")
+    return compared.select("keys.*", *FACT_VALUES, ORDER_TIME, action, "reason")
+
+
+def _apply(target: Warehouse, star: Star, plan: DataFrame) -> None:
+    """Extend the calendar, then write and audit the inserted and updated facts of a stored plan.
+
+    Only months in which a fact really changes are rewritten; new facts of others are appended.
+    """
+    inserted, updated = plan.where("action = 'inserted'"), plan.where("action = 'updated'")
+    days = target.read(DATE.table).selectExpr("date_id", "true AS known_day")
+    on_new_day = F.expr("action = 'inserted' AND date_id IS NOT NULL AND known_day IS NULL")
+    changed_month = F.when(F.col("action") == "updated", FACT_ORDERS.partition_value())
+    summary = lookup(plan, days, ["date_id"], "order_item_id").agg(
+        *(F.expr(f"count_if(action = '{a}') AS {a}") for a in ("inserted", "updated", "held_back")),
+        F.count_if(on_new_day).alias("on_days_the_calendar_lacked"),
+        F.collect_set(changed_month).alias("months"),
+    )
+    figures, _ = concurrently(
+        target.spark,
+        lambda: summary.first().asDict(),
+        lambda: extend_dimension(target, inserted, DATE),
+    )
+    star = star.with_table(DATE.table, target.read(DATE.table))
+    audit_inserts = audit_added_facts(star, inserted)
+
+    def audit(stored: DataFrame) -> None:
+        concurrently(
+            target.spark,
+            lambda: audit_inserts(stored),
+            lambda: require_keys("order_item_id")(narrowed_to(stored, updated, "order_item_id")),
+        )
+
+    months = figures.pop("months")
+    rewritten = target.read_partitions(FACT_ORDERS, months)
+    untouched = rewritten.join(updated, "order_item_id", "left_anti")
+    changes = plan.where("action IN ('inserted', 'updated')").select(*FACT_KEYS, *FACT_VALUES)
+    target.append(FACT_ORDERS, stack([untouched, changes]), replacing=months, audit=audit)
+    report("fact_orders merge", **figures, months_rewritten=len(months))
+
+
+def _hold_back(target: Warehouse, staged: DataFrame, plan: DataFrame) -> None:
+    """Keep the lines that a plan holds back, and mark the older ones whose item has come again."""
+    lines = staged.withColumn("line_hash", line_hash(staged))
+    reasons = plan.where("action = 'held_back'").selectExpr("order_item_id AS held_item", "reason")
+    held = lines.join(reasons, F.expr("order_item_id <=> held_item")).drop("held_item")
+    held = held.withColumn("superseded", F.lit(False))
+    if target.exists(HELD_BACK_LINES):
+        older = target.read(HELD_BACK_LINES).join(lines, ["source_row", "line_hash"], "left_anti")
+        resent = staged.selectExpr("order_item_id", "true AS resent")
+        older = lookup(pin(older), resent, ["order_item_id"], "line_hash")
+        superseded = F.expr("superseded OR resent IS NOT NULL")
+        held = stack([held, older.withColumn("superseded", superseded).drop("resent")])
+    target.replace(HELD_BACK_LINES, held)
 
 
 def merge_facts(target: Warehouse, extract: DataFrame, dimensions: Star | None = None) -> DataFrame:
-    """Merge an extract into the target's facts; returns the action of each changed item.
+    """Merge an extract into the target's facts; see ``merge_staged``."""
+    return merge_staged(target, pin_columnar(staged_lines(extract)), dimensions)
+
 
-    Only years in which a fact really changes are rewritten; new facts of other years are appended.
-    Both become visible at once. Held-back lines are added whole to ``audit.held_back_lines``.
-    Keys are looked up in ``dimensions``, by default the target's own.
+def merge_staged(target: Warehouse, staged: DataFrame, dimensions: Star | None = None) -> DataFrame:
+    """Merge stored, staged lines into the target's facts; returns the action of each changed item.
+
+    Lines that cannot be merged wait in ``audit.held_back_lines`` for ``replay_held_lines``. Nothing
+    is published if the audit fails. Keys are looked up in ``dimensions``, by default the target's
+    own; the calendar is always the target's.
     """
     star = dimensions or Star.from_warehouse(target)
-    plan, figures = pin_measured(
-        plan_merge(extract, star.with_table(FACT_ORDERS, target.read(FACT_ORDERS))),
-        years=F.collect_set(F.when(F.col("action") == "updated", FACT_ORDERS.partition_value())),
-        **{a: F.expr(f"count_if(action = '{a}')") for a in ("inserted", "updated", "held_back")},
-    )
-    years = figures.pop("years")
+    plan = pin(plan_merge(staged, star.with_table(FACT_ORDERS, target.read(FACT_ORDERS))))
+    with target.together() as draft:
+        _hold_back(draft, staged, plan)
+        _apply(draft, star, plan)
+    return plan.where("action IN ('inserted', 'updated')").select("order_item_id", "action")
 
-    changes = plan.where("action IN ('inserted', 'updated')")
-    untouched = target.read_partitions(FACT_ORDERS, years).join(
-        changes.where("action = 'updated'"), "order_item_id", "left_anti"
-    )
-    merged = stack([untouched, changes.select(*FACT_KEYS, *FACT_VALUES)])
-    reasons = plan.where("action = 'held_back'").select("source_row", "reason")
-    held_back = lookup(extract, reasons, ["source_row"], "source_row", "inner")
-    concurrently(
-        target.spark,
-        lambda: target.append(FACT_ORDERS, merged, replacing=years),
-        lambda: quarantine_once(target, HELD_BACK_LINES, held_back, "source_row"),
+
+def replay_held_lines(target: Warehouse) -> DataFrame:
+    """Load the held lines whose customer and product are known by now.
+
+    Returns every line that was held with its ``outcome``: loaded, superseded or still_held. A
+    replay never changes a stored fact, which can only stem from a later delivery. Loaded and
+    superseded lines are retired after the facts are stored, so a replay that stops is simply run
+    again.
+    """
+    star, held = Star.from_warehouse(target), target.read(HELD_BACK_LINES)
+    plan = pin(plan_merge(held.where("NOT superseded AND order_item_id IS NOT NULL"), star))
+    outcome = F.expr("""
+        CASE WHEN superseded OR action = 'updated' THEN 'superseded'
+             WHEN action IN ('inserted', 'unchanged') THEN 'loaded'
+             ELSE 'still_held'
+        END AS outcome""")
+    judged = lookup(held, plan.select("order_item_id", "action"), ["order_item_id"], "line_hash")
+    judged, counts = pin_measured(
+        judged.select("*", outcome).drop("action"),
+        **{o: F.expr(f"count_if(outcome = '{o}')") for o in ("loaded", "superseded", "still_held")},
     )
-    report("fact_orders merge", **figures)
-    return changes.select("order_item_id", "action")
+    if counts["loaded"]:
+        with target.together() as draft:
+            _apply(draft, star, plan.where("action = 'inserted'"))
+    if counts["loaded"] or counts["superseded"]:
+        target.replace(HELD_BACK_LINES, judged.where("outcome = 'still_held'").drop("outcome"))
+    report("held lines", **counts)
+    return judged
 
 
 def fact_corrections_merge(
@@ -90,15 +178,43 @@ def fact_corrections_merge(
 ) -> DataFrame:
     """Upsert an extract into the stored facts, and show every fact with what happened to it."""
     target, source = target or Warehouse.scratch(spark), Star.from_folder(spark, data_dir)
-    source.copy_to(target, [FACT_ORDERS])
+    source.copy_to(target, [FACT_ORDERS, DATE.table])
     actions = merge_facts(target, read_extract(spark, data_dir), source)
     return target.read(FACT_ORDERS).join(actions, "order_item_id", "left").selectExpr(
         "order_item_id",
         "customer_sk",
         "product_sk",
+        "date_id",
         "quantity",
         "sales",
         "profit",
         "order_status",
         "coalesce(action, 'unchanged') AS action",
     )
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+) -> DataFrame:
+    """Merge two extracts, learn their customers and products, and replay what was held back.
+
+    Accounts for every line ever held; a loaded one shows what its stored fact leads to.
+    """
+    target, extract = target or Warehouse.scratch(spark), read_extract(spark, data_dir)
+    Star.from_folder(spark, data_dir).copy_to(target, STAR_TABLES)
+    is_first = F.year("received_at") < SECOND_EXTRACT_YEAR
+    for delivery in (extract.where(is_first), extract.where(~is_first)):
+        merge_facts(target, delivery)
+    staged = pin_for_star(staged_lines(extract))
+    upserts = (partial(upsert_dimension, target, staged, d) for d in (CUSTOMER, PRODUCT))
+    concurrently(spark, *upserts)
+    lines = replay_held_lines(target).select("source_row", "order_item_id", "reason", "outcome")
+
+    members = {CUSTOMER: ["customer_id"], PRODUCT: ["product_id"]}
+    star = Star.from_warehouse(target)
+    facts = narrowed_to(star.facts, lines, "order_item_id")
+    facts = star.with_table(FACT_ORDERS, facts).join(members).withColumn("outcome", F.lit("loaded"))
+    loaded = facts.select("order_item_id", "outcome", "customer_id", "product_id", "sales")
+    return lines.join(loaded, ["order_item_id", "outcome"], "left").selectExpr(
+        "source_row", "order_item_id", "reason AS held_for", "outcome", *loaded.columns[2:]
+    )

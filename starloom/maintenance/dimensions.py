@@ -1,9 +1,20 @@
 """Bringing stored dimensions up to date without changing any key that facts rely on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import CUSTOMER, DATE, FACT_ORDERS, GEOGRAPHY, ORDER_TIME, PRODUCT, Dimension
+from starloom.model import (
+    CUSTOMER,
+    DATE,
+    FACT_ORDERS,
+    GEOGRAPHY,
+    ORDER_TIME,
+    PRODUCT,
+    SHIPPING,
+    Dimension,
+)
 from starloom.operators.joins import lookup, stack
 from starloom.quality.constraints import require_keys
 from starloom.reporting import report
@@ -16,14 +27,15 @@ from starloom.star.schema import Star
 ACTIONS = ("inserted", "updated", "unchanged")
 
 
-def highest_key(target: Warehouse, dimension: Dimension) -> int:
+def highest_key(target: Warehouse, dimension: Dimension, skip_dangling: bool = True) -> int:
     """The greatest surrogate key in use, 0 if there is none.
 
-    Facts count too: a new member under a key that dangles today would inherit strangers' orders.
+    With ``skip_dangling`` the facts' keys count too, since a new member under a key that dangles
+    today would inherit strangers' orders.
     """
-    holders = [table for table in (dimension.table, FACT_ORDERS) if target.exists(table)]
-    keys = stack(target.read(table).select(dimension.key) for table in holders)
-    return keys.agg(F.max(dimension.key)).first()[0] or 0
+    holders = (dimension.table, FACT_ORDERS) if skip_dangling else (dimension.table,)
+    keys = (target.greatest(table, dimension.key) for table in holders)
+    return max((key for key in keys if key is not None), default=0)
 
 
 def unseen_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -58,21 +70,19 @@ def merge_members(
 def upsert_dimension(target: Warehouse, staged: DataFrame, dimension: Dimension) -> DataFrame:
     """Overwrite changed members and add new ones. Returns the rows as ``merge_members`` does."""
     stored = target.read(dimension.table)
-    incoming, after = concurrently(
-        target.spark,
-        lambda: pin(MEMBERS[dimension](staged)),
-        lambda: highest_key(target, dimension),
-    )
+    incoming = pin(MEMBERS[dimension](staged))
     merged, counts = pin_measured(
-        merge_members(stored, incoming, dimension, after),
+        merge_members(stored, incoming, dimension, highest_key(target, dimension)),
         **{action: F.expr(f"count_if(action = '{action}')") for action in ACTIONS},
     )
-    target.replace(dimension.table, merged.drop("before", "action"))
+    target.replace(dimension.table, merged.drop("before", "action"), require_keys(dimension.key))
     report(f"{dimension.table.name} merge", **counts)
     return merged
 
 
-def extend_dimension(target: Warehouse, lines: DataFrame, dimension: Dimension) -> DataFrame:
+def extend_dimension(
+    target: Warehouse, lines: DataFrame, dimension: Dimension, skip_dangling: bool = True
+) -> DataFrame:
     """Append the members that ``lines`` need and the dimension lacks, and return them."""
     stored = target.read(dimension.table)
     if dimension == DATE:
@@ -80,11 +90,21 @@ def extend_dimension(target: Warehouse, lines: DataFrame, dimension: Dimension)
         added = unseen_members(calendar(days, "full_date"), stored, DATE)
     else:
         unseen = unseen_members(MEMBERS[dimension](lines), stored, dimension)
-        added = with_surrogate_keys(unseen, dimension, highest_key(target, dimension))
+        after = highest_key(target, dimension, skip_dangling)
+        added = with_surrogate_keys(unseen, dimension, after)
     target.append(dimension.table, added, audit=require_keys(dimension.key))
     return added
 
 
+def update_dimensions(target: Warehouse, staged: DataFrame) -> None:
+    """Upsert customers and products, and extend the other three dimensions, from stored lines."""
+    concurrently(
+        target.spark,
+        *(partial(upsert_dimension, target, staged, d) for d in (CUSTOMER, PRODUCT)),
+        *(partial(extend_dimension, target, staged, d) for d in (DATE, GEOGRAPHY, SHIPPING)),
+    )
+
+
 def _holding(
     spark: SparkSession, data_dir: str, target: Warehouse | None, dimension: Dimension
 ) -> Warehouse:
@@ -122,7 +142,7 @@ def dim_product_upsert(
 def dim_geography_extend(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Add an extract's unseen places to the stored geography, changing none of the others."""
+    """Add an extract's unseen places to the stored geography, numbered on from its last."""
     target = _holding(spark, data_dir, target, GEOGRAPHY)
-    extend_dimension(target, read_staged(spark, data_dir), GEOGRAPHY)
+    extend_dimension(target, read_staged(spark, data_dir), GEOGRAPHY, skip_dangling=False)
     return target.read_marking_last_load(GEOGRAPHY.table, "is_new")

@@ -1,22 +1,3 @@
-WITH sent AS (
-    FROM {{keyed_deliveries}} WHERE is_staged AND order_item_id IS NOT NULL AND NOT is_unfit
-), differing AS (
-    SELECT order_item_id, quantity, unit_price, discount_amount, discount_rate, line_total, sales,
-           benefit, profit, profit_ratio, late_delivery_risk, order_status, payment_type
-    FROM sent
-    EXCEPT
-    SELECT * EXCLUDE (order_id, customer_sk, product_sk, date_id, geography_id, shipping_id)
-    FROM wh_fact_orders
-)
-SELECT order_item_id, customer_sk, product_sk, quantity, sales, profit, order_status,
-       'unchanged' AS action
-FROM wh_fact_orders ANTI JOIN sent USING (order_item_id)
-UNION ALL
-SELECT order_item_id, o.customer_sk, o.product_sk, sent.quantity, sent.sales, sent.profit,
-       sent.order_status,
-       if(order_item_id IN (SELECT order_item_id FROM differing), 'updated', 'unchanged')
-FROM wh_fact_orders o JOIN sent USING (order_item_id)
-UNION ALL
-SELECT order_item_id, customer_sk, product_sk, quantity, sales, profit, order_status, 'inserted'
-FROM sent ANTI JOIN wh_fact_orders USING (order_item_id)
-WHERE customer_sk IS NOT NULL AND product_sk IS NOT NULL
+SELECT order_item_id, customer_sk, product_sk, date_id, quantity, sales, profit, order_status,
+       action
+FROM {{merged_facts}}

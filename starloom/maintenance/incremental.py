@@ -19,6 +19,7 @@ from starloom.sources.tables import SCHEMAS, read_extract, read_table
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.lines import staged_lines
 from starloom.star.facts import (
+    audit_added_facts,
     fact_columns,
     loadable_lines,
     pin_for_star,
@@ -36,18 +37,28 @@ def _past_runs(target: Warehouse) -> DataFrame:
     return figures_frame(target.spark, [], SCHEMAS["load_watermarks"])
 
 
-def pending_deliveries(target: Warehouse, extract: DataFrame) -> DataFrame:
-    """The rows received after the fact table's watermark; failed and unfinished runs set none."""
+def watermark(target: Warehouse) -> str | None:
+    """The fact table's watermark, as text so that it passes through no time zone.
+
+    Failed and unfinished runs set none.
+    """
     succeeded = _past_runs(target).where(
         f"target_table = '{FACT_ORDERS.name}' AND run_status = 'succeeded'"
     )
-    # As text, the mark comes back without passing through any time zone.
-    (mark,) = succeeded.selectExpr("string(max(high_water))").first()
+    return succeeded.selectExpr("string(max(high_water))").first()[0]
+
+
+def pending_deliveries(target: Warehouse, extract: DataFrame) -> DataFrame:
+    """The rows received after the watermark."""
+    mark = watermark(target)
     return extract.where(f"received_at > TIMESTAMP_NTZ '{mark}'") if mark else extract
 
 
 def append_deliveries(target: Warehouse, deliveries: DataFrame) -> int:
-    """Extend the dimensions for the items that are not facts yet, then append those facts."""
+    """Extend the dimensions for the items that are not facts yet, then append those facts.
+
+    Nothing of this is published if the new facts fail their audit.
+    """
     stored_items = narrowed_to(target.read(FACT_ORDERS), deliveries, "order_item_id")
     unseen = pin_for_star(staged_lines(deliveries).join(stored_items, "order_item_id", "left_anti"))
     lines = loadable_lines(unseen)
@@ -57,10 +68,12 @@ def append_deliveries(target: Warehouse, deliveries: DataFrame) -> int:
     if lines.isEmpty():
         quarantine()
         return 0
-    extensions = (partial(extend_dimension, target, lines, dimension) for dimension in DIMENSIONS)
-    concurrently(target.spark, quarantine, *extensions)
-    facts = with_dimension_keys(lines, Star.from_warehouse(target)).select(*fact_columns())
-    return target.append(FACT_ORDERS, facts)
+    with target.together() as draft:
+        extensions = (partial(extend_dimension, draft, lines, d) for d in DIMENSIONS)
+        concurrently(target.spark, quarantine, *extensions)
+        star = Star.from_warehouse(draft)
+        facts = with_dimension_keys(lines, star).select(*fact_columns())
+        return draft.append(FACT_ORDERS, facts, audit=audit_added_facts(star, lines))
 
 
 def record_watermark(target: Warehouse, deliveries: DataFrame) -> None:

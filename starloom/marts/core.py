@@ -82,6 +82,13 @@ MART_BUILDERS = {
     MONTHLY_MART: monthly_revenue,
 }
 
+# The column in which each mart counts fact lines.
+LINE_COUNTS = {
+    DELIVERY_MART: "total_orders",
+    PRODUCT_MART: "total_orders",
+    MONTHLY_MART: "total_line_items",
+}
+
 
 def refresh_mart(target: Warehouse, mart: Table, tag: str | None = None) -> int:
     """Rebuild one mart from the target's star and replace it whole. Returns its row count."""

@@ -2,10 +2,10 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.marts.core import monthly_revenue, refresh_marts
+from starloom.marts.core import LINE_COUNTS, monthly_revenue, refresh_marts
 from starloom.model import CORE_MARTS, DATE, FACT_ORDERS, GEOGRAPHY, MONTHLY_MART, PRODUCT, SHIPPING
 from starloom.operators.joins import stack
 from starloom.reporting import report
@@ -27,8 +27,7 @@ def mart_census(target: Warehouse) -> DataFrame:
         target.read(mart).selectExpr(
             f"'{mart.name}' AS mart",
             "count(*) AS row_count",
-            f"coalesce(sum({'total_line_items' if mart == MONTHLY_MART else 'total_orders'}), 0) "
-            "AS line_count",
+            f"coalesce(sum({LINE_COUNTS[mart]}), 0) AS line_count",
         )
         for mart in CORE_MARTS
     )
@@ -86,8 +85,12 @@ def refresh_months(target: Warehouse, star: Star, months: list[str]) -> None:
     """Recompute some months, written like ``2024-3``, and leave the others' files untouched.
 
     Distinct order counts cannot be patched by a difference, so the months are rebuilt from their
-    facts. The range of their date keys lets the scan skip the rest of the fact table.
+    facts. The range of their date keys lets the scan skip the rest of the fact table. A mart that
+    does not exist yet is built whole.
     """
+    if not target.exists(MONTHLY_MART):
+        target.replace(MONTHLY_MART_BY_MONTH, monthly_revenue(star))
+        return
     days = star.dimension(DATE).where(MONTHLY_MART_BY_MONTH.partition_value().isin(months))
     first, last = days.agg(F.min("date_id"), F.max("date_id")).first()
     facts = star.facts.where(F.col("date_id").between(first, last))
@@ -96,19 +99,12 @@ def refresh_months(target: Warehouse, star: Star, months: list[str]) -> None:
     report(MONTHLY_MART.name, months_rewritten=len(months))
 
 
-def _with_uniform_months(star: Star) -> Star:
-    """Give each month one name and quarter, so that it is one row per market in its partition."""
-    month = Window.partitionBy("year", "month")
-    labels = {name: F.min(name).over(month) for name in ("month_name", "quarter")}
-    return star.with_table(DATE.table, pin(star.dimension(DATE).withColumns(labels)))
-
-
 def mart_monthly_incremental(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
     """Store the monthly mart, apply an extract's corrections, and rewrite the months they touch."""
     target = target or Warehouse.scratch(spark)
-    star = _with_uniform_months(Star.from_folder(spark, data_dir))
+    star = Star.from_folder(spark, data_dir)
     _, changed = concurrently(
         spark,
         lambda: target.replace(MONTHLY_MART_BY_MONTH, monthly_revenue(star)),
@@ -120,6 +116,8 @@ def mart_monthly_incremental(
     return target.read(MONTHLY_MART_BY_MONTH).select(
         "year",
         "month",
+        "month_name",
+        "quarter",
         "market",
         "total_orders",
         "total_line_items",

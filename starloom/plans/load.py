@@ -1,7 +1,7 @@
 """The full load in order: staging, dimensions, gate and fact, marts, final checks."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from starloom.model import (
     Dimension,
 )
 from starloom.operators.joins import stack
-from starloom.plans.reset import reset_warehouse
+from starloom.plans.reset import require_no_foreign_tables, reset_warehouse
 from starloom.quality.sanity import integrity_checks
 from starloom.reporting import report
 from starloom.runtime import concurrently
@@ -92,8 +92,9 @@ def resume_load(
 
 def rebuild_warehouse(folder: CsvFolder, target: Warehouse) -> None:
     """Reset a warehouse and load it from raw files. Raises if the final checks find a fault."""
-    # A mistyped folder must fail here, before anything is dropped.
+    # What would stop the rebuild must do so here, before anything is dropped.
     folder.scan(target.spark.read)
+    require_no_foreign_tables(target)
     run_id = uuid.uuid4().hex
     reset_warehouse(target)
     _run(target, partial(load_staging, folder, target, run_id), run_id)
@@ -101,8 +102,8 @@ def rebuild_warehouse(folder: CsvFolder, target: Warehouse) -> None:
         raise DataQualityError(f"The rebuilt warehouse fails its final checks: {failed}")
 
 
-def table_summary(target: Warehouse) -> DataFrame:
-    """The ten tables of a load as stored, with their row counts and any money totals."""
+def table_summary(target: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
+    """The tables of a load as stored, with their row counts and any money totals."""
 
     def summarise(table: Table) -> DataFrame:
         revenue, profit = _MONEY_COLUMNS.get(table, ("int(NULL)", "int(NULL)"))
@@ -114,7 +115,7 @@ def table_summary(target: Warehouse) -> DataFrame:
             money_sum(profit).alias("profit"),
         )
 
-    return stack(map(summarise, CORE_TABLES))
+    return stack(map(summarise, tables))
 
 
 def warehouse_rebuild(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import DataQualityError
 from starloom.marts.core import MART_BUILDERS
 from starloom.model import CORE_TABLES, LAYERS, LOAD_WATERMARKS, STAGED_ORDERS
-from starloom.reporting import logger, report
+from starloom.reporting import report
 from starloom.runtime import concurrently, figures_frame
 from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Table, Warehouse
@@ -15,22 +15,35 @@ from starloom.staging.lines import read_staged
 from starloom.star.schema import Star
 
 
-def reset_warehouse(target: Warehouse) -> list[str]:
-    """Drop the marts, then the fact, the dimensions and staging; absent tables are fine.
+def _own_tables(target: Warehouse, layer: str) -> list[Table]:
+    """A layer's tables that are this library's, with dimensions after what refers to them."""
+    names = {table.name for table in (*target.tables(layer), *CORE_TABLES) if table.layer == layer}
+    return [Table(layer, name) for name in sorted(names, key=lambda n: (n.startswith("dim_"), n))]
 
-    In this order a reset that stops never leaves a table without those it refers to. Everything
-    else is spared. Returns what the three layers still hold, which is nothing unless other jobs
-    keep tables there.
+
+def require_no_foreign_tables(target: Warehouse) -> None:
+    """Raise if the three layers hold a table that a reset would have to spare."""
+    foreign = []
+    for layer in LAYERS:
+        own = {name for table in _own_tables(target, layer) for name in target.catalog_names(table)}
+        foreign += [f"{layer}.{name}" for name in target.catalog_entries(layer) if name not in own]
+    if foreign:
+        raise DataQualityError(f"The layers hold tables of others: {', '.join(foreign)}.")
+
+
+def reset_warehouse(target: Warehouse) -> None:
+    """Drop all marts, then facts, dimensions and staging; absent tables are fine.
+
+    In this order a reset that stops never leaves a table without those it refers to. The streams'
+    journals go with the totals that they explain. Tables that others have put into the three layers
+    are spared, but make the final confirmation raise.
     """
-    for table in reversed(CORE_TABLES):
-        target.drop(table)
-    if survivors := [table.name for table in CORE_TABLES if target.exists(table)]:
-        raise DataQualityError(f"The reset could not drop {', '.join(survivors)}.")
-    spared = [f"{layer}.{name}" for layer in LAYERS for name in target.catalog_entries(layer)]
-    if spared:
-        logger.warning("The reset spared tables of other jobs: %s", ", ".join(spared))
-    report("reset", tables_left=len(spared))
-    return spared
+    for layer in (*reversed(LAYERS), "state"):
+        for table in _own_tables(target, layer):
+            target.drop(table)
+    if left := [f"{layer}.{name}" for layer in LAYERS for name in target.catalog_entries(layer)]:
+        raise DataQualityError(f"After the reset, the layers still hold {', '.join(left)}.")
+    report("reset", tables_left=0)
 
 
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ WITH wh_fact_orders AS (
      wh_dim_product AS {{dim_product}},
      sizes AS (
          SELECT replace(table_name, 'wh_', '') AS table_name, row_count
-         FROM (FROM {{check_row_counts}} UNION ALL FROM {{check_mart_counts}})
+         FROM (FROM {{check_row_counts}} UNION ALL SELECT mart, row_count FROM {{mart_census}})
      ),
      totals(table_name, revenue, profit) AS (
          SELECT 'fact_orders', {{money_sum; sales}}, {{money_sum; profit}} FROM wh_fact_orders

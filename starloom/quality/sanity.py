@@ -5,17 +5,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.marts.core import MART_BUILDERS, delivery_performance, product_profitability
-from starloom.model import CUSTOMER, DIMENSIONS, FACT_ORDERS, GEOGRAPHY, PRODUCT, STAGED_ORDERS
+from starloom.marts.core import MART_BUILDERS
+from starloom.model import (
+    CORE_TABLES,
+    CUSTOMER,
+    DELIVERY_MART,
+    DIMENSIONS,
+    FACT_ORDERS,
+    GEOGRAPHY,
+    PRODUCT,
+    PRODUCT_MART,
+    STAGED_ORDERS,
+)
 from starloom.operators.joins import stack
 from starloom.quality.fanout import duplicate_keys
-from starloom.quality.keys import orphaned_facts
+from starloom.quality.keys import dangling_keys, orphaned_facts
 from starloom.reporting import report, report_rows
 from starloom.reports.delivery import shipping_mode_summary
 from starloom.reports.profit import top_categories
 from starloom.reports.revenue import yearly_totals
 from starloom.runtime import concurrently, pin_measured
 from starloom.sources.tables import read_extract
+from starloom.sources.warehouse import Table, Warehouse
 from starloom.star.schema import Star, export_name
 
 
@@ -58,21 +69,43 @@ def integrity_checks(star: Star) -> DataFrame:
     )
 
 
-def sanity_check(staged: DataFrame, star: Star) -> SanityResult:
+def _judge(
+    sizes: DataFrame, checks: DataFrame, star: Star, stored: dict[Table, DataFrame]
+) -> SanityResult:
     """Run every check, whatever the others find, and log the summaries that a person looks over."""
-    sizes = _as_check("row_count", table_sizes(staged, star), "boolean(NULL)")
-    checks = sizes.unionByName(integrity_checks(star))
+
+    def mart(table: Table) -> DataFrame:
+        return stored[table] if table in stored else MART_BUILDERS[table](star)
+
+    checks = _as_check("row_count", sizes, "boolean(NULL)").unionByName(checks)
     (checks, verdict), *_ = concurrently(
-        staged.sparkSession,
+        sizes.sparkSession,
         lambda: pin_measured(checks, passed=F.min("passed")),
         lambda: report_rows("year", yearly_totals(star)),
-        lambda: report_rows("top category", top_categories(product_profitability(star))),
-        lambda: report_rows("shipping mode", shipping_mode_summary(delivery_performance(star))),
+        lambda: report_rows("top category", top_categories(mart(PRODUCT_MART))),
+        lambda: report_rows("shipping mode", shipping_mode_summary(mart(DELIVERY_MART))),
     )
     report("sanity check", **verdict)
     return SanityResult(verdict["passed"], checks)
 
 
+def sanity_check(staged: DataFrame, star: Star) -> SanityResult:
+    """Check a star and the staged lines that it was loaded from."""
+    return _judge(table_sizes(staged, star), integrity_checks(star), star, {})
+
+
+def check_warehouse(target: Warehouse) -> SanityResult:
+    """Check a warehouse as it is stored, marts included, and also for dangling keys."""
+    star = Star.from_warehouse(target)
+    stored = {table: target.read(table) for table in CORE_TABLES if target.exists(table)}
+    dangling = census({export_name(FACT_ORDERS): dangling_keys(star)})
+    checks = stack([integrity_checks(star), _as_check("dangling_keys", dangling, "row_count = 0")])
+    sizes = census({table.name: rows for table, rows in stored.items()})
+    result = _judge(sizes, checks, star, stored)
+    report_rows("check", result.checks.coalesce(1))
+    return result
+
+
 def _staged_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, data_dir).select("order_item_id").distinct()
 
@@ -85,9 +118,3 @@ def warehouse_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of staging, each dimension and the fact table: the quickest look at a load."""
     return table_sizes(_staged_items(spark, data_dir), Star.from_folder(spark, data_dir))
-
-
-def check_mart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each mart has when it is fresh, to compare with the stored ones."""
-    star = Star.from_folder(spark, data_dir)
-    return census({mart.name: build(star) for mart, build in MART_BUILDERS.items()})

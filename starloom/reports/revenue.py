@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.decimals import MONEY_TOTAL, percent
+from starloom.functions.decimals import MONEY_TOTAL, money_sum, percent
 from starloom.marts.core import money_totals
 from starloom.model import DATE, GEOGRAPHY
 from starloom.reports.ranking import in_places, rank_by
@@ -24,6 +24,12 @@ def monthly_trend(monthly_mart: DataFrame) -> DataFrame:
     return in_places(monthly_mart.select(*_MONTH_FIGURES), *order)
 
 
+def stored_monthly_trend(monthly_mart: DataFrame) -> DataFrame:
+    """The trend from the whole mart, which has several rows for a month with several labels."""
+    totals = [money_sum(name).alias(name) for name in _MONTH_FIGURES[3:]]
+    return monthly_trend(monthly_mart.groupBy(*_MONTH_FIGURES[:3]).agg(*totals))
+
+
 def month_over_month(monthly_mart: DataFrame) -> DataFrame:
     """Each market's change against the calendar month before; after a gap there is no change."""
     months = monthly_mart.where("month BETWEEN 1 AND 12").withColumn(

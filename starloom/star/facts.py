@@ -19,12 +19,12 @@ from starloom.model import (
     SHIPPING,
     UNLOADED_LINES,
 )
-from starloom.operators.joins import Lookup, join_lookups
+from starloom.operators.joins import Lookup, join_lookups, narrowed_to
 from starloom.quality.constraints import IS_ORPHAN, is_dangling, overlong_counts, require_keys
 from starloom.quality.fanout import require_no_fanout
 from starloom.reporting import report, warn_nonzero
 from starloom.runtime import concurrently, pin_columnar
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Audit, Warehouse
 from starloom.staging.lines import read_staged
 from starloom.star.dimensions import load_dimensions
 from starloom.star.schema import Star
@@ -127,6 +127,15 @@ def audit_facts(star: Star) -> None:
         report("facts by year", year=year.year, rows=year.facts)
 
 
+def audit_added_facts(star: Star, added: DataFrame) -> Audit:
+    """An audit of a changed fact table that judges the items in ``added`` and no older ones."""
+
+    def audit(stored: DataFrame) -> None:
+        audit_facts(star.with_table(FACT_ORDERS, narrowed_to(stored, added, "order_item_id")))
+
+    return audit
+
+
 def load_facts(target: Warehouse, staged: DataFrame, tag: str | None = None) -> Star:
     """Replace the fact table from staged lines and the target's dimensions; returns the star.
 

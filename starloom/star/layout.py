@@ -1,14 +1,18 @@
-"""A copy of the fact table laid out for cheap access by date and product."""
+"""Copies of the fact table laid out for cheap access by date and product, or by one other key."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import DataQualityError
-from starloom.functions.decimals import money_sum
+from starloom.functions.decimals import money_sum, money_sum_or_zero
 from starloom.model import DATE
+from starloom.operators.joins import stack
 from starloom.quality.constraints import require_keys
 from starloom.runtime import concurrently
-from starloom.sources.warehouse import NULL_PARTITION, Table, Warehouse
+from starloom.sources.warehouse import NULL_PARTITION, Audit, Table, Warehouse
 from starloom.star.schema import Star
 
 FACTS_BY_YEAR = Table(
@@ -19,23 +23,30 @@ FACTS_BY_YEAR = Table(
     gather_by="date_id",
 )
 
+DRILL_KEYS = ("customer_sk", "geography_id", "shipping_id")
+DRILL_FOLDERS = 16
+WORST_KEYS = 10
 
-def store_by_year(target: Warehouse, star: Star) -> int | None:
-    """Store every fact under its calendar year, or under none, and return the latest year.
-
-    Year folders and files sorted by day and product do the work of indexes: a query for a date
-    range opens one year's files and skips most of their row groups.
-    """
 
-    def verify_each_fact_once(copy: DataFrame) -> None:
+def _each_fact_once(facts: DataFrame) -> Audit:
+    def audit(copy: DataFrame) -> None:
         expected, stored, _ = concurrently(
-            target.spark, star.facts.count, copy.count, lambda: require_keys("order_item_id")(copy)
+            facts.sparkSession, facts.count, copy.count, lambda: require_keys("order_item_id")(copy)
         )
         if stored != expected:
             raise DataQualityError(f"The copy holds {stored} of {expected} facts.")
 
+    return audit
+
+
+def store_by_year(target: Warehouse, star: Star) -> int | None:
+    """Store every fact under its calendar year, or under none, and return the latest year.
+
+    Year folders and files sorted by day and product do the work of indexes: a query for a date
+    range opens one year's files and skips most of their row groups.
+    """
     facts = star.join({DATE: ["year"]}, how="left").select(*star.facts.columns, "year")
-    target.replace(FACTS_BY_YEAR, facts, verify_each_fact_once)
+    target.replace(FACTS_BY_YEAR, facts, _each_fact_once(star.facts))
     return max(map(int, target.partitions(FACTS_BY_YEAR) - {NULL_PARTITION}), default=None)
 
 
@@ -56,3 +67,49 @@ def fact_partitioned_read(
     latest = store_by_year(target, Star.from_folder(spark, data_dir))
     years = [] if latest is None else [str(latest)]
     return daily_product_sales(target.read_partitions(FACTS_BY_YEAR, years))
+
+
+def facts_by(key: str) -> Table:
+    """The copy of the facts for access by one of ``DRILL_KEYS``."""
+    if key not in DRILL_KEYS:
+        raise ValueError(f"Facts can be fetched by {', '.join(DRILL_KEYS)}.")
+    return Table("warehouse", f"fact_orders_by_{key}", f"pmod({key}, {DRILL_FOLDERS})", (key,))
+
+
+def store_by_key(target: Warehouse, facts: DataFrame, key: str) -> None:
+    """Store all facts so that a key leads to one folder, and there to the few files of its range.
+
+    The ranges are even, so a key with very many facts spans several files.
+    """
+    table = facts_by(key)
+    ranged = facts.repartitionByRange(F.expr(table.partition), key, "order_item_id")
+    target.replace(table, ranged, _each_fact_once(facts))
+
+
+def fetch_facts(target: Warehouse, key: str, values: Sequence[int]) -> DataFrame:
+    """The facts with some values of a key, as ``store_by_key`` last stored them."""
+    folders = [str(value % DRILL_FOLDERS) for value in values]
+    return target.read_partitions(facts_by(key), folders).where(F.col(key).isin(list(values)))
+
+
+def fact_drill_through(
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+) -> DataFrame:
+    """Store the facts by each key, and fetch those of its ten least profitable values."""
+    target, facts = target or Warehouse.scratch(spark), Star.from_folder(spark, data_dir).facts
+
+    def drill(key: str) -> DataFrame:
+        store_by_key(target, facts, key)
+        total = money_sum_or_zero("profit").alias("total")
+        profits = facts.dropna(subset=key).groupBy(key).agg(total)
+        worst = [row[key] for row in profits.orderBy("total", key).take(WORST_KEYS)]
+        listed = ", ".join(f"{value}L" for value in worst) or "bigint(NULL)"
+        return fetch_facts(target, key, worst).selectExpr(
+            f"'{key}' AS key_column",
+            f"{key} AS key_value",
+            f"int(array_position(array({listed}), {key})) AS place",
+            *("order_item_id", "order_id", "product_sk", "date_id"),
+            *("sales", "profit", "order_status"),
+        )
+
+    return stack(concurrently(spark, *(partial(drill, key) for key in DRILL_KEYS)))

@@ -13,7 +13,7 @@ from starloom import Warehouse
 from starloom.jobs import JOBS
 from starloom.runtime import build_session, pin
 from tests.datasets import write_empty_tables, write_hostile_tables
-from tests.helpers import CLUSTER_PLANS, physical_plan, session_settings
+from tests.helpers import CLUSTER_PLANS, only_scalable_plans, physical_plan, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -108,12 +108,17 @@ def job_runs():
 def outcome(request, spark, job_runs, job, input_kind, data_dir):
     """What a job returns and stores. The hostile tables also get the plans of a large cluster.
 
-    Small jobs mostly wait, so all that the selected tests need on this input run side by side.
+    A job fails if any plan that it runs on the way does not scale. Small jobs mostly wait,
+    so all that the selected tests need on this input run side by side.
     """
     if input_kind not in job_runs:
         cases = [t.callspec.params for t in request.session.items if "outcome" in t.fixturenames]
         jobs = sorted({case["job"] for case in cases if case["input_kind"] == input_kind})
         settings = CLUSTER_PLANS if input_kind == "hostile" else {}
-        with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        with (
+            session_settings(spark, settings),
+            only_scalable_plans(),
+            ThreadPoolExecutor(6) as pool,
+        ):
             job_runs[input_kind] = {j: pool.submit(run_job, spark, j, data_dir) for j in jobs}
     return job_runs[input_kind][job].result()

@@ -1,6 +1,7 @@
 """Comparing results, and building small inputs."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -8,7 +9,10 @@ from datetime import datetime
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
+from starloom import Warehouse
 from starloom.model import ORDER_COLUMNS
 from starloom.runtime import figures_frame
 from starloom.sources.tables import SCHEMAS, table_path
@@ -90,6 +94,29 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def only_scalable_plans():
+    """Fail whatever pins, writes or fetches a plan with all pairs or with Python per row."""
+
+    def guard(patch, owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def guarded(*arguments, **options):
+            plan = rows_of(*arguments)._jdf.queryExecution().sparkPlan().toString()
+            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
+            return action(*arguments, **options)
+
+        patch.setattr(owner, name, guarded)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toLocalIterator"):
+            guard(patch, DataFrame, name, lambda rows, *_: rows)
+        for name in ("parquet", "text"):
+            guard(patch, DataFrameWriter, name, lambda writer, *_: writer._df)
+        guard(patch, Warehouse, "_write", lambda target, table, kept, rows, load: rows)
+        yield
+
+
 def bag(rows):
     """Rows as a multiset in which NaN equals NaN."""
     rows = rows.collect() if hasattr(rows, "collect") else rows
@@ -114,13 +141,19 @@ def table_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def database(data_dir, **replaced_tables):
+    """A DuckDB connection that holds the input tables."""
+    connection = duckdb.connect()
+    for name in SCHEMAS.keys() - replaced_tables.keys():
+        connection.execute(f"CREATE TABLE {name} AS FROM '{table_path(data_dir, name)}'")
+    for name, table in replaced_tables.items():
+        connection.register(name, table)
+    return connection
+
+
 def run_sql(data_dir, sql, **replaced_tables):
     """Run DuckDB over the input tables; returns the rows and their (name, Spark type) pairs."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS.keys() - replaced_tables.keys():
-            connection.execute(f"CREATE TABLE {name} AS FROM '{table_path(data_dir, name)}'")
-        for name, table in replaced_tables.items():
-            connection.register(name, table)
+    with database(data_dir, **replaced_tables) as connection:
         result = connection.execute(sql)
         kinds = [(name, str(kind).lower()) for name, kind, *_ in result.description]
         return result.fetchall(), [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in kinds]

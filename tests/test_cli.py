@@ -26,10 +26,19 @@ def test_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     assert run("increment", second, target) == 0 and revenue() == 10
     assert run("refresh", target) == 0 and revenue() == 20
     assert run("merge", second, target) == 0
+    assert run("check", target) == 1
     assert run("refresh", target, "--months", "2024-03") == 0 and revenue() == 15
-    assert run("compact", target) == run("check", target) == 0
+    assert run("refresh", target) == run("compact", target) == run("check", target) == 0
     assert run("sql", f"SELECT month_name FROM {warehouse.prefix}marts.mart_monthly_revenue") == 0
     assert "March" in capsys.readouterr().out
+    assert run("sql", "SELECT * FROM range(125)", "--output", str(tmp_path / "all")) == 0
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 125
+    assert run("report", "report_monthly_trend", target) == 0
+    assert capsys.readouterr().out.splitlines()[1:] == ["2024,3,West,15.00,2.00,1"]
+    assert run("drill", target, "customer_sk", "2") == 0
+    assert capsys.readouterr().out.splitlines()[1].startswith("2,1,2,")
+    assert run("daily", second, target, "--through", "2024-04-01") == run("replay", target) == 0
+    assert run("export", target, str(tmp_path / "export")) == 0
     assert run("reset", target) == 0 and not warehouse.exists(FACT_ORDERS)
 
 

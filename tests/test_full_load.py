@@ -1,11 +1,12 @@
 """Whole loads: a small extract worked out by hand, and runs that stop or must be stopped."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from starloom import DataQualityError, Warehouse
 from starloom.jobs import JOBS
@@ -20,14 +21,17 @@ from starloom.model import (
     PRODUCT,
     PRODUCT_MART,
     REJECTED_RECORDS,
+    SHIPPING,
     STAGED_ORDERS,
     UNLOADED_LINES,
 )
 from starloom.plans import assertions
 from starloom.plans.load import finished_steps, rebuild_warehouse, resume_load, table_summary
 from starloom.plans.reset import reset_warehouse
+from starloom.quality.freshness import mart_freshness, mart_verdicts
 from starloom.quality.sanity import sanity_check
 from starloom.reports.delivery import shipping_mode_summary
+from starloom.reports.export import MART_REPORTS, export_warehouse, stored_report
 from starloom.reports.segments import segment_report_from_lines, segment_report_from_star
 from starloom.sources.csv_files import CsvFolder
 from starloom.sources.tables import read_extract
@@ -144,6 +148,35 @@ def test_marts_and_reports_of_the_small_extract(loaded):
     assert sanity_check(staged, star).passed
 
 
+def test_reports_are_exported_in_order_from_the_marts_alone(spark, loaded, tmp_path):
+    before = list(map(loaded.publication, CORE_TABLES))
+    (tmp_path / "report_late_delivery.parquet").write_text("an earlier export")
+    (tmp_path / "notes.txt").write_text("someone else's")
+    assert export_warehouse(loaded, str(tmp_path))
+    for name in MART_REPORTS:
+        report = stored_report(loaded, name)
+        assert all("/marts/" in file for file in report.inputFiles())
+        assert spark.read.parquet(str(tmp_path / f"{name}.parquet")).collect() == report.collect()
+    assert len(list(tmp_path.glob("[!.]*"))) == 9
+    assert list(map(loaded.publication, CORE_TABLES)) == before
+    assert all(row.is_current for row in mart_verdicts(mart_freshness(loaded)).collect())
+
+
+def test_the_sanity_check_lists_every_shipping_mode(spark, tiny_dir, caplog):
+    star = Star.from_folder(spark, tiny_dir)
+    facts = star.facts.withColumn("shipping_id", F.col("order_item_id"))
+    modes = facts.selectExpr(
+        "shipping_id",
+        "string(shipping_id) AS shipping_mode",
+        "'' AS delivery_status",
+        "0 AS delay_days",
+    )
+    with caplog.at_level(logging.INFO, "starloom"):
+        sanity_check(facts, star.with_table(FACT_ORDERS, facts).with_table(SHIPPING.table, modes))
+    listed = sum(message.startswith("shipping mode") for message in caplog.messages)
+    assert listed == star.join({GEOGRAPHY: []}).count() > 300
+
+
 def test_a_rebuild_does_not_depend_on_what_was_there(spark, loaded, order_folder, warehouse):
     warehouse.replace(MONTHLY_MART, spark.range(5))
     warehouse.replace(CUSTOMER.table, spark.range(5))
@@ -176,6 +209,24 @@ def test_the_last_record_wins_across_splits_and_files(spark, warehouse, tmp_path
     )
 
 
+@pytest.mark.parametrize(
+    ("options", "days"),
+    [
+        ({}, [None, None, (2, 3)]),
+        ({"date_format": "iso"}, [(3, 7), None, None]),
+        ({"date_format": "infer"}, [(3, 7), (1, 25), (3, 2)]),
+    ],
+)
+def test_dates_are_read_as_stated_or_as_each_file_suggests(warehouse, tmp_path, options, days):
+    header = "\nOrder Item Id,order date (DateOrders)\n"
+    (tmp_path / "a.csv").write_text(f"{header}1,2026-03-07\n")
+    (tmp_path / "b.csv").write_text(f"{header}2,25/1/2026 0:00\n3,2/3/2026 0:00\n")
+    load_staging(CsvFolder(str(tmp_path), **options), warehouse)
+    expected = [(item, day and datetime(2026, *day)) for item, day in enumerate(days, 1)]
+    staged = warehouse.read(STAGED_ORDERS).select("order_item_id", "order_date_dateorders")
+    assert_same_rows(staged, expected)
+
+
 def test_names_that_clean_alike_stop_the_load(warehouse, tmp_path):
     (tmp_path / "a.csv").write_text("Order Id,order (id)\n1,2\n")
     with pytest.raises(DataQualityError, match="same name"):
@@ -245,16 +296,21 @@ def test_a_blocking_assertion_is_recorded_and_stops_the_load(spark, warehouse, m
     assert not warehouse.exists(FACT_ORDERS)
 
 
-def test_a_reset_finishes_half_dropped_tables_and_spares_others(spark, warehouse):
-    assert reset_warehouse(warehouse) == []
-    budget = Table("marts", "budget")
-    for table in (MONTHLY_MART, STAGED_ORDERS, budget):
+def test_a_reset_drops_all_own_tables_and_complains_of_others(spark, warehouse, order_folder):
+    reset_warehouse(warehouse)
+    own = (MONTHLY_MART, STAGED_ORDERS, Table("marts", "orders"), Table("state", "journal"))
+    for table in own:
         warehouse.replace(table, spark.range(2))
     spark.sql(f"DROP VIEW {warehouse.view(MONTHLY_MART)}")
-
-    assert "marts.budget" in reset_warehouse(warehouse)
-    assert not warehouse.data_files(MONTHLY_MART) and not warehouse.data_files(STAGED_ORDERS)
-    assert warehouse.read(budget).count() == 2
+    budget = f"{warehouse.database('marts')}.budget"
+    spark.range(2).write.saveAsTable(budget)
+
+    with pytest.raises(DataQualityError, match=r"others: marts\.budget\.$"):
+        rebuild_warehouse(order_folder, warehouse)
+    assert warehouse.exists(STAGED_ORDERS)
+    with pytest.raises(DataQualityError, match=r"still hold marts\.budget\.$"):
+        reset_warehouse(warehouse)
+    assert not any(map(warehouse.data_files, own)) and spark.table(budget).count() == 2
 
 
 def test_the_cost_comparison_measures_both_forms(spark, tiny_dir, warehouse):

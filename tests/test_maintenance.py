@@ -5,8 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import DataQualityError
 from starloom.jobs import JOBS
-from starloom.maintenance.corrections import HELD_BACK_LINES, merge_facts
+from starloom.maintenance import corrections, incremental
+from starloom.maintenance.corrections import HELD_BACK_LINES, merge_facts, replay_held_lines
+from starloom.maintenance.dimensions import extend_dimension
 from starloom.maintenance.incremental import (
     REFUSED_DELIVERIES,
     append_deliveries,
@@ -16,16 +19,26 @@ from starloom.maintenance.incremental import (
 )
 from starloom.maintenance.inserts import ORDER_ITEMS, keyless_rows_of
 from starloom.maintenance.repair import repair_geography
-from starloom.marts.refresh import MONTHLY_MART_BY_MONTH
-from starloom.model import FACT_ORDERS, LOAD_WATERMARKS, ORDER_TIME
+from starloom.marts.refresh import MONTHLY_MART_BY_MONTH, refresh_months
+from starloom.model import CUSTOMER, DATE, FACT_ORDERS, LOAD_WATERMARKS, MONTHLY_MART, ORDER_TIME
 from starloom.quality.keys import dangling_keys
 from starloom.sources.tables import read_extract
 from starloom.star.dimensions import load_dimensions
 from starloom.star.facts import load_facts
+from starloom.star.layout import fetch_facts, store_by_key
 from starloom.star.schema import Star
 from tests.helpers import assert_matches_definition, assert_same_rows, make_extract
 
 
+@pytest.fixture
+def small_star(spark, warehouse):
+    """A warehouse with one fact of February 2024 and two of March."""
+    first = make_extract(spark, {ORDER_TIME: datetime(2024, 2, 1)}, {}, {})
+    load_dimensions(warehouse, first)
+    load_facts(warehouse, first)
+    return warehouse
+
+
 @pytest.mark.parametrize(
     ("job", "is_change"),
     [
@@ -70,26 +83,72 @@ def test_a_stop_before_the_watermark_doubles_nothing(spark, tiny_dir, warehouse)
     assert warehouse.read(LOAD_WATERMARKS).count() == runs + 1
 
 
-def test_a_merge_rewrites_only_the_year_that_changes(spark, warehouse):
-    first = make_extract(spark, {ORDER_TIME: datetime(2023, 5, 1)}, {}, {})
-    load_dimensions(warehouse, first)
-    load_facts(warehouse, first)
-    untouched = warehouse.read_partitions(FACT_ORDERS, ["2023"]).inputFiles()
-
+def test_a_merge_rewrites_only_the_month_that_changes(spark, small_star):
+    untouched = small_star.read_partitions(FACT_ORDERS, ["202402"]).inputFiles()
     resent = {
         "order_item_id": 2, "sales": 7.0, "customer_id": None, ORDER_TIME: datetime(2020, 1, 1)
     }
-    new_lines = [{"order_city": "Natal"}, {"customer_id": 9}]
-    merge_facts(warehouse, make_extract(spark, resent, *new_lines, first_row=4))
-    assert untouched and warehouse.read_partitions(FACT_ORDERS, ["2023"]).inputFiles() == untouched
+    new_lines = [{"order_city": "Natal", ORDER_TIME: datetime(2024, 3, 3)}, {"customer_id": 9}]
+    merge_facts(small_star, make_extract(spark, resent, *new_lines, first_row=4))
+    assert untouched == small_star.read_partitions(FACT_ORDERS, ["202402"]).inputFiles() != []
     assert_same_rows(
-        warehouse.read(FACT_ORDERS).select("order_item_id", "date_id", "geography_id", "sales"),
-        [(1, 20230501, 1, 10), (2, 20240301, 1, 7), (3, 20240301, 1, 10), (5, 20240301, None, 10)],
+        small_star.read(FACT_ORDERS).select("order_item_id", "date_id", "geography_id", "sales"),
+        [(1, 20240201, 1, 10), (2, 20240301, 1, 7), (3, 20240301, 1, 10), (5, 20240303, None, 10)],
     )
-    held_back = warehouse.read(HELD_BACK_LINES).select("order_item_id", "customer_id", "reason")
+    assert small_star.read(DATE.table).count() == 29 + 3
+    held_back = small_star.read(HELD_BACK_LINES).select("order_item_id", "customer_id", "reason")
     assert_same_rows(held_back, [(6, 9, "unknown_customer")])
 
 
+def test_held_lines_of_extracts_numbered_alike_are_all_kept_and_replayed(spark, small_star):
+    for customers in ({50: 9, 51: 9, 52: 8}, {60: 9, 51: 1}):
+        lines = ({"order_item_id": item, "customer_id": id} for item, id in customers.items())
+        merge_facts(small_star, make_extract(spark, *lines))
+    extend_dimension(small_star, make_extract(spark, {"customer_id": 9}), CUSTOMER)
+    outcomes = [(50, "loaded"), (51, "superseded"), (60, "loaded"), (52, "still_held")]
+    for expected in (outcomes, outcomes[-1:]):
+        assert_same_rows(replay_held_lines(small_star).select("order_item_id", "outcome"), expected)
+        facts = small_star.read(FACT_ORDERS).select("order_item_id", "customer_sk")
+        assert_same_rows(facts.where("order_item_id > 3"), [(50, 2), (51, 1), (60, 2)])
+
+
+def test_refused_lines_of_extracts_numbered_alike_are_all_kept(spark, small_star):
+    for item in (50, 60, 50):
+        append_deliveries(small_star, make_extract(spark, {"order_item_id": item, "sales": 1e30}))
+    assert_same_rows(small_star.read(REFUSED_DELIVERIES).select("order_item_id"), [(50,), (60,)])
+
+
+def test_faulty_new_facts_block_a_merge_and_an_increment(spark, small_star, monkeypatch):
+    faults = {
+        "repeated": lambda rows: rows.union(rows),
+        "orphans": lambda rows: rows.withColumn("product_sk", F.lit(None).cast("bigint")),
+        "dangling": lambda rows: rows.withColumn("shipping_id", F.lit(99).cast("bigint")),
+    }
+    extract, keyed = make_extract(spark, {}, first_row=4), corrections.with_dimension_keys
+    tables = (FACT_ORDERS, DATE.table, HELD_BACK_LINES)
+    before = list(map(small_star.publication, tables))
+    for module, load, fault in [
+        (corrections, merge_facts, "repeated"),
+        (corrections, merge_facts, "dangling"),
+        (incremental, load_increment, "orphans"),
+    ]:
+        monkeypatch.setattr(module, "with_dimension_keys", lambda *a, **_: faults[fault](keyed(*a)))
+        with pytest.raises(DataQualityError, match=fault):
+            load(small_star, extract)
+        assert list(map(small_star.publication, tables)) == before
+
+
+def test_new_places_follow_the_last_one_even_if_fact_keys_dangle(spark, tiny_dir, warehouse):
+    import_warehouse(spark, tiny_dir, warehouse)
+    extended = JOBS["dim_geography_extend"](spark, tiny_dir, warehouse)
+    assert_matches_definition(extended, "dim_geography_extend", tiny_dir)
+
+
+def test_refreshing_a_month_of_an_absent_mart_builds_all_of_it(spark, tiny_dir, warehouse):
+    refresh_months(warehouse, Star.from_folder(spark, tiny_dir), ["2021-3"])
+    assert_matches_definition(warehouse.read(MONTHLY_MART), "mart_monthly_revenue", tiny_dir)
+
+
 def test_only_the_touched_months_are_written_again(spark, tiny_dir, warehouse):
     mart = JOBS["mart_monthly_incremental"](spark, tiny_dir, warehouse)
     stored = warehouse.read_marking_last_load(MONTHLY_MART_BY_MONTH, "rewritten")
@@ -100,3 +159,11 @@ def test_only_the_touched_months_are_written_again(spark, tiny_dir, warehouse):
 def test_the_yearly_report_opens_one_year_only(spark, tiny_dir):
     files = JOBS["fact_partitioned_read"](spark, tiny_dir).inputFiles()
     assert files and all("_part=2022" in file for file in files)
+
+
+def test_a_key_is_fetched_from_one_folder(spark, tiny_dir, warehouse):
+    facts = Star.from_folder(spark, tiny_dir).facts
+    store_by_key(warehouse, facts, "shipping_id")
+    fetched = fetch_facts(warehouse, "shipping_id", [21])
+    assert {file.split("/")[-2] for file in fetched.inputFiles()} == {"starloom_part=5"}
+    assert_same_rows(fetched, facts.where("shipping_id = 21"))

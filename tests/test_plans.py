@@ -2,15 +2,30 @@
 
 import re
 
+import pytest
+
 from starloom.jobs import JOBS
-from tests.helpers import for_jobs, physical_plan
+from starloom.marts.core import MART_BUILDERS
+from starloom.model import MONTHLY_MART
+from starloom.runtime import pin, pin_columnar
+from tests.helpers import for_jobs, only_scalable_plans, physical_plan
 
 
 @for_jobs(*JOBS)
-def test_no_result_needs_all_pairs_or_python_per_row(outcome):
+def test_no_step_or_result_needs_all_pairs_or_python_per_row(outcome):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", outcome.plan)
 
 
+@pytest.mark.parametrize("step", [pin, pin_columnar, lambda rows: rows])
+def test_a_cross_join_inside_a_stored_job_is_caught(spark, tiny_dir, monkeypatch, step):
+    def with_cross_join(star):
+        return step(star.facts.crossJoin(spark.range(2)))
+
+    monkeypatch.setitem(MART_BUILDERS, MONTHLY_MART, with_cross_join)
+    with only_scalable_plans(), pytest.raises(AssertionError, match="NestedLoopJoin"):
+        JOBS["mart_monthly_revenue"](spark, tiny_dir)
+
+
 def test_a_star_report_reads_few_columns_and_shuffles_only_totals(spark, usual_dir):
     plan = physical_plan(JOBS["report_yearly_totals"](spark, usual_dir))
     assert "struct<date_id:bigint,sales:decimal(12,2),profit:decimal(12,2)>" in plan

@@ -3,14 +3,18 @@
 import csv
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starloom.model import (
+    DIMENSIONS,
+    FACT_ORDERS,
     ORDER_COLUMNS,
     ORDER_TIME,
     REJECTED_RECORDS,
@@ -18,9 +22,12 @@ from starloom.model import (
     STAGED_ORDERS,
     UNSTAGED_COLUMNS,
 )
+from starloom.reports.export import MART_REPORTS
 from starloom.sources.tables import table_path
+from starloom.sql_definitions import load_definition
 from starloom.staging.inspection import FAULTY_RECORDS
-from tests.helpers import assert_matches_definition, assert_same_rows, for_jobs, table_rows
+from starloom.star.schema import export_name
+from tests.helpers import assert_matches_definition, assert_same_rows, for_jobs, run_sql, table_rows
 
 
 @dataclass
@@ -132,6 +139,18 @@ def test_rebuild_stores_the_star_of_the_staged_records(outcome, data_dir):
     assert_matches_definition(result, "table_summary", data_dir, order_extract=extract)
 
 
+@for_jobs("warehouse_report_export")
+def test_exported_reports_equal_their_definitions_over_the_stored_star(outcome, data_dir):
+    tables = (FACT_ORDERS, *(dimension.table for dimension in DIMENSIONS))
+    star = {export_name(table): outcome.warehouse.read(table).toArrow() for table in tables}
+    expected = []
+    for name in MART_REPORTS:
+        rows, columns = run_sql(data_dir, load_definition(name), **star)
+        named = [dict(zip(dict(columns), row), report=name) for row in rows]
+        expected += [map(row.get, outcome.result.columns) for row in named]
+    assert_same_rows(outcome.result, expected)
+
+
 @for_jobs("check_load_metrics")
 def test_load_metrics(outcome, data_dir):
     _, sizes, records = read_files(data_dir)
@@ -211,3 +230,32 @@ def test_date_summaries(outcome, data_dir):
             (name, column, len(times), missing, len(records) - len(times) - missing, *span)
         )
     assert_same_rows(outcome.result, expected)
+
+
+TIME_PATTERNS = {
+    "month_first": (r".*:\d\d", ["%m/%d/%Y %H:%M"]),
+    "day_first": (r".*:\d\d", ["%d/%m/%Y %H:%M"]),
+    "iso": (r"\d{4}([-T :]\d\d)+", ["%Y-%m-%d", "%Y-%m-%d %H:%M", "%Y-%m-%d %H:%M:%S"]),
+}
+
+
+def read_time(text, date_format):
+    shape, patterns = TIME_PATTERNS[date_format]
+    for pattern in patterns if re.fullmatch(shape, text) else []:
+        with suppress(ValueError):
+            return datetime.strptime(text.replace("T", " ") if "-" in text else text, pattern)
+
+
+@for_jobs("infer_date_formats")
+def test_date_formats(outcome, data_dir):
+    expected = []
+    for name, column in product(read_files(data_dir)[1], (ORDER_TIME, SHIPPING_TIME)):
+        texts = [r.text.get(column) for r in accepted_records(data_dir) if r.file_name == name]
+        texts = list(filter(None, texts))
+        chosen = next((f for text in texts for f in TIME_PATTERNS if read_time(text, f)), None)
+        for date_format in TIME_PATTERNS:
+            times = list(filter(None, (read_time(text, date_format) for text in texts)))
+            counts = len(times), len(texts) - len(times)
+            span = min(times, default=None), max(times, default=None)
+            expected.append((name, column, date_format, *counts, *span, date_format == chosen))
+    assert_same_rows(outcome.result, expected)
