@@ -21,6 +21,8 @@ from starloom.runtime import shuffle_partitions
 
 # A hot key is cut into this many parts for each partition that it would fill.
 SALTS_PER_PARTITION = 8
+# A sketch reports so many frequent values. Adaptive execution evens out any that are rarer.
+SKETCHED_VALUES = 2048
 
 # A batch's keys are covered by so many ranges, chosen among so many equal steps of their span.
 KEY_RANGES = 32
@@ -92,18 +94,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> dict[int, int]:
     are partitions.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    tracked = 4 * partitions * len(keys)
     hashes = rows.selectExpr(
         f"spark_partition_id() % {partitions} AS part",
         f"explode(array({', '.join(map(_key_hash, keys))})) AS hash",
     )
     # The entry without an item carries the number of rows.
     frequent = F.expr(f"""
-        array_append(approx_top_k(hash, {tracked}, {4 * tracked}),
+        array_append(approx_top_k(hash, {SKETCHED_VALUES}, {4 * SKETCHED_VALUES}),
                      named_struct('item', bigint(NULL), 'count', count(*))) AS entries""")
     entries = hashes.groupBy("part").agg(frequent).selectExpr("inline(entries)")
     heaviest = entries.groupBy("item").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"))
-    weights = dict(heaviest.take(tracked))
+    weights = dict(heaviest.take(SKETCHED_VALUES))
     share = max(weights.pop(None, 0) / len(keys) / partitions, 1)
     return {
         value: math.ceil(SALTS_PER_PARTITION * weight / share)
