@@ -305,7 +305,10 @@ class Warehouse:
         if not self._has_layer(layer):
             return []
         listed = self.spark.sql(f"SHOW TABLES IN {self.database(layer)} LIKE {literal(pattern)}")
-        return [row.tableName for row in listed.collect() if not row.isTemporary]
+        # Temporary views are listed too, and one that is being dropped is not even marked as such.
+        exists, database = self.spark.catalog.tableExists, self.database(layer)
+        names = [row.tableName for row in listed.collect()]
+        return [name for name in names if exists(f"{database}.{identifier(name)}")]
 
     def catalog_names(self, table: Table) -> list[str]:
         """Those entries of its layer that make up a table."""
