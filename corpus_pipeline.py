@@ -2,6 +2,10 @@
 
 Each stage gets all that the stage before it kept. Its result is written as Parquet and read again,
 so a lost executor costs at most part of one stage.
+
+In every stage a null text counts as empty, a text of any length is processed whole, ids may be null
+or repeated, and no rows give no rows. All stages but the last pass on every column of the
+documents, whatever its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +19,43 @@ from starloom.runtime import pin_columnar
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or outside their language's perplexity band."""
+    """Drop documents that are short, repetitive, or outside their language's perplexity band.
+
+    Empty texts go, a null language is one more language, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of copies and near copies."""
+    """Keep the first document of each class of copies and near copies.
+
+    The least id stays, with null last and ties broken by a hash of the text. So does one of several
+    repeated rows, and one of all empty texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets, and the identifiers and endpoints that go with them, by a placeholder."""
+    """Replace secrets, and the identifiers and endpoints that go with them, by a placeholder.
+
+    Every row stays, and a text without findings is not changed.
+    """
     return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, shorten or leave out documents until every source has its target number of words."""
+    """Repeat, shorten or leave out documents until every source has its target number of words.
+
+    Copies keep their id. Texts without words are left out, and a null source is one more source.
+    """
     return standard_mix(docs).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 2048 tokens."""
+    """Tokenize the documents, and give each piece its place in a sequence of 2048 tokens.
+
+    An empty text is just the end token, a long one is cut, and every copy is packed on its own.
+    """
     return pack_documents(docs)
 
 
