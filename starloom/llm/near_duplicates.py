@@ -11,7 +11,9 @@ Shingles are counted over the corpus first, which keeps boilerplate from forming
 - A band is left out if it sampled only shingles that are far more common than the text's own part.
 
 No bucket is capped. Its members are first aligned with the most typical one, which settles a group
-of copies in linear time. Only pairs that this leaves in different classes are aligned afterwards.
+of copies in linear time. Where that leaves several classes in a bucket, the rest is settled
+exactly: two similar texts must share one of the rarest shingles of each, so only such pairs are
+aligned.
 """
 
 from collections.abc import Iterator
@@ -33,6 +35,7 @@ from starloom.llm.arrays import (
     list_sums,
     mix,
     owners,
+    ranges,
     run_bounds,
     run_starts,
 )
@@ -51,7 +54,7 @@ _BOILERPLATE_FACTOR = 8
 _TILE_MEMBERS = 128
 
 _SKETCHES = """doc_id bigint, text_hash bigint, digest binary, length bigint, shared bigint,
-               typicality double, sequence binary, buckets array<bigint>"""
+               typicality double, sequence binary, buckets array<bigint>, rarest array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -107,9 +110,19 @@ class OrderMinHash:
         lengths, shared = np.diff(bounds), list_sums(holders > 1, bounds)
         eligible = lengths - shared <= self.allowed_edits(lengths)
         kept = np.repeat(eligible, lengths)
-        keys, useful = self._bands(labelled[kept], bounds_of(lengths[eligible]), holders[kept])
-        bucket_counts = np.zeros(len(rows), np.int64)
-        bucket_counts[eligible] = useful.sum(axis=1)
+        labelled, held, own_bounds = labelled[kept], holders[kept], bounds_of(lengths[eligible])
+        text, rank = owners(own_bounds), ranges(0, lengths[eligible])
+        by_rarity = np.lexsort((labelled, held, text))
+        is_rarest = (rank <= self.allowed_edits(lengths[eligible])[text]) & (held[by_rarity] > 1)
+
+        keys, sampled = self._bands(labelled, own_bounds)
+        own_part = by_rarity[own_bounds[:-1] + (lengths[eligible] * _OWN_SHARE).astype(np.int64)]
+        useful = held[sampled].min(axis=0) < _BOILERPLATE_FACTOR * held[own_part, None]
+
+        def lists(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+            offsets = bounds_of(sizes)[bounds_of(eligible)].astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
         digests = [
             xxhash.xxh3_128_digest(plain[start:stop]) if is_eligible else None
             for is_eligible, start, stop in zip(eligible, bounds, bounds[1:])
@@ -124,18 +137,15 @@ class OrderMinHash:
                 "shared": shared,
                 "typicality": list_sums(holders, bounds) / lengths,
                 "sequence": sequences.to_arrow(),
-                "buckets": pa.ListArray.from_arrays(
-                    bounds_of(bucket_counts).astype(np.int32), keys[useful].view(np.int64)
-                ),
+                "buckets": lists(keys[useful], useful.sum(axis=1)),
+                "rarest": lists(labelled[by_rarity[is_rarest]], list_sums(is_rarest, own_bounds)),
             }
         )
 
-    def _bands(
-        self, labelled: np.ndarray, bounds: np.ndarray, holders: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each text and band, and whether the band sampled more than boilerplate."""
-        starts, lengths, text = bounds[:-1], np.diff(bounds), owners(bounds)
-        place = (np.arange(len(labelled)) - starts[text]).astype(np.uint64)
+    def _bands(self, labelled: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each text and band, and the places of the shingles that went into it."""
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        place = ranges(0, lengths).astype(np.uint64)
         multipliers = mix(np.arange(self.bands)) | np.uint64(1)
         sampled = np.empty((self.samples, len(starts), self.bands), np.int64)
         for band, multiplier in enumerate(multipliers):
@@ -147,9 +157,7 @@ class OrderMinHash:
         keys = multipliers
         for in_text_order in np.sort(sampled, axis=0):
             keys = extend(keys, labelled[in_text_order])
-        by_rarity = np.sort(text.astype(np.int64) << 40 | holders) & (2**40 - 1)
-        own_part = by_rarity[starts + (lengths * _OWN_SHARE).astype(np.int64)]
-        return keys, holders[sampled].min(axis=0) < _BOILERPLATE_FACTOR * own_part[:, None]
+        return keys, sampled
 
     def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs ``a`` and ``b`` whose two sequences align within the threshold."""
@@ -205,18 +213,19 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 
 def _link_texts(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """``node`` and ``root`` of every distinct text that resembles another."""
-    figures = ("node", "length", "shared", "typicality")
-    members = texts.select(*figures, F.explode("buckets").alias("bucket"))
+    members = texts.select("node", "typicality", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.expr("max_by(node, struct(typicality, node)) AS leader"), F.count("*").alias("size")
     )
-    members = pin(lookup(members, pin(buckets.where("size > 1")), ["bucket"], "node", "inner"))
-
-    spokes = members.where("node != leader").selectExpr("leader AS a", "node AS b")
-    roots = component_roots(_verified(spokes, texts, method))
-    members = lookup(members.where("node != leader"), roots, ["node"], "bucket")
-    members = pin(members.withColumn("root", F.coalesce("root", "node")))
-    bridges = _verified(_pairs_across_classes(members, method.threshold), texts, method)
+    members = lookup(members, pin(buckets.where("size > 1")), ["bucket"], "node", "inner")
+    members = pin(members.where("node != leader").select("bucket", "leader", "node"))
+    roots = component_roots(_verified(members.selectExpr("leader a", "node b"), texts, method))
+
+    members = lookup(members, roots, ["node"], "bucket")
+    members = _in_mixed_buckets(members.selectExpr("bucket", "node", "coalesce(root, node) root"))
+    unsettled = pin(members.select("node", "root").distinct())
+    unsettled = lookup(texts, unsettled, ["node"], "node", "inner")
+    bridges = _verified(_pairs_across_classes(unsettled, method.threshold), texts, method)
     return component_roots(roots.toDF("a", "b").union(bridges))
 
 
@@ -227,26 +236,38 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
     return paired.mapInArrow(method.align, "a bigint, b bigint")
 
 
-def _pairs_across_classes(members: DataFrame, threshold: float) -> DataFrame:
-    """Pair those outside a bucket's largest class with the members of its other classes.
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, and each one's ``size`` and ``main`` class."""
+    members = pin(members)
+    buckets = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.expr("max_by(root, (count, root)) AS main"),
+        F.sum("count").alias("size"),
+        F.count("*").alias("classes"),
+    )
+    return lookup(members, pin(buckets.where("classes > 1")), ["bucket"], "node", "inner")
+
+
+def _pairs_across_classes(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs from different classes that could align, found through their rarest shingles.
 
-    A large bucket is cut into tiles. An alignment can only match shingles that both texts share
-    with some other text, which rules out most pairs before any sequence is moved.
+    Each such shingle makes a bucket, where those outside the main class meet the others, tile by
+    tile. If it is the first that a pair shares, only it and the commoner ones are left to match.
     """
-    classes = members.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = classes.agg(F.expr("max_by(root, (count, root)) AS main"), F.count("*").alias("n"))
-    members = pin(lookup(members, pin(mixed.where("n > 1")), ["bucket"], "node", "inner"))
+    listed = texts.selectExpr("*", "posexplode(rarest) AS (rarer, bucket)")
+    listed = listed.selectExpr("bucket", "node", "root", "length", "shared - rarer AS matchable")
+    members = pin(_in_mixed_buckets(listed))
     tiles = f"size div {_TILE_MEMBERS} + 1"
-    member = "struct(node, root, length, shared)"
+    member = "struct(node, root, length, matchable)"
     strays = members.where("root != main").selectExpr(
         "bucket", f"explode(sequence(0, {tiles} - 1)) AS tile", f"{member} AS x"
     )
     others = members.selectExpr(
         "bucket", f"pmod(xxhash64(node), {tiles}) AS tile", f"{member} AS y", "main"
     )
+    needed = threshold * F.greatest("x.length", "y.length")
     return (
         strays.join(others.hint("merge"), ["bucket", "tile"])
         .where("y.root = main OR x.root < y.root")
-        .where(f"least(x.shared, y.shared) + 1e-6 >= {threshold} * greatest(x.length, y.length)")
+        .where(F.least("x.matchable", "y.matchable") > needed - 1e-6)
         .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
     )
