@@ -218,7 +218,8 @@ class _Growth:
         keys, places = distinct(evidence["key"])
         totals = (np.bincount(places, evidence[name]) for name in _EVIDENCE.names[1:])
         count, followers, divergence = totals
-        states = records(_STATE, count=count, followers=np.rint(followers * _UNIT))
+        followers = np.maximum(np.rint(followers * _UNIT), count > 0)
+        states = records(_STATE, count=count, followers=followers)
         states[(divergence * _UNIT < self.min_divergence) & (keys != _ROOT)] = 0
         return states[places]
 
