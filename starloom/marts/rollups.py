@@ -21,14 +21,16 @@ _ORDER_LEVEL_COLUMNS = ("customer_sk", "date_id", "order_status", "payment_type"
 def order_summary(facts: DataFrame) -> DataFrame:
     """One row per order, with its totals and whether its lines agree with each other.
 
-    Products are counted apart. Beside a distinct count, every total would be shuffled twice.
+    Products are gathered in a set, which the catalogue bounds. Beside a distinct count, every total
+    would be shuffled twice.
     """
     lines = facts.where("order_id IS NOT NULL")
     agree = " AND ".join(f"min({column}) <=> max({column})" for column in _ORDER_LEVEL_COLUMNS)
-    totals = lines.groupBy("order_id").agg(
+    return lines.groupBy("order_id").agg(
         F.min("date_id").alias("date_id"),
         F.min("customer_sk").alias("customer_sk"),
         F.count("*").alias("line_count"),
+        F.expr("bigint(size(collect_set(product_sk))) AS product_count"),
         F.sum("quantity").alias("units"),
         money_sum("sales").alias("revenue"),
         money_sum("discount_amount").alias("discount"),
@@ -36,9 +38,6 @@ def order_summary(facts: DataFrame) -> DataFrame:
         F.expr("any(late_delivery_risk <=> 1)").alias("any_late"),
         F.expr(agree).alias("consistent"),
     )
-    products = lines.groupBy("order_id").agg(F.count_distinct("product_sk").alias("product_count"))
-    leading = ("order_id", "date_id", "customer_sk", "line_count", "product_count")
-    return totals.join(products, "order_id").select(*leading, *totals.drop(*leading).columns)
 
 
 def customer_profitability(star: Star) -> DataFrame:
