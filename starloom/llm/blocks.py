@@ -30,13 +30,28 @@ _ROW_OVERHEAD_BYTES = 64
 
 _PARCELS = "block int, shard int, records binary"
 _TABLE = -1
+_LEAST_CODED_BYTES = 512
 _COUNTED_KEY = np.dtype([("key", "<u8"), ("count", "<u4")])
 
 
+def _is_keyed(kind: np.dtype) -> bool:
+    return "key" in (kind.names or ())
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Group the bytes by their place in a record, where sorted keys and small numbers compress."""
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress records, with the gaps between their sorted keys in place of the keys.
+
+    Bytes are grouped by their place in a record, and each group gets a code of its own.
+    """
+    if _is_keyed(values.dtype):
+        values = values.copy()
+        values["key"][1:] = np.diff(values["key"])
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    stream, coded = zstandard.ZstdCompressor(1).compressobj(len(planes)), []
+    for start in range(0, len(planes), step := max(len(values), _LEAST_CODED_BYTES)):
+        coded.append(stream.compress(planes[start : start + step]))
+        coded.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*coded, stream.flush()])
 
 
 def _unpack(parcels: Iterable[pa.Scalar], kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -44,10 +59,13 @@ def _unpack(parcels: Iterable[pa.Scalar], kind: np.dtype) -> tuple[np.ndarray, n
     frames = [parcel.as_buffer() for parcel in parcels]
     bounds = bounds_of([zstandard.frame_content_size(frame) // kind.itemsize for frame in frames])
     rows = np.empty((bounds[-1], kind.itemsize), np.uint8)
+    values = rows.reshape(-1).view(kind)
     for frame, start, stop in zip(frames, bounds, bounds[1:]):
         planes = np.frombuffer(zstandard.decompress(frame), np.uint8)
         rows[start:stop] = planes.reshape(kind.itemsize, -1).T
-    return rows.reshape(-1).view(kind), bounds
+        if _is_keyed(kind):
+            values["key"][start:stop] = np.cumsum(values["key"][start:stop])
+    return values, bounds
 
 
 def _parcels(values: np.ndarray, block: int, shards: int) -> pa.Table:
