@@ -1,4 +1,8 @@
-"""Operators that turn a raw text corpus into training data for language models."""
+"""Operators that turn a raw text corpus into training data for language models.
+
+Every text is processed whole, however long, by one task. Results do not depend on the order of the
+rows, and each operator says how it treats nulls, ties and repeated rows.
+"""
 
 import sys
 
