@@ -297,17 +297,17 @@ class Warehouse:
 
     def tables(self, layer: str) -> list[Table]:
         """The tables of a layer that have stored data, published or not, without their layouts."""
-        storages = self.catalog_entries(layer, f"*{_STORAGE_SUFFIX}")
+        storages = self.catalog_entries(layer, f".+{_STORAGE_SUFFIX}")
         return [Table(layer, name) for name in sorted({s.rpartition("__")[0] for s in storages})]
 
-    def catalog_entries(self, layer: str, pattern: str = "*") -> list[str]:
-        """Names of the views and tables in a layer."""
+    def catalog_entries(self, layer: str, pattern: str = ".*") -> list[str]:
+        """Names of the views and tables in a layer that match a regular expression."""
         if not self._has_layer(layer):
             return []
-        listed = self.spark.sql(f"SHOW TABLES IN {self.database(layer)} LIKE {literal(pattern)}")
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database(layer)}")
         # Temporary views are listed too, and one that is being dropped is not even marked as such.
         exists, database = self.spark.catalog.tableExists, self.database(layer)
-        names = [row.tableName for row in listed.collect()]
+        names = [row.tableName for row in listed.collect() if re.fullmatch(pattern, row.tableName)]
         return [name for name in names if exists(f"{database}.{identifier(name)}")]
 
     def catalog_names(self, table: Table) -> list[str]:
