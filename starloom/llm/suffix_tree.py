@@ -13,18 +13,20 @@ and is held in shards by hash, so that no machine needs the whole of it.
 - Each word is scored by the longest suffix of its history that is a state.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, distinct, extend, list_sums, records, sort_hashes
 from starloom.llm.blocks import Blocks
 from starloom.llm.rows import id_and_text
 from starloom.llm.texts import Texts, text_portions, word_count
+from starloom.runtime import pin_columnar_counted
 
 # The end of a text is a token, which also serves as the context of a text's first word.
 _END = np.uint64(0x5555555555555555)
@@ -41,6 +43,13 @@ _STATE = np.dtype([("count", "<i8"), ("followers", "<i8")])
 _SCORES = """doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint,
              train_tokens bigint, root_score double, score double, mean_depth double"""
 
+# A saved tree holds the transitions of each depth as a level, and the states as one more.
+_STATE_LEVEL = -1
+_ENTRIES_PER_ARRAY = 2**16
+_TRANSITION = np.dtype([("count", "<i8")])
+_ENTRIES = "level int, key bigint, count bigint, followers bigint"
+_ARRAYS = "level int, key array<bigint>, count array<bigint>, followers array<bigint>"
+
 
 @dataclass(frozen=True)
 class SuffixTree:
@@ -90,6 +99,66 @@ class SuffixTree:
         schema = "context array<string>, count bigint, followers bigint"
         return self.blocks.apply(self.growth.list_states, schema).distinct()
 
+    def save(self, path: str) -> None:
+        """Write the tree, without its documents, as a new Parquet dataset for ``SavedTree``."""
+        listed = self.blocks.apply(self.growth.list_entries, _ENTRIES)
+        entries, size = pin_columnar_counted(listed.distinct())
+        array = F.pmod("key", math.ceil((size + 1) / _ENTRIES_PER_ARRAY))
+        by_array = entries.withColumn("array", array).groupBy("level", "array")
+        arrays = by_array.applyInArrow(_sorted_arrays, _ARRAYS)
+        arrays.withColumn("min_count", F.lit(self.growth.min_count)).write.parquet(path)
+
+
+@dataclass(frozen=True)
+class SavedTree:
+    """A tree that was learned earlier, for scoring other documents.
+
+    Each row of ``arrays`` holds sorted hashes of one ``level``, with their counts.
+    """
+
+    arrays: DataFrame
+    depth: int
+    min_count: int
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SavedTree":
+        """Read what ``SuffixTree.save`` wrote."""
+        stored = spark.read.parquet(path)
+        depth, min_count = stored.agg(F.max("level"), F.max("min_count")).first()
+        return cls(stored.drop("min_count"), max(depth or 0, 0), min_count or 2)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """A row for each row of ``docs``, as ``SuffixTree.scores`` gives for a held-out document.
+
+        There is no column ``trained_on``. A null text is empty, and other columns are ignored.
+        """
+        growth = _Growth(self.min_count)
+
+        def counts(found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+            return tuple(level["count"] for level in found)
+
+        def next_level(block: pa.Table, *found: np.ndarray) -> np.ndarray:
+            return growth.count_next_level(block, *counts(found))[0]
+
+        def contexts(block: pa.Table, *found: np.ndarray) -> np.ndarray:
+            return _Paths(block, counts(found), growth.min_count).context_order()[0]
+
+        def scores(block: pa.Table, *found: np.ndarray) -> dict:
+            return growth.score(block, *counts(found[:-1]), found[-1])
+
+        blocks = Blocks.of(id_and_text(docs, F.lit(False).alias("trained_on")))
+        for level in range(self.depth + 1):
+            blocks = blocks.look_up(next_level, self.arrays.where(f"level = {level}"), _TRANSITION)
+        blocks = blocks.look_up(contexts, self.arrays.where(f"level = {_STATE_LEVEL}"), _STATE)
+        return blocks.apply(scores, _SCORES).drop("trained_on")
+
+
+def _sorted_arrays(entries: pa.Table) -> pa.Table:
+    order = np.argsort(entries["key"].to_numpy().view(np.uint64))
+    whole, names = pa.array([0, len(order)], pa.int32()), ("key", *_STATE.names)
+    lists = [pa.ListArray.from_arrays(whole, entries[name].to_numpy()[order]) for name in names]
+    return pa.table([entries["level"][:1], *lists], ["level", *names])
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -179,8 +248,8 @@ class _Growth:
     """The work of blocks and shards. ``counts`` are the corpus-wide counts of each level so far."""
 
     min_count: int
-    min_divergence: float
-    train_tokens: int
+    min_divergence: float = 0.0
+    train_tokens: int = 0
 
     def count_next_level(self, block: pa.Table, *counts: np.ndarray) -> tuple:
         """The transitions of the first level without counts, and the block's counts of them."""
@@ -252,6 +321,23 @@ class _Growth:
             "mean_depth": list_sums(depths, paths.bounds) / np.diff(paths.bounds),
         }
 
+    def list_entries(self, block: pa.Table, *answers: np.ndarray) -> dict:
+        """A block's states, and its transitions that leave a state or lead to a candidate."""
+        paths = _Paths(block, answers[:-1], self.min_count)
+        is_state = answers[-1]["count"] > 0
+        keys, values = [paths.context_order()[0][is_state]], [answers[-1][is_state]]
+        for depth, states in enumerate(paths.states(answers[-1])):
+            counts = paths.counts[depth]
+            from_state = states["count"][paths.links(depth)[1]] > 0 if depth else True
+            needed = (counts >= self.min_count) | (from_state & (counts > 0))
+            keys.append(paths.levels[depth].keys[needed])
+            values.append(records(_STATE, count=counts, followers=np.zeros_like(counts))[needed])
+        levels = np.arange(_STATE_LEVEL, len(paths.levels), dtype=np.int32)
+        return {
+            "level": np.repeat(levels, list(map(len, keys))),
+            "key": np.concatenate(keys).view(np.int64),
+        } | {name: np.concatenate([part[name] for part in values]) for name in _STATE.names}
+
     def list_states(self, block: pa.Table, *answers: np.ndarray) -> dict:
         """The states that occur in a block, spelled out."""
         paths = _Paths(block, answers[:-1], self.min_count)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.jobs import language_model_scores
-from starloom.llm.suffix_tree import SuffixTree
+from starloom.llm.suffix_tree import SavedTree, SuffixTree
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ascii_lower, documents, numbered_rows, odd_rows, prose, words
 
@@ -50,24 +50,48 @@ class PlainTree:
         return len(words(text)) + 1, known, self.totals[()], round(root_score, 4), round(score, 4)
 
 
-def test_states_and_scores_equal_a_plain_tree(spark):
-    chance, sayings = random.Random(1), ["A x y b", "c x y d", "e y f", "the end"]
-    texts = [
+def letters(seed):
+    """Made-up texts in which some words depend on up to three earlier ones."""
+    chance, sayings = random.Random(seed), ["A x y b", "c x y d", "e y f", "the end"]
+    return [
         "Dear all "
         + " ".join(chance.choice([*sayings, prose(chance.random(), 2)]) for _ in range(30))
         for _ in range(60)
     ]
-    rows = numbered_rows(texts) + odd_rows()
+
+
+def rounded(scores):
+    return scores.selectExpr(
+        "doc_id", "n_tokens", "n_known", "train_tokens", "round(root_score, 4)", "round(score, 4)"
+    )
+
+
+def test_states_and_scores_equal_a_plain_tree(spark):
+    rows = numbered_rows(letters(1)) + odd_rows()
     tree = SuffixTree.learn(documents(spark, rows), F.col("doc_id") % 4 != 0, 3, 10, 3.0)
     plain = PlainTree([row[1] for row in rows if row[0] is not None and row[0] % 4], 10, 3.0)
     assert {("",), ("x",), ("e", "y"), ("a", "x", "y")} <= plain.states
 
     states = [(tuple(row.context), row["count"], row.followers) for row in tree.states().collect()]
     assert_same_rows(states, [(c, plain.totals[c], len(plain.next[c])) for c in plain.states])
-    scores = tree.scores().selectExpr(
-        "doc_id", "n_tokens", "n_known", "train_tokens", "round(root_score, 4)", "round(score, 4)"
-    )
-    assert_same_rows(scores, [(row[0], *plain.score(row[1])) for row in rows])
+    assert_same_rows(rounded(tree.scores()), [(row[0], *plain.score(row[1])) for row in rows])
+
+
+def test_a_saved_tree_scores_other_documents_like_a_plain_tree(spark, tmp_path):
+    training, others = letters(1), numbered_rows(letters(2)) + odd_rows()
+    tree = SuffixTree.learn(documents(spark, numbered_rows(training)), None, 3, 10, 3.0)
+    tree.save(str(tmp_path / "tree"))
+    scores = SavedTree.load(spark, str(tmp_path / "tree")).score(documents(spark, others))
+    plain = PlainTree(training, 10, 3.0)
+    assert_same_rows(rounded(scores), [(row[0], *plain.score(row[1])) for row in others])
+
+
+def test_a_tree_saved_from_no_documents_knows_no_word(spark, tmp_path):
+    SuffixTree.learn(documents(spark, [])).save(str(tmp_path / "tree"))
+    tree = SavedTree.load(spark, str(tmp_path / "tree"))
+    scores = tree.score(documents(spark, numbered_rows(["some words"])))
+    assert_same_rows(rounded(scores), [(0, 3, 0, 0, 0.0, 0.0)])
+    assert tree.score(documents(spark, [])).collect() == []
 
 
 def test_held_out_documents_gain_over_the_root(spark, usual_dir):
