@@ -4,18 +4,23 @@ A plain window sends all rows of a key to one task, and a window without a key s
 there. Here the rows are range-partitioned by key and order into slices of even size, so a hot key
 spans many slices. Each window runs within a slice. What a key carries over a slice boundary is
 worked out from one summary row per key and slice, and there is at most one such key per boundary.
+
+Each slice is stored as a bucket of its own, so the rows are shuffled only once.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.runtime import pin, pin_measured
+from starloom.runtime import pin, pin_bucketed, shuffle_partitions
 
 # monotonically_increasing_id keeps a row's index within its partition in the low 33 bits.
 _INDEX_IN_SLICE = f"(_position & {2**33 - 1})"
+# Among so many numbers for each bucket, every bucket is all but certain to get one.
+_TRIES_PER_BUCKET = 40
 
 
 @dataclass(frozen=True)
@@ -83,69 +88,86 @@ def last_known(value: Column) -> Scan:
     )
 
 
+def _sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Spark samples the slice boundaries anew for every action, so the result must be pinned."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.selectExpr(
+        "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
+    )
+
+
+@cache
+def _bucket_of_slice(spark: SparkSession, buckets: int) -> str:
+    """SQL for a number that hashes to a bucket of its own; slice numbers would often share one."""
+    tried = spark.range(_TRIES_PER_BUCKET * buckets)
+    found = tried.groupBy(F.pmod(F.hash("id"), buckets)).agg(F.min("id").alias("id")).collect()
+    numbers = ", ".join(f"{number}L" for number in sorted(row.id for row in found))
+    return f"array({numbers})[_slice % {len(found)}]"
+
+
+def _carries(sliced: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    """What other slices hand to a key that crosses a boundary: two rows per slice at most."""
+    summaries = sliced.groupBy("_bucket", "_slice", *keys).agg(
+        F.min("_position").alias("_first"),
+        *(scan.summary.alias(name) for name, scan in scans.items()),
+    )
+    in_slice = Window.partitionBy("_bucket", "_slice").orderBy("_first")
+    at_edge = F.lag("_first").over(in_slice).isNull() | F.lead("_first").over(in_slice).isNull()
+    summaries = summaries.withColumn("_at_edge", at_edge).where("_at_edge")
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    carried = {name: scan.across(F.col(name), slices) for name, scan in scans.items()}
+    return (
+        summaries.withColumns(carried)
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in scans))
+        .select(F.struct("_slice", *keys, *scans).alias("_carry"))
+    )
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows in a fixed order within each key, cut into slices."""
 
     sliced: DataFrame
     keys: tuple[str, ...]
-    slices: int
+    buckets: int
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> "Ordered":
-        """Sort and slice ``rows``.
-
-        Spark samples the slice boundaries anew for every action, so the result is pinned.
-        """
-        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        placed = ranged.selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
-        )
-        sliced, seen = pin_measured(placed, slices=F.expr("coalesce(max(_slice), 0) + 1"))
-        return cls(sliced, tuple(keys), seen["slices"])
+        """Sort, slice and store ``rows``."""
+        buckets = shuffle_partitions(rows.sparkSession)
+        bucket = F.expr(_bucket_of_slice(rows.sparkSession, buckets))
+        sliced = _sliced(rows, [*keys, *order]).withColumn("_bucket", bucket)
+        return cls(pin_bucketed(sliced, "_bucket", buckets), tuple(keys), buckets)
 
     @property
     def rows(self) -> DataFrame:
         """The rows without their slicing."""
-        return self.sliced.drop("_slice", "_position")
+        return self.sliced.drop("_bucket", "_slice", "_position")
 
     def keep(self, condition: str | Column) -> "Ordered":
-        """Filter the rows for another scan, which reuses their order instead of sorting again."""
-        return replace(self, sliced=pin(self.sliced.where(condition)))
+        """Filter the rows for another scan, which reuses their slices."""
+        kept = pin_bucketed(self.sliced.where(condition), "_bucket", self.buckets)
+        return replace(self, sliced=kept)
 
     def scan(self, **scans: Scan) -> "Ordered":
         """Add a column for each named window function."""
-        window = Window.partitionBy("_slice", *self.keys).orderBy("_position")
-        # One slice per task; left to hashing, several slices of a hot key could meet in one.
-        rows = self.sliced.repartitionById(self.slices, "_slice")
-        rows = rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+        window = Window.partitionBy("_bucket", "_slice", *self.keys).orderBy("_position")
+        rows = self.sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
+        carries = F.broadcast(_carries(self.sliced, self.keys, scans))
         same_run = " AND ".join(f"{key} <=> _carry.{key}" for key in ("_slice", *self.keys))
-        rows = rows.join(F.broadcast(self._carries(scans)), F.expr(same_run), "left")
-        rows = rows.withColumns(
+        rows = rows.join(carries, F.expr(same_run), "left").withColumns(
             {name: s.combine(F.col(name), F.col(f"_carry.{name}")) for name, s in scans.items()}
         )
         return replace(self, sliced=rows.drop("_carry"))
 
-    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """What other slices hand to a key that crosses a boundary: two rows per slice at most."""
-        summaries = self.sliced.groupBy("_slice", *self.keys).agg(
-            *(scan.summary.alias(name) for name, scan in scans.items())
-        )
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
-        carried = {name: scan.across(F.col(name), slices) for name, scan in scans.items()}
-        return (
-            summaries.withColumns(carried)
-            .where(" OR ".join(f"{name} IS NOT NULL" for name in scans))
-            .select(F.struct("*").alias("_carry"))
-        )
-
 
 def numbered(
     rows: DataFrame, name: str, order: Sequence[str | Column], after: int = 0
 ) -> DataFrame:
     """Put a column in front that counts on from ``after`` in ``order``, without gaps."""
-    ordered = Ordered.by(rows, [], order)
-    offsets = F.broadcast(ordered._carries({"earlier": running_count()}))
-    number = F.expr(f"{after}L + coalesce(_carry.earlier, 0) + {_INDEX_IN_SLICE} + 1")
-    placed = ordered.sliced.join(offsets, F.expr("_slice = _carry._slice"), "left")
+    sliced = pin(_sliced(rows, order))
+    earlier = F.sum("count").over(_before(Window.orderBy("_slice")))
+    offsets = sliced.groupBy("_slice").count().select("_slice", earlier.alias("_earlier"))
+    number = F.expr(f"{after}L + coalesce(_earlier, 0) + {_INDEX_IN_SLICE} + 1")
+    placed = sliced.join(F.broadcast(offsets), "_slice", "left")
     return placed.select(number.alias(name), *rows.columns)

@@ -126,6 +126,21 @@ def pin_columnar(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def pin_bucketed(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Pin ``rows`` as Parquet files that can be grouped by ``column`` without a shuffle.
+
+    Spark knows buckets only through the catalog, so the files are briefly an external table.
+    """
+    spark, table = rows.sparkSession, f"starloom_pinned_{uuid.uuid4().hex}"
+    folder = absolute_path(spark, f"{scratch_folder(spark, 'pinned')}/rows")
+    try:
+        with tuned_for_wide_rows(spark):
+            rows.write.bucketBy(buckets, column).saveAsTable(table, "parquet", path=folder)
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on ``rows`` evaluates in passing."""
     observation = Observation()

@@ -111,7 +111,7 @@ def only_scalable_plans():
     with pytest.MonkeyPatch.context() as patch:
         for name in ("checkpoint", "collect", "count", "isEmpty", "toLocalIterator"):
             guard(patch, DataFrame, name, lambda rows, *_: rows)
-        for name in ("parquet", "text"):
+        for name in ("parquet", "saveAsTable", "text"):
             guard(patch, DataFrameWriter, name, lambda writer, *_: writer._df)
         guard(patch, Warehouse, "_write", lambda target, table, kept, rows, load: rows)
         yield

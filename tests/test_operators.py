@@ -19,7 +19,7 @@ from starloom.operators.ordered import (
     running_count,
     running_sum,
 )
-from starloom.runtime import pin_columnar
+from starloom.runtime import pin, pin_columnar
 from tests.helpers import assert_same_rows, physical_plan, session_settings
 
 
@@ -94,7 +94,17 @@ def test_scans_equal_plain_windows(cluster_plans, skewed):
     functions = ("row_number()", "sum(id)", "lag(id)", "lead(id)", "last(sparse, true)")
     plain = [f"{function} OVER (PARTITION BY key ORDER BY id)" for function in functions]
     assert_same_rows(scanned.rows, skewed.selectExpr("*", *plain))
-    assert ordered.slices > 1 and largest_share(ordered.sliced) < 0.3
+    assert largest_share(pin(scanned.rows)) < 0.3
+
+
+def test_a_scan_shuffles_only_summaries_and_leaves_no_table(spark, cluster_plans, skewed):
+    tables = spark.catalog.listTables()
+    ordered = Ordered.by(skewed, ["key"], ["id"]).keep("id % 2 = 0")
+    plan = physical_plan(ordered.scan(number=running_count()).rows)
+    of_rows, of_summaries = plan.split("BroadcastExchange")
+    assert "Window" in of_rows and "Exchange" not in of_rows
+    assert of_summaries.count("Exchange") == 1
+    assert spark.catalog.listTables() == tables
 
 
 def test_a_second_scan_steps_over_emptied_slices(cluster_plans, skewed):
