@@ -33,10 +33,12 @@ def with_decisions(
     All of a document's own columns are in the struct ``row``, next to the decision's other columns.
     With ``once``, documents that agree in the joined columns are represented by one of them.
     """
+    # Both sides get one type. If they differed even in nullability, Spark would cast the join key
+    # and then shuffle the texts a second time.
+    fields = ", ".join(["doc_id bigint", "text_hash bigint", *(f"{n} string" for n in also_by)])
 
     def identity(hashed: Column) -> Column:
-        others = [F.col(name).cast("string").alias(name) for name in also_by]
-        return F.struct(F.col("doc_id").cast("long").alias("doc_id"), hashed, *others)
+        return F.struct("doc_id", hashed, *also_by).cast(f"struct<{fields}>")
 
     rows = docs.select(identity(text_hash()).alias("identity"), F.struct("*").alias("row"))
     if once:

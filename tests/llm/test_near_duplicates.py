@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from starloom.llm.alignment import banded_distance, within_edit_distance
 from starloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tests.helpers import assert_same_rows
+from starloom.llm.rows import id_and_text, text_hash, with_decisions
+from starloom.runtime import pin_columnar
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpus import ascii_lower, documents, numbered_rows, odd_rows, prose, words
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=25)
@@ -91,5 +93,12 @@ def test_exactly_one_whole_row_of_each_class_stays(spark):
     assert_same_rows([row[:4] for row in kept.collect()], expected)
 
 
+def test_applying_decisions_shuffles_each_side_once(spark):
+    docs = pin_columnar(documents(spark, odd_rows(100)))
+    decisions = pin_columnar(id_and_text(docs, text_hash()).drop("text"))
+    plan = physical_plan(with_decisions(docs, decisions, "left_semi", once=True))
+    assert plan.count("Exchange") == 2
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
