@@ -1,8 +1,8 @@
 """An interpolated, modified Kneser-Ney n-gram model for each language (Chen and Goodman, 1998).
 
 The symbols are the UTF-8 bytes of a text with A-Z in lower case, then one end symbol. Such a model
-needs no vocabulary and serves any script. Nor can it learn a document by heart, so it may score the
-corpus that it was counted on without favouring texts that have copies.
+needs no vocabulary and serves any script. It does learn a much copied text by heart, so a corpus
+with copies should be counted under ``copy_weights``.
 """
 
 import math
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, distinct, extend, list_sums, mix
 from starloom.llm.blocks import Blocks
-from starloom.llm.rows import id_and_text, text_hash
+from starloom.llm.copies import with_weights
+from starloom.llm.rows import with_language
 from starloom.llm.texts import Rows, text_portions
 from starloom.operators.joins import lookup, stack
-from starloom.runtime import pin, pin_columnar, pin_counted
+from starloom.runtime import pin, pin_and_release, pin_columnar
 
 # An n-gram is a number: a leading 1, then its bytes, oldest first. Seven bytes fit.
 MAX_ORDER = 7
@@ -46,18 +47,29 @@ class KneserNeyModel:
     order: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4) -> "KneserNeyModel":
+    def fit(
+        cls, docs: DataFrame, order: int = 4, weights: DataFrame | None = None
+    ) -> "KneserNeyModel":
         """Count every n-gram of every ``text``, apart for each ``lang``; nothing is pruned.
 
         A null language is one more language, a null text is empty, and repeated rows count again.
+        With ``weights`` from ``copy_weights``, each row counts by its weight. The discounts need
+        whole counts, so an n-gram's total is rounded, to one at least.
         """
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be between 1 and {MAX_ORDER}.")
-        partial_counts = _with_language(docs).mapInArrow(
-            partial(_count_grams, order=order), "language bigint, gram bigint, count bigint"
+        rows = with_language(docs)
+        if weights is None:
+            rows = rows.withColumn("weight", F.lit(1.0))
+        else:
+            rows = with_weights(rows, weights)
+        partial_counts = rows.select("language", "text", "weight").mapInArrow(
+            partial(_count_grams, order=order), "language bigint, gram bigint, count double"
         )
-        totals = partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
-        longest, size = pin_counted(totals)
+        # The margin rounds a half upwards in whatever order its parts were added.
+        total = F.expr("greatest(floor(sum(count) + 0.5 + 1e-6), 1) AS count")
+        longest = pin_and_release(partial_counts.groupBy("language", "gram").agg(total))
+        size = longest.count()
         entries = _entries(pin(stack(_adjusted_counts(longest, order))))
         array = F.pmod(F.xxhash64("language", "gram"), math.ceil((size + 1) / _ENTRIES_PER_ARRAY))
         by_array = entries.withColumn("array", array).groupBy("array")
@@ -99,12 +111,7 @@ class KneserNeyModel:
         def needed_keys(block: pa.Table) -> np.ndarray:
             return _block_grams(block, order)[0]
 
-        return Blocks.of(_with_language(docs)).look_up(needed_keys, self.arrays, _ENTRY)
-
-
-def _with_language(docs: DataFrame) -> DataFrame:
-    lang = F.col("lang").cast("string")
-    return id_and_text(docs, text_hash(), lang.alias("lang"), F.xxhash64(lang).alias("language"))
+        return Blocks.of(with_language(docs)).look_up(needed_keys, self.arrays, _ENTRY)
 
 
 def _languages(rows: Rows) -> Iterator[tuple[int, np.ndarray]]:
@@ -143,7 +150,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for rows in text_portions(batches, _COUNTING_BYTES):
         for language, members in _languages(rows):
             grams, parts = _coded_grams(rows.take(members), order)
-            counts = sum(np.bincount(places, minlength=len(grams)) for places, _ in parts)
+            weights, counts = rows["weight"].to_numpy()[members], np.zeros(len(grams))
+            for places, bounds in parts:
+                own, weights = np.split(weights, [len(bounds) - 1])
+                counts += np.bincount(places, np.repeat(own, np.diff(bounds)), len(grams))
             yield pa.record_batch(
                 {"language": np.full(len(grams), language), "gram": grams, "count": counts}
             )

@@ -85,6 +85,10 @@ class OrderMinHash:
         hashes, windows = shingles(padded, bounds_of(words.counts + padding), self.shingle_words)
         return hashes, extend(hashes, earlier_copies(hashes, windows.bounds)), windows.bounds
 
+    def band_keys(self, rows: Rows) -> np.ndarray:
+        """A key for each text and band."""
+        return self._bands(*self._shingles(rows)[1:])[0]
+
     def count_shingles(self, key_mask: np.uint64, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """A block's distinct labelled shingles, and how many of its texts hold each."""
         keys = np.concatenate([self._shingles(p)[1] & key_mask for p in text_portions([block])])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import distinct, earlier_copies, extend, list_sums, owners
+from starloom.llm.copies import copy_weights, with_weights
 from starloom.llm.kneser_ney import KneserNeyModel, log10_probabilities
 from starloom.llm.rows import matching_rows
 from starloom.llm.texts import CONTINUATION, Texts, shingles, text_portions
@@ -17,6 +18,8 @@ from starloom.runtime import pin, pin_columnar
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 _REPEAT_WINDOW = 3
+# A percentile takes whole frequencies, so weights are given to it in millionths.
+_WEIGHT_UNITS = 10**6
 
 _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _NOT_NEWLINE = bytes(byte != ord("\n") for byte in range(256))
@@ -48,15 +51,20 @@ def judge_quality(
     sets it outright. The median is exact to four digits and covers all documents that pass the
     counting rules; a language without any has no band. The ends belong to the band.
 
+    In the median and in the default model, a group of copies or near copies weighs about as much as
+    one document (see ``copy_weights``), so that it cannot draw the band to itself.
+
     A null text is empty and fails. A null language is one more language. Null and repeated ids are
     passed through, other columns are ignored, and no rows give no rows.
     """
-    measured = pin_columnar(_measured(docs, model or KneserNeyModel.fit(docs)))
+    weights = copy_weights(docs)
+    measured = pin_columnar(_measured(docs, model or KneserNeyModel.fit(docs, weights=weights)))
+    medians = pin(_medians(with_weights(measured, weights)))
     lower, upper = F.col("median") / spread, F.col("median") * spread
     for lang, (low, high) in (bands or {}).items():
         lower = F.when(F.col("lang") == lang, float(low)).otherwise(lower)
         upper = F.when(F.col("lang") == lang, float(high)).otherwise(upper)
-    return lookup(measured, pin(_medians(measured)), ["language"], "doc_id, text_hash").select(
+    return lookup(measured, medians, ["language"], "doc_id, text_hash").select(
         "doc_id",
         *COUNTS,
         "base_failed",
@@ -120,8 +128,9 @@ def _counts(texts: Texts) -> np.ndarray:
 
 
 def _medians(measured: DataFrame) -> DataFrame:
-    """Each language's median, from a histogram whose size does not grow with the corpus."""
+    """Each language's weighted median, from a histogram that does not grow with the corpus."""
     step = F.expr("power(10, floor(log10(log10_perplexity)) - 3)")
     rounded = (F.round(F.col("log10_perplexity") / step) * step).alias("value")
-    histogram = measured.where("NOT base_failed").groupBy("language", rounded).count()
+    count = F.expr(f"greatest(bigint(round(sum(weight) * {_WEIGHT_UNITS})), 1) AS count")
+    histogram = measured.where("NOT base_failed").groupBy("language", rounded).agg(count)
     return histogram.groupBy("language").agg(F.expr("percentile(value, 0.5, count) AS median"))

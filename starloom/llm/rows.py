@@ -25,6 +25,12 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text().alias("text"), *more)
 
 
+def with_language(docs: DataFrame) -> DataFrame:
+    """``id_and_text`` with ``text_hash``, ``lang`` and its never-null hash ``language``."""
+    lang = F.col("lang").cast("string")
+    return id_and_text(docs, text_hash(), lang.alias("lang"), F.xxhash64(lang).alias("language"))
+
+
 def with_decisions(
     docs: DataFrame, decisions: DataFrame, how: str, also_by: Sequence[str] = (), once: bool = False
 ) -> DataFrame:

@@ -118,6 +118,17 @@ def pin(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def pin_and_release(rows: DataFrame) -> DataFrame:
+    """Pin ``rows`` and free the shuffles that this took, without waiting for garbage collection."""
+    rows = rows.select("*")
+    pinned = pin(rows)
+    lineage = rows._jdf.queryExecution().toRdd()
+    # Spark frees only those dependencies that it has looked at.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies(True)
+    return pinned
+
+
 def pin_columnar(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet files, for readers that each need few columns."""
     folder = f"{scratch_folder(rows.sparkSession, 'pinned')}/rows"

@@ -100,6 +100,28 @@ def test_counts_are_exact_and_only_outliers_are_rejected(spark, mixed_rows):
     assert middle == pytest.approx(statistics.median(french), rel=1e-3)
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_a_group_of_copies_weighs_as_much_as_one_document(spark, edits):
+    """The languages have the same prose; copies make up none, a third or most of their rows."""
+    chance, rows = random.Random(2), []
+    for lang, copies in {"none": 1, "third": 20, "most": 1000}.items():
+        texts = [prose(number, 190) for number in range(40)]
+        for _ in range(copies):
+            copy = prose(99, 190).split()
+            for at in chance.sample(range(190), edits):
+                copy[at] = prose(chance.random(), 1)
+            texts.append(" ".join(copy))
+        rows += numbered_rows(texts, lang)
+    verdicts = judge_quality(documents(spark, rows)).collect()
+    assert len(verdicts) == len(rows)
+    clean = [row for row in verdicts if row.doc_id < 40]
+    assert Counter(row.lang for row in clean if row.kept) == {"none": 40, "third": 40, "most": 40}
+    alone = {row.doc_id: (row.log10_perplexity, row.upper) for row in clean if row.lang == "none"}
+    for row in clean:
+        expected = pytest.approx(alone[row.doc_id], rel=5e-3 if edits else 1e-6)
+        assert (row.log10_perplexity, row.upper) == expected
+
+
 def test_filtering_keeps_whole_rows_and_follows_given_bands(spark):
     rows = [*odd_rows(100), (1, prose(1, 90, "fr"), "fr", "web")]
     docs = documents(spark, rows)
