@@ -5,10 +5,8 @@ takes the few labelled shingles of least hash and keeps them in text order, so t
 band about as often as they share shingles in the same order. Texts that share one are aligned, and
 are linked if their edit similarity reaches the threshold. Classes are the chains of such links.
 
-Shingles are counted over the corpus first, which keeps boilerplate from forming huge buckets:
-
-- A text with too many shingles that occur nowhere else cannot reach the threshold with any other.
-- A band is left out if it sampled only shingles that are far more common than the text's own part.
+Shingles are counted over the corpus first. A text with too many that occur nowhere else cannot
+reach the threshold with any other. Every other text enters a bucket for each of its bands.
 
 No bucket is capped. Its members are first aligned with the most typical one, which settles a group
 of copies in linear time. Where that leaves several classes in a bucket, the rest is settled
@@ -47,10 +45,6 @@ from starloom.operators.dedup import keep_first
 from starloom.operators.joins import Lookup, join_lookups, lookup
 from starloom.runtime import pin, pin_columnar
 
-# A text's own part is this share of its shingles, from the rarest on. A shingle is boilerplate if
-# it is this many times as common as any of those.
-_OWN_SHARE = 0.3
-_BOILERPLATE_FACTOR = 8
 _TILE_MEMBERS = 128
 
 _SKETCHES = """doc_id bigint, text_hash bigint, digest binary, length bigint, shared bigint,
@@ -63,8 +57,7 @@ class OrderMinHash:
 
     Words are runs of anything but ASCII whitespace, with A-Z in lower case. Similarity is one minus
     the edit distance between the shingle sequences over the longer one's length. With the defaults,
-    a pair at the threshold shares a band with a probability above 0.9999 unless it is mostly
-    boilerplate.
+    a pair at the threshold shares a band with a probability above 0.9999.
     """
 
     threshold: float = 0.8
@@ -87,7 +80,7 @@ class OrderMinHash:
 
     def band_keys(self, rows: Rows) -> np.ndarray:
         """A key for each text and band."""
-        return self._bands(*self._shingles(rows)[1:])[0]
+        return self._bands(*self._shingles(rows)[1:])
 
     def count_shingles(self, key_mask: np.uint64, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """A block's distinct labelled shingles, and how many of its texts hold each."""
@@ -118,10 +111,7 @@ class OrderMinHash:
         text, rank = owners(own_bounds), ranges(0, lengths[eligible])
         by_rarity = np.lexsort((labelled, held, text))
         is_rarest = (rank <= self.allowed_edits(lengths[eligible])[text]) & (held[by_rarity] > 1)
-
-        keys, sampled = self._bands(labelled, own_bounds)
-        own_part = by_rarity[own_bounds[:-1] + (lengths[eligible] * _OWN_SHARE).astype(np.int64)]
-        useful = held[sampled].min(axis=0) < _BOILERPLATE_FACTOR * held[own_part, None]
+        keys = self._bands(labelled, own_bounds)
 
         def lists(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
             offsets = bounds_of(sizes)[bounds_of(eligible)].astype(np.int32)
@@ -141,13 +131,13 @@ class OrderMinHash:
                 "shared": shared,
                 "typicality": list_sums(holders, bounds) / lengths,
                 "sequence": sequences.to_arrow(),
-                "buckets": lists(keys[useful], useful.sum(axis=1)),
+                "buckets": lists(keys.reshape(-1), np.full(len(keys), self.bands)),
                 "rarest": lists(labelled[by_rarity[is_rarest]], list_sums(is_rarest, own_bounds)),
             }
         )
 
-    def _bands(self, labelled: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each text and band, and the places of the shingles that went into it."""
+    def _bands(self, labelled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each text and band, a hash of the sampled shingles in text order."""
         starts, lengths = bounds[:-1], np.diff(bounds)
         place = ranges(0, lengths).astype(np.uint64)
         multipliers = mix(np.arange(self.bands)) | np.uint64(1)
@@ -161,7 +151,7 @@ class OrderMinHash:
         keys = multipliers
         for in_text_order in np.sort(sampled, axis=0):
             keys = extend(keys, labelled[in_text_order])
-        return keys, sampled
+        return keys
 
     def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs ``a`` and ``b`` whose two sequences align within the threshold."""

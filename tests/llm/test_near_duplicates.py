@@ -84,6 +84,18 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert_same_rows(found.select("doc_id", "class_id", "class_size"), expected)
 
 
+def test_pairs_at_the_threshold_are_linked_under_a_widely_shared_passage(spark):
+    """Of a text's 200 shingles, all texts share 138, and its partner 22 more."""
+    passage, texts = prose(6, 142), []
+    for number in range(600):
+        of_pair = [f"pair{number // 2}-{at}" for at in range(22)]
+        own = [f"own{number}-{at}" for at in range(40)]
+        texts.append(" ".join([passage, *of_pair, *own]))
+    found = near_duplicate_classes(documents(spark, numbered_rows(texts))).collect()
+    assert sum(row.class_size == 2 for row in found) == 600
+    assert all(row.class_id == row.doc_id // 2 * 2 for row in found)
+
+
 def test_exactly_one_whole_row_of_each_class_stays(spark):
     rows = [*odd_rows(), (9011, edited(prose(9010, 60_000), 1, 30), "en", "web")]
     docs = documents(spark, rows)
