@@ -79,7 +79,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*names: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*names))
 
-    return find_secrets(read_documents(spark, data_dir)).select(
+    return find_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
         F.sha2(_span_list(of_kinds(*strong), "kind"), 256).alias("base_sha256"),
