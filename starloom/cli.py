@@ -31,7 +31,7 @@ from starloom.runtime import build_session, pin, pin_columnar
 from starloom.sources.csv_files import INFER_DATE_FORMAT, CsvFolder
 from starloom.sources.tables import SCHEMAS
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.lines import staged_lines
+from starloom.staging.lines import whole_staged_lines
 from starloom.staging.load import load_staging
 from starloom.star.layout import DRILL_KEYS, facts_by, fetch_facts, store_by_key
 from starloom.star.schema import Star
@@ -107,7 +107,7 @@ def _increment(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert an extract into the dimensions and the fact table, then retry the held lines."""
-    target, staged = _target(spark, args), pin_columnar(staged_lines(_extract(spark, args)))
+    target, staged = _target(spark, args), pin_columnar(whole_staged_lines(_extract(spark, args)))
     with target.together() as draft:
         update_dimensions(draft, staged)
         merge_staged(draft, staged)

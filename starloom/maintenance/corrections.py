@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.text import identifier
 from starloom.maintenance.dimensions import extend_dimension, upsert_dimension
 from starloom.maintenance.inserts import line_hash
 from starloom.model import (
@@ -16,13 +17,14 @@ from starloom.model import (
     PRODUCT,
     STAR_TABLES,
 )
+from starloom.operators.bitmaps import split_by_keys, with_label
 from starloom.operators.joins import lookup, narrowed_to, stack
 from starloom.quality.constraints import require_keys
 from starloom.reporting import report
-from starloom.runtime import concurrently, pin, pin_columnar, pin_measured
+from starloom.runtime import concurrently, observed, pin, pin_columnar
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.lines import staged_lines
+from starloom.staging.lines import whole_staged_lines
 from starloom.star.facts import (
     FACT_KEYS,
     audit_added_facts,
@@ -40,6 +42,9 @@ HELD_BACK_LINES = Table("audit", "held_back_lines")
 # The replay job treats the deliveries before this year and from it on as two extracts.
 SECOND_EXTRACT_YEAR = 2025
 
+_ACTIONS = ("inserted", "updated", "unchanged", "held_back")
+_REASONS = (None, "no_item_id", "unfit_number", "unknown_customer", "unknown_product")
+
 
 def plan_merge(staged: DataFrame, star: Star) -> DataFrame:
     """Each stored, staged line as a fact, with its ``action`` and any ``reason`` to hold it back.
@@ -111,22 +116,25 @@ def _apply(target: Warehouse, star: Star, plan: DataFrame) -> None:
 
 def _hold_back(target: Warehouse, staged: DataFrame, plan: DataFrame) -> None:
     """Keep the lines that a plan holds back, and mark the older ones whose item has come again."""
-    lines = staged.withColumn("line_hash", line_hash(staged))
-    reasons = plan.where("action = 'held_back'").selectExpr("order_item_id AS held_item", "reason")
-    held = lines.join(reasons, F.expr("order_item_id <=> held_item")).drop("held_item")
+    hashed = line_hash(staged).alias("line_hash")
+    held = with_label(staged, plan, "order_item_id", "reason", _REASONS).where("reason IS NOT NULL")
+    held = held.select(*map(identifier, staged.columns), hashed, "reason")
     held = held.withColumn("superseded", F.lit(False))
     if target.exists(HELD_BACK_LINES):
-        older = target.read(HELD_BACK_LINES).join(lines, ["source_row", "line_hash"], "left_anti")
-        resent = staged.selectExpr("order_item_id", "true AS resent")
-        older = lookup(pin(older), resent, ["order_item_id"], "line_hash")
+        waiting = target.read(HELD_BACK_LINES)
+        older, unaffected = split_by_keys(waiting, staged, "order_item_id")
+        lines, _ = split_by_keys(staged, waiting, "order_item_id")
+        older = older.join(lines.select("source_row", hashed), ["source_row", "line_hash"], "anti")
+        resent = lines.selectExpr("order_item_id", "true AS resent")
+        older = lookup(pin_columnar(older), resent, ["order_item_id"], "line_hash")
         superseded = F.expr("superseded OR resent IS NOT NULL")
-        held = stack([held, older.withColumn("superseded", superseded).drop("resent")])
+        held = stack([held, unaffected, older.withColumn("superseded", superseded).drop("resent")])
     target.replace(HELD_BACK_LINES, held)
 
 
 def merge_facts(target: Warehouse, extract: DataFrame, dimensions: Star | None = None) -> DataFrame:
     """Merge an extract into the target's facts; see ``merge_staged``."""
-    return merge_staged(target, pin_columnar(staged_lines(extract)), dimensions)
+    return merge_staged(target, pin_columnar(whole_staged_lines(extract)), dimensions)
 
 
 def merge_staged(target: Warehouse, staged: DataFrame, dimensions: Star | None = None) -> DataFrame:
@@ -153,17 +161,19 @@ def replay_held_lines(target: Warehouse) -> DataFrame:
     again.
     """
     star, held = Star.from_warehouse(target), target.read(HELD_BACK_LINES)
-    plan = pin(plan_merge(held.where("NOT superseded AND order_item_id IS NOT NULL"), star))
+    is_retried = F.expr("NOT superseded AND order_item_id IS NOT NULL")
+    plan = pin_columnar(plan_merge(held.where(is_retried), star))
     outcome = F.expr("""
         CASE WHEN superseded OR action = 'updated' THEN 'superseded'
              WHEN action IN ('inserted', 'unchanged') THEN 'loaded'
              ELSE 'still_held'
         END AS outcome""")
-    judged = lookup(held, plan.select("order_item_id", "action"), ["order_item_id"], "line_hash")
-    judged, counts = pin_measured(
-        judged.select("*", outcome).drop("action"),
+    retried = with_label(held.where(is_retried), plan, "order_item_id", "action", _ACTIONS)
+    judged, figures = observed(
+        stack([retried, held.where(~is_retried)]).select("*", outcome).drop("action"),
         **{o: F.expr(f"count_if(outcome = '{o}')") for o in ("loaded", "superseded", "still_held")},
     )
+    judged, counts = pin_columnar(judged), figures.get
     if counts["loaded"]:
         with target.together() as draft:
             _apply(draft, star, plan.where("action = 'inserted'"))
@@ -205,7 +215,7 @@ def quarantine_replay(
     is_first = F.year("received_at") < SECOND_EXTRACT_YEAR
     for delivery in (extract.where(is_first), extract.where(~is_first)):
         merge_facts(target, delivery)
-    staged = pin_for_star(staged_lines(extract))
+    staged = pin_for_star(whole_staged_lines(extract))
     upserts = (partial(upsert_dimension, target, staged, d) for d in (CUSTOMER, PRODUCT))
     concurrently(spark, *upserts)
     lines = replay_held_lines(target).select("source_row", "order_item_id", "reason", "outcome")

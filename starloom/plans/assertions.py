@@ -25,7 +25,7 @@ from starloom.reporting import warn_nonzero
 from starloom.runtime import concurrently, observed
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.lines import staged_lines
+from starloom.staging.lines import whole_staged_lines
 from starloom.star.dimensions import build_dimension
 from starloom.star.facts import build_facts, pin_for_star, refused_lines
 from starloom.star.schema import Star
@@ -117,7 +117,7 @@ def load_with_assertions(target: Warehouse, extract: DataFrame, run_id: str) ->
     log = AssertionLog(target, run_id)
     log.check("extract", extract_assertions(extract))
 
-    staged = pin_for_star(staged_lines(extract))
+    staged = pin_for_star(whole_staged_lines(extract))
     log.check("staging", row_assertions(staged, STAGING_RULES))
 
     def store(dimension: Dimension) -> None:

@@ -28,7 +28,7 @@ from starloom.runtime import concurrently
 from starloom.sources.csv_files import CsvFolder
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.lines import staged_lines
+from starloom.staging.lines import whole_staged_lines
 from starloom.staging.load import load_staging, restore_files
 from starloom.star.dimensions import load_dimension
 from starloom.star.facts import load_facts
@@ -85,7 +85,7 @@ def resume_load(
 
     ``stop_after`` names one of ``PHASES`` at which to pause. Returns the steps finished so far.
     """
-    stage = partial(target.replace, STAGED_ORDERS, staged_lines(extract), tag=run_id)
+    stage = partial(target.replace, STAGED_ORDERS, whole_staged_lines(extract), tag=run_id)
     _run(target, stage, run_id, stop_after)
     return finished_steps(target, run_id)
 

@@ -9,9 +9,9 @@ from starloom.marts.core import MART_BUILDERS
 from starloom.model import CORE_TABLES, LAYERS, LOAD_WATERMARKS, STAGED_ORDERS
 from starloom.reporting import report
 from starloom.runtime import concurrently, figures_frame
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_extract, read_table
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.lines import read_staged
+from starloom.staging.lines import whole_staged_lines
 from starloom.star.schema import Star
 
 
@@ -49,7 +49,7 @@ def reset_warehouse(target: Warehouse) -> None:
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a reset on a scratch copy of the warehouse: what would go, and what would stay?"""
     target, source = Warehouse.scratch(spark), Star.from_folder(spark, data_dir)
-    source = source.with_table(STAGED_ORDERS, read_staged(spark, data_dir))
+    source = source.with_table(STAGED_ORDERS, whole_staged_lines(read_extract(spark, data_dir)))
     source = source.with_table(LOAD_WATERMARKS, read_table(spark, data_dir, "load_watermarks"))
 
     def store(table: Table) -> int:

@@ -24,8 +24,9 @@ from starloom.quality.constraints import IS_ORPHAN, is_dangling, overlong_counts
 from starloom.quality.fanout import require_no_fanout
 from starloom.reporting import report, warn_nonzero
 from starloom.runtime import concurrently, pin_columnar
+from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Audit, Warehouse
-from starloom.staging.lines import read_staged
+from starloom.staging.lines import whole_staged_lines
 from starloom.star.dimensions import load_dimensions
 from starloom.star.schema import Star
 
@@ -168,7 +169,7 @@ def fact_orders(spark: SparkSession, data_dir: str, target: Warehouse | None = N
     Returns the stored facts, with customer id, product id and delay read back through their keys.
     """
     target = target or Warehouse.scratch(spark)
-    staged = pin_for_star(read_staged(spark, data_dir))
+    staged = pin_for_star(whole_staged_lines(read_extract(spark, data_dir)))
     load_dimensions(target, staged)
     read_back = {CUSTOMER: ["customer_id"], PRODUCT: ["product_id"], SHIPPING: ["delay_days"]}
     facts = load_facts(target, staged).join(read_back, how="left")

@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -94,6 +95,22 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, action):
+    """How many bytes the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert stages
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 @contextmanager
 def only_scalable_plans():
     """Fail whatever pins, writes or fetches a plan with all pairs or with Python per row."""
