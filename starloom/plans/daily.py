@@ -24,7 +24,7 @@ from starloom.reporting import warn_nonzero
 from starloom.runtime import concurrently, figures_frame, pin, pin_columnar
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.lines import staged_lines
+from starloom.staging.lines import whole_staged_lines
 from starloom.star.schema import Star
 
 RUN_AUDITS = Table("audit", "daily_run_audits")
@@ -49,7 +49,7 @@ def _update_and_audit(target: Warehouse, draft: Warehouse, deliveries: DataFrame
     inherited, staged = concurrently(
         target.spark,
         lambda: _faults(Star.from_warehouse(target)),
-        lambda: pin_columnar(staged_lines(deliveries)),
+        lambda: pin_columnar(whole_staged_lines(deliveries)),
     )
     warn_nonzero("inherited faults", inherited)
     try:

@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.model import DIMENSIONS, FACT_ORDERS, Dimension
+from starloom.model import CUSTOMER, DIMENSIONS, FACT_ORDERS, Dimension
+from starloom.operators.bitmaps import word_and_bit
 from starloom.operators.joins import Lookup, hot_keys, join_lookups
 from starloom.runtime import concurrently
 from starloom.sources.tables import read_table
@@ -56,8 +58,23 @@ class Star:
         return join_lookups(self.facts, lookups, "order_item_id", self._hot_keys)
 
     def with_found_flags(self, dimensions: Iterable[Dimension]) -> DataFrame:
-        """The facts with ``<key>_found`` per dimension: true if it has the key, else null."""
-        return self.join({d: [f"true AS {d.key}_found"] for d in dimensions}, how="left")
+        """The facts with ``<key>_found`` per dimension: true if it has the key, else null.
+
+        Customers grow with the facts, so their keys are looked up in words of 64. Far more of them
+        can then be broadcast before the facts have to be shuffled.
+        """
+        flags = {d: [f"true AS {d.key}_found"] for d in dimensions}
+        if not flags.pop(CUSTOMER, None):
+            return self.join(flags, how="left")
+        word, bit = word_and_bit(CUSTOMER.key)
+        words = self.dimension(CUSTOMER).groupBy(word.alias("_word"))
+        lookups = [
+            Lookup(words.agg(F.bit_or(bit).alias("_bits")), ["_word"]),
+            *(Lookup(self.dimension(d).selectExpr(d.key, *flags[d]), [d.key]) for d in flags),
+        ]
+        facts = join_lookups(self.facts.withColumn("_word", word), lookups, "order_item_id")
+        found = F.when(F.col("_bits").bitwiseAND(bit) != 0, True)
+        return facts.withColumn(f"{CUSTOMER.key}_found", found).drop("_word", "_bits")
 
     def copy_to(self, target: Warehouse, tables: Iterable[Table]) -> None:
         """Store copies of those tables that the target does not hold yet."""

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from starloom.maintenance.corrections import HELD_BACK_LINES, merge_facts, replay_held_lines
 from starloom.maintenance.dimensions import extend_dimension
 from starloom.model import CUSTOMER, FACT_ORDERS
+from starloom.plans.daily import load_through
 from starloom.runtime import pin_columnar
 from starloom.star.dimensions import load_dimensions
 from starloom.star.facts import load_facts
-from tests.helpers import make_extract, shuffled_bytes
+from starloom.star.schema import Star
+from tests.helpers import assert_same_rows, make_extract, session_settings, shuffled_bytes
 
 LINES = 2000
 # Made-up text for each line, 4 KB that Spark's shuffles cannot compress.
@@ -44,3 +46,23 @@ def test_lines_are_held_back_and_replayed_without_being_shuffled(spark, loaded):
 
     assert shuffled_bytes(spark, hold_and_replay) < FILLER_BYTES / 4
     assert loaded.read(FACT_ORDERS).count() == LINES
+
+
+def test_a_daily_run_does_not_shuffle_whole_lines(spark, loaded):
+    lines = many_lines(spark, order_note=FILLER)
+    assert shuffled_bytes(spark, lambda: load_through(loaded, lines)) < FILLER_BYTES / 4
+    assert loaded.read(FACT_ORDERS).count() == LINES
+
+
+def test_facts_are_checked_against_many_customers_without_being_shuffled(spark):
+    count = 100_000
+    facts = spark.range(-2, count).selectExpr("id AS order_item_id", "nullif(id, 7) AS customer_sk")
+    customers = spark.range(-1, count).where("id != 63").toDF("customer_sk")
+    star = Star({FACT_ORDERS: facts, CUSTOMER.table: customers}.get)
+
+    def check():
+        unknown = star.with_found_flags([CUSTOMER]).where("customer_sk_found IS NULL")
+        assert_same_rows(unknown.select("order_item_id"), [(-2,), (7,), (63,)])
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert shuffled_bytes(spark, check) < count
