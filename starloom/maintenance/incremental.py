@@ -14,10 +14,10 @@ from starloom.maintenance.inserts import quarantine_once
 from starloom.model import CUSTOMER, DIMENSIONS, FACT_ORDERS, LOAD_WATERMARKS, PRODUCT
 from starloom.operators.joins import narrowed_to
 from starloom.reporting import report
-from starloom.runtime import concurrently, figures_frame
+from starloom.runtime import concurrently, figures_frame, pin_columnar
 from starloom.sources.tables import SCHEMAS, read_extract, read_table
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.lines import staged_lines
+from starloom.staging.lines import whole_staged_lines
 from starloom.star.facts import (
     audit_added_facts,
     fact_columns,
@@ -54,13 +54,22 @@ def pending_deliveries(target: Warehouse, extract: DataFrame) -> DataFrame:
     return extract.where(f"received_at > TIMESTAMP_NTZ '{mark}'") if mark else extract
 
 
+def _of_unseen_items(target: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """The deliveries whose item is null or not a fact yet, found by grouping the ids alone."""
+    stored = narrowed_to(target.read(FACT_ORDERS), deliveries, "order_item_id")
+    items = deliveries.selectExpr("order_item_id", "false AS is_fact").union(
+        stored.selectExpr("order_item_id", "order_item_id IS NOT NULL")
+    )
+    items = items.groupBy("order_item_id").agg(F.expr("bool_or(is_fact) AS is_fact"))
+    return narrowed_to(deliveries, pin_columnar(items.where("NOT is_fact")), "order_item_id")
+
+
 def append_deliveries(target: Warehouse, deliveries: DataFrame) -> int:
     """Extend the dimensions for the items that are not facts yet, then append those facts.
 
     Nothing of this is published if the new facts fail their audit.
     """
-    stored_items = narrowed_to(target.read(FACT_ORDERS), deliveries, "order_item_id")
-    unseen = pin_for_star(staged_lines(deliveries).join(stored_items, "order_item_id", "left_anti"))
+    unseen = pin_for_star(whole_staged_lines(_of_unseen_items(target, deliveries)))
     lines = loadable_lines(unseen)
     quarantine = partial(
         quarantine_once, target, REFUSED_DELIVERIES, refused_lines(unseen), "source_row"

@@ -83,7 +83,8 @@ def with_dimension_keys(
     ``gated`` says that the fan-out gate has passed, which makes that precaution unnecessary.
     """
     lookups = []
-    for dimension in LOOKUP_DIMENSIONS:
+    # Customers come last: by then the long text keys are no longer needed, and miss any shuffle.
+    for dimension in reversed(LOOKUP_DIMENSIONS):
         keys = star.dimension(dimension).select(*dimension.lookup_key, dimension.key)
         if not gated:
             least = F.min(dimension.key).alias(dimension.key)

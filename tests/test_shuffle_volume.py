@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.maintenance.corrections import HELD_BACK_LINES, merge_facts, replay_held_lines
 from starloom.maintenance.dimensions import extend_dimension
+from starloom.maintenance.incremental import append_deliveries
 from starloom.model import CUSTOMER, FACT_ORDERS
 from starloom.plans.daily import load_through
 from starloom.runtime import pin_columnar
@@ -66,3 +67,13 @@ def test_facts_are_checked_against_many_customers_without_being_shuffled(spark):
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert shuffled_bytes(spark, check) < count
+
+
+def test_an_increment_and_its_restart_do_not_shuffle_whole_lines(spark, loaded):
+    lines = many_lines(spark, product_name=FILLER)
+
+    def load_twice():
+        assert [append_deliveries(loaded, lines) for _ in range(2)] == [LINES - 1, 0]
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert shuffled_bytes(spark, load_twice) < FILLER_BYTES / 4
