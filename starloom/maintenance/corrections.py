@@ -21,7 +21,7 @@ from starloom.operators.bitmaps import split_by_keys, with_label
 from starloom.operators.joins import lookup, narrowed_to, stack
 from starloom.quality.constraints import require_keys
 from starloom.reporting import report
-from starloom.runtime import concurrently, observed, pin, pin_columnar
+from starloom.runtime import concurrently, observed, pin_columnar
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.lines import whole_staged_lines
@@ -50,7 +50,7 @@ def plan_merge(staged: DataFrame, star: Star) -> DataFrame:
     """Each stored, staged line as a fact, with its ``action`` and any ``reason`` to hold it back.
 
     A stored item keeps its order and dimension keys and takes only the line's values. A new item
-    needs a known customer and product.
+    needs a known customer and product. Only lines whose item may be stored are joined to the facts.
     """
     stored = narrowed_to(star.facts, staged, "order_item_id").select(
         "order_item_id",
@@ -65,7 +65,9 @@ def plan_merge(staged: DataFrame, star: Star) -> DataFrame:
     offers = with_dimension_keys(staged, star, spread_by="source_row").select(
         *fact_columns(), ORDER_TIME, has_unfit_measure().alias("is_unfit")
     )
-    compared = offers.join(stored, "order_item_id", "left").withColumns(
+    stored = pin_columnar(stored)
+    resent, new = split_by_keys(offers, stored, "order_item_id")
+    compared = stack([resent.join(stored.hint("merge"), "order_item_id", "left"), new]).withColumns(
         {"keys": F.coalesce("stored_keys", F.struct(*FACT_KEYS)), "reason": reason}
     )
     action = F.expr(f"""
@@ -145,7 +147,7 @@ def merge_staged(target: Warehouse, staged: DataFrame, dimensions: Star | None =
     own; the calendar is always the target's.
     """
     star = dimensions or Star.from_warehouse(target)
-    plan = pin(plan_merge(staged, star.with_table(FACT_ORDERS, target.read(FACT_ORDERS))))
+    plan = pin_columnar(plan_merge(staged, star.with_table(FACT_ORDERS, target.read(FACT_ORDERS))))
     with target.together() as draft:
         _hold_back(draft, staged, plan)
         _apply(draft, star, plan)

@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.maintenance.corrections import HELD_BACK_LINES, merge_facts, replay_held_lines
+from starloom.maintenance.corrections import (
+    HELD_BACK_LINES,
+    merge_facts,
+    plan_merge,
+    replay_held_lines,
+)
 from starloom.maintenance.dimensions import extend_dimension
 from starloom.maintenance.incremental import append_deliveries
 from starloom.model import CUSTOMER, FACT_ORDERS
@@ -77,3 +82,14 @@ def test_an_increment_and_its_restart_do_not_shuffle_whole_lines(spark, loaded):
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
         assert shuffled_bytes(spark, load_twice) < FILLER_BYTES / 4
+
+
+def test_only_resent_lines_are_joined_to_the_stored_facts(spark, loaded):
+    lines = many_lines(spark, order_status=FILLER)
+
+    def plan():
+        actions = plan_merge(lines, Star.from_warehouse(loaded)).groupBy("action").count()
+        assert_same_rows(actions, [("updated", 1), ("inserted", LINES - 1)])
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert shuffled_bytes(spark, plan) < FILLER_BYTES / 4
