@@ -18,8 +18,9 @@ from starloom.model import (
 from starloom.operators.joins import stack
 from starloom.reporting import report_rows
 from starloom.runtime import figures_frame, pin, pin_columnar
+from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
-from starloom.staging.lines import read_staged
+from starloom.staging.lines import whole_staged_lines
 from starloom.star.schema import Star
 
 STATES = ("current", "stale", "missing", "surplus")
@@ -93,7 +94,8 @@ def check_mart_counts(
 
 def check_mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the marts fall behind when an extract's products and lines are merged."""
-    target, staged = _loaded(spark, data_dir), pin_columnar(read_staged(spark, data_dir))
+    target = _loaded(spark, data_dir)
+    staged = pin_columnar(whole_staged_lines(read_extract(spark, data_dir)))
     upsert_dimension(target, staged, PRODUCT)
     merge_staged(target, staged)
     freshness = pin(mart_freshness(target))

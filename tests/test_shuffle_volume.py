@@ -11,12 +11,14 @@ from starloom.maintenance.corrections import (
 )
 from starloom.maintenance.dimensions import extend_dimension
 from starloom.maintenance.incremental import append_deliveries
-from starloom.model import CUSTOMER, FACT_ORDERS
+from starloom.model import CUSTOMER, FACT_ORDERS, STAR_TABLES
 from starloom.plans.daily import load_through
+from starloom.quality.freshness import check_mart_freshness
 from starloom.runtime import pin_columnar
+from starloom.sources.tables import table_path
 from starloom.star.dimensions import load_dimensions
 from starloom.star.facts import load_facts
-from starloom.star.schema import Star
+from starloom.star.schema import Star, export_name
 from tests.helpers import assert_same_rows, make_extract, session_settings, shuffled_bytes
 
 LINES = 2000
@@ -93,3 +95,16 @@ def test_only_resent_lines_are_joined_to_the_stored_facts(spark, loaded):
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert shuffled_bytes(spark, plan) < FILLER_BYTES / 4
+
+
+def test_the_freshness_check_does_not_shuffle_whole_lines(spark, loaded, tmp_path):
+    folder = str(tmp_path)
+    many_lines(spark, order_note=FILLER).write.parquet(table_path(folder, "order_extract"))
+    for table in STAR_TABLES:
+        loaded.read(table).write.parquet(table_path(folder, export_name(table)))
+
+    def check():
+        states = check_mart_freshness(spark, folder).where("row_count > 0").drop("mart")
+        assert_same_rows(states, [("stale", 1, 1, LINES)] * 3)
+
+    assert shuffled_bytes(spark, check) < FILLER_BYTES / 4
