@@ -9,7 +9,7 @@ from starloom import DataQualityError
 from starloom.operators.components import connected_components
 from starloom.operators.dedup import keep_last
 from starloom.operators.history import verify_versions
-from starloom.operators.joins import fits_broadcast, hot_keys, lookup, narrowed_to
+from starloom.operators.joins import _frequent_values, fits_broadcast, hot_keys, lookup, narrowed_to
 from starloom.operators.ordered import (
     Ordered,
     following,
@@ -66,6 +66,11 @@ def test_only_keys_that_overfill_a_partition_are_salted(skewed):
     assert not hot_keys(skewed.where("id < 0"), [["key"]])
 
 
+def test_sketches_pass_on_no_rare_values(spark):
+    hashes = spark.range(40_000).selectExpr("id div 2000 AS part", "if(id % 4 = 0, -1, id) AS hash")
+    assert_same_rows(_frequent_values(hashes, 160), [(-1, 500), (None, 2000)] * 20)
+
+
 @pytest.mark.parametrize("limit", ["-1", "1m"])
 def test_a_batch_pushes_its_key_ranges_into_the_stored_scan(spark, limit):
     stored = pin_columnar(spark.range(-1, 50_000).selectExpr("nullif(id, -1) AS key"))
