@@ -16,11 +16,13 @@ from starloom.llm.arrays import bounds_of, extend
 from starloom.llm.near_duplicates import OrderMinHash
 from starloom.llm.rows import with_language
 from starloom.llm.texts import Rows, map_texts
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, sparse_lookup
 from starloom.runtime import pin_and_release
 
 _KEYS = 25
 _TEXT = ("language", "text_hash")
+# A prime. Hashes scatter over all words of a bitmap, so theirs is kept to 2 MB of bits.
+_GROUPED_SLOTS = 2**24 - 3
 
 
 def copy_weights(docs: DataFrame) -> DataFrame:
@@ -36,8 +38,11 @@ def copy_weights(docs: DataFrame) -> DataFrame:
 
 
 def with_weights(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """Give every row its ``weight`` from ``copy_weights``, which is one outside any group."""
-    return lookup(rows, weights, _TEXT, "doc_id").fillna({"weight": 1.0})
+    """Give every row its ``weight`` from ``copy_weights``, which is one outside any group.
+
+    Only texts that may be in a group are shuffled for it.
+    """
+    return sparse_lookup(rows, weights, _TEXT, "doc_id", _GROUPED_SLOTS).fillna({"weight": 1.0})
 
 
 def _least_shingles(rows: Rows) -> dict:

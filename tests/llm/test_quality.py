@@ -7,9 +7,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from starloom.llm.copies import with_weights
 from starloom.llm.kneser_ney import KneserNeyModel
 from starloom.llm.quality import COUNTS, drop_low_quality, judge_quality
-from tests.helpers import assert_same_rows
+from starloom.llm.rows import with_language
+from starloom.runtime import pin_columnar
+from tests.helpers import assert_same_rows, session_settings, shuffled_bytes
 from tests.llm.corpus import documents, numbered_rows, odd_rows, prose, words
 
 
@@ -122,6 +125,20 @@ def test_a_group_of_copies_weighs_as_much_as_one_document(spark, edits):
         assert (row.log10_perplexity, row.upper) == expected
 
 
+def test_texts_outside_any_group_are_not_shuffled_for_their_weights(spark):
+    # Made-up texts of random digits, which a shuffle cannot compress.
+    texts = [random.Random(number).randbytes(2000).hex() for number in range(500)]
+    rows = pin_columnar(with_language(documents(spark, numbered_rows(texts))))
+    weights = rows.where("doc_id < 20").selectExpr("language", "text_hash", "0.5D AS weight")
+
+    def weigh():
+        expected = [(text, 0.5 if number < 20 else 1.0) for number, text in enumerate(texts)]
+        assert_same_rows(with_weights(rows, weights).select("text", "weight"), expected)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100b"}):
+        assert shuffled_bytes(spark, weigh) < sum(map(len, texts)) / 4
+
+
 def test_filtering_keeps_whole_rows_and_follows_given_bands(spark):
     rows = [*odd_rows(100), (1, prose(1, 90, "fr"), "fr", "web")]
     docs = documents(spark, rows)
