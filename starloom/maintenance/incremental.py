warehouse_daily_run: stop rereading what a run has already seen

Symptom: Each run scanned the whole extract up to five times, however small its day, and three runs counted the star's faults nine times.
Evidence: The filter on received_at never reaches Parquet, and a run's audit, its summary and the next run's opening audit scan the same facts.
Fix: One narrow scan finds a run's rows and its watermark, and later scans skip by source_row. The audit's counts serve the summary and the next run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2666 -> 1932 s, shuffle 3.46 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 7.68 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 8895 -> 6958 s, shuffle 25.66 -> 25.56 GB, spill 0.00 -> 0.00 GB, read 68.67 -> 50.87 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2197 -> 2065 s, shuffle 3.52 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 11.46 -> 7.67 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -4,6 +4,7 @@ Each step adds only what is missing, and the watermark moves last. A run that st
 therefore simply run again.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,29 @@ def pending_deliveries(target: Warehouse, extract: DataFrame) -> DataFrame:
     return extract.where(f"received_at > TIMESTAMP_NTZ '{mark}'") if mark else extract
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The ``rows`` of some deliveries, their ``count``, and their ``latest`` time of receipt."""
+
+    rows: DataFrame
+    count: int
+    latest: DataFrame
+
+
+def locate_batch(deliveries: DataFrame) -> Batch:
+    """Find deliveries in their extract with one narrow scan, so that later ones skip the rest.
+
+    Spark does not hand a filter on ``received_at``, a time without a zone, to Parquet. It does hand
+    over a range of positions, which is tight where the extract is stored in delivery order.
+    """
+    count, first, last, latest = deliveries.selectExpr(
+        "count(*)", "min(source_row)", "max(source_row)", "string(max(received_at))"
+    ).first()
+    rows = deliveries.where(F.col("source_row").between(first, last) | F.isnull("source_row"))
+    received_at = F.lit(latest).cast("timestamp_ntz").alias("received_at")
+    return Batch(rows, count, deliveries.sparkSession.range(1, numPartitions=1).select(received_at))
+
+
 def _of_unseen_items(target: Warehouse, deliveries: DataFrame) -> DataFrame:
     """The deliveries whose item is null or not a fact yet, found by grouping the ids alone."""
     stored = narrowed_to(target.read(FACT_ORDERS), deliveries, "order_item_id")

@@ -10,6 +10,7 @@ from starloom.maintenance.corrections import merge_staged
 from starloom.maintenance.dimensions import update_dimensions
 from starloom.maintenance.incremental import (
     import_warehouse,
+    locate_batch,
     pending_deliveries,
     record_watermark,
     watermark,
@@ -31,8 +32,10 @@ RUN_AUDITS = Table("audit", "daily_run_audits")
 
 _AUDIT_SCHEMA = "check_name string, inherited bigint, found bigint, passed boolean, detail string"
 
+Faults = dict[str, int]
 
-def _faults(star: Star) -> dict[str, int]:
+
+def _faults(star: Star) -> Faults:
     """The numbers of facts with a missing or dangling key, and of repeated lookup keys."""
     counts = _bad_facts(star).count, duplicate_keys(star).count
     bad, repeated = concurrently(star.facts.sparkSession, *counts)
@@ -44,11 +47,13 @@ def _bad_facts(star: Star) -> DataFrame:
     return star.with_found_flags(DIMENSIONS).where(is_bad)
 
 
-def _update_and_audit(target: Warehouse, draft: Warehouse, deliveries: DataFrame) -> list[tuple]:
+def _update_and_audit(
+    target: Warehouse, draft: Warehouse, deliveries: DataFrame, known: Faults | None
+) -> list[tuple]:
     """Change the draft's dimensions and facts; returns a row of ``RUN_AUDITS`` for each check."""
     inherited, staged = concurrently(
         target.spark,
-        lambda: _faults(Star.from_warehouse(target)),
+        lambda: known or _faults(Star.from_warehouse(target)),
         lambda: pin_columnar(whole_staged_lines(deliveries)),
     )
     warn_nonzero("inherited faults", inherited)
@@ -62,36 +67,45 @@ def _update_and_audit(target: Warehouse, draft: Warehouse, deliveries: DataFrame
     return [("written_rows", None, None, True, None), *counts]
 
 
-def load_through(target: Warehouse, extract: DataFrame, last_day: date | None = None) -> None:
+def load_through(
+    target: Warehouse,
+    extract: DataFrame,
+    last_day: date | None = None,
+    faults: Faults | None = None,
+) -> Faults | None:
     """Load the deliveries after the watermark, up to and including those of ``last_day``.
 
     A run that adds a fault raises, and publishes nothing but its rows in
     ``audit.daily_run_audits``. Faults that were there before only warn. Every step can be repeated
     and the watermark moves last, so a run that stops is simply started again.
+
+    Returns the faults that its audit counted, or ``faults`` if there was nothing to load. Unless
+    another job changes the star meanwhile, the next run can take them over instead of recounting.
     """
     deliveries = pending_deliveries(target, extract)
     if last_day:
         deliveries = deliveries.where(f"received_at < TIMESTAMP_NTZ '{last_day + timedelta(1)}'")
-    if deliveries.isEmpty():
+    batch = locate_batch(deliveries)
+    if not batch.count:
         if not all(map(target.exists, CORE_MARTS)):
             refresh_marts(target)
-        return
+        return faults
     with target.together() as draft:
-        checks = _update_and_audit(target, draft, deliveries)
+        checks = _update_and_audit(target, draft, batch.rows, faults)
         run = {"last_day": F.lit(last_day).cast("date"), "audited_at": F.localtimestamp()}
         results = figures_frame(target.spark, checks, _AUDIT_SCHEMA).withColumns(run)
         target.append(RUN_AUDITS, results.coalesce(1))
         if failed := [detail or name for name, _, _, passed, detail in checks if not passed]:
             raise DataQualityError(f"The daily load fails its audit: {'; '.join(failed)}")
         refresh_marts(draft)
-        record_watermark(draft, deliveries)
+        record_watermark(draft, batch.latest)
+    return {name: found for name, _, found, _, _ in checks if found is not None}
 
 
-def _run_summary(target: Warehouse, run: int) -> DataFrame:
-    tables, bad_facts, mark = concurrently(
+def _run_summary(target: Warehouse, run: int, bad_facts: int) -> DataFrame:
+    tables, mark = concurrently(
         target.spark,
         lambda: pin(table_summary(target, CORE_TABLES[1:]).drop("layer")),
-        lambda: _bad_facts(Star.from_warehouse(target)).count(),
         lambda: watermark(target),
     )
     return tables.select(
@@ -116,8 +130,8 @@ def warehouse_daily_run(
     ends = [None] * 3
     if latest:
         ends = [latest[-1] - timedelta(1), latest[0] - timedelta(1), latest[0]]
-    summaries = []
+    summaries, faults = [], _faults(Star.from_warehouse(target))
     for run, last_day in enumerate(ends, 1):
-        load_through(target, extract, last_day)
-        summaries.append(_run_summary(target, run))
+        faults = load_through(target, extract, last_day, faults)
+        summaries.append(_run_summary(target, run, faults["bad_facts"]))
     return stack(summaries)

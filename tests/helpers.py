@@ -95,8 +95,7 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_bytes(spark, action):
-    """How many bytes the jobs of ``action`` write to shuffles."""
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -108,7 +107,17 @@ def shuffled_bytes(spark, action):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     assert stages
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes the jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def rows_read(spark, action):
+    """How many rows the jobs of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
 
 
 @contextmanager
