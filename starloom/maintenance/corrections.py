@@ -1,12 +1,13 @@
 """Upserts into the fact table: re-sent lines correct their facts and new lines are added."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import identifier
-from starloom.maintenance.dimensions import extend_dimension, upsert_dimension
+from starloom.maintenance.dimensions import extend_calendar, time_span, upsert_dimension
 from starloom.maintenance.inserts import line_hash
 from starloom.model import (
     CUSTOMER,
@@ -21,7 +22,7 @@ from starloom.operators.bitmaps import split_by_keys, with_label
 from starloom.operators.joins import lookup, narrowed_to, stack
 from starloom.quality.constraints import require_keys
 from starloom.reporting import report
-from starloom.runtime import concurrently, observed, pin_columnar
+from starloom.runtime import concurrently, observed, pin_columnar, pin_columnar_counted
 from starloom.sources.tables import read_extract
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.lines import whole_staged_lines
@@ -65,8 +66,10 @@ def plan_merge(staged: DataFrame, star: Star) -> DataFrame:
     offers = with_dimension_keys(staged, star, spread_by="source_row").select(
         *fact_columns(), ORDER_TIME, has_unfit_measure().alias("is_unfit")
     )
-    stored = pin_columnar(stored)
-    resent, new = split_by_keys(offers, stored, "order_item_id")
+    stored, stored_count = pin_columnar_counted(stored)
+    resent, new = offers.where("false"), offers
+    if stored_count:
+        resent, new = split_by_keys(offers, stored, "order_item_id")
     compared = stack([resent.join(stored.hint("merge"), "order_item_id", "left"), new]).withColumns(
         {"keys": F.coalesce("stored_keys", F.struct(*FACT_KEYS)), "reason": reason}
     )
@@ -92,12 +95,10 @@ def _apply(target: Warehouse, star: Star, plan: DataFrame) -> None:
         *(F.expr(f"count_if(action = '{a}') AS {a}") for a in ("inserted", "updated", "held_back")),
         F.count_if(on_new_day).alias("on_days_the_calendar_lacked"),
         F.collect_set(changed_month).alias("months"),
+        time_span(F.when(F.col("action") == "inserted", F.col(ORDER_TIME))).alias("ordered"),
     )
-    figures, _ = concurrently(
-        target.spark,
-        lambda: summary.first().asDict(),
-        lambda: extend_dimension(target, inserted, DATE),
-    )
+    figures = summary.first().asDict()
+    extend_calendar(target, figures.pop("ordered"))
     star = star.with_table(DATE.table, target.read(DATE.table))
     audit_inserts = audit_added_facts(star, inserted)
 
@@ -124,9 +125,10 @@ def _hold_back(target: Warehouse, staged: DataFrame, plan: DataFrame) -> None:
     held = held.withColumn("superseded", F.lit(False))
     if target.exists(HELD_BACK_LINES):
         waiting = target.read(HELD_BACK_LINES)
-        older, unaffected = split_by_keys(waiting, staged, "order_item_id")
         lines, _ = split_by_keys(staged, waiting, "order_item_id")
-        older = older.join(lines.select("source_row", hashed), ["source_row", "line_hash"], "anti")
+        lines = pin_columnar(lines.select("order_item_id", "source_row", hashed))
+        older, unaffected = split_by_keys(waiting, lines, "order_item_id")
+        older = older.join(lines, ["source_row", "line_hash"], "anti")
         resent = lines.selectExpr("order_item_id", "true AS resent")
         older = lookup(pin_columnar(older), resent, ["order_item_id"], "line_hash")
         superseded = F.expr("superseded OR resent IS NOT NULL")
@@ -154,13 +156,13 @@ def merge_staged(target: Warehouse, staged: DataFrame, dimensions: Star | None =
     return plan.where("action IN ('inserted', 'updated')").select("order_item_id", "action")
 
 
-def replay_held_lines(target: Warehouse) -> DataFrame:
+def replay_held_lines(target: Warehouse, columns: Sequence[str] | None = None) -> DataFrame:
     """Load the held lines whose customer and product are known by now.
 
     Returns every line that was held with its ``outcome``: loaded, superseded or still_held. A
     replay never changes a stored fact, which can only stem from a later delivery. Loaded and
     superseded lines are retired after the facts are stored, so a replay that stops is simply run
-    again.
+    again. Naming the ``columns`` to return saves storing a copy of the whole lines.
     """
     star, held = Star.from_warehouse(target), target.read(HELD_BACK_LINES)
     is_retried = F.expr("NOT superseded AND order_item_id IS NOT NULL")
@@ -171,8 +173,9 @@ def replay_held_lines(target: Warehouse) -> DataFrame:
              ELSE 'still_held'
         END AS outcome""")
     retried = with_label(held.where(is_retried), plan, "order_item_id", "action", _ACTIONS)
+    lines = stack([retried, held.where(~is_retried)]).select("*", outcome).drop("action")
     judged, figures = observed(
-        stack([retried, held.where(~is_retried)]).select("*", outcome).drop("action"),
+        lines.select(*(columns or held.columns), "outcome"),
         **{o: F.expr(f"count_if(outcome = '{o}')") for o in ("loaded", "superseded", "still_held")},
     )
     judged, counts = pin_columnar(judged), figures.get
@@ -180,7 +183,7 @@ def replay_held_lines(target: Warehouse) -> DataFrame:
         with target.together() as draft:
             _apply(draft, star, plan.where("action = 'inserted'"))
     if counts["loaded"] or counts["superseded"]:
-        target.replace(HELD_BACK_LINES, judged.where("outcome = 'still_held'").drop("outcome"))
+        target.replace(HELD_BACK_LINES, lines.where("outcome = 'still_held'").drop("outcome"))
     report("held lines", **counts)
     return judged
 
@@ -220,11 +223,12 @@ def quarantine_replay(
     staged = pin_for_star(whole_staged_lines(extract))
     upserts = (partial(upsert_dimension, target, staged, d) for d in (CUSTOMER, PRODUCT))
     concurrently(spark, *upserts)
-    lines = replay_held_lines(target).select("source_row", "order_item_id", "reason", "outcome")
+    lines = replay_held_lines(target, ["source_row", "order_item_id", "reason"])
 
     members = {CUSTOMER: ["customer_id"], PRODUCT: ["product_id"]}
     star = Star.from_warehouse(target)
-    facts = narrowed_to(star.facts, lines, "order_item_id")
+    facts = narrowed_to(star.facts, lines.where("outcome = 'loaded'"), "order_item_id")
+    facts = pin_columnar(facts.select(*FACT_KEYS, "sales"))
     facts = star.with_table(FACT_ORDERS, facts).join(members).withColumn("outcome", F.lit("loaded"))
     loaded = facts.select("order_item_id", "outcome", "customer_id", "product_id", "sales")
     return lines.join(loaded, ["order_item_id", "outcome"], "left").selectExpr(

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import (
@@ -96,6 +96,19 @@ def extend_dimension(
     return added
 
 
+def time_span(time: Column) -> Column:
+    """An aggregate for the first and last time, as text so that they pass through no time zone."""
+    first, last = F.min(time).cast("string"), F.max(time).cast("string")
+    return F.struct(first.alias("first"), last.alias("last"))
+
+
+def extend_calendar(target: Warehouse, span: tuple[str | None, str | None]) -> None:
+    """Extend the calendar over the ``time_span`` of some orders, without reading them again."""
+    times = F.array(*(F.lit(time).cast("timestamp_ntz") for time in span))
+    ends = target.spark.range(1, numPartitions=1).select(F.explode(times).alias(ORDER_TIME))
+    extend_dimension(target, ends, DATE)
+
+
 def update_dimensions(target: Warehouse, staged: DataFrame) -> None:
     """Upsert customers and products, and extend the other three dimensions, from stored lines."""
     concurrently(

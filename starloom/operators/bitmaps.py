@@ -6,11 +6,13 @@ a bitmap cannot decide goes to an ordinary join. So does every row if broadcasts
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.runtime import broadcast_limit
+from starloom.runtime import broadcast_limit, pin_measured
 
 # 16 MB of bits at most. Keys that are closer together than this never share a slot.
 SLOTS = 2**27 - 39
@@ -37,13 +39,61 @@ def split_by_keys(
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
+def _holds(key: str) -> Column:
+    word, bit = _slot(key, SLOTS)
+    return (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
+@dataclass(frozen=True)
+class KeyBitmap:
+    """The stored bitmap of a table's keys, for any number of uses after one scan of that table.
+
+    Each of the ``words`` has its own ``least`` and ``greatest`` key as well.
+    """
+
+    key: str
+    words: DataFrame
+    count: int
+    least: int | None
+    greatest: int | None
+    has_null: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> "KeyBitmap":
+        """Scan the table and store its bitmap."""
+        word, bit = _slot(key, SLOTS)
+        words, figures = pin_measured(
+            table.groupBy(word.alias("_word")).agg(
+                F.bit_or(bit).alias("_bits"),
+                F.count("*").alias("count"),
+                F.min(key).alias("least"),
+                F.max(key).alias("greatest"),
+            ),
+            count=F.coalesce(F.sum("count"), F.lit(0)),
+            least=F.min("least"),
+            greatest=F.max("greatest"),
+            has_null=F.count_if(_holds("bigint(NULL)")) > 0,
+        )
+        return cls(key, words, **figures)
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether the keys are so close that each word stands for one stretch of their span."""
+        return self.least is None or self.greatest - self.least < SLOTS - 64
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may occur in the table; here null equals null."""
+        bitmap = F.broadcast(self.words.select("_word", "_bits"))
+        return rows.join(bitmap, _holds(self.key), "left_semi")
+
+
 def with_label(
     rows: DataFrame, labelled: DataFrame, key: str, label: str, values: Sequence[str | None]
 ) -> DataFrame:
     """Add ``label``, one of a few ``values``, from a table with one row for every key of ``rows``.
 
     Each value gets a bitmap, and a key that is in only one of them must have that value. Null
-    equals null. Both tables are read twice, so they should be stored.
+    equals null. Both tables are read once, and a second time only if two values share a slot.
     """
 
     def joined(part: DataFrame, table: DataFrame) -> DataFrame:
@@ -60,10 +110,14 @@ def with_label(
             for plane, value in planes.items()
         )
     )
+    overlaps = " OR ".join(["false", *(f"({a} & {b}) != 0" for a, b in combinations(planes, 2))])
+    bitmaps, figures = pin_measured(bitmaps, shared_words=F.expr(f"count_if({overlaps})"))
     is_set = [F.col(plane).bitwiseAND(bit) != 0 for plane in planes]
     is_clear = sum(flag.cast("int") for flag in is_set) == 1
     probed = [part.join(F.broadcast(bitmaps), word == F.col("_word")) for part in (rows, labelled)]
     only_value = F.coalesce(*map(F.when, is_set, planes.values()))
     clear = probed[0].where(is_clear).withColumn(label, only_value).drop("_word", *planes)
+    if not figures["shared_words"]:
+        return clear
     unclear = (part.where(~is_clear).drop("_word", *planes) for part in probed)
     return clear.unionByName(joined(*unclear))

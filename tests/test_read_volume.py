@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import DataQualityError
-from starloom.maintenance.corrections import HELD_BACK_LINES
+from starloom.maintenance.corrections import HELD_BACK_LINES, merge_facts, replay_held_lines
+from starloom.maintenance.dimensions import extend_dimension
 from starloom.maintenance.incremental import record_watermark, watermark
-from starloom.model import CUSTOMER, FACT_ORDERS, STAR_TABLES
+from starloom.model import CUSTOMER, DATE, FACT_ORDERS, ORDER_TIME, STAR_TABLES
+from starloom.operators.bitmaps import SLOTS, with_label
+from starloom.operators.joins import narrowed_to
 from starloom.plans import daily
 from starloom.runtime import figures_frame, pin_columnar
 from starloom.sources.tables import SCHEMAS, table_path
 from starloom.star.dimensions import load_dimensions
 from starloom.star.facts import load_facts
 from starloom.star.schema import export_name
-from tests.helpers import assert_same_rows, make_extract, rows_read
+from tests.helpers import assert_same_rows, make_extract, rows_read, session_settings
 
 LINES = 20_000
 
@@ -88,3 +91,75 @@ def test_a_run_that_is_given_its_inherited_faults_still_finds_new_ones(spark, lo
     faults = {"bad_facts": 0, "repeated_lookup_keys": 0}
     with pytest.raises(DataQualityError, match="repeated_lookup"):
         daily.load_through(loaded, make_extract(spark, {}, first_row=2), faults=faults)
+
+
+def test_a_batch_is_read_once_however_often_its_stored_rows_are(spark):
+    batch, stored = stored_lines(spark), make_extract(spark, {}, {"order_item_id": -1})
+
+    def narrow():
+        found = narrowed_to(stored, batch, "order_item_id")
+        assert (found.count(), found.first().order_item_id) == (1, 1)
+
+    assert rows_read(spark, narrow) < 1.5 * LINES
+
+
+@pytest.mark.parametrize("limit", ["10m", "1", "-1"])
+def test_narrowing_is_exact_for_null_repeated_and_distant_keys(spark, limit):
+    batches = [
+        [],
+        [None],
+        [-1, 0, 0, 63, 64, None],
+        [5, 7, SLOTS - 60],
+        [5, 7, SLOTS + 1, SLOTS + 3],
+        [-(2**63), 1, 2**63 - 1, None],
+        list(range(0, 9000, 70)),
+    ]
+    stored = [key for batch in batches for key in batch] + [3, 6, SLOTS, SLOTS + 5]
+
+    def frame(keys):
+        return figures_frame(spark, [(key,) for key in keys], "id bigint")
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for batch in batches:
+            found = narrowed_to(frame(stored), frame(batch), "id")
+            assert_same_rows(found, [(key,) for key in stored if key in batch])
+
+
+def test_labels_that_share_no_slot_take_one_pass(spark):
+    lines = stored_lines(spark)
+    labels = lines.selectExpr("order_item_id", "if(source_row % 4 = 0, 'fourth', NULL) AS label")
+
+    def label():
+        labelled = with_label(lines, labels, "order_item_id", "label", [None, "fourth"])
+        expected = [("fourth", LINES // 4), (None, LINES // 4 * 3)]
+        assert_same_rows(labelled.groupBy("label").count(), expected)
+
+    assert rows_read(spark, label) < 2.5 * LINES
+
+
+def test_holding_back_and_replaying_take_few_passes(spark, loaded):
+    lines = stored_lines(spark, customer_id="9L")
+    assert rows_read(spark, lambda: merge_facts(loaded, lines)) < 10 * LINES
+    extend_dimension(loaded, lines, CUSTOMER)
+    assert rows_read(spark, lambda: replay_held_lines(loaded, ["source_row"])) < 12 * LINES
+    assert (loaded.read(FACT_ORDERS).count(), loaded.read(HELD_BACK_LINES).count()) == (LINES, 0)
+
+
+def test_a_replay_that_returns_few_columns_keeps_odd_lines_whole(spark, loaded):
+    unknown = {"customer_id": 9, "order_note": "note"}
+    lines = [
+        unknown | {"order_item_id": None},
+        unknown | {"order_item_id": 20, "customer_id": None, ORDER_TIME: datetime(2030, 1, 1)},
+        unknown | {"order_item_id": 21, ORDER_TIME: None},
+        *[unknown | {"order_item_id": 22, "source_row": 9, ORDER_TIME: datetime(2024, 3, 10)}] * 2,
+    ]
+    for extract in (lines, lines, []):
+        merge_facts(loaded, make_extract(spark, *extract))
+    kept = loaded.read(HELD_BACK_LINES).where("source_row <= 2").collect()
+    extend_dimension(loaded, make_extract(spark, unknown), CUSTOMER)
+    assert_same_rows(
+        replay_held_lines(loaded, ["order_item_id"]),
+        [(None, "still_held"), (20, "still_held"), (21, "loaded"), (22, "loaded")],
+    )
+    assert_same_rows(loaded.read(HELD_BACK_LINES), kept)
+    assert loaded.read(DATE.table).count() == 10
