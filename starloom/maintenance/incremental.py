@@ -10,12 +10,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.maintenance.dimensions import extend_dimension
+from starloom.maintenance.dimensions import extend_calendar, extend_dimension, time_span
 from starloom.maintenance.inserts import quarantine_once
-from starloom.model import CUSTOMER, DIMENSIONS, FACT_ORDERS, LOAD_WATERMARKS, PRODUCT
+from starloom.model import (
+    CUSTOMER,
+    DIMENSIONS,
+    FACT_ORDERS,
+    LOAD_WATERMARKS,
+    LOOKUP_DIMENSIONS,
+    ORDER_TIME,
+    PASS_THROUGH_COLUMNS,
+    PRODUCT,
+)
 from starloom.operators.joins import narrowed_to
 from starloom.reporting import report
-from starloom.runtime import concurrently, figures_frame, pin_columnar
+from starloom.runtime import concurrently, figures_frame, observed, pin_columnar
 from starloom.sources.tables import SCHEMAS, read_extract, read_table
 from starloom.sources.warehouse import Table, Warehouse
 from starloom.staging.lines import whole_staged_lines
@@ -24,6 +33,7 @@ from starloom.star.facts import (
     fact_columns,
     loadable_lines,
     pin_for_star,
+    refusal_reason,
     refused_lines,
     with_dimension_keys,
 )
@@ -31,6 +41,9 @@ from starloom.star.schema import Star
 
 REFUSED_DELIVERIES = Table("audit", "refused_deliveries")
 
+# Below this share of a batch's items, copying their lines is cheaper than scanning it twice more.
+_COPIED_SHARE = 0.1
+
 
 def _past_runs(target: Warehouse) -> DataFrame:
     if target.exists(LOAD_WATERMARKS):
@@ -79,13 +92,19 @@ def locate_batch(deliveries: DataFrame) -> Batch:
 
 
 def _of_unseen_items(target: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """The deliveries whose item is null or not a fact yet, found by grouping the ids alone."""
+    """The deliveries whose item is null or not a fact yet, found by grouping the ids alone.
+
+    Staging reads them three times, so they are copied out if they are few, as after a restart.
+    """
     stored = narrowed_to(target.read(FACT_ORDERS), deliveries, "order_item_id")
     items = deliveries.selectExpr("order_item_id", "false AS is_fact").union(
         stored.selectExpr("order_item_id", "order_item_id IS NOT NULL")
     )
     items = items.groupBy("order_item_id").agg(F.expr("bool_or(is_fact) AS is_fact"))
-    return narrowed_to(deliveries, pin_columnar(items.where("NOT is_fact")), "order_item_id")
+    items, counts = observed(items, delivered=F.count("*"), unseen=F.expr("count_if(NOT is_fact)"))
+    lines = narrowed_to(deliveries, pin_columnar(items.where("NOT is_fact")), "order_item_id")
+    are_few = counts.get["unseen"] < _COPIED_SHARE * counts.get["delivered"]
+    return pin_for_star(lines) if are_few else lines
 
 
 def append_deliveries(target: Warehouse, deliveries: DataFrame) -> int:
@@ -93,17 +112,24 @@ def append_deliveries(target: Warehouse, deliveries: DataFrame) -> int:
 
     Nothing of this is published if the new facts fail their audit.
     """
-    unseen = pin_for_star(whole_staged_lines(_of_unseen_items(target, deliveries)))
+    is_loadable = refusal_reason().isNull()
+    unseen, loadable = observed(
+        whole_staged_lines(_of_unseen_items(target, deliveries)).drop(*PASS_THROUGH_COLUMNS),
+        count=F.count_if(is_loadable),
+        ordered=time_span(F.when(is_loadable, F.col(ORDER_TIME))),
+    )
+    unseen = pin_for_star(unseen)
     lines = loadable_lines(unseen)
     quarantine = partial(
         quarantine_once, target, REFUSED_DELIVERIES, refused_lines(unseen), "source_row"
     )
-    if lines.isEmpty():
+    if not loadable.get["count"]:
         quarantine()
         return 0
     with target.together() as draft:
-        extensions = (partial(extend_dimension, draft, lines, d) for d in DIMENSIONS)
-        concurrently(target.spark, quarantine, *extensions)
+        extensions = (partial(extend_dimension, draft, lines, d) for d in LOOKUP_DIMENSIONS)
+        calendar = partial(extend_calendar, draft, loadable.get["ordered"])
+        concurrently(target.spark, quarantine, calendar, *extensions)
         star = Star.from_warehouse(draft)
         facts = with_dimension_keys(lines, star).select(*fact_columns())
         return draft.append(FACT_ORDERS, facts, audit=audit_added_facts(star, lines))
@@ -124,9 +150,9 @@ def record_watermark(target: Warehouse, deliveries: DataFrame) -> None:
 
 def load_increment(target: Warehouse, extract: DataFrame) -> int:
     """Load an extract's new deliveries into a warehouse. Returns the number of facts appended."""
-    deliveries = pending_deliveries(target, extract)
-    appended = append_deliveries(target, deliveries)
-    record_watermark(target, deliveries)
+    batch = locate_batch(pending_deliveries(target, extract))
+    appended = append_deliveries(target, batch.rows)
+    record_watermark(target, batch.latest)
     report("incremental load", facts_appended=appended)
     return appended
 

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from starloom import DataQualityError
 from starloom.maintenance.corrections import HELD_BACK_LINES, merge_facts, replay_held_lines
 from starloom.maintenance.dimensions import extend_dimension
-from starloom.maintenance.incremental import record_watermark, watermark
+from starloom.maintenance.incremental import (
+    REFUSED_DELIVERIES,
+    append_deliveries,
+    load_increment,
+    record_watermark,
+    watermark,
+)
 from starloom.model import CUSTOMER, DATE, FACT_ORDERS, ORDER_TIME, STAR_TABLES
 from starloom.operators.bitmaps import SLOTS, with_label
 from starloom.operators.joins import narrowed_to
@@ -38,11 +44,12 @@ def stored_lines(spark, **columns):
     return pin_columnar(lines.withColumns({c: F.expr(s) for c, s in columns.items()}).drop("id"))
 
 
-def test_a_daily_run_passes_over_earlier_deliveries_once(spark, loaded):
+@pytest.mark.parametrize("load", [daily.load_through, load_increment])
+def test_a_load_passes_over_earlier_deliveries_once(spark, loaded, load):
     record_watermark(loaded, make_extract(spark, {}))
     next_day = f"if(id > {LINES - 5}, received_at + INTERVAL 1 DAY, received_at)"
     lines = stored_lines(spark, received_at=next_day)
-    assert rows_read(spark, lambda: daily.load_through(loaded, lines)) < 2 * LINES
+    assert rows_read(spark, lambda: load(loaded, lines)) < 2 * LINES
     assert (loaded.read(FACT_ORDERS).count(), watermark(loaded)) == (6, "2024-03-10 02:00:00")
 
 
@@ -163,3 +170,29 @@ def test_a_replay_that_returns_few_columns_keeps_odd_lines_whole(spark, loaded):
     )
     assert_same_rows(loaded.read(HELD_BACK_LINES), kept)
     assert loaded.read(DATE.table).count() == 10
+
+
+def test_a_restart_stages_only_the_lines_that_are_left(spark, loaded):
+    lines = stored_lines(spark, customer_id="if(id % 500 = 0, NULL, 1L)")
+    assert append_deliveries(loaded, lines) == LINES - 41
+    assert rows_read(spark, lambda: load_increment(loaded, lines)) < 6 * LINES
+    assert loaded.read(FACT_ORDERS).count() == LINES - 40
+    assert loaded.read(REFUSED_DELIVERIES).count() == 40
+
+
+def test_refused_and_superseded_lines_move_the_watermark_but_not_the_calendar(spark, loaded):
+    far_off = {ORDER_TIME: datetime(2030, 1, 1), "received_at": datetime(2024, 3, 10, 2, 30, 0, 1)}
+    kept = {"order_item_id": 22, "source_row": 9, ORDER_TIME: datetime(2024, 3, 3)}
+    lines = [
+        far_off | {"order_item_id": None},
+        far_off | {"order_item_id": 20, "customer_id": None},
+        far_off | {"order_item_id": 22},
+        {"order_item_id": 21, "source_row": None, ORDER_TIME: None, "order_city": None},
+        kept,
+        kept,
+    ]
+    assert (load_increment(loaded, make_extract(spark)), watermark(loaded)) == (0, None)
+    assert load_increment(loaded, make_extract(spark, *lines)) == 2
+    assert (watermark(loaded), loaded.read(DATE.table).count()) == ("2024-03-10 02:30:00.000001", 3)
+    refused = loaded.read(REFUSED_DELIVERIES).select("order_item_id", "reason")
+    assert_same_rows(refused, [(None, "no_item_id"), (20, "no_customer")])
